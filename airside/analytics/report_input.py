@@ -95,7 +95,7 @@ def as_flights(rows: DataFrame) -> DataFrame:
     airline, delay = _first_present(rows, AIRLINE_NAMES), _first_present(rows, DELAY_NAMES)
     minutes = F.col(delay) if delay else F.lit(None)
     if kinds.get(delay) == "string":
-        minutes = parsing.parse_number(minutes)
+        minutes = parsing.parse_number(delay)
     return rows.select(
         F.col(_required(rows, AIRPORT_NAMES)).cast("string").alias("dep_iata"),
         F.col(_required(rows, STATUS_NAMES)).cast("string").alias("flight_status"),

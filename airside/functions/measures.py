@@ -3,15 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from airside.functions.text import as_column
-
 
 def percent(part: Column | str, whole: Column | str) -> Column:
     """``part`` as a percentage of ``whole``; null if that is 0.
 
     Dividing last keeps equal fractions equal, so that ties and rounding come out as on paper.
     """
-    return F.try_divide(as_column(part) * 100.0, whole)
+    return F.try_divide(F.try_multiply(part, F.lit(100.0)), whole)
 
 
 def or_zero(column: Column | str) -> Column:

@@ -1,14 +1,14 @@
-"""Strict readers for the dates, times and numbers of the feed.
+"""Strict readers for the dates, times and numbers of the feed; each takes a column's name.
 
-Each ignores surrounding white space and gives null for anything it cannot read. The shape is
-checked before casting, because Spark's casts also accept ``2025-3``, ``now`` or ``12d``.
+They ignore surrounding white space and give null for anything they cannot read. The shape is
+checked before casting, because Spark's casts also accept ``2025-3``, ``10:15`` or ``12d``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from airside.functions.text import as_column, blank_as_null
-
 # The parts of an ISO 8601 time in extended format, and a decimal number.
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"[T ]\d\d:\d\d"
@@ -17,31 +17,35 @@ _OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 _NUMBER = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
 
 
-def _shaped(column: Column | str, shape: str) -> Column:
-    padded = rf"^\p{{IsWhite_Space}}*+({shape})\p{{IsWhite_Space}}*+\z"
-    return blank_as_null(F.regexp_extract(column, padded, 1))
+def _shaped(name: str, shape: str) -> str:
+    padding = r"\p{IsWhite_Space}*+"
+    return rf"nullif(regexp_extract({name}, r'^{padding}({shape}){padding}\z', 1), '')"
+
+
+def _number(name: str) -> str:
+    return f"try_cast({_shaped(name, _NUMBER)} AS double)"
 
 
-def parse_date(column: Column | str) -> Column:
+def parse_date(name: str) -> Column:
     """A real calendar date written as yyyy-MM-dd."""
-    return _shaped(column, _DAY).try_cast("date")
+    return F.expr(f"try_cast({_shaped(name, _DAY)} AS date)")
 
 
-def parse_instant(column: Column | str) -> Column:
+def parse_instant(name: str) -> Column:
     """An ISO 8601 time with ``T`` or a space. No offset means UTC, in any session time zone."""
-    text = as_column(column)
-    shaped = _shaped(text, f"{_DAY}{_CLOCK}{_SECONDS}?{_OFFSET}?")
-    with_seconds = F.regexp_replace(shaped, r"^(.{16})(?!:)", "$1:00")
-    with_offset = F.regexp_replace(with_seconds, r"^(.{19}[.\d]*)\z", "$1Z")
-    is_complete = text.rlike(rf"^{_DAY}{_CLOCK}{_SECONDS}{_OFFSET}\z")
-    return F.when(is_complete, text).otherwise(with_offset).try_cast("timestamp")
+    shaped = _shaped(name, f"{_DAY}{_CLOCK}{_SECONDS}?{_OFFSET}?")
+    with_seconds = f"regexp_replace({shaped}, '^(.{{16}})(?!:)', '$1:00')"
+    with_offset = rf"regexp_replace({with_seconds}, r'^(.{{19}}[.\d]*)\z', '$1Z')"
+    is_complete = rf"{name} RLIKE r'^{_DAY}{_CLOCK}{_SECONDS}{_OFFSET}\z'"
+    return F.expr(f"try_cast(IF({is_complete}, {name}, {with_offset}) AS timestamp_ltz)")
 
 
-def parse_number(column: Column | str) -> Column:
+def parse_number(name: str) -> Column:
     """A decimal number, with or without an exponent."""
-    return _shaped(column, _NUMBER).try_cast("double")
+    return F.expr(_number(name))
 
 
-def parse_minutes(column: Column | str) -> Column:
-    """A delay in whole minutes, cut toward zero; null if it does not fit an int."""
-    return parse_number(column).try_cast("int")
+def parse_minutes(names: Sequence[str]) -> Column:
+    """An array of the named delays in whole minutes, cut toward zero; null beyond an int."""
+    minutes = f"try_cast({_number('delay')} AS int)"
+    return F.expr(f"transform(array({', '.join(names)}), delay -> {minutes})")

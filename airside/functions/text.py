@@ -1,4 +1,8 @@
-"""Text clean-up: white space, null words, codes, airline labels and flight status."""
+"""Text clean-up: white space, null words, codes, airline labels and flight status.
+
+The functions take a column's name. They are written in Spark SQL because jobs apply them to dozens
+of columns, and an expression handed over as text costs one call to the JVM instead of a hundred.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,57 +20,59 @@ UNKNOWN = "Unknown"
 CANCELLED = "cancelled"
 
 
-def as_column(column: Column | str) -> Column:
-    """Accept a column or its name, as Spark's own functions do."""
-    return F.col(column) if isinstance(column, str) else column
-
+def _is_bare(name: str) -> str:
+    # Trimming by a set of characters is slow, and most values have printable ASCII at both ends.
+    last_byte = f"substring(binary({name}), -1)"
+    return f"{name} >= '!' AND {name} <= '~' AND {last_byte} > X'20' AND {last_byte} < X'7F'"
 
-def strip(column: Column | str) -> Column:
-    """Remove Unicode white space from both ends.
 
-    Trimming by a character set is slow, and nearly all values start and end with printable ASCII,
-    so those are recognised by their outer bytes and passed through.
-    """
-    text = as_column(column)
-    last_byte = F.substring(text.cast("binary"), -1, 1)
-    is_bare = text.between("!", "~") & last_byte.between(b"!", b"~")
-    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+def _trimmed(name: str) -> str:
+    return f"btrim({name}, '{WHITE_SPACE}')"
 
 
-def without_null_words(column: Column | str) -> Column:
-    """Turn the null words into null; empty text and codes such as ``NA`` stay."""
-    text = as_column(column)
-    return F.when(~text.isin(*NULL_WORDS), text)
+def _stripped(name: str) -> str:
+    return f"IF({_is_bare(name)}, {name}, {_trimmed(name)})"
 
 
-def blank_as_null(column: Column) -> Column:
-    """Turn empty text into null."""
-    return F.nullif(column, F.lit(""))
+def strip(name: str) -> Column:
+    """The text without Unicode white space at its ends."""
+    return F.expr(_stripped(name))
 
 
-def code(column: Column | str) -> Column:
-    """An airport, airline, flight or aircraft code in its standard spelling."""
-    return F.upper(strip(column))
+def clean(name: str) -> Column:
+    """The stripped text, or null for a null word. Empty text and codes such as ``NA`` stay."""
+    bare, trimmed = (f"IF({v} IN {NULL_WORDS}, NULL, {v})" for v in (name, _trimmed(name)))
+    return F.expr(f"IF({_is_bare(name)}, {bare}, {trimmed})")
 
 
-def or_unknown(column: Column | str) -> Column:
-    """Label missing values, so that they show up as a group of their own."""
-    return F.coalesce(column, F.lit(UNKNOWN))
+def code(name: str) -> Column:
+    """An airport, airline, flight or aircraft code in its standard spelling."""
+    return F.expr(f"upper({_stripped(name)})")
 
 
-def airline_label(column: Column | str) -> Column:
+def airline_label(name: str) -> Column:
     """An airline's name as reports show it."""
-    return or_unknown(strip(column))
+    return F.expr(f"coalesce({_stripped(name)}, '{UNKNOWN}')")
 
 
-def status(column: Column | str) -> Column:
+def status(name: str) -> Column:
     """A flight status in its standard spelling."""
-    return F.lower(strip(column))
+    return F.expr(f"lower({_stripped(name)})")
 
 
-def is_cancelled(column: Column | str) -> Column:
+def is_cancelled(name: str) -> Column:
     """Whether a raw status means cancelled; false for null."""
-    return status(column).eqNullSafe(CANCELLED)
+    return F.expr(f"lower({_stripped(name)}) <=> '{CANCELLED}'")
+
+
+def blank_as_null(column: Column) -> Column:
+    """Turn empty text into null."""
+    return F.nullif(column, F.lit(""))
+
+
+def or_unknown(column: Column | str) -> Column:
+    """Label missing values, so that they show up as a group of their own."""
+    return F.coalesce(column, F.lit(UNKNOWN))
 
 
 def standard_name(name: str) -> str:

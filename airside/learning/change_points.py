@@ -11,7 +11,6 @@ Steps are added one at a time while they explain enough; those undone within a y
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -127,12 +126,11 @@ def change_points(flights: DataFrame, airports: Sequence[str] = HOME_AIRPORTS) -
         .toPandas()
     )
     calendars = dict(list(active_days.sort_values("day").groupby("airport")))
-    tasks = flights.sparkSession.sparkContext.defaultParallelism
-    changes = (
-        daily.repartition(tasks, "airport", "airline")
-        .groupBy("airport", "airline")
-        .applyInPandas(partial(_lasting_changes, calendars), _CHANGES)
-    )
+
+    def search(series: pd.DataFrame) -> pd.DataFrame:
+        return _lasting_changes(calendars, series)
+
+    changes = daily.groupBy("airport", "airline").applyInPandas(search, _CHANGES)
     before, after = F.col("daily_before"), F.col("daily_after")
     change = (
         F.when(before < after * TRACE, "entered")

@@ -2,7 +2,6 @@
 
 import datetime
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -91,13 +90,13 @@ def daily_forecast(
     relevant = departures(flights, airports).where(
         F.col("flight_date") < start + datetime.timedelta(days)
     )
-    forecasts = (
-        volume(relevant, "airport", offset)
-        .groupBy("airport")
-        .applyInPandas(
-            partial(_forecast_airport, start, days),
-            "airport string, offset int, departures long, forecast double",
-        )
+
+    def extend(daily: pd.DataFrame) -> pd.DataFrame:
+        return _forecast_airport(start, days, daily)
+
+    by_airport = volume(relevant, "airport", offset).groupBy("airport")
+    forecasts = by_airport.applyInPandas(
+        extend, "airport string, offset int, departures long, forecast double"
     )
     spine = labels(flights.sparkSession, airport=airports, offset=range(days))
     return zero_filled(forecasts, spine, "departures", "forecast").select(

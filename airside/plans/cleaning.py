@@ -1,6 +1,6 @@
 """The cleaning steps between Bronze and Silver: flatten, check, de-duplicate and standardize."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -22,7 +22,6 @@ from airside.operators.ranking import best_per_key
 from airside.sources import storage
 
 TEXT_COLUMNS = tuple(column.name for column in SILVER if column.dataType == TEXT)
-OBSERVED_DELAYS = {name: f"{name}_observed" for name in DELAY_COLUMNS}
 
 # A flight's polls are ordered in blocks of this many consecutive poll ids.
 POLL_BLOCK = 65_536
@@ -44,11 +43,10 @@ def is_identifiable() -> Column:
     return reduce(and_, filled, has_required_fields())
 
 
-def with_instants(flat: DataFrame, names: Sequence[str] = TIME_COLUMNS) -> DataFrame:
-    """Read those of the time columns that are still text."""
+def _instants(flat: DataFrame, names: Sequence[str]) -> dict[str, Column]:
+    """Readers for those of the time columns that are still text."""
     types = dict(flat.dtypes)
-    unread = [name for name in names if types[name] == "string"]
-    return flat.withColumns({name: parsing.parse_instant(name) for name in unread})
+    return {name: parsing.parse_instant(name) for name in names if types[name] == "string"}
 
 
 def standardize(flat: DataFrame) -> DataFrame:
@@ -56,20 +54,25 @@ def standardize(flat: DataFrame) -> DataFrame:
 
     An unknown delay is 0, as reports expect; the ``_observed`` columns keep it null.
     """
-    stripped = {name: text.strip(name) for name in TEXT_COLUMNS}
-    observed = {twin: parsing.parse_minutes(name) for name, twin in OBSERVED_DELAYS.items()}
-    parsed = with_instants(flat).withColumns(
-        {"flight_date": parsing.parse_date("flight_date"), **stripped, **observed}
+    # Reading both delays in one lambda keeps this wide step out of whole-stage code generation,
+    # which would make it a single method too long for the JVM to compile.
+    parsed = flat.withColumns(
+        {"flight_date": parsing.parse_date("flight_date")}
+        | {name: text.clean(name) for name in TEXT_COLUMNS}
+        | _instants(flat, TIME_COLUMNS)
+        | {"delays": parsing.parse_minutes(DELAY_COLUMNS)}
     )
+    observed = {name: F.get("delays", index) for index, name in enumerate(DELAY_COLUMNS)}
     return parsed.withColumns(
-        {name: text.without_null_words(name) for name in TEXT_COLUMNS}
-        | {name: or_zero(twin) for name, twin in OBSERVED_DELAYS.items()}
-    )
+        {name: or_zero(delay) for name, delay in observed.items()}
+        | {f"{name}_observed": delay for name, delay in observed.items()}
+    ).drop("delays")
 
 
 def keyed_records(flat: DataFrame) -> DataFrame:
     """The records with the required fields, with both departure times read as instants."""
-    return with_instants(flat.where(has_required_fields()), ["dep_scheduled", "dep_actual"])
+    instants = _instants(flat, ["dep_scheduled", "dep_actual"])
+    return flat.where(has_required_fields()).withColumns(instants)
 
 
 def best_records(records: DataFrame, newest: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -117,7 +120,7 @@ def step_counts(flat: DataFrame) -> DataFrame:
     is_complete = has_required_fields()
     keys = [F.when(is_complete, F.col(name)).alias(name) for name in FLIGHT_KEY]
     groups = (
-        with_instants(flat, ["dep_scheduled"])
+        flat.withColumns(_instants(flat, ["dep_scheduled"]))
         .groupBy(is_complete.alias("is_flight"), *keys)
         .agg(row_count("records"))
     )
@@ -133,12 +136,12 @@ def step_counts(flat: DataFrame) -> DataFrame:
 def incomplete_polls(polls: DataFrame) -> DataFrame:
     """Polls with a missing or blank required field; only a missing one gets a poll dropped."""
 
-    def names_where(fails) -> Column:
-        return F.concat_ws(",", *[F.when(fails(F.col(name)), name) for name in REQUIRED_COLUMNS])
+    def names_where(fails: Callable[[str], Column]) -> Column:
+        return F.concat_ws(",", *[F.when(fails(name), name) for name in REQUIRED_COLUMNS])
 
     findings = flatten(polls, "poll_id").select(
         "poll_id",
-        names_where(Column.isNull).alias("missing_fields"),
+        names_where(F.isnull).alias("missing_fields"),
         names_where(lambda raw: text.strip(raw).isin("", *text.NULL_WORDS)).alias("blank_fields"),
         (~has_required_fields()).alias("is_dropped"),
     )

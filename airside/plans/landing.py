@@ -89,9 +89,9 @@ def land(
     if overwrite:
         planned = objects.withColumn("is_present", F.lit(False))
     else:
-        # Frozen before the copy starts, so that a retried task doesn't find its own files present.
+        # The listing is taken before the copy, so a retried task doesn't find its own files in it.
         present = held().select(F.col("name").alias("blob_name"), F.lit(True).alias("is_present"))
-        planned = lookup(objects, storage.checkpointed(present), ["blob_name"])
+        planned = lookup(objects, present, ["blob_name"])
     outcomes = storage.stored(_copy(planned, target), journal)
 
     counts = dict.fromkeys(STATUSES, 0) | dict(outcomes.groupBy("status").count().collect())

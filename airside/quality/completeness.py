@@ -36,11 +36,12 @@ def null_profile(rows: DataFrame) -> DataFrame:
     """For each column of a table, the share of values that are null or blank text."""
 
     def profile(column: StructField) -> Column:
-        blanks = F.count_if(text.strip(column.name) == "") if column.dataType == TEXT else F.lit(0)
+        name = f"`{column.name}`"
+        blanks = F.count_if(text.strip(name) == "") if column.dataType == TEXT else F.lit(0)
         return F.struct(
             F.lit(column.name).alias("column_name"),
             row_count("row_count"),
-            F.count_if(F.isnull(column.name)).alias("null_count"),
+            F.count_if(F.isnull(name)).alias("null_count"),
             blanks.cast("long").alias("blank_count"),
         )
 

@@ -9,12 +9,12 @@ import logging
 import posixpath
 import re
 import uuid
+from collections import deque
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pyarrow as pa
-from pyarrow import compute as arrow_compute
 from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +30,9 @@ _ARROW_ENTRY = pa.schema(
     zip(_ENTRY.names, [pa.string(), pa.int64(), pa.timestamp("us", "UTC"), pa.bool_()])
 )
 
-# Levels of a year/month/day tree at which listing is handed on to further tasks.
-FAN_OUT_LEVELS = 3
+ENTRIES_PER_TASK = 20_000
+MAX_LISTING_TASKS = 2_000
+ROWS_PER_BATCH = 10_000
 WRITERS_PER_TASK = 8
 
 
@@ -52,37 +53,49 @@ def _connect(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     return file_system, root.rstrip("/") + "/"
 
 
-def _list_level(
-    uri: str, recursive: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _walk(uri: str, budget: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """List the given folders, and go deeper until ``budget`` entries were seen."""
     file_system, root = _connect(uri)
-    for batch in batches:
-        yield batch.filter(arrow_compute.invert(batch["is_folder"])).cast(_ARROW_ENTRY)
-        for folder in batch.filter(batch["is_folder"])["name"].to_pylist():
-            selector = arrow_fs.FileSelector(root + folder, recursive=recursive)
-            entries = [
-                (entry.path[len(root) :], entry.size, entry.mtime, not entry.is_file)
-                for entry in file_system.get_file_info(selector)
-                if entry.is_file or not recursive
-            ]
-            if entries:
-                yield pa.record_batch(list(zip(*entries)), schema=_ARROW_ENTRY)
-
-
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Name, size and time of every file under a folder, including the empty ones Spark skips."""
+    given = [name for batch in batches for name in batch["name"].to_pylist()]
+    pending, found = deque(), []
+    while given or (pending and budget > 0):
+        folder = given.pop() if given else pending.popleft()
+        entries = file_system.get_file_info(arrow_fs.FileSelector(root + folder))
+        budget -= len(entries)
+        for entry in entries:
+            if entry.base_name.startswith(storage.HIDDEN_PREFIXES):
+                continue
+            if entry.is_file:
+                found.append((entry.path[len(root) :], entry.size, entry.mtime, False))
+            else:
+                pending.append(entry.path[len(root) :])
+        if len(found) >= ROWS_PER_BATCH:
+            yield pa.record_batch(list(zip(*found)), schema=_ARROW_ENTRY)
+            found = []
+    found += [(folder, 0, None, True) for folder in pending]
+    if found:
+        yield pa.record_batch(list(zip(*found)), schema=_ARROW_ENTRY)
+
+
+def list_files(spark: SparkSession, folder: str, budget: int = ENTRIES_PER_TASK) -> DataFrame:
+    """Name, size and time of every file now under a folder, including the empty ones.
+
+    One task starts at the top. The folders that a task leaves unvisited when its ``budget`` of
+    entries is spent are shared out among the tasks of a further pass.
+    """
+    listing = storage.no_rows(spark, LANDED_BLOBS)
     if not storage.children(spark, folder):
-        return storage.no_rows(spark, LANDED_BLOBS)
-    uri = storage.as_uri(spark, folder)
-    entries = spark.sql(
-        "SELECT '' AS name, 0L AS size_bytes, timestamp(NULL) AS landed_at, true AS is_folder"
-    )
-    for _ in range(FAN_OUT_LEVELS):
-        entries = entries.mapInArrow(partial(_list_level, uri, False), _ENTRY)
-        entries = entries.repartition(spark.sparkContext.defaultParallelism, "name")
-    files = entries.mapInArrow(partial(_list_level, uri, True), _ENTRY)
-    visible = files.where(~F.col("name").rlike(r"(^|/)[._]"))
-    return visible.select(original_name(F.col("name")).alias("name"), "size_bytes", "landed_at")
+        return listing
+    walk = partial(_walk, storage.as_uri(spark, folder), budget)
+    pending = spark.range(1, numPartitions=1).select(F.lit("").alias("name"))
+    while True:
+        entries = storage.checkpointed(pending.mapInArrow(walk, _ENTRY))
+        listing = listing.unionByName(entries.where(~F.col("is_folder")).drop("is_folder"))
+        pending = entries.where("is_folder").select("name")
+        unvisited = pending.count()
+        if not unvisited:
+            return listing.withColumn("name", original_name(F.col("name")))
+        pending = pending.repartition(min(unvisited, MAX_LISTING_TASKS), "name")
 
 
 def _write_file(file_system: arrow_fs.FileSystem, root: str, name: str, content: bytes) -> bool:

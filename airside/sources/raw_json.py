@@ -8,7 +8,6 @@ from airside.model import RAW_RECORD
 from airside.sources import files
 
 SUFFIX = ".json"
-READABLE = ("object", "array")
 MALFORMED = "malformed"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -32,6 +31,10 @@ def empty_raw_files(spark: SparkSession, folder: str) -> DataFrame:
     return empty.select("name", F.lit("").alias("content"))
 
 
+def _bracketed(content: Column) -> Column:
+    return F.concat(F.lit("["), content, F.lit("]"))
+
+
 def _shape(content: Column) -> Column:
     """``object`` or ``array`` if that is the whole text and it holds only objects, else null.
 
@@ -41,7 +44,7 @@ def _shape(content: Column) -> Column:
     """
     is_array = content.rlike(r"^[ \t\r\n]*+\[")
     seal = F.xxhash64(content).cast("string")
-    records = F.when(is_array, content).otherwise(F.concat(F.lit("["), content, F.lit("]")))
+    records = F.when(is_array, content).otherwise(_bracketed(content))
     sealed = F.concat(F.lit("["), records, F.lit(',[{"_seal":"'), seal, F.lit('"}]]'))
 
     def is_whole(outline: Column) -> Column:
@@ -71,8 +74,9 @@ def with_state(raw_files: DataFrame) -> DataFrame:
 
 
 def readable_content() -> Column:
-    """The content of a file that ``with_state`` found readable; null for any other."""
-    return F.when(F.col("state").isin(*READABLE), F.col("content"))
+    """The JSON array of a file's records, if ``with_state`` found it readable; else null."""
+    state, content = F.col("state"), F.col("content")
+    return F.when(state == "array", content).when(state == "object", _bracketed(content))
 
 
 def parse_records(content: Column) -> Column:
