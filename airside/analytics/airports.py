@@ -22,6 +22,8 @@ from airside.operators.spines import labels, zero_filled
 from airside.plans.enrichment import with_coordinates
 from airside.sources.storage import checkpointed
 
+EARTH_RADIUS_KM = 6371.0
+
 
 def comparison(flights: DataFrame, airports: Sequence[str] = HOME_AIRPORTS) -> DataFrame:
     """One row for each of ``airports``, with its share, rates and ranks among them."""
@@ -69,16 +71,15 @@ def arrivals_vs_departures(flights: DataFrame) -> DataFrame:
     return counts.withColumn("net_departures", F.col("departures") - F.col("arrivals"))
 
 
+def _legs(flights: DataFrame, airports: Sequence[str]) -> DataFrame:
+    legs = departures(flights, airports).withColumn("destination", text.code("arr_iata"))
+    return legs.where(F.col("destination") != "")
+
+
 def routes(flights: DataFrame, airports: Sequence[str] = HOME_AIRPORTS) -> DataFrame:
     """Flights, airlines, cancellations and mean delay on each route, ranked within its airport."""
-    legs = departures(flights, airports).withColumn("destination", text.code("arr_iata"))
-    by_airline = tally(
-        legs.where(F.col("destination") != ""),
-        "airport",
-        "destination",
-        "airline_iata",
-        minutes=F.sum("dep_delay"),
-    )
+    legs = _legs(flights, airports)
+    by_airline = tally(legs, "airport", "destination", "airline_iata", minutes=F.sum("dep_delay"))
     totals = by_airline.groupBy("airport", "destination").agg(
         *summed("departures", "cancelled"),
         F.count("airline_iata").alias("airlines"),
@@ -88,6 +89,20 @@ def routes(flights: DataFrame, airports: Sequence[str] = HOME_AIRPORTS) -> DataF
     return ranked.select(*totals.columns, "route_rank")
 
 
+def route_map(
+    flights: DataFrame, directory: DataFrame, airports: Sequence[str] = HOME_AIRPORTS
+) -> DataFrame:
+    """The lines of the traffic map: each route's flights, end points and great-circle length."""
+    lines = tally(_legs(flights, airports), "airport", "destination")
+    lines = with_coordinates(lines, "airport", directory, "from_")
+    lines = with_coordinates(lines, "destination", directory, "to_")
+    start, end = F.radians("from_latitude"), F.radians("to_latitude")
+    eastward = F.radians(F.col("to_longitude") - F.col("from_longitude"))
+    haversine = F.sin((end - start) / 2) ** 2 + F.cos(start) * F.cos(end) * F.sin(eastward / 2) ** 2
+    angle = 2 * F.atan2(F.sqrt(haversine), F.sqrt(F.abs(1 - haversine)))
+    return lines.withColumn("distance_km", angle * EARTH_RADIUS_KM)
+
+
 def activity_cube(flights: DataFrame, airports: Sequence[str] = HOME_AIRPORTS) -> DataFrame:
     """Flights and cancellations for every subset of airline, airport and aircraft.
 

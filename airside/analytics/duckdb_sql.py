@@ -348,3 +348,77 @@ SELECT airport, coalesce(year_month, 'all') AS year_month, count(*) AS departure
        count(DISTINCT aircraft_registration) AS aircraft,
        count(DISTINCT flight_iata) AS flight_codes, count(DISTINCT arr_iata) AS destinations
 FROM departures GROUP BY airport, ROLLUP (departures.year_month)"""
+
+ROUTE_MAP = f"""
+WITH {DEPARTURES}, {DIRECTORY},
+points AS (
+    SELECT code, latitude, longitude, sin(radians(latitude)) AS z,
+           cos(radians(latitude)) * cos(radians(longitude)) AS x,
+           cos(radians(latitude)) * sin(radians(longitude)) AS y
+    FROM directory),
+routes AS (
+    SELECT airport, {sql.code("arr_iata")} AS destination, count(*) AS departures,
+           {_CANCELLED} AS cancelled
+    FROM departures WHERE destination <> '' GROUP BY 1, 2)
+SELECT routes.*, a.latitude AS from_latitude, a.longitude AS from_longitude,
+       b.latitude AS to_latitude, b.longitude AS to_longitude,
+       2 * 6371 * asin(sqrt((a.x - b.x) ^ 2 + (a.y - b.y) ^ 2 + (a.z - b.z) ^ 2) / 2) AS distance_km
+FROM routes LEFT JOIN points a ON airport = a.code LEFT JOIN points b ON destination = b.code"""
+
+ON_TIME_PERFORMANCE = f"""
+WITH {DEPARTURES},
+outcomes AS (
+    SELECT *, CASE WHEN is_cancelled THEN 'cancelled'
+                   WHEN dep_actual IS NULL AND dep_delay = 0 THEN 'unreported'
+                   WHEN dep_delay < 15 THEN 'on time' WHEN dep_delay < 60 THEN 'late'
+                   WHEN dep_delay < 180 THEN 'later' ELSE 'latest' END AS outcome
+    FROM departures)
+SELECT airline, airport, year_month, count(*) AS departures, {_CANCELLED} AS cancelled,
+       count(*) FILTER (outcome = 'on time') AS on_time,
+       count(*) FILTER (outcome = 'late') AS late_15_to_59,
+       count(*) FILTER (outcome = 'later') AS late_60_to_179,
+       count(*) FILTER (outcome = 'latest') AS late_180_or_more,
+       count(*) FILTER (outcome = 'unreported') AS unreported,
+       {percent("on_time", "count(*) - unreported")} AS on_time_pct
+FROM outcomes GROUP BY 1, 2, 3"""
+
+PEAK_HOURS = f"""
+WITH {DEPARTURES}, {DIRECTORY},
+zones AS (
+    SELECT code, timezone AS zone_name FROM directory
+    WHERE timezone IN (SELECT name FROM pg_timezone_names())),
+local AS (
+    SELECT *, coalesce(zone_name, 'UTC') AS time_zone, timezone(time_zone, dep_scheduled) AS clock
+    FROM departures LEFT JOIN zones ON airport = code WHERE dep_scheduled IS NOT NULL)
+SELECT airport, time_zone, dayname(clock) AS day_of_week, hour(clock)::INT AS local_hour,
+       count(*) AS departures, {_CANCELLED} AS cancelled, avg(dep_delay) AS avg_delay,
+       (rank() OVER (PARTITION BY airport ORDER BY count(*) DESC))::INT AS hour_rank
+FROM local GROUP BY 1, 2, 3, 4"""
+
+CANCELLATION_EPISODES = f"""
+WITH {DEPARTURES},
+rates AS (SELECT airport, {_CANCELLED} / count(*) AS rate FROM departures GROUP BY 1),
+disrupted AS (
+    SELECT airport, flight_date, count(*) AS flights, {_CANCELLED} AS lost,
+           rate * flights AS expected
+    FROM departures JOIN rates USING (airport) GROUP BY airport, flight_date, rate
+    HAVING lost >= 2.5 * expected AND sqrt(lost) - sqrt(expected) >= 1.5),
+starts AS (
+    SELECT airport, flight_date AS first_day FROM disrupted d
+    ANTI JOIN disrupted e ON d.airport = e.airport AND d.flight_date = e.flight_date + 1)
+SELECT d.airport, first_day, max(flight_date) AS last_day, sum(flights)::BIGINT AS departures,
+       sum(lost)::BIGINT AS cancelled, sum(lost - expected) AS excess_cancellations,
+       {percent("sum(lost)", "sum(flights)")} AS cancellation_rate_pct
+FROM disrupted d ASOF JOIN starts s ON d.airport = s.airport AND flight_date >= first_day
+GROUP BY 1, 2"""
+
+AIRCRAFT_UTILIZATION = f"""
+WITH flown AS (
+    SELECT {sql.code("aircraft_registration")} AS aircraft, flight_date,
+           (epoch_us(arr_actual) - epoch_us(dep_actual)) // 60000000 AS minutes
+    FROM flights_cleaned WHERE NOT {sql.cancelled("flight_status")})
+SELECT aircraft, strftime(flight_date, '%Y-%m') AS year_month, count(*) AS flights,
+       count(DISTINCT flight_date)::INT AS active_days,
+       count(*) FILTER (minutes BETWEEN 1 AND 1440) AS timed_flights,
+       sum(minutes) FILTER (minutes BETWEEN 1 AND 1440) / 60 AS block_hours
+FROM flown WHERE aircraft <> '' AND flight_date IS NOT NULL GROUP BY 1, 2"""

@@ -8,6 +8,7 @@ from airside.analytics import (
     dashboard,
     departures,
     marts,
+    operations,
     periods,
     report,
     sketches,
@@ -169,6 +170,33 @@ def flight_concentration_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return airports.concentration_map(read_flights(spark, data_dir), directory)
 
 
+def route_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routes from the home airports as lines for the map, with their lengths."""
+    directory = read_table(spark, data_dir, "airport_directory")
+    return airports.route_map(read_flights(spark, data_dir), directory)
+
+
+def on_time_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each airline's punctuality at each home airport, month by month."""
+    return operations.punctuality(read_flights(spark, data_dir))
+
+
+def peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours of each home airport's week in local time, ranked by departures."""
+    directory = read_table(spark, data_dir, "airport_directory")
+    return operations.peak_hours(read_flights(spark, data_dir), directory)
+
+
+def cancellation_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of days on which a home airport lost far more flights than usual."""
+    return operations.cancellation_episodes(read_flights(spark, data_dir))
+
+
+def aircraft_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each known aircraft's flights, days in service and hours, month by month."""
+    return operations.aircraft_utilization(read_flights(spark, data_dir))
+
+
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline KPIs in one row, also written as CSV."""
     kpis = report.kpi_summary(read_flights(spark, data_dir))

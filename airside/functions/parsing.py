@@ -18,12 +18,14 @@ _NUMBER = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
 
 
 def _shaped(name: str, shape: str) -> str:
+    """The text without its padding if it has the shape, else empty text."""
     padding = r"\p{IsWhite_Space}*+"
-    return rf"nullif(regexp_extract({name}, r'^{padding}({shape}){padding}\z', 1), '')"
+    return rf"regexp_extract({name}, r'^{padding}({shape}){padding}\z', 1)"
 
 
 def _number(name: str) -> str:
-    return f"try_cast({_shaped(name, _NUMBER)} AS double)"
+    general = f"try_cast(nullif({_shaped(name, _NUMBER)}, '') AS double)"
+    return rf"IF({name} RLIKE r'^-?\d{{1,9}}\z', int({name}), {general})"
 
 
 def parse_date(name: str) -> Column:

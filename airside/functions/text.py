@@ -39,6 +39,11 @@ def strip(name: str) -> Column:
     return F.expr(_stripped(name))
 
 
+def is_blank(name: str) -> Column:
+    """Whether the text is empty or only white space."""
+    return F.expr(f"({name} < '!' OR {name} > '~') AND {_trimmed(name)} = ''")
+
+
 def clean(name: str) -> Column:
     """The stripped text, or null for a null word. Empty text and codes such as ``NA`` stay."""
     bare, trimmed = (f"IF({v} IN {NULL_WORDS}, NULL, {v})" for v in (name, _trimmed(name)))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from airside.analytics.departures import departures, volume
 from airside.functions.measures import percent
 from airside.model import HOME_AIRPORTS
+from airside.operators.sizing import spread
 from airside.sources.storage import checkpointed
 
 # Days with data that a level must last, and calendar days in which it must not be undone.
@@ -130,7 +131,8 @@ def change_points(flights: DataFrame, airports: Sequence[str] = HOME_AIRPORTS) -
     def search(series: pd.DataFrame) -> pd.DataFrame:
         return _lasting_changes(calendars, series)
 
-    changes = daily.groupBy("airport", "airline").applyInPandas(search, _CHANGES)
+    series = spread(daily, "airport", "airline").groupBy("airport", "airline")
+    changes = series.applyInPandas(search, _CHANGES)
     before, after = F.col("daily_before"), F.col("daily_after")
     change = (
         F.when(before < after * TRACE, "entered")

@@ -18,6 +18,9 @@ HORIZON_DAYS = 28
 HALF_LIFE_DAYS = 365
 MEMORY_DAYS = 10 * HALF_LIFE_DAYS
 
+# A longer run of days without a flight is taken for a gap in the feed, however small the airport.
+LONGEST_SILENCE = 21
+
 # The fit is rescaled to the level of the last weeks, as far as they hold enough flights to tell.
 RECENT_DAYS = 42
 PRIOR_FLIGHTS = 200
@@ -44,34 +47,45 @@ def _fit_poisson(design: np.ndarray, counts: np.ndarray, weights: np.ndarray) ->
     return effects
 
 
+def _is_covered(counts: np.ndarray) -> np.ndarray:
+    """Which days the feed can be trusted on: those from its first flight, but for long silences."""
+    silence = np.cumsum(counts > 0)
+    is_brief = np.bincount(silence)[silence] <= LONGEST_SILENCE
+    return (counts > 0) | (is_brief & (silence > 0))
+
+
+def _extend(counts: np.ndarray, start: datetime.date, days: int) -> np.ndarray:
+    """Forecast the ``days`` from ``start``, given the counts of the days that lead up to it."""
+    if not counts.any():
+        return np.zeros(days)
+    offsets = np.arange(-len(counts), days)
+    design = _design(pd.Timestamp(start) + pd.to_timedelta(offsets, "D"), offsets / 365)
+    past, future = np.split(design, [len(counts)])
+    age_weights = 0.5 ** (-offsets[: len(counts)] / HALF_LIFE_DAYS)
+
+    is_covered = _is_covered(counts)
+    expected = np.median(counts[is_covered])
+    for _ in range(2):
+        # A day far below what chance allows is an outage of the feed, not a fall in traffic.
+        is_outage = counts < np.minimum(expected / 2, expected - 3 * np.sqrt(expected))
+        used = is_covered & ~is_outage
+        effects = _fit_poisson(past[used], counts[used], age_weights[used])
+        expected = np.exp(past @ effects)
+    recent = np.flatnonzero(used)[-RECENT_DAYS:]
+    level = (counts[recent].sum() + PRIOR_FLIGHTS) / (expected[recent].sum() + PRIOR_FLIGHTS)
+    return level * np.exp(future @ effects)
+
+
 def _forecast_airport(start: datetime.date, days: int, daily: pd.DataFrame) -> pd.DataFrame:
-    """Fit one airport's daily counts before ``start`` and extend them by ``days``."""
-    by_offset = pd.Series(daily["departures"].to_numpy(), index=daily["offset"].to_numpy())
-    offsets = np.arange(max(by_offset.index.min(), -MEMORY_DAYS), days)
-    counts = by_offset.reindex(offsets, fill_value=0).to_numpy(float)
-    dates = pd.Timestamp(start) + pd.to_timedelta(offsets, "D")
-    is_past = offsets < 0
-
-    forecast = np.zeros(days)
-    if counts[is_past].any():
-        design, age_weights = _design(dates, offsets / 365), 0.5 ** (-offsets / HALF_LIFE_DAYS)
-        expected = np.full(len(offsets), np.median(counts[is_past]))
-        for _ in range(2):
-            # A day far below what chance allows is an outage of the feed, not a fall in traffic.
-            is_outage = counts < np.minimum(expected / 2, expected - 3 * np.sqrt(expected))
-            used = is_past & ~is_outage
-            effects = _fit_poisson(design[used], counts[used], age_weights[used])
-            expected = np.exp(design @ effects)
-        recent = np.flatnonzero(used)[-RECENT_DAYS:]
-        level = (counts[recent].sum() + PRIOR_FLIGHTS) / (expected[recent].sum() + PRIOR_FLIGHTS)
-        forecast[offsets[~is_past]] = level * expected[~is_past]
-    ahead = np.arange(days)
+    """One airport's forecast and true counts, from its departures by ``offset`` from ``start``."""
+    by_offset = daily.set_index("offset")["departures"]
+    history = by_offset.reindex(range(-MEMORY_DAYS, 0), fill_value=0)
     return pd.DataFrame(
         {
             "airport": daily["airport"].iloc[0],
-            "offset": ahead,
-            "departures": by_offset.reindex(ahead, fill_value=0).to_numpy(),
-            "forecast": forecast,
+            "offset": range(days),
+            "departures": by_offset.reindex(range(days), fill_value=0).to_numpy(),
+            "forecast": _extend(history.to_numpy(float), start, days),
         }
     )
 

@@ -2,33 +2,18 @@
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import add, and_
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from airside.functions.measures import or_zero, row_count, total
+from airside.functions.measures import row_count
+from airside.operators.sizing import fits_broadcast
 from airside.sources.storage import checkpointed
 
-BROADCAST_SETTING = "airside.broadcastBytes"
-BROADCAST_BYTES = 128 * 1024 * 1024
-
 # In a shuffled lookup no key keeps more than one part in this many of the rows for one task.
 SPREAD = 4096
 
-_BYTES_PER_ROW = 48
-_BYTES_PER_FIELD = 16
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a flat table and tell whether it is within ``airside.broadcastBytes`` in memory."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
-    texts = [column.name for column in table.schema if isinstance(column.dataType, StringType)]
-    fixed = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(table.columns)).cast("long")
-    size = reduce(add, (or_zero(F.octet_length(table[name])) for name in texts), fixed)
-    return table.agg(total(size)).collect()[0][0] <= limit
-
 
 def lookup(
     rows: DataFrame,
@@ -39,9 +24,9 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``table`` on like-named columns: ``left``, ``inner`` or ``left_anti``.
 
-    The table is broadcast if it is measured to be small. Otherwise both sides are shuffled, with
-    hot keys (null among them) salted. Measuring reads the table once more, so it should be a
-    stored or checkpointed one.
+    The table is broadcast if a check of its size allows it. Otherwise both sides are shuffled,
+    with hot keys (null among them) salted. The check may read the table once more, so it should
+    be a stored or checkpointed one.
     """
     keys = {name: f"_key_{name}" for name in on}
     types = {column.name: column.dataType for column in rows.schema}

@@ -18,8 +18,9 @@ def best_per_key(
     """
     others = [name for name in rows.columns if name not in key]
     best = F.max_by(F.struct(*others), F.struct(*order)).alias("_best")
-    grouped = rows.groupBy(*key).agg(best, *aggregates)
-    return grouped.select(*key, "_best.*", *grouped.columns[len(key) + 1 :])
+    # Spark sorts for this aggregate, and a leading hash settles nearly every comparison at once.
+    grouped = rows.groupBy(F.xxhash64(*key).alias("_hash"), *key).agg(best, *aggregates)
+    return grouped.select(*key, "_best.*", *grouped.columns[len(key) + 2 :])
 
 
 def top(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from airside.functions.measures import or_zero, row_count
 from airside.model import POLLS, RAW_PATHS, REQUIRED_COLUMNS
+from airside.operators.sizing import spread
 from airside.plans.cleaning import flatten
 from airside.sources import files, raw_json, storage
 
@@ -13,7 +14,7 @@ DECLARED_PATHS = sorted({*POLLS.names, *RAW_PATHS.values()})
 
 def scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every record under a folder, flat and uncleaned, with the name of its file."""
-    raw_files = files.read_files(spark, folder, f"*{raw_json.SUFFIX}")
+    raw_files = files.read_files(spark, folder, raw_json.SUFFIX)
     return flatten(raw_json.records_of(raw_json.explode_files(raw_files)), "file_name")
 
 
@@ -27,7 +28,8 @@ def file_audit(raw_files: DataFrame) -> DataFrame:
             fields.append(record[part][leaf] if leaf else record[part])
         return F.concat(*fields).isNotNull()
 
-    parsed = raw_json.with_state(raw_files.where(~F.col("name").endswith("/"))).select(
+    listed = spread(raw_files, "name").where(~F.col("name").endswith("/"))
+    parsed = raw_json.with_state(listed).select(
         "name", "state", raw_json.parse_records(raw_json.readable_content()).alias("records")
     )
     return parsed.select(
@@ -58,29 +60,28 @@ def _members(json_object: Column) -> Column:
     return F.when(has_no_repeats, entries).otherwise(F.filter(entries, is_last))
 
 
-def _field(entry: Column, parent: Column | None = None) -> Column:
-    """Path and JSON type of an entry whose strings all start with the mark ``$``."""
-    key, value = F.substr(entry["key"], F.lit(2)), entry["value"]
+def _field(entry: Column, *parent: Column) -> Column:
+    """An entry whose strings all start with the mark ``$``, as in ``number:departure.delay``."""
+    value = entry["value"]
     json_type = (
-        F.when(value.isNull(), "null")
-        .when(value.startswith("$"), "string")
-        .when(value.startswith("{"), "object")
-        .when(value.startswith("["), "array")
-        .when(value.isin("true", "false"), "boolean")
-        .otherwise("number")
+        F.when(value.startswith("$"), "string:")
+        .when(value.isNull(), "null:")
+        .when(value.startswith("{"), "object:")
+        .when(value.startswith("["), "array:")
+        .when(value.isin("true", "false"), "boolean:")
+        .otherwise("number:")
     )
-    path = key if parent is None else F.concat(parent, F.lit("."), key)
-    return F.struct(path.alias("path"), json_type.alias("json_type"))
+    keys = [F.substr(step["key"], F.lit(2)) for step in (*parent, entry)]
+    return F.concat(json_type, F.concat_ws(".", *keys))
 
 
 def _fields_under(entry: Column) -> Column:
     """A top-level entry's own field and, if it is an object, those of its members."""
-    own = _field(entry)
+    own = F.array(_field(entry))
     nested = F.array(F.from_json(entry["value"], "map<string, string>"))
     members = F.flatten(F.transform(nested, _members))
-    inner = F.transform(members, lambda member: _field(member, own["path"]))
-    is_object = entry["value"].startswith("{")
-    return F.when(is_object, F.concat(F.array(own), inner)).otherwise(F.array(own))
+    inner = F.transform(members, lambda member: _field(member, entry))
+    return F.when(entry["value"].startswith("{"), F.concat(own, inner)).otherwise(own)
 
 
 def field_census(raw_files: DataFrame) -> DataFrame:
@@ -88,13 +89,13 @@ def field_census(raw_files: DataFrame) -> DataFrame:
     # Parsed without a schema, "12" and 12 look alike; a mark on every string keeps them apart.
     marked = F.regexp_replace(raw_json.readable_content(), f'"({raw_json.STRING_BODY})"', r'"\$$1"')
     objects = F.explode(F.from_json(marked, "array<map<string, string>>"))
-    records = raw_json.with_state(raw_files).select("name", objects.alias("record"))
+    records = raw_json.with_state(spread(raw_files, "name")).select("name", objects.alias("record"))
     fields = F.array_distinct(F.flatten(F.transform(_members(F.col("record")), _fields_under)))
+    json_type, path = (F.split("field", ":", 2)[part] for part in (0, 1))
     return (
-        records.select("name", F.inline(fields))
-        .groupBy("path", "json_type", "name")
-        .agg(row_count("records"))
-        .groupBy("path", "json_type")
-        .agg(F.sum("records").alias("records"), row_count("files"))
+        records.select("name", F.explode(fields).alias("field"))
+        .groupBy("field")
+        .agg(row_count("records"), F.count_distinct("name").alias("files"))
+        .select(path.alias("path"), json_type.alias("json_type"), "records", "files")
         .withColumn("is_declared", F.col("path").isin(DECLARED_PATHS))
     )

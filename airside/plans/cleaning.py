@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airside.functions import parsing, text
@@ -19,13 +19,11 @@ from airside.model import (
     TIME_COLUMNS,
 )
 from airside.operators.ranking import best_per_key
+from airside.operators.sequences import neighbours
 from airside.sources import storage
 
 TEXT_COLUMNS = tuple(column.name for column in SILVER if column.dataType == TEXT)
 
-# A flight's polls are ordered in blocks of this many consecutive poll ids.
-POLL_BLOCK = 65_536
-
 
 def flatten(records: DataFrame, *keep: str) -> DataFrame:
     """The columns in ``keep`` and the 27 flat ones; a null sub-object gives nulls."""
@@ -37,16 +35,11 @@ def has_required_fields() -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in REQUIRED_COLUMNS))
 
 
-def is_identifiable() -> Column:
-    """The stricter test for standardized records: none of the required fields is null or empty."""
-    filled = (F.col(name) != "" for name in REQUIRED_COLUMNS if name in TEXT_COLUMNS)
-    return reduce(and_, filled, has_required_fields())
-
-
-def _instants(flat: DataFrame, names: Sequence[str]) -> dict[str, Column]:
-    """Readers for those of the time columns that are still text."""
-    types = dict(flat.dtypes)
-    return {name: parsing.parse_instant(name) for name in names if types[name] == "string"}
+def _standard(flat: DataFrame, names: Sequence[str]) -> dict[str, Column]:
+    """The standard form of some text, date and time columns, but for those parsed already."""
+    readers = {"flight_date": parsing.parse_date} | dict.fromkeys(TIME_COLUMNS, parsing.parse_instant)
+    unread = [name for name, kind in flat.dtypes if name in names and kind == "string"]
+    return {name: readers.get(name, text.clean)(name) for name in unread}
 
 
 def standardize(flat: DataFrame) -> DataFrame:
@@ -54,15 +47,14 @@ def standardize(flat: DataFrame) -> DataFrame:
 
     An unknown delay is 0, as reports expect; the ``_observed`` columns keep it null.
     """
-    # Reading both delays in one lambda keeps this wide step out of whole-stage code generation,
+    # Reading the delays in one lambda keeps this wide step out of whole-stage code generation,
     # which would make it a single method too long for the JVM to compile.
+    delays = [name for name in DELAY_COLUMNS if name in flat.columns]
     parsed = flat.withColumns(
-        {"flight_date": parsing.parse_date("flight_date")}
-        | {name: text.clean(name) for name in TEXT_COLUMNS}
-        | _instants(flat, TIME_COLUMNS)
-        | {"delays": parsing.parse_minutes(DELAY_COLUMNS)}
+        _standard(flat, ["flight_date", *TEXT_COLUMNS, *TIME_COLUMNS])
+        | {"delays": parsing.parse_minutes(delays)}
     )
-    observed = {name: F.get("delays", index) for index, name in enumerate(DELAY_COLUMNS)}
+    observed = {name: F.get("delays", index) for index, name in enumerate(delays)}
     return parsed.withColumns(
         {name: or_zero(delay) for name, delay in observed.items()}
         | {f"{name}_observed": delay for name, delay in observed.items()}
@@ -71,7 +63,7 @@ def standardize(flat: DataFrame) -> DataFrame:
 
 def keyed_records(flat: DataFrame) -> DataFrame:
     """The records with the required fields, with both departure times read as instants."""
-    instants = _instants(flat, ["dep_scheduled", "dep_actual"])
+    instants = _standard(flat, ["dep_scheduled", "dep_actual"])
     return flat.where(has_required_fields()).withColumns(instants)
 
 
@@ -80,15 +72,17 @@ def best_records(records: DataFrame, newest: Sequence[str], *aggregates: Column)
     return best_per_key(records, FLIGHT_KEY, ["dep_actual", *newest], *aggregates)
 
 
-def accepted_polls(polls: DataFrame) -> DataFrame:
-    """The standardized polls that identify a flight, as ``poll_id`` and Silver's columns."""
-    standardized = standardize(flatten(polls, "poll_id"))
-    return standardized.where(is_identifiable()).select("poll_id", *SILVER.names)
+def best_polls(flat: DataFrame) -> DataFrame:
+    """The best poll of each flight, standardized, with the number of ``polls`` it was chosen from.
 
-
-def count_rejected(polls: DataFrame) -> DataFrame:
-    """One row with the number of polls that ``accepted_polls`` turns away."""
-    return standardize(flatten(polls)).agg(F.count_if(~is_identifiable()).alias("rejected"))
+    Flights are told apart by their standardized key, and polls that identify none lose their date.
+    Most polls lose to another, so the rest of the standardizing waits until they are gone.
+    """
+    keyed = flat.withColumns(_standard(flat, [*REQUIRED_COLUMNS, "dep_scheduled", "dep_actual"]))
+    is_identifiable = F.least("flight_iata", "dep_iata", "arr_iata") != ""
+    date = F.when(has_required_fields() & is_identifiable, F.col("flight_date"))
+    candidates = keyed.withColumn("flight_date", date)
+    return standardize(best_records(candidates, ["poll_id"], row_count("polls")))
 
 
 def dedupe_polls(polls: DataFrame) -> DataFrame:
@@ -120,7 +114,7 @@ def step_counts(flat: DataFrame) -> DataFrame:
     is_complete = has_required_fields()
     keys = [F.when(is_complete, F.col(name)).alias(name) for name in FLIGHT_KEY]
     groups = (
-        flat.withColumns(_instants(flat, ["dep_scheduled"]))
+        flat.withColumns(_standard(flat, ["dep_scheduled"]))
         .groupBy(is_complete.alias("is_flight"), *keys)
         .agg(row_count("records"))
     )
@@ -155,34 +149,13 @@ def quarantine_dropped_polls(polls: DataFrame, quarantine: str) -> DataFrame:
     return storage.stored(polls.where(~is_complete), quarantine)
 
 
-def status_transitions(polls: DataFrame, block_size: int = POLL_BLOCK) -> DataFrame:
-    """Count the steps from each status to the next between a flight's consecutive polls.
-
-    However often a flight is polled, no task sorts more than ``block_size`` of its polls: steps
-    are found inside each block of poll ids, and then between the ends of neighbouring blocks.
-    """
+def status_transitions(polls: DataFrame) -> DataFrame:
+    """Count the steps from each status to the next between a flight's consecutive polls."""
     status = F.coalesce(text.status("flight_status"), F.lit("unknown"))
-    blocks = (
-        keyed_records(flatten(polls, "poll_id"))
-        .groupBy(*FLIGHT_KEY, F.floor(F.col("poll_id") / block_size).alias("block"))
-        .agg(F.sort_array(F.collect_set(F.struct("poll_id", status.alias("status")))).alias("seen"))
-        .select(*FLIGHT_KEY, "block", F.col("seen.status").alias("statuses"))
-    )
-    statuses, steps_inside = F.col("statuses"), F.size("statuses") - 1
-    pairs = F.arrays_zip(F.slice(statuses, 1, steps_inside), F.slice(statuses, 2, steps_inside))
-    inside = blocks.select(*FLIGHT_KEY, F.inline(pairs).alias("from_status", "to_status"))
-
-    ends = blocks.select(
-        *FLIGHT_KEY, "block", statuses[0].alias("first"), F.element_at(statuses, -1).alias("last")
-    )
-    previous = F.lag("last").over(Window.partitionBy(*FLIGHT_KEY).orderBy("block"))
-    between = ends.select(
-        *FLIGHT_KEY, previous.alias("from_status"), F.col("first").alias("to_status")
-    ).dropna(subset="from_status")
+    sightings = keyed_records(flatten(polls, "poll_id")).withColumn("status", status)
     return (
-        inside.unionByName(between)
-        .groupBy("from_status", "to_status", *FLIGHT_KEY)
-        .agg(row_count("steps"))
+        neighbours(sightings, FLIGHT_KEY, "poll_id", "status")
+        .withColumnsRenamed({"earlier": "from_status", "later": "to_status"})
         .groupBy("from_status", "to_status")
-        .agg(F.sum("steps").alias("steps"), row_count("flights"))
+        .agg(row_count("steps"), F.count_distinct(F.struct(*FLIGHT_KEY)).alias("flights"))
     )

@@ -1,7 +1,7 @@
 """What the batch jobs return, stated in DuckDB's SQL for the tests to compare them with."""
 
 from airside.functions import duckdb_sql as sql
-from airside.model import DELAY_COLUMNS, FACT_SOURCES, RAW_PATHS, TIME_COLUMNS
+from airside.model import DELAY_COLUMNS, FACT_SOURCES, LINKS, RAW_PATHS, TIME_COLUMNS, Link
 
 _FLAT = ", ".join(f"{path} AS {name}" for name, path in RAW_PATHS.items())
 _SILVER = ", ".join(RAW_PATHS)
@@ -379,3 +379,20 @@ SELECT full_date, dep_iata, count(*) AS flights, count(*) FILTER (is_loaded) AS
        count(*) FILTER ({sql.cancelled("flight_status")}) AS cancelled_flights,
        sum(dep_delay)::BIGINT AS delay_minutes
 FROM facts GROUP BY ALL"""
+
+
+def _successor(link: Link) -> str:
+    """The id that a fact's id has after the repair."""
+    table, member = link.dimension.aliases[0], link.dimension.id
+    same_key = " AND ".join(f"a.{key} IS NOT DISTINCT FROM b.{key}" for key in link.dimension.key)
+    return f"""coalesce(
+    (SELECT min(b.{member}) FROM {table} a JOIN {table} b ON {same_key}
+     WHERE a.{member} = f.{link.column}),
+    (SELECT min({member}) FROM {table} WHERE coalesce({", ".join(link.dimension.key)}) IS NULL),
+    (SELECT coalesce(max({member}), 0) + 1 FROM {table})) AS {link.column}"""
+
+
+# The repaired facts under their old flight ids.
+RELINKED_FACTS = f"""
+SELECT DISTINCT * REPLACE ({", ".join(map(_successor, LINKS))})
+FROM gold_flights f"""

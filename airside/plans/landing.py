@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from airside.functions.measures import or_zero, row_count, total
 from airside.operators.lookup import lookup
+from airside.operators.sizing import spread
 from airside.sources import files, storage
+from airside.sources.bucket import HTTP_NOT_FOUND, HTTP_OK
 
 log = logging.getLogger(__name__)
 
@@ -86,6 +88,7 @@ def land(
             return listing
         return listing.unionByName(landed_before.join(listing, "name", "left_anti"))
 
+    objects = spread(objects, "name")
     if overwrite:
         planned = objects.withColumn("is_present", F.lit(False))
     else:
@@ -104,8 +107,8 @@ def land(
 def _copy(planned: DataFrame, target: str) -> DataFrame:
     obstacle = (
         F.when(F.col("is_present"), "skip-exists")
-        .when(F.col("http_status") == 404, "missing")
-        .when(~F.col("http_status").eqNullSafe(200), "error")
+        .when(F.col("http_status") == HTTP_NOT_FOUND, "missing")
+        .when(~F.col("http_status").eqNullSafe(HTTP_OK), "error")
     )
     attempts = planned.select(
         "name",
@@ -127,7 +130,8 @@ def unpack(bucket: DataFrame, folder: str) -> None:
     """Write every object that has content to a folder, under its full name, or fail."""
     storage.make_folder(bucket.sparkSession, folder)
     objects = bucket.where(F.col("content").isNotNull() & ~F.col("name").endswith("/"))
-    written = files.write_files(objects.select("name", "content"), folder, "name", "content")
+    contents = spread(objects, "name").select("name", "content")
+    written = files.write_files(contents, folder, "name", "content")
     failures = written.where(~F.col("is_written")).count()
     if failures:
         raise OSError(f"{failures} objects could not be written to {folder}")

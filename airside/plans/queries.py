@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from airside.analytics import dashboard
-from airside.model import AIRCRAFT, AIRLINES, AIRPORTS, DATES, SILVER, StarTable
+from airside.model import AIRCRAFT, AIRLINES, AIRPORTS, DATES, FACT, SILVER, StarTable
 from airside.operators.parallel import for_each
 from airside.plans import (
     bronze,
@@ -15,6 +15,7 @@ from airside.plans import (
     enrichment,
     landing,
     name_keyed,
+    repair,
     silver,
     star,
     warehouse,
@@ -177,6 +178,11 @@ def star_denormalize(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.denormalize(read_star(spark, data_dir))
 
 
+def star_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend the keys of a copy of the stored star; return its facts."""
+    return repair.repair_star(read_star(spark, data_dir), storage.new_folder(spark, "gold"))[FACT]
+
+
 def fact_flights_name_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact of the name-keyed layout, with a row for every spelling a flight matches."""
     return name_keyed.wide_fact(read_flights(spark, data_dir), storage.new_folder(spark, "facts"))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from airside.model import FLIGHT_KEY, SILVER
 from airside.operators.lookup import lookup
+from airside.operators.sizing import leaves_cores_idle, spread
 from airside.plans import cleaning
-from airside.sources import csv, raw_json, storage
-from airside.sources.dated import PERIOD, DatedTable, periods_in
+from airside.sources import csv, files, raw_json, storage
+from airside.sources.dated import PERIOD, UNDATED, DatedTable, gathered
 
 log = logging.getLogger(__name__)
 
@@ -26,9 +27,18 @@ class Cleaning:
     kept: int
 
 
+@dataclass(frozen=True)
+class Sifted:
+    """Each flight's best poll, the periods they fall in, and how many polls named no flight."""
+
+    flights: DataFrame
+    periods: list[str]
+    rejected: int
+
+
 @dataclass(frozen=True)
 class Upsert:
-    """What a merge did. ``changes`` holds the flights written, each with its ``action``."""
+    """What a merge did. ``changes`` holds the key and ``action`` of each flight written."""
 
     changes: DataFrame
     inserted: int
@@ -42,9 +52,10 @@ def silver_table(spark: SparkSession, path: str) -> DatedTable:
 
 
 def write_silver(flights: DataFrame, path: str) -> None:
-    """Store flights as the Silver table, replacing the old one."""
+    """Store flights that come roughly in date order as the Silver table, replacing the old one."""
     table = silver_table(flights.sparkSession, path)
-    table.overwrite(table.with_period(flights, "flight_date"))
+    dated = table.with_period(flights, "flight_date")
+    table.overwrite(gathered(dated) if leaves_cores_idle(flights) else dated)
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
@@ -67,13 +78,14 @@ def build_silver(
     table from which the flights, those names and the counts are all taken.
     """
     with storage.working_folder(spark, "records") as folder:
-        raw_files = raw_json.read_raw_files(spark, bronze)
+        raw_files = files.read_all_files(spark, bronze, raw_json.SUFFIX)
         exploded = storage.stored(raw_json.explode_files(raw_files), folder)
         malformed_files = storage.stored(raw_json.malformed_of(exploded), quarantine).count()
 
         flat = cleaning.flatten(raw_json.records_of(exploded), "file_name", "position")
         best = cleaning.best_records(cleaning.keyed_records(flat), ["file_name", "position"])
-        write_silver(cleaning.standardize(best), silver)
+        table = silver_table(spark, silver)
+        table.overwrite(gathered(table.with_period(cleaning.standardize(best), "flight_date")))
         counts = flat.agg(F.count("*"), F.count_if(cleaning.has_required_fields()))
         loaded, complete = counts.collect()[0]
 
@@ -88,6 +100,16 @@ def build_silver(
     return report
 
 
+def sift(flat_polls: DataFrame, table: DatedTable) -> Sifted:
+    """Reduce flat polls to what a merge into ``table`` needs, reading them only once."""
+    best = cleaning.best_polls(spread(flat_polls, "poll_id"))
+    best = storage.checkpointed(table.with_period(best, "flight_date"))
+    polls_by_period = dict(best.groupBy(PERIOD).agg(F.sum("polls")).collect())
+    rejected = polls_by_period.pop(UNDATED, 0)
+    flights = best.dropna(subset="flight_date").select(*table.schema.names)
+    return Sifted(flights, sorted(polls_by_period), rejected)
+
+
 def _winning_polls(best_polls: DataFrame, stored: DataFrame) -> DataFrame:
     """The polls that insert or update a flight; one loses to a stored row that left later."""
     standing = stored.groupBy(*FLIGHT_KEY).agg(F.max("dep_actual").alias("stored_actual"))
@@ -106,29 +128,25 @@ def _winning_polls(best_polls: DataFrame, stored: DataFrame) -> DataFrame:
 def upsert_polls(polls: DataFrame, silver: str, change_log: str) -> Upsert:
     """Merge raw polls into the stored Silver table, and write what changed to ``change_log``.
 
-    Only periods with a changed flight are rewritten. Merging the same polls again, also after a
+    Only periods with a polled flight are rewritten. Merging the same polls again, also after a
     stop halfway, gives the same table.
     """
     table = silver_table(polls.sparkSession, silver)
     table.recover()
-    best = cleaning.best_records(cleaning.accepted_polls(polls), ["poll_id"]).drop("poll_id")
-    best = storage.checkpointed(table.with_period(best, "flight_date"))
-    changes = storage.stored(_winning_polls(best, table.read(periods_in(best))), change_log)
-
-    touched = periods_in(changes)
-    if touched:
-        changed_keys = changes.select(*FLIGHT_KEY)
-        kept = lookup(table.read(touched), changed_keys, FLIGHT_KEY, "left_anti", nulls_match=True)
-        table.rewrite_periods(kept.unionByName(changes.drop("action")))
+    polled = sift(cleaning.flatten(polls, "poll_id"), table)
+    with table.rewriting(polled.periods) as old_rows:
+        winners = _winning_polls(polled.flights, old_rows)
+        changes = storage.stored(winners.select(*FLIGHT_KEY, "action"), change_log)
+        replaced = changes.where(F.col("action") == "updated").drop("action")
+        kept = lookup(old_rows, replaced, FLIGHT_KEY, "left_anti", nulls_match=True)
+        table.overwrite_periods(gathered(kept.unionByName(winners.drop("action"))))
 
     actions = dict(changes.groupBy("action").count().collect())
-    inserted, updated = actions.get("inserted", 0), actions.get("updated", 0)
-    rejected = cleaning.count_rejected(polls).collect()[0][0]
-    log.info("%s: %d inserted, %d updated, %d polls rejected", silver, inserted, updated, rejected)
-    return Upsert(changes.drop(PERIOD), inserted, updated, rejected)
+    counts = actions.get("inserted", 0), actions.get("updated", 0), polled.rejected
+    log.info("%s: %d inserted, %d updated, %d polls rejected", silver, *counts)
+    return Upsert(changes, *counts)
 
 
 def with_actions(flights: DataFrame, changes: DataFrame) -> DataFrame:
     """Label each flight of a merged table as inserted, updated or kept."""
-    actions = changes.select(*FLIGHT_KEY, "action")
-    return lookup(flights, actions, FLIGHT_KEY, nulls_match=True).fillna("kept", "action")
+    return lookup(flights, changes, FLIGHT_KEY, nulls_match=True).fillna("kept", "action")

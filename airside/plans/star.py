@@ -11,10 +11,11 @@ from airside.model import DATES, DIMENSIONS, FACT, FACT_SOURCES, LINKS, STAR_TAB
 from airside.operators.lookup import lookup
 from airside.operators.numbering import number_stored_rows
 from airside.operators.parallel import for_each
+from airside.operators.sizing import fits_broadcast, leaves_cores_idle
 from airside.plans.dimensions import build_dimension
 from airside.plans.silver import read_silver
 from airside.sources import storage
-from airside.sources.dated import DatedTable
+from airside.sources.dated import DatedTable, gathered
 from airside.sources.star import Star, read_star
 
 log = logging.getLogger(__name__)
@@ -39,6 +40,15 @@ def link_facts(numbered: DataFrame, ids: Mapping[StarTable, DataFrame]) -> DataF
     return facts.select(*sources, "flight_date")
 
 
+def laid_out(facts: DataFrame, silver: DataFrame, ids: Mapping[StarTable, DataFrame]) -> DataFrame:
+    """Facts ready to be stored by period, shuffled only where that pays.
+
+    Broadcast lookups leave Silver in its date order, so that each task writes to few periods.
+    """
+    is_in_order = all(fits_broadcast(ids[dimension]) for dimension in DIMENSIONS)
+    return facts if is_in_order and not leaves_cores_idle(silver) else gathered(facts)
+
+
 def build_star(spark: SparkSession, silver: str, gold: str) -> dict[str, int]:
     """Write the four dimensions and the fact, replacing older ones; return their row counts.
 
@@ -53,7 +63,8 @@ def build_star(spark: SparkSession, silver: str, gold: str) -> dict[str, int]:
 
     prepared = for_each(spark, prepare, STAR_TABLES)
     facts = fact_table(spark, gold)
-    facts.overwrite(facts.with_period(link_facts(prepared[FACT], prepared), "flight_date"))
+    linked = facts.with_period(link_facts(prepared[FACT], prepared), "flight_date")
+    facts.overwrite(laid_out(linked, flights, prepared))
 
     star = read_star(spark, gold)
     tables = {"silver": flights} | {table.name: star[table] for table in STAR_TABLES}
@@ -64,19 +75,23 @@ def build_star(spark: SparkSession, silver: str, gold: str) -> dict[str, int]:
     return counts
 
 
+def store_facts(facts: DataFrame, dates: DataFrame, folder: str) -> None:
+    """Store facts as those of the star in a folder, by the period that their date id leads to."""
+    table = fact_table(facts.sparkSession, folder)
+    dated = lookup(facts, dates.select(DATES.id, "full_date"), [DATES.id])
+    table.overwrite(gathered(table.with_period(dated, "full_date")))
+
+
 def store_star(star: Star, folder: str) -> None:
     """Store a star from elsewhere, unchanged, in the layout that a refresh can update."""
-    spark = star[FACT].sparkSession
 
     def store(table: StarTable) -> None:
-        if table in DIMENSIONS:
+        if table is FACT:
+            store_facts(star[FACT], star[DATES], folder)
+        else:
             storage.stored(star[table], f"{folder}/{table.name}")
-            return
-        facts = fact_table(spark, folder)
-        dated = lookup(star[FACT], star[DATES].select(DATES.id, "full_date"), [DATES.id])
-        facts.overwrite(facts.with_period(dated, "full_date"))
 
-    for_each(spark, store, STAR_TABLES)
+    for_each(star[FACT].sparkSession, store, STAR_TABLES)
 
 
 def _with_attributes(facts: DataFrame, star: Star, link: model.Link, **names: str) -> DataFrame:

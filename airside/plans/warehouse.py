@@ -8,25 +8,30 @@ from operator import add
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airside.functions import text
 from airside.functions.measures import total
-from airside.model import AIRPORTS, DATES, DEPARTURE_LINK, DIMENSIONS, FACT, LINKS, StarTable
+from airside.model import AIRPORTS, DATES, DEPARTURE_LINK, FACT, LINKS, STAR_TABLES, StarTable
 from airside.operators.lookup import lookup
 from airside.operators.numbering import number_stored_rows
 from airside.operators.parallel import for_each
-from airside.plans.dimensions import Extension, extend_dimension
+from airside.plans.dimensions import extend_dimension
 from airside.plans.silver import read_silver
-from airside.plans.star import fact_table, link_facts
-from airside.sources import storage
+from airside.plans.star import fact_table, laid_out, link_facts
+from airside.sources import csv, storage
 from airside.sources.dated import PERIOD, DatedTable, periods_in
 from airside.sources.star import Star, read_star, table_name
 
 log = logging.getLogger(__name__)
 
-PROFILE = (
-    "table_name string, row_count long, column_count int, distinct_ids long, null_cells long"
-)
+_PROFILE = "table_name string, row_count long, column_count int, distinct_ids long, null_cells long"
+
+
+def _gold_entries(spark: SparkSession, gold: str, pattern: str) -> list[str]:
+    if not storage.is_folder(spark, gold):
+        raise FileNotFoundError(f"there is no Gold folder at {gold}")
+    return storage.children(spark, gold, pattern)
 
 
 def _copy_table(spark: SparkSession, source: str, target: str) -> tuple[int, DataFrame]:
@@ -45,8 +50,7 @@ def publish(spark: SparkSession, gold: str, warehouse: str, pattern: str = "*")
 
     Returns a profile of each copy as stored. Fails unless every copy has its source's row count.
     """
-    if not storage.is_folder(spark, gold):
-        raise FileNotFoundError(f"there is no Gold folder at {gold}")
+    entries = _gold_entries(spark, gold, pattern)
     storage.make_folder(spark, warehouse)
 
     def publish_table(entry: str) -> tuple:
@@ -61,9 +65,20 @@ def publish(spark: SparkSession, gold: str, warehouse: str, pattern: str = "*")
             raise RuntimeError(f"{name} arrived with {rows} of its {expected} rows")
         return name, rows, len(cells), ids, null_cells
 
-    profiles = for_each(spark, publish_table, storage.children(spark, gold, pattern))
+    profiles = for_each(spark, publish_table, entries)
     log.info("published %d tables to %s, all complete", len(profiles), warehouse)
-    return spark.createDataFrame(list(profiles.values()), PROFILE)
+    return storage.few_rows(spark, profiles.values(), StructType.fromDDL(_PROFILE))
+
+
+def export_csv(spark: SparkSession, gold: str, output: str, pattern: str = "*") -> None:
+    """Write every table in ``gold`` whose name matches a glob as CSV, replacing older exports."""
+
+    def export_table(entry: str) -> None:
+        rows = spark.read.parquet(f"{gold}/{entry}").drop(PERIOD)
+        csv.write_csv(rows, f"{output}/{table_name(entry)}.csv")
+
+    exported = for_each(spark, export_table, _gold_entries(spark, gold, pattern))
+    log.info("exported %d tables to %s", len(exported), output)
 
 
 @dataclass(frozen=True)
@@ -98,18 +113,22 @@ def refresh(
     in_use = old[FACT].agg(*[F.greatest(F.max(c), F.lit(0)).alias(c) for c in id_columns])
     in_use = in_use.collect()[0]
 
-    def extend(dimension: StarTable) -> Extension:
-        reserved = max(in_use[link.column] for link in LINKS if link.dimension is dimension)
-        return extend_dimension(arriving, dimension, f"{warehouse}/{dimension.name}", reserved)
+    def prepare(table: StarTable) -> DataFrame:
+        if table is FACT:
+            return number_stored_rows(arriving, FACT.id, in_use[FACT.id])
+        reserved = max(in_use[link.column] for link in LINKS if link.dimension is table)
+        extension = extend_dimension(arriving, table, f"{warehouse}/{table.name}", reserved)
+        return storage.stored(extension.ids(), storage.new_folder(spark, "ids"))
 
-    ids = {table: found.ids() for table, found in for_each(spark, extend, DIMENSIONS).items()}
-    days = ids[DATES].select("full_date")
+    prepared = for_each(spark, prepare, STAR_TABLES)
+    days = prepared[DATES].select("full_date")
     touched = periods_in(facts.with_period(days, "full_date"))
     if touched:
         stale_ids = old[DATES].join(days, "full_date", "left_semi").select(DATES.id)
-        kept = lookup(facts.read(touched), stale_ids, [DATES.id], "left_anti")
-        loaded = link_facts(number_stored_rows(arriving, FACT.id, in_use[FACT.id]), ids)
-        facts.rewrite_periods(kept.unionByName(facts.with_period(loaded, date).drop("flight_date")))
+        loaded = facts.with_period(link_facts(prepared[FACT], prepared), date).drop("flight_date")
+        with facts.rewriting(touched) as old_facts:
+            kept = lookup(old_facts, stale_ids, [DATES.id], "left_anti")
+            facts.overwrite_periods(laid_out(kept.unionByName(loaded), flights, prepared))
 
     counts = flights.agg(F.count_if(is_arriving), F.count_if(date.isNull())).collect()[0]
     report = Refresh(*counts, last_old_id=in_use[FACT.id])

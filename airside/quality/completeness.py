@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from airside.analytics.departures import departures, first_of_month, summed, volume
-from airside.functions import calendar, text
+from airside.functions import calendar, parsing, text
 from airside.functions.measures import percent, row_count
 from airside.model import FLIGHT_KEY, HOME_AIRPORTS, TEXT
 from airside.operators.lookup import lookup
 from airside.operators.spines import date_spine, zero_filled
+from airside.plans.cleaning import flatten, keyed_records
 from airside.sources.storage import checkpointed
 
 
@@ -37,7 +38,7 @@ def null_profile(rows: DataFrame) -> DataFrame:
 
     def profile(column: StructField) -> Column:
         name = f"`{column.name}`"
-        blanks = F.count_if(text.strip(name) == "") if column.dataType == TEXT else F.lit(0)
+        blanks = F.count_if(text.is_blank(name)) if column.dataType == TEXT else F.lit(0)
         return F.struct(
             F.lit(column.name).alias("column_name"),
             row_count("row_count"),
@@ -79,3 +80,18 @@ def month_coverage(flights: DataFrame, airports: Sequence[str] = HOME_AIRPORTS)
         "departures",
         (F.col("days_present") == length).alias("is_complete"),
     )
+
+
+def settling_days(polls: DataFrame) -> DataFrame:
+    """Flights by the days from their date to their last poll: how far back a refresh must reach.
+
+    ``settled_pct`` is the share of flights that are never polled again after that many days.
+    """
+    records = keyed_records(flatten(polls, "polled_at"))
+    flights = records.groupBy(*FLIGHT_KEY).agg(F.max("polled_at").alias("last_poll"))
+    days = F.datediff(calendar.utc_date("last_poll"), parsing.parse_date("flight_date"))
+    counts = flights.groupBy(days.alias("days_after_flight")).agg(row_count("flights")).dropna()
+    # There is one row per day here, so the calendar bounds both windows.
+    everyone = Window.partitionBy()
+    settled = F.sum("flights").over(everyone.orderBy("days_after_flight"))
+    return counts.withColumn("settled_pct", percent(settled, F.sum("flights").over(everyone)))

@@ -2,7 +2,8 @@
 
 from airside.functions import duckdb_sql as sql
 from airside.functions.duckdb_sql import DEPARTURES, HOME_AIRPORTS, MONTHS
-from airside.model import LINKS, SILVER, STAR_TABLES, TEXT
+from airside.model import FACT_SOURCES, LINKS, SILVER, STAR_TABLES, TEXT
+from airside.plans.duckdb_sql import FACT_CONTENTS, POLLS
 
 _UNION = "\nUNION ALL "
 
@@ -177,3 +178,33 @@ FROM flights_cleaned"""
         ("flights_by_season_day", "flight_date"),
     )
 )
+
+STAR_RECONCILE = f"""
+WITH silver AS ({FACT_CONTENTS}),
+star AS (
+    SELECT full_date, l.iata AS l1, l.icao AS l2, registration, iata_type, d.iata AS d1,
+           d.icao AS d2, a.iata AS a1, a.icao AS a2, {", ".join(FACT_SOURCES)}
+    FROM gold_flights LEFT JOIN gold_dates USING (date_id)
+    LEFT JOIN gold_airlines l USING (airline_id) LEFT JOIN gold_aircraft USING (aircraft_id)
+    LEFT JOIN gold_airports d ON departure_airport_id = d.airport_id
+    LEFT JOIN gold_airports a ON arrival_airport_id = a.airport_id),
+sides AS (SELECT true AS is_silver, * FROM silver UNION ALL SELECT false, * FROM star),
+versions AS (
+    SELECT * EXCLUDE (is_silver), count(*) FILTER (is_silver) AS in_silver,
+           count(*) FILTER (NOT is_silver) AS in_star
+    FROM sides GROUP BY ALL)
+SELECT full_date AS flight_date, sum(in_silver)::BIGINT AS silver_flights,
+       sum(in_star)::BIGINT AS star_flights,
+       CASE WHEN star_flights = 0 THEN 'not_loaded' WHEN silver_flights = 0 THEN 'not_in_silver'
+            WHEN bool_and(in_silver = in_star) THEN 'matches' ELSE 'differs' END AS state
+FROM versions GROUP BY 1"""
+
+POLL_SETTLING_DAYS = f"""
+WITH {POLLS},
+flights AS (
+    SELECT (max(polled_at)::DATE - {sql.date("flight_date")})::INT AS days_after_flight
+    FROM polls WHERE flight_iata || dep_iata || arr_iata IS NOT NULL
+    GROUP BY flight_date, flight_iata, {sql.instant("dep_scheduled")})
+SELECT DISTINCT days_after_flight, count(*) OVER (PARTITION BY days_after_flight) AS flights,
+       100 * cume_dist() OVER (ORDER BY days_after_flight) AS settled_pct
+FROM flights WHERE days_after_flight IS NOT NULL"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airside.quality import clipping, codes, completeness, constraints, delays, reconcile
 from airside.sources.star import read_star
-from airside.sources.tables import read_flights
+from airside.sources.tables import read_flights, read_polls
 
 
 def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,3 +65,13 @@ def arrival_delay_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mart's total against Silver, with the rows it leaves out."""
     return reconcile.reconcile_marts(read_flights(spark, data_dir))
+
+
+def star_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which the stored star and Silver agree or differ."""
+    return reconcile.reconcile_star(read_flights(spark, data_dir), read_star(spark, data_dir))
+
+
+def poll_settling_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after its date a flight is polled for the last time."""
+    return completeness.settling_days(read_polls(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Prove that the marts add up to Silver."""
+"""Prove that the marts and the star agree with Silver."""
 
 import logging
 from collections.abc import Mapping, Sequence
@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from airside.analytics.marts import MARTS
 from airside.functions import text
-from airside.functions.measures import total
-from airside.model import HOME_AIRPORTS
+from airside.functions.measures import row_count, total
+from airside.model import DATE_LINK, FACT_SOURCES, HOME_AIRPORTS, LINKS
+from airside.plans.star import facts_with_keys
+from airside.sources.star import Star
 from airside.sources.storage import checkpointed
 
 log = logging.getLogger(__name__)
@@ -66,3 +68,35 @@ def reconcile_marts(
     for mismatch in report.where(~F.col("is_match")).collect():
         log.warning("a mart disagrees with Silver: %s", mismatch.asDict())
     return report
+
+
+def _daily_digests(flights: DataFrame, count: str, sign: int) -> DataFrame:
+    """Each day's number of flights and the sum of their hashes, which ignores their order."""
+    keys = [name for link in LINKS if link is not DATE_LINK for name in link.silver_key]
+    names = [*keys, *FACT_SOURCES.values()]
+    # The hash skips nulls, so it has to be told in which columns they are.
+    fingerprint = F.xxhash64(*names, *map(F.isnull, names)).cast("decimal(28, 0)")
+    digest = (F.sum(fingerprint) * sign).alias("digest")
+    return flights.groupBy("flight_date").agg(row_count(count), digest)
+
+
+def reconcile_star(flights: DataFrame, star: Star) -> DataFrame:
+    """For each day, whether the star holds just what Silver holds: the days that need a refresh.
+
+    ``state`` is matches, differs, not_loaded or not_in_silver. Days are compared by a digest of
+    every value that the fact keeps or leads to, so no flight is joined to another.
+    """
+    stored = facts_with_keys(star).withColumnsRenamed({"full_date": "flight_date"} | FACT_SOURCES)
+    digests = _daily_digests(flights, "silver_flights", 1).unionByName(
+        _daily_digests(stored, "star_flights", -1), allowMissingColumns=True
+    )
+    in_silver, in_star = total("silver_flights"), total("star_flights")
+    state = (
+        F.when(in_star == 0, "not_loaded")
+        .when(in_silver == 0, "not_in_silver")
+        .when((in_silver == in_star) & (F.sum("digest") == 0), "matches")
+        .otherwise("differs")
+    )
+    return digests.groupBy("flight_date").agg(
+        in_silver.alias("silver_flights"), in_star.alias("star_flights"), state.alias("state")
+    )

@@ -1,6 +1,7 @@
 """Parquet tables partitioned by period, in which a load rewrites only the periods it touches."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,8 @@ class DatedTable:
     """A plain Parquet table with one ``period=...`` folder for each month, or for each day.
 
     A new table takes its grain from ``grain`` or the setting ``airside.partitionGrain``; an
-    existing one keeps its own. Rows go in and come out with the ``period`` column. The table
-    expects one writer at a time.
+    existing one keeps its own. Rows go in and come out with the ``period`` column; those that a
+    shuffle has scattered should pass through ``gathered``. The table expects one writer at a time.
     """
 
     def __init__(
@@ -30,18 +31,21 @@ class DatedTable:
         self.spark = spark
         self.path = path
         self.schema = extended(schema, columns(**{PERIOD: TEXT}))
-        self._staging = f"{path}/_staging"
+        self._backups = f"{path}/_backups"
         self._grain = grain or spark.conf.get(GRAIN_SETTING, "month")
 
-    def periods(self) -> list[str]:
-        """The periods that the table holds."""
+    def periods(self, among: Sequence[str] | None = None) -> list[str]:
+        """The periods that the table holds, of all or of those given."""
         folders = storage.children(self.spark, self.path, f"{PERIOD}=*")
-        return [folder.partition("=")[2] for folder in folders]
+        held = [folder.partition("=")[2] for folder in folders]
+        return held if among is None else sorted(set(held) & set(among))
 
     def period_of(self, date: Column | str) -> Column:
         """The period to which a date belongs in this table."""
-        held = next((period for period in self.periods() if period != UNDATED), None)
-        grain = self._grain if held is None else "day" if held.count("-") == 2 else "month"
+        grain = self._grain
+        held = [period for period in self.periods() if period != UNDATED]
+        if held:
+            grain = "day" if held[0].count("-") == 2 else "month"
         return F.coalesce(F.date_format(date, PERIOD_FORMATS[grain]), F.lit(UNDATED))
 
     def with_period(self, rows: DataFrame, date: Column | str) -> DataFrame:
@@ -50,7 +54,7 @@ class DatedTable:
 
     def read(self, periods: Sequence[str] | None = None) -> DataFrame:
         """Read the table, or list and read only some periods. An absent table has no rows."""
-        held = [period for period in self.periods() if periods is None or period in periods]
+        held = self.periods(periods)
         if not held:
             return storage.no_rows(self.spark, self.schema)
         folders = [self.path] if periods is None else [f"{self.path}/{PERIOD}={p}" for p in held]
@@ -58,64 +62,66 @@ class DatedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._write(self._balanced(rows), self.path, "static")
+        self._write(rows, "static")
         if not self.periods():
             # An empty table still needs a file from which other tools can learn its columns.
             nothing = storage.no_rows(self.spark, self.schema).drop(PERIOD)
             nothing.write.parquet(f"{self.path}/{PERIOD}={UNDATED}")
 
     def overwrite_periods(self, rows: DataFrame) -> None:
-        """Replace the periods that occur in ``rows``, which must not be read from this table."""
-        self._write(self._balanced(rows), self.path, "dynamic")
+        """Replace the periods that occur in ``rows``. To keep some old rows, use ``rewriting``."""
+        self._write(rows, "dynamic")
 
-    def rewrite_periods(self, rows: DataFrame) -> None:
-        """Replace the periods that occur in ``rows``, which may be read from this table.
+    @contextmanager
+    def rewriting(self, periods: Sequence[str]) -> Iterator[DataFrame]:
+        """Yield the present rows of some periods, which the block is then free to overwrite.
 
         Spark drops a period's old files before it moves the new ones in, so a stop in between
-        would lose rows. They are therefore staged first, and ``recover`` finishes the job.
+        would lose rows. They are therefore backed up first, for ``recover`` to put back.
         """
-        if not self.periods():
-            self.overwrite_periods(rows)
+        if not self.periods(periods):
+            yield storage.no_rows(self.spark, self.schema)
             return
-        with storage.working_folder(self.spark, "load", self._staging) as stage:
-            self._write(self._balanced(rows), stage, "static")
-            storage.touch(self.spark, f"{stage}/_READY")
-            self._apply(stage)
+        with storage.working_folder(self.spark, "load", self._backups) as backup:
+            old_rows = storage.stored(self.read(periods), backup)
+            storage.touch(self.spark, f"{backup}/_NEEDED")
+            yield old_rows
+            self._release(backup)
 
     def recover(self) -> None:
-        """Finish a rewrite that stopped halfway. Call it before reading rows to be rewritten."""
-        for name in storage.children(self.spark, self._staging):
-            if storage.exists(self.spark, f"{self._staging}/{name}/_READY"):
-                self._apply(f"{self._staging}/{name}")
-
-    def merge(self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """Fold updates into the table and return the periods that they touched.
+        """Undo a rewrite that stopped halfway. Call it before reading rows to be rewritten."""
+        for name in storage.children(self.spark, self._backups):
+            backup = f"{self._backups}/{name}"
+            if storage.exists(self.spark, f"{backup}/_NEEDED"):
+                self.overwrite_periods(self.spark.read.schema(self.schema).parquet(backup))
+                self._release(backup)
+
+    def merge(
+        self, updates: DataFrame, periods: Sequence[str], combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Fold updates, which have one row per key and fall in ``periods``, into the table.
 
-        ``combine`` reduces rows to one per key. It runs on the updates alone and then together
-        with the stored rows; if repeats don't change its result, neither do repeated merges.
+        ``combine`` reduces stored rows and updates together to one row per key. If repeated rows
+        don't change its result, neither does a repeated merge.
         """
         self.recover()
-        reduced = storage.checkpointed(combine(updates))
-        touched = periods_in(reduced)
-        rows = self.read(touched).unionByName(reduced)
-        if set(touched) & set(self.periods()):
-            self.rewrite_periods(combine(rows))
-        elif touched:
-            self.overwrite_periods(rows)
-        return touched
-
-    def _apply(self, stage: str) -> None:
-        self._write(self.spark.read.schema(self.schema).parquet(stage), self.path, "dynamic")
-        storage.rename(self.spark, f"{stage}/_READY", f"{stage}/_APPLIED")
-
-    def _balanced(self, rows: DataFrame) -> DataFrame:
-        # Rebalancing gathers small periods into few files and splits large ones over many tasks.
-        return rows.select(*self.schema.names).hint("rebalance", PERIOD)
-
-    @staticmethod
-    def _write(rows: DataFrame, path: str, scope: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
-        writer.partitionBy(PERIOD).parquet(path)
+        if not periods:
+            return
+        with self.rewriting(periods) as old_rows:
+            rows = combine(old_rows.unionByName(updates)) if self.periods(periods) else updates
+            self.overwrite_periods(gathered(rows))
+
+    def _release(self, backup: str) -> None:
+        storage.rename(self.spark, f"{backup}/_NEEDED", f"{backup}/_RELEASED")
+
+    def _write(self, rows: DataFrame, scope: str) -> None:
+        writer = rows.select(*self.schema.names).write.partitionBy(PERIOD)
+        writer.mode("overwrite").option("partitionOverwriteMode", scope).parquet(self.path)
+
+
+def gathered(rows: DataFrame) -> DataFrame:
+    """Bring each period's rows together, so that they make few files; large periods are split."""
+    return rows.hint("rebalance", PERIOD)
 
 
 def periods_in(rows: DataFrame) -> list[str]:

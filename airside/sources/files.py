@@ -16,10 +16,12 @@ from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from airside.model import FLAG, LANDED_BLOBS, columns, extended
+from airside.operators.sizing import estimated_bytes
 from airside.sources import storage
 
 _TO_ESCAPE = re.compile(r":|%(?=25|2E|2F|3A|5F)|(?<![^/])[./_]")
@@ -34,6 +36,7 @@ ENTRIES_PER_TASK = 20_000
 MAX_LISTING_TASKS = 2_000
 ROWS_PER_BATCH = 10_000
 WRITERS_PER_TASK = 8
+BYTES_PER_READING_TASK = 4 * 1024**2
 
 
 def stored_name(name: str) -> str:
@@ -143,20 +146,44 @@ def write_files(rows: DataFrame, folder: str, name: str, content: str) -> DataFr
     return as_bytes.mapInArrow(partial(_write_batches, uri, name, content), schema)
 
 
-def read_files(
-    spark: SparkSession, folder: str, pattern: str, stream_options: dict | None = None
-) -> DataFrame:
-    """``name`` and ``content`` of the non-empty files that match a glob, in a whole folder tree.
-
-    With ``stream_options`` the result is a stream of the files as they appear.
-    """
-    reader = spark.read if stream_options is None else spark.readStream.options(**stream_options)
-    files = (
+def _load(reader: DataFrameReader | DataStreamReader, folder: str, suffix: str) -> DataFrame:
+    return (
         reader.format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary")
-        .options(recursiveFileLookup=True, pathGlobFilter=pattern)
+        .options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
         .load(folder)
     )
-    root = storage.qualified(spark, folder).rstrip("/") + "/"
-    name = original_name(F.substr("path", F.lit(len(root) + 1)))
-    return files.select(name.alias("name"), F.col("content").cast("string").alias("content"))
+
+
+def _named(loaded: DataFrame, folder: str) -> DataFrame:
+    root = storage.qualified(loaded.sparkSession, folder).rstrip("/") + "/"
+    return loaded.select(
+        original_name(F.substr("path", F.lit(len(root) + 1))).alias("name"),
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").alias("landed_at"),
+        F.col("content").cast("string"),
+    )
+
+
+def read_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
+    """The listing and ``content`` of a folder tree's non-empty files whose name has a suffix."""
+    loaded = _load(spark.read, folder, suffix)
+    # Spark gives a task about 32 files however tiny they are, and the feed's have a few kilobytes.
+    tasks = spark.sparkContext.defaultParallelism + estimated_bytes(loaded) // BYTES_PER_READING_TASK
+    return _named(loaded.coalesce(tasks), folder)
+
+
+def stream_files(spark: SparkSession, folder: str, suffix: str, **options: str) -> DataFrame:
+    """What ``read_files`` gives, as a stream of the files as they appear."""
+    return _named(_load(spark.readStream.options(**options), folder, suffix), folder)
+
+
+def empty_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
+    """The files without a single byte, which Spark's file readers pass over in silence."""
+    is_wanted = (F.col("size_bytes") == 0) & F.col("name").endswith(suffix)
+    return list_files(spark, folder).where(is_wanted).withColumn("content", F.lit(""))
+
+
+def read_all_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
+    """What ``read_files`` gives, and the empty files too."""
+    return read_files(spark, folder, suffix).unionByName(empty_files(spark, folder, suffix))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from airside.functions import parsing, text
 from airside.model import FLAG, FLIGHT_KEY, INSTANT, LONG, TEXT, columns, extended
 from airside.operators.ranking import best_per_key
-from airside.sources.dated import PERIOD, DatedTable
+from airside.sources.dated import PERIOD, DatedTable, periods_in
+from airside.sources.storage import checkpointed
 from airside.streaming import runner
 
 _FLIGHT = columns(
@@ -50,11 +51,14 @@ def update_cancellations(polls: DataFrame, folder: str) -> None:
     ).where((F.col("flight_date") != "") & (F.col("flight_iata") != ""))
 
     def track(batch: DataFrame, _: int) -> None:
-        touched = flights.merge(flights.with_period(batch, parsing.parse_date("flight_date")), _combine)
+        date = parsing.parse_date("flight_date")
+        newest = checkpointed(flights.with_period(_combine(batch), date))
+        touched = periods_in(newest)
+        flights.merge(newest, touched, _combine)
         if touched:
-            still_cancelled = F.col("latest_status").eqNullSafe(text.CANCELLED)
+            stands = F.col("latest_status").eqNullSafe(text.CANCELLED)
             ever_cancelled = flights.read(touched).dropna(subset="first_cancelled_at")
-            cancelled.overwrite_periods(ever_cancelled.withColumn("still_cancelled", still_cancelled))
+            cancelled.overwrite_periods(ever_cancelled.withColumn("still_cancelled", stands))
 
     runner.catch_up_in_batches(sightings, track, f"{folder}/checkpoint")
 

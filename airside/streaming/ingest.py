@@ -3,23 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airside.model import INT, RAW_RECORD, TEXT, columns, extended
+from airside.session import defaulting_to
 from airside.sources import files, raw_json, storage
 from airside.streaming import runner
 
 _ROWS = extended(columns(file_name=TEXT, position=INT), RAW_RECORD, columns(state=TEXT))
 
 
+def _small_file_settings(spark: SparkSession) -> dict[str, str]:
+    """Left to itself, Spark spends a task on listing each file of a batch and one on reading 32."""
+    listing_tasks = str(spark.sparkContext.defaultParallelism)
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
+        "spark.sql.files.openCostInBytes": "64k",
+    }
+
+
 def ingest_new_files(spark: SparkSession, landing: str, bronze: str) -> None:
     """Read the files under ``landing`` that no earlier run has read.
 
     Records and malformed names are committed together by Spark's file sink, so a restart neither
     loses nor doubles either. ``bronze/quarantine`` lists every malformed file met so far.
     """
-    arriving = files.read_files(spark, landing, f"*{raw_json.SUFFIX}", runner.source_options(spark))
+    arriving = files.stream_files(spark, landing, raw_json.SUFFIX, **runner.source_options(spark))
     writer = raw_json.explode_files(arriving).writeStream.format("parquet").partitionBy("state")
-    runner.catch_up(writer.option("path", f"{bronze}/records"), f"{bronze}/checkpoint")
+    with defaulting_to(spark, _small_file_settings(spark)):
+        runner.catch_up(writer.option("path", f"{bronze}/records"), f"{bronze}/checkpoint")
 
-    empty = raw_json.empty_raw_files(spark, landing).select("name")
+    empty = files.empty_files(spark, landing, raw_json.SUFFIX).select("name")
     malformed = raw_json.malformed_of(_read_rows(spark, bronze)).unionByName(empty)
     storage.stored(malformed, f"{bronze}/quarantine")
 

@@ -15,30 +15,22 @@ from pyspark.sql import functions as F
 from airside.analytics.departures import first_of_month, tally
 from airside.functions import calendar, text
 from airside.functions.measures import percent, total
-from airside.model import (
-    DOUBLE,
-    FLAG,
-    FLIGHT_KEY,
-    HOME_AIRPORTS,
-    LONG,
-    SILVER,
-    TEXT,
-    columns,
-    extended,
-)
+from airside.model import DOUBLE, FLIGHT_KEY, HOME_AIRPORTS, LONG, SILVER, TEXT, columns, extended
 from airside.plans import cleaning
+from airside.plans.silver import sift
 from airside.sources import storage
-from airside.sources.dated import PERIOD, DatedTable
+from airside.sources.dated import PERIOD, DatedTable, gathered
 from airside.streaming import runner
 
 log = logging.getLogger(__name__)
 
 POLLED_SILVER = extended(columns(poll_id=LONG), SILVER)
 
-_CONTRIBUTIONS = extended(
-    [POLLED_SILVER[name] for name in (*FLIGHT_KEY, "poll_id", "dep_actual", "dep_delay")],
-    columns(airport=TEXT, is_cancelled=FLAG),
-)
+_REJECTIONS = columns(rejected=LONG)
+
+# What the mart has to remember of a flight's best poll.
+_COUNTED = (*FLIGHT_KEY, "dep_actual", "dep_iata", "dep_delay", "flight_status")
+_CONTRIBUTIONS = extended(columns(poll_id=LONG), [SILVER[name] for name in _COUNTED])
 _MART = columns(
     airport=TEXT,
     year_month=TEXT,
@@ -61,12 +53,13 @@ def update_silver(polls: DataFrame, folder: str) -> int:
     storage.make_folder(spark, rejections)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        accepted = flights.with_period(cleaning.accepted_polls(batch), "flight_date")
-        flights.merge(accepted, _best_polls)
-        storage.stored(cleaning.count_rejected(batch), f"{rejections}/batch={batch_id}")
+        polled = sift(batch, flights)
+        flights.merge(polled.flights, polled.periods, _best_polls)
+        count = storage.few_rows(spark, [(polled.rejected,)], _REJECTIONS)
+        count.write.mode("overwrite").parquet(f"{rejections}/batch={batch_id}")
 
-    runner.catch_up_in_batches(polls, merge, f"{folder}/checkpoint")
-    counts = spark.read.schema("rejected long").parquet(rejections)
+    runner.catch_up_in_batches(cleaning.flatten(polls, "poll_id"), merge, f"{folder}/checkpoint")
+    counts = spark.read.schema(_REJECTIONS).parquet(rejections)
     rejected = counts.agg(total("rejected")).collect()[0][0]
     log.info("%s is current; %d polls rejected so far", flights.path, rejected)
     return rejected
@@ -81,6 +74,21 @@ def _mart(spark: SparkSession, folder: str) -> DatedTable:
     return DatedTable(spark, f"{folder}/mart", _MART, grain="month")
 
 
+def _monthly_kpis(flights: DataFrame) -> DataFrame:
+    labelled = flights.withColumns(
+        {"airport": F.upper("dep_iata"), "is_cancelled": text.is_cancelled("flight_status")}
+    )
+    return tally(labelled, "airport", first_of_month(), delay=F.avg("dep_delay")).withColumns(
+        {
+            "year_month": calendar.year_month("month"),
+            "total_departures": F.col("departures"),
+            "cancelled_flights": F.col("cancelled"),
+            "cancellation_rate": percent("cancelled", "departures"),
+            "average_departure_delay": F.col("delay"),
+        }
+    )
+
+
 def update_monthly_kpis(polls: DataFrame, folder: str) -> None:
     """Bring the mart in ``folder/mart`` up to date with newly arrived polls.
 
@@ -90,29 +98,18 @@ def update_monthly_kpis(polls: DataFrame, folder: str) -> None:
     """
     spark = polls.sparkSession
     flights, mart = DatedTable(spark, f"{folder}/flights", _CONTRIBUTIONS), _mart(spark, folder)
-    contributions = cleaning.accepted_polls(polls).withColumns(
-        {"airport": F.upper("dep_iata"), "is_cancelled": text.is_cancelled("flight_status")}
-    )
 
     def recount(batch: DataFrame, _: int) -> None:
-        touched = flights.merge(flights.with_period(batch, "flight_date"), _best_polls)
-        months = tuple({period[: len("yyyy-MM")] for period in touched})
-        if not months:
-            return
-        current = flights.read([period for period in flights.periods() if period.startswith(months)])
-        kpis = tally(current, "airport", first_of_month(), delay=F.avg("dep_delay")).withColumns(
-            {
-                "year_month": calendar.year_month("month"),
-                "total_departures": F.col("departures"),
-                "cancelled_flights": F.col("cancelled"),
-                "cancellation_rate": percent("cancelled", "departures"),
-                "average_departure_delay": F.col("delay"),
-            }
-        )
-        mart.overwrite_periods(mart.with_period(kpis, "month"))
-
-    narrow = contributions.select(*_CONTRIBUTIONS.names)
-    runner.catch_up_in_batches(narrow, recount, f"{folder}/checkpoint")
+        polled = sift(batch, flights)
+        flights.merge(polled.flights, polled.periods, _best_polls)
+        months = tuple({period[: len("yyyy-MM")] for period in polled.periods})
+        if months:
+            whole_months = [period for period in flights.periods() if period.startswith(months)]
+            kpis = _monthly_kpis(flights.read(whole_months))
+            mart.overwrite_periods(gathered(mart.with_period(kpis, "month")))
+
+    needed = cleaning.flatten(polls, "poll_id").select(*_CONTRIBUTIONS.names, "arr_iata")
+    runner.catch_up_in_batches(needed, recount, f"{folder}/checkpoint")
 
 
 def read_monthly_kpis(

@@ -10,7 +10,8 @@ from airside.functions import calendar, parsing, text
 from airside.functions.measures import row_count
 from airside.model import DOUBLE, HOME_AIRPORTS, INSTANT, LONG, TEXT, columns
 from airside.operators.ranking import best_per_key
-from airside.sources.dated import PERIOD, DatedTable
+from airside.sources.dated import PERIOD, DatedTable, gathered, periods_in
+from airside.sources.storage import checkpointed
 from airside.streaming import runner
 
 LOAD_WINDOW_HOURS = 6
@@ -51,7 +52,8 @@ def update_hourly_departures(
         return best_per_key(rows, ["airport", "window_start"], ["departures"])
 
     def store(changed: DataFrame, _: int) -> None:
-        hours.merge(hours.with_period(changed, calendar.utc_date("window_start")), newest)
+        changed = checkpointed(hours.with_period(changed, calendar.utc_date("window_start")))
+        hours.merge(changed, periods_in(changed), newest)
 
     runner.catch_up_in_batches(counts, store, f"{folder}/checkpoint")
 
@@ -76,13 +78,13 @@ def update_load(polls: DataFrame, folder: str, airports: Sequence[str] = HOME_AI
 
     def recount(batch: DataFrame, _: int) -> None:
         timed = schedule.with_period(batch.dropna(), calendar.utc_date("scheduled"))
-        touched = schedule.merge(timed, DataFrame.distinct)
-        hour = F.window("scheduled", "1 hour")
-        counts = schedule.read(touched).groupBy(PERIOD, "airport", hour).agg(row_count("flights"))
+        flights = checkpointed(timed.distinct())
+        touched = periods_in(flights)
+        schedule.merge(flights, touched, DataFrame.distinct)
         if touched:
-            _hourly_flights(spark, folder).overwrite_periods(
-                counts.withColumn("hour", F.col("window.start"))
-            )
+            hours = schedule.read(touched).groupBy(PERIOD, "airport", F.window("scheduled", "1 hour"))
+            counts = hours.agg(row_count("flights")).withColumn("hour", F.col("window.start"))
+            _hourly_flights(spark, folder).overwrite_periods(gathered(counts))
 
     runner.catch_up_in_batches(sightings, recount, f"{folder}/checkpoint")
 

@@ -3,14 +3,17 @@
 import datetime
 import math
 from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from airside.model import POLLS, RAW_PATHS, SILVER
+from airside.sources.dated import DatedTable
 from airside.sources.tables import SCHEMAS, table_path
 
 
@@ -87,6 +90,22 @@ def write_tables(folder, tables):
     return str(folder)
 
 
+@contextmanager
+def stop_while_replacing(period):
+    """Stop a load at its worst moment: one period's files are gone, the others' are replaced."""
+    overwrite_periods = DatedTable.overwrite_periods
+
+    def stop_midway(table, rows):
+        overwrite_periods(table, rows)
+        for file in Path(table.path).glob(f"period={period}/*"):
+            file.unlink()
+        raise InterruptedError
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(DatedTable, "overwrite_periods", stop_midway)
+        yield
+
+
 def run_sql(data_dir, sql):
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")

@@ -7,13 +7,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from airside.operators import lookup as lookups
 from airside.operators.components import connected_components
 from airside.operators.lookup import lookup
 from airside.operators.numbering import number_keys, number_rows
 from airside.operators.parallel import for_each
 from airside.operators.quantiles import exact_quantiles
 from airside.operators.ranking import best_per_key, top, with_rank
+from airside.operators.sequences import neighbours
+from airside.operators.sizing import BROADCAST_SETTING, spread
 from tests.support import bag, rows_of
 
 
@@ -39,7 +40,7 @@ def entries(spark):
 @pytest.mark.parametrize("nulls_match", [False, True])
 @pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
 def test_lookup_is_the_plain_join(skewed, entries, setting, how, nulls_match, limit):
-    setting(lookups.BROADCAST_SETTING, limit)
+    setting(BROADCAST_SETTING, limit)
     same = skewed.key.eqNullSafe(entries.key) if nulls_match else skewed.key == entries.key
     expected = skewed.join(entries, same, how).drop(entries.key)
     found = lookup(skewed, entries, ["key"], how, nulls_match)
@@ -48,12 +49,12 @@ def test_lookup_is_the_plain_join(skewed, entries, setting, how, nulls_match, li
 
 def test_lookup_broadcasts_only_what_it_measured_to_be_small(skewed, entries, setting):
     assert "Exchange hashpartitioning" not in plan_of(lookup(skewed, entries, ["key"]))
-    setting(lookups.BROADCAST_SETTING, "100")
+    setting(BROADCAST_SETTING, "100")
     assert "SortMergeJoin" in plan_of(lookup(skewed, entries, ["key"]))
 
 
 def test_shuffled_lookup_spreads_a_hot_key_over_tasks(skewed, entries, setting):
-    setting(lookups.BROADCAST_SETTING, "0")
+    setting(BROADCAST_SETTING, "0")
     setting("spark.sql.adaptive.enabled", "false")
     placed = lookup(skewed, entries, ["key"]).withColumn("task", F.spark_partition_id())
     tasks = dict(rows_of(placed.groupBy("key").agg(F.count_distinct("task"))))
@@ -120,6 +121,26 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
     assert bag(connected_components(table)) == Counter(expected)
 
 
+@pytest.mark.parametrize("reach, bits", [(40, 16), (3000, 3), (2**63 - 1, 16)])
+def test_neighbours_do_not_depend_on_where_runs_end(spark, reach, bits):
+    chance = random.Random(reach)
+    least = -reach if reach > 2**32 else 0
+    places = {chance.randint(least, reach) for _ in range(400)} | {0, 1, reach}
+    rows = [(chance.choice("aab") if p % 5 else None, p, chance.choice("xyz")) for p in places]
+    expected = Counter()
+    for key in ("a", "b", None):
+        values = [value for _, value in sorted(row[1:] for row in rows if row[0] == key)]
+        expected.update((key, *pair) for pair in zip(values, values[1:]))
+    table = spark.createDataFrame(rows + rows[:50], "key string, position long, value string")
+    assert bag(neighbours(table, ["key"], "position", "value", bits)) == expected
+
+
+def test_only_a_small_table_is_spread(spark):
+    small, large = spark.range(100, numPartitions=1), spark.range(10**12, numPartitions=1000)
+    assert spread(small, "id").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert spread(large, "id") is large
+
+
 def test_a_failure_among_parallel_jobs_is_raised(spark):
     assert for_each(spark, lambda n: spark.range(n).count(), [1, 2]) == {1: 1, 2: 2}
     with pytest.raises(ZeroDivisionError):

@@ -9,9 +9,19 @@ from airside.model import SILVER
 from airside.plans import bronze, cleaning, silver
 from airside.plans.silver import Cleaning
 from airside.sources import csv
-from airside.sources.dated import DatedTable
-from airside.sources.tables import read_bucket, read_polls
-from tests.support import bag, day, flight, flights_frame, poll, polls_frame, record, rows_of, utc
+from airside.sources.tables import read_bucket
+from tests.support import (
+    bag,
+    day,
+    flight,
+    flights_frame,
+    poll,
+    polls_frame,
+    record,
+    rows_of,
+    stop_while_replacing,
+    utc,
+)
 
 EARLY, LATE = "2024-03-05T10:05:00Z", "2024-03-05T10:30:00Z"
 
@@ -63,14 +73,6 @@ def test_the_two_ways_to_deduplicate_disagree_on_a_lost_departure(spark):
     assert rows_of(cleaning.dedupe_polls_as_text(polls), "poll_id", "lost_actual") == [(3, True)]
 
 
-def test_status_steps_do_not_depend_on_where_blocks_end(spark, odd_dir):
-    polls = read_polls(spark, odd_dir)
-    whole = bag(cleaning.status_transitions(polls, block_size=10**12))
-    assert whole
-    for block_size in (1, 50):
-        assert bag(cleaning.status_transitions(polls, block_size)) == whole
-
-
 class TestUpsert:
     STORED = [
         flight(flight_iata="REPLACED", dep_actual=utc("2024-03-05T10:05")),
@@ -109,13 +111,7 @@ class TestUpsert:
         assert merged == self.MERGED
         assert merge()[1] == self.MERGED
 
-    def test_a_restart_loses_and_doubles_no_row(self, merge, tmp_path, monkeypatch):
-        def stop_midway(table, stage):
-            for old_file in tmp_path.glob("silver/period=2024-03/*"):
-                old_file.unlink()
-            raise InterruptedError
-
-        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-            patch.setattr(DatedTable, "_apply", stop_midway)
+    def test_a_restart_loses_and_doubles_no_row(self, merge):
+        with stop_while_replacing("2024-03"):
             merge()
         assert merge()[1] == self.MERGED

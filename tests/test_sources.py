@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 
 from airside.model import DATE, INT, SILVER, TEXT, columns
 from airside.sources import csv, files, storage
-from airside.sources.dated import GRAIN_SETTING, DatedTable
+from airside.sources.dated import GRAIN_SETTING, DatedTable, periods_in
 from airside.sources.star import read_star
-from tests.support import bag, day, flight, flights_frame, frame, rows_of, utc
+from tests.support import bag, day, flight, flights_frame, frame, rows_of, stop_while_replacing, utc
 
 NAMES = ["a/b/c/d/e.json", "a/é (1).json", "../out.json", "_a/.b.json", "x//10:00.json"]
 NAMES += ["%2E%25%20.json", "[*]?#+{}.json.gz", "line\nbreak.json"]
@@ -29,7 +29,7 @@ def test_any_name_is_written_listed_and_read_back_inside_its_folder(spark, tmp_p
     assert all(write(spark, folder, contents).values())
     assert list(tmp_path.iterdir()) == [folder]
     assert (folder / "a/é (1).json").read_text() == contents["a/é (1).json"]
-    assert dict(rows_of(files.read_files(spark, str(folder), "*"))) == contents
+    assert dict(rows_of(files.read_files(spark, str(folder)), "name", "content")) == contents
     sizes = {name: len(content.encode()) for name, content in contents.items()}
     for budget in (1, 1000):
         listing = files.list_files(spark, str(folder), budget)
@@ -59,6 +59,11 @@ def events(table, *rows):
     return table.with_period(frame(table.spark, values, EVENTS), "date")
 
 
+def merge(table, *rows):
+    updates = events(table, *rows)
+    table.merge(updates, periods_in(updates), DataFrame.distinct)
+
+
 def values_in(table):
     return sorted(value for (value,) in rows_of(table.read(), "value"))
 
@@ -68,11 +73,10 @@ def test_a_merge_rewrites_only_the_periods_it_touches(spark, tmp_path):
     table.overwrite(events(table, ("2024-01-05", 1), ("2024-02-05", 2), (None, 3)))
     january = set(tmp_path.glob("events/period=2024-01/*"))
     for _ in range(2):
-        updates = events(table, ("2024-02-05", 2), ("2024-02-06", 4), ("2024-03-01", 5))
-        assert table.merge(updates, DataFrame.distinct) == ["2024-02", "2024-03"]
+        merge(table, ("2024-02-05", 2), ("2024-02-06", 4), ("2024-03-01", 5))
         assert values_in(table) == [1, 2, 3, 4, 5]
     assert set(tmp_path.glob("events/period=2024-01/*")) == january
-    assert not list(tmp_path.glob("events/_staging/*"))
+    assert not list(tmp_path.glob("events/_backups/*"))
 
 
 def test_a_table_keeps_the_grain_it_was_made_with(spark, tmp_path, setting):
@@ -80,26 +84,18 @@ def test_a_table_keeps_the_grain_it_was_made_with(spark, tmp_path, setting):
     table = DatedTable(spark, str(tmp_path / "events"), EVENTS)
     table.overwrite(events(table, ("2024-01-05", 1)))
     reopened = DatedTable(spark, table.path, EVENTS, grain="month")
-    reopened.merge(events(reopened, ("2024-01-06", 2)), DataFrame.distinct)
+    merge(reopened, ("2024-01-06", 2))
     assert reopened.periods() == ["2024-01-05", "2024-01-06"]
 
 
-def test_a_rewrite_that_stops_after_dropping_old_files_is_finished_later(
-    spark, tmp_path, monkeypatch
-):
+def test_a_rewrite_that_stops_after_dropping_old_files_loses_nothing(spark, tmp_path):
     table = DatedTable(spark, str(tmp_path / "events"), EVENTS)
     table.overwrite(events(table, ("2024-01-05", 1), ("2024-02-05", 2)))
-
-    def stop_midway(self, stage):
-        for old_file in tmp_path.glob("events/period=2024-01/*"):
-            old_file.unlink()
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(DatedTable, "_apply", stop_midway)
-        table.merge(events(table, ("2024-01-06", 3)), DataFrame.distinct)
+    with stop_while_replacing("2024-01"):
+        merge(table, ("2024-01-06", 3))
     assert values_in(table) == [2]
-    table.merge(events(table, ("2024-01-07", 4)), DataFrame.distinct)
+    merge(table, ("2024-01-06", 3))
+    merge(table, ("2024-01-07", 4))
     table.recover()
     assert values_in(table) == [1, 2, 3, 4]
 

@@ -59,7 +59,7 @@ class Feed:
         return self.read(self.spark, self.output)
 
 
-@pytest.mark.parametrize("name, grain", zip(JOBS, ["month", "day", "day", "month", "month"]))
+@pytest.mark.parametrize("name, grain", [*zip(JOBS, ["month", "day", "day", "month", "month"])])
 def test_shuffled_batches_with_a_crash_equal_one_batch_run(
     spark, odd_dir, tmp_path, setting, monkeypatch, name, grain
 ):

@@ -8,11 +8,11 @@ import pytest
 from airside.analytics.marts import MARTS
 from airside.catalog import QUERIES
 from airside.model import AIRLINES, BUCKET_OBJECTS, DATES, DIMENSIONS, FACT, LINKS, STAR_TABLES
-from airside.operators.lookup import BROADCAST_SETTING
+from airside.operators.sizing import BROADCAST_SETTING
 from airside.plans import dimensions, duckdb_sql, end_to_end, name_keyed, silver, star, warehouse
 from airside.quality import constraints
 from airside.sources import storage
-from airside.sources.dated import GRAIN_SETTING, DatedTable
+from airside.sources.dated import GRAIN_SETTING
 from airside.sources.star import read_star
 from airside.sources.tables import read_flights, table_path
 from tests.support import (
@@ -25,6 +25,7 @@ from tests.support import (
     record,
     rows_of,
     run_sql,
+    stop_while_replacing,
     utc,
 )
 
@@ -125,14 +126,8 @@ class TestRefresh:
         for index, link in enumerate(LINKS, 1):
             assert {fact[index] for fact in loaded} <= {row[0] for row in after[link.dimension]}
 
-    def test_a_stop_and_a_repeat_change_nothing(self, spark, odd_dir, folder, tmp_path, monkeypatch):
-        def stop_midway(table, stage):
-            for old_file in tmp_path.glob("warehouse/fact_flights/period=2023-11/*"):
-                old_file.unlink()
-            raise InterruptedError
-
-        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-            patch.setattr(DatedTable, "_apply", stop_midway)
+    def test_a_stop_and_a_repeat_change_nothing(self, spark, odd_dir, folder):
+        with stop_while_replacing("2023-11"):
             self.refresh(spark, odd_dir, folder)
         _, summary = self.refresh(spark, odd_dir, folder)
         assert_same_table(summary, run_sql(odd_dir, duckdb_sql.WAREHOUSE_REFRESH))
