@@ -91,10 +91,10 @@ def airport_matrix(flights: DataFrame, airports: Sequence[str] = HOME_AIRPORTS)
     measures = []
     for airport in airports:
         is_here, prefix = F.col("airport") == airport, airport.lower()
-        here = F.count_if(is_here)
+        here, cancelled = F.count_if(is_here), F.count_if(is_here & F.col("is_cancelled"))
         measures += [
             here.alias(f"{prefix}_flights"),
-            percent(F.count_if(is_here & F.col("is_cancelled")), here).alias(f"{prefix}_cancel_pct"),
+            percent(cancelled, here).alias(f"{prefix}_cancel_pct"),
             F.avg(F.when(is_here, F.col("dep_delay"))).alias(f"{prefix}_avg_delay"),
         ]
     return departures(flights, airports).groupBy("airline").agg(*measures)
@@ -137,12 +137,13 @@ def mix_shift(flights: DataFrame, airports: Sequence[str] = HOME_AIRPORTS) -> Da
         .agg(*[total(name).alias(name) for name in counts])
     )
     totals = pairs.groupBy("airport", "start").agg(*summed(*counts))
+    totals = totals.toDF("airport", "start", "now", "before")
     movement = (
         F.when(F.col("previous_departures") == 0, "entered")
         .when(F.col("departures") == 0, "left")
         .otherwise("stayed")
     )
-    return pairs.join(totals.toDF("airport", "start", "now", "before"), ["airport", "start"]).select(
+    return pairs.join(totals, ["airport", "start"]).select(
         "airport",
         "airline",
         calendar.year_quarter("start").alias("quarter"),

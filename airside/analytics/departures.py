@@ -10,19 +10,24 @@ from airside.functions.measures import percent, row_count
 from airside.model import HOME_AIRPORTS
 
 
-def departures(flights: DataFrame, airports: Sequence[str] = HOME_AIRPORTS) -> DataFrame:
-    """Silver's dated flights from ``airports``, with ``airport``, ``airline`` and ``is_cancelled``.
+def leaving(flights: DataFrame, airports: Sequence[str] = HOME_AIRPORTS) -> DataFrame:
+    """Silver's flights from ``airports``, with ``airport``, ``airline`` and ``is_cancelled``.
 
     Case and padding of codes and status don't matter, and a missing airline is ``Unknown``.
     """
     labelled = flights.withColumns(
         {
-            "airport": text.code("dep_iata"),
+            "airport": text.code("dep_iata", usual=airports),
             "airline": text.airline_label("airline_name"),
             "is_cancelled": text.is_cancelled("flight_status"),
         }
     )
-    return labelled.where(F.col("flight_date").isNotNull() & F.col("airport").isin(*airports))
+    return labelled.where(F.col("airport").isin(*airports))
+
+
+def departures(flights: DataFrame, airports: Sequence[str] = HOME_AIRPORTS) -> DataFrame:
+    """The flights of ``leaving`` that have a date, which are the ones that reports count."""
+    return leaving(flights.where(F.col("flight_date").isNotNull()), airports)
 
 
 def movements(flights: DataFrame) -> DataFrame:

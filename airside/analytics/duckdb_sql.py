@@ -115,7 +115,8 @@ ARRIVALS_VS_DEPARTURES = f"""
 WITH {_MOVEMENTS}
 SELECT airport, count(*) FILTER (NOT is_arrival) AS departures,
        count(*) FILTER (is_arrival) AS arrivals,
-       count(*) FILTER (NOT is_arrival AND {sql.cancelled("flight_status")}) AS cancelled_departures,
+       count(*) FILTER (NOT is_arrival AND {sql.cancelled("flight_status")})
+           AS cancelled_departures,
        count(*) FILTER (is_arrival AND {sql.cancelled("flight_status")}) AS cancelled_arrivals,
        departures - arrivals AS net_departures
 FROM movements WHERE airport <> '' GROUP BY airport"""
@@ -175,7 +176,8 @@ sides AS (
            (row_number() OVER (ORDER BY cancellation_rate_pct DESC, airline))::INT AS position, *
     FROM large
     UNION ALL
-    SELECT 'lowest', (row_number() OVER (ORDER BY cancellation_rate_pct, airline))::INT, * FROM large)
+    SELECT 'lowest', (row_number() OVER (ORDER BY cancellation_rate_pct, airline))::INT, *
+    FROM large)
 FROM sides WHERE position <= 10"""
 
 AIRLINE_RATE_VS_OVERALL = f"""
@@ -213,7 +215,8 @@ pairs AS (
     SELECT airport, airline, q, coalesce(now.n, 0) AS departures,
            coalesce(earlier.n, 0) AS previous_departures
     FROM counts now
-    FULL JOIN (SELECT airport, airline, q + 1 AS q, n FROM counts) earlier USING (airport, airline, q))
+    FULL JOIN (SELECT airport, airline, q + 1 AS q, n FROM counts) earlier
+        USING (airport, airline, q))
 SELECT airport, airline, (q // 4) || '-Q' || (q % 4 + 1) AS quarter, departures,
        previous_departures, {percent("departures", "sum(departures) OVER everyone")} AS share_pct,
        {percent("previous_departures", "sum(previous_departures) OVER everyone")}
@@ -242,7 +245,8 @@ counts AS (
     SELECT place AS airport, day_of_week,
            (SELECT count(*) FROM departures d
             WHERE place IN (d.airport, 'ALL') AND dayname(flight_date) = day_of_week) AS departures
-    FROM unnest(['JFK', 'LGA', 'ISP', 'ALL']) places (place), unnest({_WEEKDAYS}) days (day_of_week))
+    FROM unnest(['JFK', 'LGA', 'ISP', 'ALL']) places (place),
+         unnest({_WEEKDAYS}) days (day_of_week))
 SELECT *, (rank() OVER (PARTITION BY airport ORDER BY departures DESC))::INT AS day_rank,
        {percent("departures", "sum(departures) OVER (PARTITION BY airport)")} AS share_pct
 FROM counts"""

@@ -1,4 +1,4 @@
-"""How the operation runs: punctuality, busy hours, waves of cancellations and the use of aircraft."""
+"""How the operation runs: punctuality, busy hours, waves of cancellations and aircraft use."""
 
 import zoneinfo
 from collections.abc import Sequence

@@ -41,7 +41,7 @@ CHARTS = (
     Chart("airport_cancel_rate", "cancellation_rate_by_airport", "airport", "cancelled_pct"),
     Chart("top_airlines", "busiest_airlines", "airline", "departures", ranked=True),
     Chart("month", "departures_by_month", "month", "departures"),
-    Chart("airline_cancel_rate", "most_cancelling_airlines", "airline", "cancelled_pct", ranked=True),
+    Chart("airline_cancel_rate", "cancelling_airlines", "airline", "cancelled_pct", ranked=True),
     Chart("season", "departures_by_season", "season", "departures"),
     Chart("weekday", "departures_by_weekday", "weekday", "departures"),
     Chart("airport_delay", "mean_delay_by_airport", "airport", "mean_delay"),

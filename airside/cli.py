@@ -14,7 +14,7 @@ from airside.analytics.airlines import MIN_FLIGHTS
 from airside.analytics.selection import Selection
 from airside.catalog import QUERIES
 from airside.model import HOME_AIRPORTS, POLLS, SILVER
-from airside.plans import end_to_end, landing, name_keyed, repair, silver, star, warehouse
+from airside.plans import end_to_end, landing, name_keyed, refresh, repair, silver, star, warehouse
 from airside.quality import constraints
 from airside.session import build_session
 from airside.sources.bucket import read_source
@@ -81,7 +81,7 @@ def _export(spark: SparkSession, given: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, given: argparse.Namespace) -> None:
     """Reload Silver's days into the warehouse, under stable dimension ids."""
-    warehouse.refresh(spark, given.silver, given.warehouse, given.since)
+    refresh.refresh_star(spark, given.silver, given.warehouse, given.since)
 
 
 def _run(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -114,7 +114,7 @@ def _check(spark: SparkSession, given: argparse.Namespace) -> int:
 
 def _repair(spark: SparkSession, given: argparse.Namespace) -> None:
     """Write a copy of a star in which every key is unique and every id leads somewhere."""
-    repair.repair_star(read_star(spark, given.gold), given.output)
+    repair.repair_star(spark, given.gold, given.output)
 
 
 def _ingest(spark: SparkSession, given: argparse.Namespace) -> None:

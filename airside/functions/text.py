@@ -4,6 +4,8 @@ The functions take a column's name. They are written in Spark SQL because jobs a
 of columns, and an expression handed over as text costs one call to the JVM instead of a hundred.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,9 +23,10 @@ CANCELLED = "cancelled"
 
 
 def _is_bare(name: str) -> str:
-    # Trimming by a set of characters is slow, and most values have printable ASCII at both ends.
-    last_byte = f"substring(binary({name}), -1)"
-    return f"{name} >= '!' AND {name} <= '~' AND {last_byte} > X'20' AND {last_byte} < X'7F'"
+    """A quick test that most values pass, and none with padding; trimming by a set is slow."""
+    endings = bytes(sorted({space.encode()[-1] for space in WHITE_SPACE}))
+    may_end_in_space = f"contains(X'{endings.hex()}', substring(binary({name}), -1))"
+    return f"{name} >= '!' AND {name} <= '~' AND NOT {may_end_in_space}"
 
 
 def _trimmed(name: str) -> str:
@@ -50,9 +53,13 @@ def clean(name: str) -> Column:
     return F.expr(f"IF({_is_bare(name)}, {bare}, {trimmed})")
 
 
-def code(name: str) -> Column:
-    """An airport, airline, flight or aircraft code in its standard spelling."""
-    return F.expr(f"upper({_stripped(name)})")
+def code(name: str, usual: Sequence[str] = ()) -> Column:
+    """An airport, airline, flight or aircraft code in its standard spelling.
+
+    ``usual`` are standard codes that most rows have, which then cost only a comparison.
+    """
+    standard = F.expr(f"upper({_stripped(name)})")
+    return F.when(F.col(name).isin(*usual), F.col(name)).otherwise(standard) if usual else standard
 
 
 def airline_label(name: str) -> Column:
@@ -67,7 +74,8 @@ def status(name: str) -> Column:
 
 def is_cancelled(name: str) -> Column:
     """Whether a raw status means cancelled; false for null."""
-    return F.expr(f"lower({_stripped(name)}) <=> '{CANCELLED}'")
+    is_long_enough = f"octet_length({name}) >= {len(CANCELLED)}"
+    return F.expr(f"IF({is_long_enough}, lower({_stripped(name)}) <=> '{CANCELLED}', false)")
 
 
 def blank_as_null(column: Column) -> Column:

@@ -27,8 +27,11 @@ from airside.sources.storage import checkpointed
 MIN_STRETCH = 56
 LASTING_DAYS = 365
 
-# Twice the gain in log-likelihood that a step needs, and the least ratio between its two levels.
-MIN_EVIDENCE = 18.0
+# Twice the gain in log-likelihood that a step needs. Chance alone gets there in about one of a
+# thousand steady series of two years.
+MIN_EVIDENCE = 24.0
+
+# The least ratio between the two levels of a change.
 MIN_RATIO = 1.25
 
 # A level below this share of the other one counts as no service.
@@ -62,7 +65,8 @@ def _find_steps(
 ) -> tuple[np.ndarray, np.ndarray, dict[int, float]]:
     """The edges of the stretches, their departures per day, and the evidence for each step."""
     in_month = np.eye(12)[month - 1]
-    running = [np.vstack([np.zeros(12), (v[:, None] * in_month).cumsum(0)]) for v in (counts, exposure)]
+    by_month = [daily[:, None] * in_month for daily in (counts, exposure)]
+    running = [np.vstack([np.zeros(12), table.cumsum(0)]) for table in by_month]
 
     def fit(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return _fit(*[np.diff(sums[edges], axis=-2) for sums in running])

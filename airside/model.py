@@ -188,13 +188,13 @@ FACT_SOURCES = {
     "baggage_claim": "arr_baggage",
 }
 
+FACT_IDS = columns(flight_id=LONG, **{link.column: LONG for link in LINKS})
 FACT = StarTable(
     name="fact_flights",
     aliases=("gold_flights", "flights"),
-    schema=columns(
-        flight_id=LONG,
-        **{link.column: LONG for link in LINKS},
-        **{name: SILVER[source].dataType for name, source in FACT_SOURCES.items()},
+    schema=extended(
+        FACT_IDS,
+        columns(**{name: SILVER[source].dataType for name, source in FACT_SOURCES.items()}),
     ),
     key=(),
     max_lengths={

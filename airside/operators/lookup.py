@@ -40,8 +40,10 @@ def lookup(
         return rows.join(F.broadcast(table), reduce(and_, matches), how).drop(*keys.values())
 
     salts = _salts_of_hot_keys(rows, on)
-    # A row's input partition is the same when its task is retried, unlike a random number.
-    own_salt = F.spark_partition_id() % F.col("_salts")
+    # A row's values and input partition are the same when its task is retried, unlike a random
+    # number. The partition spreads even exact copies.
+    values = [f"`{name}`" for name in rows.columns]
+    own_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *values), F.col("_salts"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
     salted_rows = _salted(rows, on, salts, "_row_salt", own_salt)
     salted_table = _salted(table, list(keys.values()), salts, "_table_salt", every_salt)

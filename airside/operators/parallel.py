@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -16,7 +16,12 @@ JOBS_AT_ONCE = 8
 def for_each(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:
-    """Run ``job`` for every item and return the results; a failure is raised once all have ended."""
+    """The result of ``job`` for every item; a failure is raised once all have ended."""
     with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
         running = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
     return {item: future.result() for item, future in running.items()}
+
+
+def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """The results of several jobs, in their order."""
+    return list(for_each(spark, lambda job: job(), jobs).values())

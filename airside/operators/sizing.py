@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airside.functions.measures import total
 
-BROADCAST_SETTING = "airside.broadcastBytes"
+BROADCAST_SETTING = "spark.airside.broadcastBytes"
 BROADCAST_BYTES = 128 * 1024**2
 
 # Spark's smallest and largest input split by default; the latter is also a usual row group.
@@ -29,7 +29,7 @@ def measured_bytes(table: DataFrame) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table is within ``airside.broadcastBytes``.
+    """Whether a table is within ``spark.airside.broadcastBytes``.
 
     One that passes Spark's own, much stricter test for a broadcast needs no measuring.
     """
@@ -53,7 +53,7 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Deal a small table out to all cores before costly work; a large one is left as it is.
 
     Spark splits its input by stored bytes, so a few well-compressed megabytes that hold a gigabyte
-    of JSON would keep one task busy and the others idle. ``key`` should be nearly unique.
+    of JSON would keep one task busy and the others idle. Rows of one ``key`` stay together.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, *key) if leaves_cores_idle(rows) else rows

@@ -18,6 +18,12 @@ def scan(spark: SparkSession, folder: str) -> DataFrame:
     return flatten(raw_json.records_of(raw_json.explode_files(raw_files)), "file_name")
 
 
+def quarantine_malformed(exploded: DataFrame, folder: str, quarantine: str) -> DataFrame:
+    """Store the names of a folder's malformed files: those found in reading, and the empty ones."""
+    empty = files.empty_files(exploded.sparkSession, folder, raw_json.SUFFIX).select("name")
+    return storage.stored(raw_json.malformed_of(exploded).unionByName(empty), quarantine)
+
+
 def file_audit(raw_files: DataFrame) -> DataFrame:
     """Each file's state, its number of records, and how many of them have the required fields."""
 

@@ -24,6 +24,8 @@ from airside.sources import storage
 
 TEXT_COLUMNS = tuple(column.name for column in SILVER if column.dataType == TEXT)
 
+_PARSERS = {"flight_date": parsing.parse_date} | dict.fromkeys(TIME_COLUMNS, parsing.parse_instant)
+
 
 def flatten(records: DataFrame, *keep: str) -> DataFrame:
     """The columns in ``keep`` and the 27 flat ones; a null sub-object gives nulls."""
@@ -37,9 +39,8 @@ def has_required_fields() -> Column:
 
 def _standard(flat: DataFrame, names: Sequence[str]) -> dict[str, Column]:
     """The standard form of some text, date and time columns, but for those parsed already."""
-    readers = {"flight_date": parsing.parse_date} | dict.fromkeys(TIME_COLUMNS, parsing.parse_instant)
     unread = [name for name, kind in flat.dtypes if name in names and kind == "string"]
-    return {name: readers.get(name, text.clean)(name) for name in unread}
+    return {name: _PARSERS.get(name, text.clean)(name) for name in unread}
 
 
 def standardize(flat: DataFrame) -> DataFrame:

@@ -1,7 +1,15 @@
 """What the batch jobs return, stated in DuckDB's SQL for the tests to compare them with."""
 
 from airside.functions import duckdb_sql as sql
-from airside.model import DELAY_COLUMNS, FACT_SOURCES, LINKS, RAW_PATHS, TIME_COLUMNS, Link
+from airside.model import (
+    DELAY_COLUMNS,
+    FACT_SOURCES,
+    LINKS,
+    RAW_PATHS,
+    RAW_RECORD,
+    TIME_COLUMNS,
+    Link,
+)
 
 _FLAT = ", ".join(f"{path} AS {name}" for name, path in RAW_PATHS.items())
 _SILVER = ", ".join(RAW_PATHS)
@@ -108,12 +116,7 @@ SELECT name, state, count(file_name) AS record_count,
        count(*) FILTER ({_COMPLETE}) AS usable_records
 FROM files LEFT JOIN flat ON name = file_name GROUP BY ALL"""
 
-_DECLARED = ", ".join(
-    f"'{path}'"
-    for path in sorted(
-        {"poll_id", "polled_at", *RAW_PATHS.values(), *(p.split(".")[0] for p in RAW_PATHS.values())}
-    )
-)
+_DECLARED = sorted({"poll_id", "polled_at", *RAW_RECORD.names, *RAW_PATHS.values()})
 
 BRONZE_FIELD_CENSUS = f"""
 WITH {RAW_RECORDS},
@@ -123,14 +126,15 @@ outer_fields AS (
 inner_fields AS (
     SELECT file_name, place, o.path || '.' || f.key AS path, f.type
     FROM (FROM outer_fields WHERE type = 'OBJECT') o, json_each(o.value) f
-    QUALIFY row_number() OVER (PARTITION BY file_name, place, o.path, f.key ORDER BY f.id DESC) = 1),
+    QUALIFY row_number() OVER (PARTITION BY file_name, place, o.path, f.key
+                               ORDER BY f.id DESC) = 1),
 fields AS (SELECT * EXCLUDE (value) FROM outer_fields UNION ALL FROM inner_fields)
 SELECT path,
        CASE WHEN type = 'VARCHAR' THEN 'string'
             WHEN type IN ('NULL', 'BOOLEAN', 'OBJECT', 'ARRAY') THEN lower(type)
             ELSE 'number' END AS json_type,
        count(DISTINCT (file_name, place)) AS records, count(DISTINCT file_name) AS files,
-       path IN ({_DECLARED}) AS is_declared
+       path IN {tuple(_DECLARED)} AS is_declared
 FROM fields GROUP BY 1, 2"""
 
 BRONZE_TO_SILVER = f"WITH {_cleaned('true')} FROM silver"

@@ -19,7 +19,7 @@ class Run:
     warehouse: str
 
 
-def run_all_layers(bucket: DataFrame, lake: str, prefix: str = landing.Scope.prefix) -> Run:
+def run_all_layers(bucket: DataFrame, lake: str, prefix: str = "") -> Run:
     """Fill ``bronze``, ``silver``, ``gold`` and ``warehouse`` under the folder ``lake``.
 
     A stage that fails stops the later ones. Landing skips what is there and every other stage

@@ -52,7 +52,9 @@ def enrich_aircraft(aircraft: DataFrame, registry: DataFrame) -> DataFrame:
     return with_newest_entry(aircraft, "registration", registry, "registration", fields)
 
 
-def with_coordinates(rows: DataFrame, airport: str, directory: DataFrame, prefix: str = "") -> DataFrame:
+def with_coordinates(
+    rows: DataFrame, airport: str, directory: DataFrame, prefix: str = ""
+) -> DataFrame:
     """Add the ``latitude`` and ``longitude`` of the airport that a column names."""
     fields = {f"{prefix}{name}": name for name in ("latitude", "longitude")}
     return with_newest_entry(rows, airport, directory, "iata_code", fields).drop("is_matched")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from airside.functions.measures import or_zero, row_count, total
 from airside.operators.lookup import lookup
+from airside.operators.parallel import together
 from airside.operators.sizing import spread
 from airside.sources import files, storage
 from airside.sources.bucket import HTTP_NOT_FOUND, HTTP_OK
@@ -27,7 +28,7 @@ class Scope:
     ``target_prefix``. ``limit`` takes only the first objects by name, for a trial run.
     """
 
-    prefix: str = "feeds/flights"
+    prefix: str = ""
     keep_prefix: bool = False
     target_prefix: str = ""
     limit: int | None = None
@@ -80,6 +81,7 @@ def land(
     ``landed_before`` lists blobs that count as present although the folder doesn't show them.
     """
     spark = objects.sparkSession
+    storage.refuse_overlap(spark, target, journal)
     storage.make_folder(spark, target)
 
     def held() -> DataFrame:
@@ -97,8 +99,12 @@ def land(
         planned = lookup(objects, present, ["blob_name"])
     outcomes = storage.stored(_copy(planned, target), journal)
 
-    counts = dict.fromkeys(STATUSES, 0) | dict(outcomes.groupBy("status").count().collect())
-    landed_files, landed_bytes = held().agg(F.count("*"), total("size_bytes")).collect()[0]
+    occurring, (landed_files, landed_bytes) = together(
+        spark,
+        lambda: outcomes.groupBy("status").count().collect(),
+        lambda: held().agg(F.count("*"), total("size_bytes")).first(),
+    )
+    counts = dict.fromkeys(STATUSES, 0) | dict(occurring)
     log.info("landing outcomes: %s", counts)
     log.info("%s holds %d files, %.1f MB", target, landed_files, landed_bytes / BYTES_PER_MB)
     return Landing(outcomes, counts, landed_files, landed_bytes)

@@ -10,13 +10,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.analytics.marts import MARTS
 from airside.functions import calendar
 from airside.functions.measures import row_count, total
-from airside.model import DATES, DELAY_COLUMNS, FACT, TIME_COLUMNS
+from airside.model import DATES, DELAY_COLUMNS, DIMENSIONS, FACT, TIME_COLUMNS
 from airside.operators.lookup import lookup
 from airside.operators.numbering import number_keys, number_rows
 from airside.operators.parallel import for_each
@@ -105,7 +105,7 @@ def build_gold_layer(spark: SparkSession, silver: str, gold: str) -> DataFrame:
         rows = MARTS[name](flights) if name in MARTS else _dimension(flights, name[len("dim_") :])
         return storage.stored(rows, f"{gold}/{name}")
 
-    tables = for_each(spark, store, ["dim_date", "dim_airport", "dim_airline", "dim_aircraft", *MARTS])
+    tables = for_each(spark, store, [*(dimension.name for dimension in DIMENSIONS), *MARTS])
     with storage.working_folder(spark, "facts") as folder:
         fact = _linked_fact(flights, tables)
         numbered = number_rows(fact, FACT.id, folder).select(FACT.id, *fact.columns)
@@ -123,22 +123,23 @@ def build_gold_layer(spark: SparkSession, silver: str, gold: str) -> DataFrame:
     return reduce(DataFrame.unionByName, map(measured, tables))
 
 
+def _use(source: Lookup) -> Column:
+    """A flight's key in one lookup, and the one or two other columns of the entry it mentions."""
+    details = [name for name in source.columns if name != source.key]
+    return F.struct(
+        F.lit(source.name).alias("lookup"),
+        F.lit(source.dimension).alias("dimension"),
+        F.col(source.key).alias("lookup_key"),
+        F.col(details[0]).alias("detail"),
+        F.col(details[-1]).alias("further_detail"),
+    )
+
+
 def fanout(flights: DataFrame) -> DataFrame:
     """The lookup keys with several entries, and how many rows each of them adds to the fact."""
-    uses = [
-        F.struct(
-            F.lit(source.name).alias("lookup"),
-            F.lit(source.dimension).alias("dimension"),
-            F.col(source.key).alias("lookup_key"),
-            F.col(others[0]).alias("detail"),
-            F.col(others[-1]).alias("further_detail"),
-        )
-        for source in LOOKUPS
-        for others in [[name for name in source.columns if name != source.key]]
-    ]
     entry = ["dimension", "lookup_key", "detail", "further_detail"]
     used = storage.checkpointed(
-        flights.select(F.inline(F.array(*uses)))
+        flights.select(F.inline(F.array(*map(_use, LOOKUPS))))
         .dropna(subset="lookup_key")
         .groupBy("lookup", *entry)
         .agg(row_count("flights"))

@@ -15,6 +15,7 @@ from airside.plans import (
     enrichment,
     landing,
     name_keyed,
+    refresh,
     repair,
     silver,
     star,
@@ -24,16 +25,23 @@ from airside.sources import csv, storage
 from airside.sources.star import read_star
 from airside.sources.tables import read_bucket, read_flights, read_polls, read_table, table_path
 
+# Where the flight feed lies in a data folder's bucket.
+FEED_PREFIX = "feeds/flights"
+
+
+def _feed_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.source_objects(read_bucket(spark, data_dir), landing.Scope(FEED_PREFIX))
+
 
 def source_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dry run of the landing: how many objects there are to copy, and how large they are."""
-    return landing.dry_run(landing.source_objects(read_bucket(spark, data_dir)))
+    return landing.dry_run(_feed_objects(spark, data_dir))
 
 
 def land_source_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resume a landing that stopped, and report the outcome of every object."""
     folder = storage.new_folder(spark, "landing")
-    objects = landing.source_objects(read_bucket(spark, data_dir))
+    objects = _feed_objects(spark, data_dir)
     landed = read_table(spark, data_dir, "landed_blobs")
     run = landing.land(objects, f"{folder}/bronze", f"{folder}/journal", landed_before=landed)
     return run.outcomes
@@ -41,7 +49,7 @@ def land_source_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find absent, half-written and foreign files in Bronze."""
-    objects = landing.source_objects(read_bucket(spark, data_dir))
+    objects = _feed_objects(spark, data_dir)
     return landing.audit(objects, read_table(spark, data_dir, "landed_blobs"))
 
 
@@ -116,7 +124,7 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     flights = f"{folder}/silver"
     silver.write_silver(read_flights(spark, data_dir), flights)
     upsert = silver.upsert_polls(read_polls(spark, data_dir), flights, f"{folder}/changes")
-    return silver.with_actions(silver.read_silver(spark, flights), upsert.changes)
+    return silver.read_with_actions(spark, flights, upsert)
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +188,7 @@ def star_denormalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mend the keys of a copy of the stored star; return its facts."""
-    return repair.repair_star(read_star(spark, data_dir), storage.new_folder(spark, "gold"))[FACT]
+    return repair.repair_star(spark, data_dir, storage.new_folder(spark, "gold"))[FACT]
 
 
 def fact_flights_name_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,11 +216,12 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh a copy of the stored star from Silver; return its flights by day and airport."""
     folder = storage.new_folder(spark, "warehouse")
     star.store_star(read_star(spark, data_dir), folder)
-    refresh = warehouse.refresh(spark, table_path(data_dir, "flights_cleaned"), folder)
-    return warehouse.daily_contents(read_star(spark, folder), refresh.last_old_id)
+    report = refresh.refresh_star(spark, table_path(data_dir, "flights_cleaned"), folder)
+    return refresh.daily_contents(read_star(spark, folder), report.last_old_id)
 
 
 def source_to_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the bucket through every layer, and report monthly KPIs from the warehouse."""
-    run = end_to_end.run_all_layers(read_bucket(spark, data_dir), storage.new_folder(spark, "lake"))
+    lake = storage.new_folder(spark, "lake")
+    run = end_to_end.run_all_layers(read_bucket(spark, data_dir), lake, FEED_PREFIX)
     return dashboard.monthly_kpis(read_star(spark, run.warehouse))

@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.functions.measures import or_zero
@@ -59,14 +59,15 @@ def _with_unique_ids(facts: DataFrame, folder: str) -> DataFrame:
     return lookup(facts, shared, [FACT.id], "left_anti").unionByName(renumbered)
 
 
-def repair_star(star: Star, folder: str) -> Star:
-    """Write a mended copy of a star to another folder, and return it.
+def repair_star(spark: SparkSession, gold: str, folder: str) -> Star:
+    """Write a mended copy of the star in ``gold`` to another folder, and return it.
 
     Members with the same natural key become the one with the smallest id. Null and dangling ids
     lead to a blank member. Facts that are then alike in every column were loaded twice, and are
     kept once. No other flight is lost, and no text is changed.
     """
-    spark = star[FACT].sparkSession
+    storage.refuse_overlap(spark, gold, folder)
+    star = read_star(spark, gold)
 
     def merge(dimension: StarTable) -> _Merger:
         return _merge_members(star[dimension], dimension, f"{folder}/{dimension.name}")

@@ -1,5 +1,6 @@
 """Silver: build the table of cleaned flights, hand it over as CSV, and merge new polls into it."""
 
+import datetime
 import logging
 from dataclasses import dataclass
 
@@ -8,8 +9,10 @@ from pyspark.sql import functions as F
 
 from airside.model import FLIGHT_KEY, SILVER
 from airside.operators.lookup import lookup
+from airside.operators.parallel import together
 from airside.operators.sizing import leaves_cores_idle, spread
 from airside.plans import cleaning
+from airside.plans.bronze import quarantine_malformed
 from airside.sources import csv, files, raw_json, storage
 from airside.sources.dated import PERIOD, UNDATED, DatedTable, gathered
 
@@ -38,9 +41,11 @@ class Sifted:
 
 @dataclass(frozen=True)
 class Upsert:
-    """What a merge did. ``changes`` holds the key and ``action`` of each flight written."""
+    """What a merge did. ``changes`` holds the key, period and ``action`` of each flight written."""
 
     changes: DataFrame
+    rewritten_periods: list[str]
+    new_periods: list[str]
     inserted: int
     updated: int
     rejected: int
@@ -58,15 +63,23 @@ def write_silver(flights: DataFrame, path: str) -> None:
     table.overwrite(gathered(dated) if leaves_cores_idle(flights) else dated)
 
 
-def read_silver(spark: SparkSession, path: str) -> DataFrame:
-    """Read Silver with its declared schema.
+def read_silver(spark: SparkSession, path: str, since: datetime.date | None = None) -> DataFrame:
+    """Read Silver with its declared schema, leaving out any periods that end before ``since``.
 
     Jobs scan Silver several times, so a ``.csv`` export is parsed just once, into a working table.
     """
     if path.rstrip("/").lower().endswith(".csv"):
-        parsed = csv.read_csv(spark, path, SILVER)
-        return storage.stored(parsed, storage.new_folder(spark, "silver"))
-    return spark.read.schema(SILVER).parquet(path).select(*SILVER.names)
+        return storage.working_table(csv.read_csv(spark, path, SILVER), "silver")
+    flights = spark.read.schema(SILVER).parquet(path)
+    if since and PERIOD in flights.columns:
+        flights = flights.where(F.col(PERIOD).cast("string") >= f"{since:%Y-%m}")
+    return flights.select(*SILVER.names)
+
+
+def _write_cleaned(flat: DataFrame, silver: str) -> None:
+    best = cleaning.best_records(cleaning.keyed_records(flat), ["file_name", "position"])
+    table = silver_table(flat.sparkSession, silver)
+    table.overwrite(gathered(table.with_period(cleaning.standardize(best), "flight_date")))
 
 
 def build_silver(
@@ -77,17 +90,18 @@ def build_silver(
     The names of malformed files go to ``quarantine``. The JSON is parsed once, into a working
     table from which the flights, those names and the counts are all taken.
     """
+    for output in filter(None, (silver, quarantine, export)):
+        storage.refuse_overlap(spark, bronze, output)
     with storage.working_folder(spark, "records") as folder:
-        raw_files = files.read_all_files(spark, bronze, raw_json.SUFFIX)
+        raw_files = files.read_files(spark, bronze, raw_json.SUFFIX)
         exploded = storage.stored(raw_json.explode_files(raw_files), folder)
-        malformed_files = storage.stored(raw_json.malformed_of(exploded), quarantine).count()
-
         flat = cleaning.flatten(raw_json.records_of(exploded), "file_name", "position")
-        best = cleaning.best_records(cleaning.keyed_records(flat), ["file_name", "position"])
-        table = silver_table(spark, silver)
-        table.overwrite(gathered(table.with_period(cleaning.standardize(best), "flight_date")))
-        counts = flat.agg(F.count("*"), F.count_if(cleaning.has_required_fields()))
-        loaded, complete = counts.collect()[0]
+        _, malformed_files, (loaded, complete) = together(
+            spark,
+            lambda: _write_cleaned(flat, silver),
+            lambda: quarantine_malformed(exploded, bronze, quarantine).count(),
+            lambda: flat.agg(F.count("*"), F.count_if(cleaning.has_required_fields())).first(),
+        )
 
     flights = read_silver(spark, silver)
     if export:
@@ -95,14 +109,14 @@ def build_silver(
     kept = flights.count()
     report = Cleaning(malformed_files, loaded, loaded - complete, complete - kept, kept)
     if malformed_files:
-        log.warning("skipped %d malformed files; their names are in %s", malformed_files, quarantine)
+        log.warning("skipped %d malformed files, named in %s", malformed_files, quarantine)
     log.info("built %s: %s", silver, report)
     return report
 
 
 def sift(flat_polls: DataFrame, table: DatedTable) -> Sifted:
     """Reduce flat polls to what a merge into ``table`` needs, reading them only once."""
-    best = cleaning.best_polls(spread(flat_polls, "poll_id"))
+    best = cleaning.best_polls(spread(flat_polls))
     best = storage.checkpointed(table.with_period(best, "flight_date"))
     polls_by_period = dict(best.groupBy(PERIOD).agg(F.sum("polls")).collect())
     rejected = polls_by_period.pop(UNDATED, 0)
@@ -131,22 +145,33 @@ def upsert_polls(polls: DataFrame, silver: str, change_log: str) -> Upsert:
     Only periods with a polled flight are rewritten. Merging the same polls again, also after a
     stop halfway, gives the same table.
     """
+    storage.refuse_overlap(polls.sparkSession, silver, change_log)
     table = silver_table(polls.sparkSession, silver)
     table.recover()
     polled = sift(cleaning.flatten(polls, "poll_id"), table)
-    with table.rewriting(polled.periods) as old_rows:
+    rewritten = table.periods(polled.periods)
+    with table.rewriting(rewritten) as old_rows:
         winners = _winning_polls(polled.flights, old_rows)
-        changes = storage.stored(winners.select(*FLIGHT_KEY, "action"), change_log)
-        replaced = changes.where(F.col("action") == "updated").drop("action")
+        changes = storage.stored(winners.select(*FLIGHT_KEY, PERIOD, "action"), change_log)
+        replaced = changes.where(F.col("action") == "updated").select(*FLIGHT_KEY)
         kept = lookup(old_rows, replaced, FLIGHT_KEY, "left_anti", nulls_match=True)
         table.overwrite_periods(gathered(kept.unionByName(winners.drop("action"))))
 
     actions = dict(changes.groupBy("action").count().collect())
     counts = actions.get("inserted", 0), actions.get("updated", 0), polled.rejected
     log.info("%s: %d inserted, %d updated, %d polls rejected", silver, *counts)
-    return Upsert(changes, *counts)
+    return Upsert(changes, rewritten, sorted({*polled.periods} - {*rewritten}), *counts)
 
 
-def with_actions(flights: DataFrame, changes: DataFrame) -> DataFrame:
-    """Label each flight of a merged table as inserted, updated or kept."""
-    return lookup(flights, changes, FLIGHT_KEY, nulls_match=True).fillna("kept", "action")
+def read_with_actions(spark: SparkSession, silver: str, upsert: Upsert) -> DataFrame:
+    """Silver after a merge, each flight labelled as inserted, updated or kept.
+
+    Only the rewritten periods mix these, so only they are joined to the changes.
+    """
+    flights = silver_table(spark, silver).read()
+    is_mixed = F.col(PERIOD).isin(upsert.rewritten_periods)
+    changes = upsert.changes.where(is_mixed).drop(PERIOD)
+    mixed = lookup(flights.where(is_mixed), changes, FLIGHT_KEY, nulls_match=True)
+    inserted = F.when(F.col(PERIOD).isin(upsert.new_periods), "inserted")
+    uniform = flights.where(~is_mixed).withColumn("action", inserted)
+    return uniform.unionByName(mixed).fillna("kept", "action").drop(PERIOD)

@@ -1,31 +1,24 @@
-"""The warehouse: publish Gold into it whole, or refresh it with the days that have arrived."""
+"""Hand Gold over: publish it to the warehouse, or export it as CSV."""
 
-import datetime
 import logging
-from dataclasses import dataclass
 from functools import reduce
 from operator import add
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from airside.functions import text
 from airside.functions.measures import total
-from airside.model import AIRPORTS, DATES, DEPARTURE_LINK, FACT, LINKS, STAR_TABLES, StarTable
-from airside.operators.lookup import lookup
-from airside.operators.numbering import number_stored_rows
+from airside.model import INT, LONG, TEXT, columns
 from airside.operators.parallel import for_each
-from airside.plans.dimensions import extend_dimension
-from airside.plans.silver import read_silver
-from airside.plans.star import fact_table, laid_out, link_facts
 from airside.sources import csv, storage
-from airside.sources.dated import PERIOD, DatedTable, periods_in
-from airside.sources.star import Star, read_star, table_name
+from airside.sources.dated import PERIOD, DatedTable
+from airside.sources.star import table_name
 
 log = logging.getLogger(__name__)
 
-_PROFILE = "table_name string, row_count long, column_count int, distinct_ids long, null_cells long"
+_PROFILE = columns(
+    table_name=TEXT, row_count=LONG, column_count=INT, distinct_ids=LONG, null_cells=LONG
+)
 
 
 def _gold_entries(spark: SparkSession, gold: str, pattern: str) -> list[str]:
@@ -36,6 +29,7 @@ def _gold_entries(spark: SparkSession, gold: str, pattern: str) -> list[str]:
 
 def _copy_table(spark: SparkSession, source: str, target: str) -> tuple[int, DataFrame]:
     """Copy a table in its own layout; return the source's row count and the copy as stored."""
+    storage.refuse_overlap(spark, source, target)
     rows = spark.read.parquet(source)
     if not storage.children(spark, source, f"{PERIOD}=*"):
         return rows.count(), storage.stored(rows, target)
@@ -67,7 +61,7 @@ def publish(spark: SparkSession, gold: str, warehouse: str, pattern: str = "*")
 
     profiles = for_each(spark, publish_table, entries)
     log.info("published %d tables to %s, all complete", len(profiles), warehouse)
-    return storage.few_rows(spark, profiles.values(), StructType.fromDDL(_PROFILE))
+    return storage.few_rows(spark, profiles.values(), _PROFILE)
 
 
 def export_csv(spark: SparkSession, gold: str, output: str, pattern: str = "*") -> None:
@@ -79,77 +73,3 @@ def export_csv(spark: SparkSession, gold: str, output: str, pattern: str = "*")
 
     exported = for_each(spark, export_table, _gold_entries(spark, gold, pattern))
     log.info("exported %d tables to %s", len(exported), output)
-
-
-@dataclass(frozen=True)
-class Refresh:
-    """What a refresh loaded. The facts it wrote are those with an id above ``last_old_id``."""
-
-    loaded: int
-    left_out_undated: int
-    last_old_id: int
-
-
-def refresh(
-    spark: SparkSession, silver: str, warehouse: str, since: datetime.date | None = None
-) -> Refresh:
-    """Reload every day that Silver has, or those from ``since``, under stable dimension ids.
-
-    Only the periods of those days are rewritten. New members are appended before any fact refers
-    to them, and a day is always replaced whole, so a stopped refresh can simply be run again.
-    """
-    facts = fact_table(spark, warehouse)
-    facts.recover()
-    if not facts.periods():
-        raise ValueError(f"{warehouse} has no partitioned {FACT.name}; store the star there first")
-    old = read_star(spark, warehouse)
-    flights = read_silver(spark, silver)
-    date = F.col("flight_date")
-    is_arriving = date.isNotNull() if since is None else date >= since
-    arriving = flights.where(is_arriving)
-
-    # New ids also pass those that stored facts use in vain, so that dangling ids stay dangling.
-    id_columns = [FACT.id, *[link.column for link in LINKS]]
-    in_use = old[FACT].agg(*[F.greatest(F.max(c), F.lit(0)).alias(c) for c in id_columns])
-    in_use = in_use.collect()[0]
-
-    def prepare(table: StarTable) -> DataFrame:
-        if table is FACT:
-            return number_stored_rows(arriving, FACT.id, in_use[FACT.id])
-        reserved = max(in_use[link.column] for link in LINKS if link.dimension is table)
-        extension = extend_dimension(arriving, table, f"{warehouse}/{table.name}", reserved)
-        return storage.stored(extension.ids(), storage.new_folder(spark, "ids"))
-
-    prepared = for_each(spark, prepare, STAR_TABLES)
-    days = prepared[DATES].select("full_date")
-    touched = periods_in(facts.with_period(days, "full_date"))
-    if touched:
-        stale_ids = old[DATES].join(days, "full_date", "left_semi").select(DATES.id)
-        loaded = facts.with_period(link_facts(prepared[FACT], prepared), date).drop("flight_date")
-        with facts.rewriting(touched) as old_facts:
-            kept = lookup(old_facts, stale_ids, [DATES.id], "left_anti")
-            facts.overwrite_periods(laid_out(kept.unionByName(loaded), flights, prepared))
-
-    counts = flights.agg(F.count_if(is_arriving), F.count_if(date.isNull())).collect()[0]
-    report = Refresh(*counts, last_old_id=in_use[FACT.id])
-    log.info("refreshed %d periods of %s: %s", len(touched), warehouse, report)
-    return report
-
-
-def daily_contents(star: Star, last_old_id: int) -> DataFrame:
-    """What the star holds for each date and departure airport, and how much of it is new."""
-    measures = {
-        "flights": F.count("*"),
-        "loaded_flights": F.count_if(F.col(FACT.id) > last_old_id),
-        "cancelled_flights": F.count_if(text.is_cancelled("flight_status")),
-        "delay_minutes": F.sum("departure_delay_min"),
-    }
-    by_id = star[FACT].groupBy(DATES.id, DEPARTURE_LINK.column)
-    cells = by_id.agg(*[measure.alias(name) for name, measure in measures.items()])
-    airports = star[AIRPORTS].select(AIRPORTS.id, "iata").toDF(DEPARTURE_LINK.column, "dep_iata")
-    return (
-        cells.join(star[DATES].select(DATES.id, "full_date"), DATES.id, "left")
-        .join(airports, DEPARTURE_LINK.column, "left")
-        .groupBy("full_date", "dep_iata")
-        .agg(*[F.sum(name).alias(name) for name in measures])
-    )

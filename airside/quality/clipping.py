@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from airside.functions import text
 from airside.functions.measures import row_count
 from airside.operators.lookup import lookup
-from airside.sources.storage import checkpointed
+from airside.sources.storage import checkpointed, working_table
 
 SIGMAS = 3
 
@@ -85,9 +85,8 @@ def _final_bounds(histogram: DataFrame, bins_per_task: int) -> DataFrame:
         settled.append(clipped.where(~F.col("removes")).drop("removes"))
         bounds = clipped.where("removes").select("airline", "low", "high")
         survivors = lookup(pending, bounds, ["airline"], "inner").where(_is_inside())
-        pending = checkpointed(
-            survivors.drop("low", "high").withColumn("rounds", F.col("rounds") + 1)
-        )
+        survivors = survivors.drop("low", "high").withColumn("rounds", F.col("rounds") + 1)
+        pending = working_table(survivors, "delays")
 
 
 def _is_inside() -> Column:

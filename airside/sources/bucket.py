@@ -18,5 +18,6 @@ def read_source(spark: SparkSession, path: str) -> DataFrame:
     """
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(BUCKET_OBJECTS).parquet(path)
-    delivered = files.read_all_files(spark, path).withColumn("http_status", F.lit(HTTP_OK))
+    objects = files.read_files(spark, path).unionByName(files.empty_files(spark, path))
+    delivered = objects.withColumn("http_status", F.lit(HTTP_OK))
     return delivered.withColumnRenamed("landed_at", "updated_at").select(*BUCKET_OBJECTS.names)

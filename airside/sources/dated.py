@@ -13,16 +13,16 @@ from airside.sources import storage
 PERIOD = "period"
 UNDATED = "undated"
 
-GRAIN_SETTING = "airside.partitionGrain"
+GRAIN_SETTING = "spark.airside.partitionGrain"
 PERIOD_FORMATS = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}
 
 
 class DatedTable:
     """A plain Parquet table with one ``period=...`` folder for each month, or for each day.
 
-    A new table takes its grain from ``grain`` or the setting ``airside.partitionGrain``; an
+    A new table takes its grain from ``grain`` or the setting ``spark.airside.partitionGrain``; an
     existing one keeps its own. Rows go in and come out with the ``period`` column; those that a
-    shuffle has scattered should pass through ``gathered``. The table expects one writer at a time.
+    shuffle has scattered should pass through ``gathered``. The table takes one writer at a time.
     """
 
     def __init__(

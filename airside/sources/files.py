@@ -92,7 +92,7 @@ def list_files(spark: SparkSession, folder: str, budget: int = ENTRIES_PER_TASK)
     walk = partial(_walk, storage.as_uri(spark, folder), budget)
     pending = spark.range(1, numPartitions=1).select(F.lit("").alias("name"))
     while True:
-        entries = storage.checkpointed(pending.mapInArrow(walk, _ENTRY))
+        entries = storage.working_table(pending.mapInArrow(walk, _ENTRY), "listing")
         listing = listing.unionByName(entries.where(~F.col("is_folder")).drop("is_folder"))
         pending = entries.where("is_folder").select("name")
         unvisited = pending.count()
@@ -169,8 +169,8 @@ def read_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
     """The listing and ``content`` of a folder tree's non-empty files whose name has a suffix."""
     loaded = _load(spark.read, folder, suffix)
     # Spark gives a task about 32 files however tiny they are, and the feed's have a few kilobytes.
-    tasks = spark.sparkContext.defaultParallelism + estimated_bytes(loaded) // BYTES_PER_READING_TASK
-    return _named(loaded.coalesce(tasks), folder)
+    tasks = estimated_bytes(loaded) // BYTES_PER_READING_TASK
+    return _named(loaded.coalesce(max(tasks, spark.sparkContext.defaultParallelism)), folder)
 
 
 def stream_files(spark: SparkSession, folder: str, suffix: str, **options: str) -> DataFrame:
@@ -182,8 +182,3 @@ def empty_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame
     """The files without a single byte, which Spark's file readers pass over in silence."""
     is_wanted = (F.col("size_bytes") == 0) & F.col("name").endswith(suffix)
     return list_files(spark, folder).where(is_wanted).withColumn("content", F.lit(""))
-
-
-def read_all_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
-    """What ``read_files`` gives, and the empty files too."""
-    return read_files(spark, folder, suffix).unionByName(empty_files(spark, folder, suffix))

@@ -44,6 +44,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def refuse_overlap(spark: SparkSession, source: str, target: str) -> None:
+    """Fail if writing ``target`` would replace ``source``, which Spark would do before reading."""
+    if f"{qualified(spark, source)}/".startswith(f"{qualified(spark, target)}/"):
+        raise ValueError(f"the output {target} must not be or hold the input {source}")
+
+
 def children(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The sorted names of a folder's visible entries that match a glob; none if it is absent."""
     file_system, location = _locate(spark, folder)
@@ -116,6 +122,11 @@ def stored(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def working_table(rows: DataFrame, label: str) -> DataFrame:
+    """Like ``checkpointed``, but in Parquet, so that the planner learns the rows' true size."""
+    return stored(rows, new_folder(rows.sparkSession, label))
+
+
 def few_rows(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
     """A handful of rows as a table inside the plan, which needs no Python tasks to be read."""
     records = [dict(zip(schema.names, row)) for row in rows]

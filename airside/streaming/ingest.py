@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airside.model import INT, RAW_RECORD, TEXT, columns, extended
+from airside.plans.bronze import quarantine_malformed
 from airside.session import defaulting_to
-from airside.sources import files, raw_json, storage
+from airside.sources import files, raw_json
 from airside.streaming import runner
 
 _ROWS = extended(columns(file_name=TEXT, position=INT), RAW_RECORD, columns(state=TEXT))
 
 
 def _small_file_settings(spark: SparkSession) -> dict[str, str]:
-    """Left to itself, Spark spends a task on listing each file of a batch and one on reading 32."""
+    """By default Spark spends a task on listing each file of a batch, and one on reading 32."""
     listing_tasks = str(spark.sparkContext.defaultParallelism)
     return {
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
@@ -29,10 +30,7 @@ def ingest_new_files(spark: SparkSession, landing: str, bronze: str) -> None:
     writer = raw_json.explode_files(arriving).writeStream.format("parquet").partitionBy("state")
     with defaulting_to(spark, _small_file_settings(spark)):
         runner.catch_up(writer.option("path", f"{bronze}/records"), f"{bronze}/checkpoint")
-
-    empty = files.empty_files(spark, landing, raw_json.SUFFIX).select("name")
-    malformed = raw_json.malformed_of(_read_rows(spark, bronze)).unionByName(empty)
-    storage.stored(malformed, f"{bronze}/quarantine")
+    quarantine_malformed(_read_rows(spark, bronze), landing, f"{bronze}/quarantine")
 
 
 def _read_rows(spark: SparkSession, bronze: str) -> DataFrame:

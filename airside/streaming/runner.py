@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from airside.sources import storage
 
-BATCH_SETTING = "airside.bytesPerBatch"
+BATCH_SETTING = "spark.airside.bytesPerBatch"
 BYTES_PER_BATCH = 256 * 1024**3
 
 

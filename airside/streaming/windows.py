@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airside.analytics.departures import tally
+from airside.analytics.departures import leaving, tally
 from airside.functions import calendar, parsing, text
 from airside.functions.measures import row_count
 from airside.model import DOUBLE, HOME_AIRPORTS, INSTANT, LONG, TEXT, columns
@@ -42,11 +42,8 @@ def update_hourly_departures(
     row per airport and hour, which grows with the calendar and not with the flights.
     """
     hours = DatedTable(flights.sparkSession, f"{folder}/hours", _HOURLY_DEPARTURES)
-    leaving = flights.withColumns(
-        {"airport": text.code("dep_iata"), "is_cancelled": text.is_cancelled("flight_status")}
-    ).where(F.col("airport").isin(*airports))
     hour = F.window("dep_scheduled", "1 hour")
-    counts = _with_window_bounds(tally(leaving, "airport", hour, avg_delay=F.avg("dep_delay")))
+    counts = tally(leaving(flights, airports), "airport", hour, avg_delay=F.avg("dep_delay"))
 
     def newest(rows: DataFrame) -> DataFrame:
         return best_per_key(rows, ["airport", "window_start"], ["departures"])
@@ -55,7 +52,7 @@ def update_hourly_departures(
         changed = checkpointed(hours.with_period(changed, calendar.utc_date("window_start")))
         hours.merge(changed, periods_in(changed), newest)
 
-    runner.catch_up_in_batches(counts, store, f"{folder}/checkpoint")
+    runner.catch_up_in_batches(_with_window_bounds(counts), store, f"{folder}/checkpoint")
 
 
 def read_hourly_departures(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +79,8 @@ def update_load(polls: DataFrame, folder: str, airports: Sequence[str] = HOME_AI
         touched = periods_in(flights)
         schedule.merge(flights, touched, DataFrame.distinct)
         if touched:
-            hours = schedule.read(touched).groupBy(PERIOD, "airport", F.window("scheduled", "1 hour"))
+            hour = F.window("scheduled", "1 hour")
+            hours = schedule.read(touched).groupBy(PERIOD, "airport", hour)
             counts = hours.agg(row_count("flights")).withColumn("hour", F.col("window.start"))
             _hourly_flights(spark, folder).overwrite_periods(gathered(counts))
 

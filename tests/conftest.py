@@ -14,7 +14,7 @@ def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[8]",
-            "spark.driver.memory": "2g",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -59,7 +59,7 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
 def data_dir(request, sample):
     """In turn: the sample tables, small ones full of odd values, and empty ones."""
     if request.param == "sample":

@@ -14,7 +14,8 @@ PADDING = ["", "", "", "", " ", "\t", "\n", "\xa0", " ", "　 ", "\x85"]
 AIRPORTS = ["JFK", "JFK", "JFK", "LGA", "LGA", "jfk", " lga\xa0", "ISP\n", "AAA", "NA", "", None]
 AIRLINES = ["Kite Air", "Kite Air", " Kite Air", "Émeu", "𝒵 Jet", "ｚ", "Unknown", "", "None", None]
 CODES = ["KT", "KT", "kt ", "EM", "ZJ", "NA", "K-T", "", " ", None]
-STATUSES = ["landed", "landed", "cancelled", "Cancelled", " cancelled\t", "canceled", "", "nan", None]
+STATUSES = ["landed", "landed", "cancelled", "Cancelled", " cancelled\t", "canceled"]
+STATUSES += ["", "nan", None]
 WORDS = ["A1", "0042", "NA", "None", "nan", "", " ", 'a "b", c\\', "x\r\ny", "​", "é" * 60, None]
 DATES = ["2023-11-30", "2023-12-31", "2024-01-01", "2024-02-29", "2024-03-05", "2024-07-01"]
 BAD_DATES = ["2023-02-29", "2024-3-5", "03/05/2024", "2024-03-05T10:00", "today", "", "None", None]
@@ -32,7 +33,8 @@ CLOCKS = [
     "T10:00:00 EST",
     "",
 ]
-DELAYS = ["7", "-3", "12.9", "-0.9", "1e2", "+5", ".5", "3e10", "2147483647", "12d", "NaN", "", None]
+DELAYS = ["7", "-3", "12.9", "-0.9", "1e2", "+5", ".5", "3e10", "2147483647"]
+DELAYS += ["12d", "NaN", "", None]
 
 # The name-keyed fact multiplies the variants behind a key, so names and ICAO codes have only few.
 VALUES = {
@@ -177,8 +179,13 @@ def build(seed=7):
             for number, date in enumerate([*stored_days, None])
         ],
         "gold_airlines": [
-            {"airline_id": n, "airline_name": pick(AIRLINES), "iata": pick(CODES), "icao": pick(CODES)}
-            for n in range(2, 25)
+            {
+                "airline_id": number,
+                "airline_name": pick(AIRLINES),
+                "iata": pick(CODES),
+                "icao": pick(CODES),
+            }
+            for number in range(2, 25)
         ],
         "gold_aircraft": [
             {

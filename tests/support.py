@@ -124,6 +124,12 @@ def bag(result, *names):
     return Counter(rows_of(result, *names))
 
 
+def plan_of(rows):
+    """The plan by which a DataFrame was in fact computed."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+
+
 def _order(row):
     return [(0, 0) if v is None else (1, round(v, 6) if isinstance(v, float) else v) for v in row]
 

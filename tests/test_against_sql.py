@@ -1,5 +1,7 @@
 """Every query whose result SQL can state gives what DuckDB gives, on sample, odd and empty data."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from airside.analytics import duckdb_sql as analytics_sql
@@ -41,9 +43,25 @@ def assert_one_id_per_key(rows):
     assert len({member[1:] for member in members}) == len(members)
 
 
+@pytest.fixture(scope="module")
+def running(request, spark, data_dir):
+    """The queries of all selected comparisons, started side by side since each is small."""
+    selected = {
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.originalname == test_query_matches_its_sql.__name__
+    }
+
+    def run(name):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in STATED if name in selected}
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_same_table(QUERIES[name](spark, data_dir), run_sql(data_dir, STATED[name]))
+def test_query_matches_its_sql(running, data_dir, name):
+    assert_same_table(running[name].result(), run_sql(data_dir, STATED[name]))
 
 
 @pytest.mark.parametrize("name", NUMBERED)
@@ -72,7 +90,8 @@ def test_known_members_keep_their_ids_and_new_ones_follow(spark, data_dir):
     assert_same_table(result.drop_columns("member_id"), expected)
     assignments = rows_of(result, "dimension", "stored_id", "member_id")
     assert all(stored in (None, given) for _, stored, given in assignments)
-    for name, table in {"airline": "airlines", "aircraft": "aircraft", "airport": "airports"}.items():
+    tables = {"airline": "airlines", "aircraft": "aircraft", "airport": "airports"}
+    for name, table in tables.items():
         [(last,)] = rows_of(run_sql(data_dir, f"SELECT coalesce(max(#1), 0) FROM gold_{table}"))
         new = [given for kind, stored, given in assignments if kind == name and stored is None]
         assert_gapless(new, last)

@@ -62,6 +62,20 @@ def test_incremental_jobs_catch_up_and_stop(spark, run, feed, tmp_path):
     assert rows_of(upserts.read_silver(spark, f"{tmp_path}/live"), "flight_iata") == [("KT3",)]
 
 
+def test_no_job_writes_over_its_own_input(spark, run, feed, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/gold/dim_date")
+    before = set(tmp_path.rglob("*"))
+    for line in (
+        "clean --bronze @feed/2024 --silver @silver --quarantine @feed",
+        "upsert --polls @polls --silver @gold/silver --changes @gold",
+        "publish --gold @gold --warehouse @gold/",
+        "repair --gold @gold --output @gold",
+    ):
+        with pytest.raises(ValueError, match="must not be or hold"):
+            run(line)
+    assert set(tmp_path.rglob("*")) == before
+
+
 def test_a_broken_star_fails_the_check(run, odd_dir, capsys):
     assert run(f"check --gold {odd_dir}") == 1
     assert "dangling_rows" in capsys.readouterr().out

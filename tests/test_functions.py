@@ -51,7 +51,8 @@ def test_instants_in_every_form_and_junk(spark):
 
 
 def test_dates_must_be_real_and_fully_written(spark):
-    junk = ["2023-02-29", "2024-2-9", "2024-02", "2024-02-29T10:00", "0000-01-01", "٢٠٢٤-02-29", ""]
+    junk = ["2023-02-29", "2024-2-9", "2024-02", "2024-02-29T10:00", "0000-01-01", ""]
+    junk += ["٢٠٢٤-02-29"]
     expected = {"\t2024-02-29 ": day("2024-02-29")} | dict.fromkeys(junk)
     assert_gives(spark, parsing.parse_date("value"), expected)
 
@@ -64,9 +65,8 @@ def test_delays_are_cut_toward_zero_or_unknown(spark):
 
 def test_calendar_labels_over_a_year(spark):
     days = [day("2024-01-01") + datetime.timedelta(n) for n in range(366)]
-    labels = F.concat_ws(
-        " ", calendar.season("value"), calendar.weekday_name("value"), calendar.year_quarter("value")
-    )
+    parts = (calendar.season, calendar.weekday_name, calendar.year_quarter)
+    labels = F.concat_ws(" ", *[part("value") for part in parts])
     seasons = ["Winter"] * 2 + ["Spring"] * 3 + ["Summer"] * 3 + ["Fall"] * 3 + ["Winter"]
     expected = {d: f"{seasons[d.month - 1]} {d:%A} 2024-Q{(d.month + 2) // 3}" for d in days}
     assert evaluate(spark, labels, [*days, None], DATE) == expected | {None: ""}

@@ -9,6 +9,7 @@ from airside.plans import landing
 from airside.plans.landing import Scope
 from tests.support import frame, rows_of
 
+PREFIX = "feeds/flights"
 OBJECTS = {
     "feeds/flights/a.json": (200, '{"é": 1}\r\n'),
     "feeds/flights/b/empty.json": (200, ""),
@@ -29,7 +30,7 @@ def bucket(spark, objects=OBJECTS):
 
 @pytest.fixture
 def land(spark, tmp_path):
-    def run(objects=OBJECTS, scope=Scope(), **options):
+    def run(objects=OBJECTS, scope=Scope(PREFIX), **options):
         selected = landing.source_objects(bucket(spark, objects), scope)
         return landing.land(selected, str(tmp_path / "bronze"), str(tmp_path / "log"), **options)
 
@@ -45,7 +46,7 @@ def test_a_second_run_finds_everything_present(land, tmp_path):
 
 
 def test_a_trial_run_is_resumed_without_copying_twice(land):
-    assert rows_of(land(scope=Scope(limit=1)).outcomes) == [
+    assert rows_of(land(scope=Scope(PREFIX, limit=1)).outcomes) == [
         ("feeds/flights/a.json", "a.json", "ok", 11)
     ]
     statuses = dict(rows_of(land().outcomes, "blob_name", "status"))
@@ -53,7 +54,7 @@ def test_a_trial_run_is_resumed_without_copying_twice(land):
 
 
 def test_only_overwriting_replaces_a_landed_file(land, tmp_path):
-    scope, landed = Scope(target_prefix="in/"), tmp_path / "bronze/in/a.json"
+    scope, landed = Scope(PREFIX, target_prefix="in/"), tmp_path / "bronze/in/a.json"
     land({"feeds/flights/a.json": (200, "old")}, scope)
     land({"feeds/flights/a.json": (200, "new")}, scope)
     assert landed.read_text() == "old"
@@ -74,7 +75,7 @@ def test_a_file_that_cannot_be_written_stops_no_other(land):
 def test_a_dry_run_previews_the_first_objects(spark, caplog):
     many = {f"feeds/flights/{number:02}.json": (200, "{}") for number in range(25)}
     with caplog.at_level(logging.INFO, landing.log.name):
-        totals = landing.dry_run(landing.source_objects(bucket(spark, many)))
+        totals = landing.dry_run(landing.source_objects(bucket(spark, many), Scope(PREFIX)))
     assert rows_of(totals, "object_count", "total_bytes") == [(25, 75)]
     assert len(caplog.messages) == 20
     assert caplog.messages[-1] == "would copy feeds/flights/19.json to 19.json (3 bytes)"

@@ -24,8 +24,10 @@ def area_under_curve(scores, outcomes):
 
 def daily_flights(counts, **values):
     """As many flights as ``counts`` says for each day from the first."""
-    dates = (FIRST_DAY + datetime.timedelta(offset) for offset in range(len(counts)))
-    return [row for date, n in zip(dates, counts) for row in [flight(flight_date=date, **values)] * n]
+    rows = []
+    for offset, count in enumerate(counts):
+        rows += [flight(flight_date=FIRST_DAY + datetime.timedelta(offset), **values)] * count
+    return rows
 
 
 class TestOnHeldOutSampleFlights:
@@ -54,8 +56,9 @@ class TestOnHeldOutSampleFlights:
 
 
 def test_every_later_flight_gets_an_answer_however_odd(spark, data_dir):
-    later = read_flights(spark, data_dir).where(f"flight_date >= '{HELD_OUT_FROM}'")
-    departures = QUERIES["analysis_view"](spark, data_dir).where(f"flight_date >= '{HELD_OUT_FROM}'")
+    is_later = f"flight_date >= '{HELD_OUT_FROM}'"
+    later = read_flights(spark, data_dir).where(is_later)
+    departures = QUERIES["analysis_view"](spark, data_dir).where(is_later)
 
     risks = QUERIES["cancellation_risk"](spark, data_dir).toArrow()
     assert bag(risks, *risks.column_names[:-1]) == bag(departures, *risks.column_names[:-1])
@@ -117,10 +120,11 @@ def test_the_forecast_follows_trend_and_week_but_not_an_outage_or_the_future(spa
     offsets = np.arange(420)
     truth = np.round(60 * np.exp(0.3 * offsets / 365) * np.where(offsets % 7 == 6, 0.7, 1))
     recorded = np.where((offsets >= 392) | (abs(offsets - 380) < 5), 0, truth).astype(int)
-    rows = daily_flights(recorded) + [flight(flight_date=day("0001-01-01")), flight(flight_date=None)]
-    result = forecast.daily_forecast(flights_frame(spark, rows), FIRST_DAY + datetime.timedelta(392))
+    strays = [flight(flight_date=date) for date in (day("0001-01-01"), day("2019-05-05"), None)]
+    flights = flights_frame(spark, daily_flights(recorded) + strays)
+    result = forecast.daily_forecast(flights, FIRST_DAY + datetime.timedelta(392))
     days = result.toArrow().to_pandas().sort_values("flight_date")
-    assert days.query("airport == 'JFK'").forecast.to_numpy() == pytest.approx(truth[392:], rel=0.04)
+    assert list(days.query("airport == 'JFK'").forecast) == pytest.approx(truth[392:], rel=0.04)
     assert not days.query("airport != 'JFK'").forecast.any() and not days.departures.any()
 
 
@@ -148,3 +152,11 @@ def test_only_lasting_changes_are_found_among_seasons_growth_and_gaps(spark, sca
     planted = {"entered": 410, "grew": 500, "left": 150, "shrank": 290}
     assert [row[:2] for row in found] == [(name, name) for name in planted]
     assert all(abs((date - FIRST_DAY).days - planted[name]) <= 7 for name, _, date in found)
+
+
+def test_many_steady_airlines_raise_no_alarm(spark):
+    chance = np.random.default_rng(0)
+    rows = []
+    for number in range(150):
+        rows += daily_flights(chance.poisson(0.8, 731), airline_name=f"Steady {number}")
+    assert change_points.change_points(flights_frame(spark, rows)).isEmpty()

@@ -15,12 +15,7 @@ from airside.operators.quantiles import exact_quantiles
 from airside.operators.ranking import best_per_key, top, with_rank
 from airside.operators.sequences import neighbours
 from airside.operators.sizing import BROADCAST_SETTING, spread
-from tests.support import bag, rows_of
-
-
-def plan_of(rows):
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+from tests.support import bag, plan_of, rows_of
 
 
 @pytest.fixture

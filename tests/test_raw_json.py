@@ -16,6 +16,7 @@ from airside.sources.files import read_files
 from tests import odd_tables
 from tests.support import bag, frame, rows_of
 
+FILES = columns(name=TEXT, content=TEXT)
 TRICKY_FILES = [
     '{"flight_date": "a"}]',
     '[{"flight_date": "a"}]]',
@@ -71,7 +72,8 @@ def mutations(count):
         text = whole if chance.random() < 0.5 else whole[1 : whole.index("}}") + 2]
         for _ in range(chance.choice([1, 1, 2])):
             at = chance.randrange(len(text) + 1)
-            text = text[:at] + chance.choice(["", *'[]{},:"\\ 0e']) + text[at + chance.randrange(2) :]
+            insertion = chance.choice(["", *'[]{},:"\\ 0e'])
+            text = text[:at] + insertion + text[at + chance.randrange(2) :]
         yield text
 
 
@@ -85,7 +87,7 @@ def contents():
 @pytest.fixture(scope="module")
 def raw_files(spark, contents):
     rows = [{"name": name, "content": content} for name, content in contents.items()]
-    return frame(spark, rows, columns(name=TEXT, content=TEXT)).repartition(4)
+    return frame(spark, rows, FILES).repartition(4)
 
 
 def test_only_one_whole_object_or_array_of_objects_is_readable(raw_files, contents):
@@ -123,7 +125,7 @@ def test_census_counts_every_path_and_type(raw_files, contents):
 
 def test_a_large_file_is_read_whole(spark):
     content = json.dumps([{"departure": {"delay": 1.5, "gate": "\\" * 500}}] * 20_000)
-    raw_file = frame(spark, [{"name": "a.json", "content": content}], columns(name=TEXT, content=TEXT))
+    raw_file = frame(spark, [{"name": "a.json", "content": content}], FILES)
     records = raw_json.records_of(raw_json.explode_files(raw_file))
     assert rows_of(records.groupBy("departure.delay").count()) == [("1.5", 20_000)]
 

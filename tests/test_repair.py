@@ -10,7 +10,7 @@ from tests.support import assert_same_table, bag, day, flight, flights_frame, ro
 
 
 def test_a_mended_star_passes_the_key_checks_and_keeps_its_flights(spark, data_dir, tmp_path):
-    mended = repair.repair_star(read_star(spark, data_dir), str(tmp_path / "gold"))
+    mended = repair.repair_star(spark, data_dir, str(tmp_path / "gold"))
     for check in (constraints.unique_keys, constraints.foreign_keys):
         assert set(rows_of(check(mended), "passed")) == {(True,)}
 

@@ -54,6 +54,13 @@ def test_raw_files_become_silver_and_everything_is_accounted_for(spark, tmp_path
     assert bag(silver.read_silver(spark, export)) == bag(flights)
 
 
+def test_a_single_csv_file_from_pandas_is_read_as_silver(spark, tmp_path):
+    rows = [flight(dep_gate='a "b",\nc', flight_number="0042"), flight(flight_date=None)]
+    flights = flights_frame(spark, rows)
+    flights.toArrow().to_pandas().to_csv(tmp_path / "flights.csv", index=False)
+    assert bag(silver.read_silver(spark, f"{tmp_path}/flights.csv")) == bag(flights)
+
+
 def test_the_audit_quarantines_the_malformed_files(spark, odd_dir, tmp_path):
     audit = bronze.audit_files(read_bucket(spark, odd_dir), str(tmp_path))
     malformed = bag(audit.where("state = 'malformed'"), "name")

@@ -10,6 +10,7 @@ from airside.catalog import QUERIES
 from airside.model import AIRLINES, BUCKET_OBJECTS, DATES, DIMENSIONS, FACT, LINKS, STAR_TABLES
 from airside.operators.sizing import BROADCAST_SETTING
 from airside.plans import dimensions, duckdb_sql, end_to_end, name_keyed, silver, star, warehouse
+from airside.plans.refresh import daily_contents, refresh_star
 from airside.quality import constraints
 from airside.sources import storage
 from airside.sources.dated import GRAIN_SETTING
@@ -45,7 +46,9 @@ def test_the_first_name_seen_wins_and_departures_come_first(spark):
             flight(airline_name="A never left", dep_airport="A"),
             flight(airline_name="Z first", dep_airport="Z", dep_actual=late, dep_iata="BBB"),
             flight(airline_name=None, dep_actual=late, dep_airport="M"),
-            flight(airline_icao=None, dep_iata="BBB", dep_actual=early, arr_iata="JFK", arr_icao="KJFK"),
+            flight(
+                airline_icao=None, dep_iata="BBB", dep_actual=early, arr_iata="JFK", arr_icao="KJFK"
+            ),
         ],
     )
     airlines = dimensions.build_dimension(flights, AIRLINES)
@@ -111,8 +114,8 @@ class TestRefresh:
         return str(tmp_path / "warehouse")
 
     def refresh(self, spark, odd_dir, folder, **options):
-        report = warehouse.refresh(spark, table_path(odd_dir, "flights_cleaned"), folder, **options)
-        return report, warehouse.daily_contents(read_star(spark, folder), report.last_old_id)
+        report = refresh_star(spark, table_path(odd_dir, "flights_cleaned"), folder, **options)
+        return report, daily_contents(read_star(spark, folder), report.last_old_id)
 
     def test_stored_members_stay_and_new_facts_resolve(self, spark, odd_dir, folder):
         before = contents(spark, folder)
@@ -121,8 +124,9 @@ class TestRefresh:
         flights = read_flights(spark, odd_dir)
         assert report.left_out_undated == flights.where("flight_date IS NULL").count() > 0
         assert all(before[dimension] <= after[dimension] for dimension in DIMENSIONS)
-        loaded = [fact for fact in (after[FACT] - before[FACT]).elements()]
-        assert len({fact[0] for fact in loaded} - {fact[0] for fact in before[FACT]}) == report.loaded
+        loaded = after[FACT] - before[FACT]
+        unused_ids = {fact[0] for fact in loaded} - {fact[0] for fact in before[FACT]}
+        assert len(unused_ids) == report.loaded
         for index, link in enumerate(LINKS, 1):
             assert {fact[index] for fact in loaded} <= {row[0] for row in after[link.dimension]}
 
@@ -137,6 +141,19 @@ class TestRefresh:
         loaded_days = set(rows_of(summary.where("loaded_flights > 0"), "full_date"))
         assert loaded_days == {(MARCH,), (day("2024-07-01"),)}
 
+    @pytest.mark.parametrize("grain", ["month", "day"])
+    def test_a_later_refresh_reads_no_older_period(self, spark, folder, tmp_path, setting, grain):
+        setting(GRAIN_SETTING, grain)
+        rows = [flight(flight_date=date) for date in (JANUARY, MARCH, MARCH, None)]
+        silver.write_silver(flights_frame(spark, rows), f"{tmp_path}/silver")
+        first = refresh_star(spark, f"{tmp_path}/silver", folder)
+        # Corrupted on purpose, so that reading them would fail.
+        for january in tmp_path.rglob("period=2024-01*/*.parquet"):
+            january.write_text("unreadable")
+        second = refresh_star(spark, f"{tmp_path}/silver", folder, since=MARCH)
+        assert (second.loaded, second.left_out_undated) == (2, 1)
+        assert second.last_old_id == first.last_old_id + first.loaded
+
     def test_a_star_in_another_layout_is_refused(self, spark, odd_dir):
         with pytest.raises(ValueError, match="store the star"):
             self.refresh(spark, odd_dir, odd_dir)
@@ -163,5 +180,5 @@ def test_a_failed_stage_stops_the_run_and_a_rerun_completes_it(spark, tmp_path,
     run = end_to_end.run_all_layers(bucket, lake)
     assert run.landing.counts["skip-exists"] == 1
     assert dict(rows_of(run.published, "table_name", "row_count"))[FACT.name] == 2
-    assert warehouse.refresh(spark, f"{lake}/silver", run.warehouse).loaded == 2
+    assert refresh_star(spark, f"{lake}/silver", run.warehouse).loaded == 2
     assert read_star(spark, run.warehouse)[FACT].count() == 2
