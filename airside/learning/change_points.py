@@ -7,10 +7,11 @@ An airline's departures on a day are taken as Poisson with the mean
 The month factors absorb seasons, also those of airlines that fly only in summer, so a step has to
 show against the same months of another year. The exposure is the airport's traffic that day against
 the weeks around it; it absorbs weekdays and outages, and days without any data don't count at all.
-Steps are added one at a time while they explain enough; those undone within a year are dropped.
+Steps are added while they explain enough; those undone within a year are not reported.
 """
 
 from collections.abc import Sequence
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -27,17 +28,31 @@ from airside.sources.storage import checkpointed
 MIN_STRETCH = 56
 LASTING_DAYS = 365
 
-# Twice the gain in log-likelihood that a step needs. Chance alone gets there in about one of a
+# An airline that was seen on fewer days than this only visited; it had no traffic to change.
+MIN_ACTIVE_DAYS = 10
+
+# Twice the gain in log-likelihood that a step needs. Chance alone gets there in less than one of a
 # thousand steady series of two years.
 MIN_EVIDENCE = 24.0
 
+# However many flights a day has, it is taken to vary by this share. Otherwise every small flaw of
+# the model would pass for a step in a large airline.
+LEAST_VARIATION = 0.25
+
 # The least ratio between the two levels of a change.
 MIN_RATIO = 1.25
 
 # A level below this share of the other one counts as no service.
 TRACE = 0.05
 
-NEIGHBOURING_DAYS = 14
+# A day's exposure is its traffic against the median of this many days around it. Beyond the
+# greatest credible one, the day was loaded many times over and is left out.
+USUAL_DAYS = 29
+MAX_EXPOSURE = 5
+
+# Pairs of steps are tried on this many evenly spaced days, and then moved to their best places.
+PAIR_GRID = 60
+
 FITTING_PASSES = 15
 
 _CHANGES = (
@@ -60,43 +75,60 @@ def _ratio(numerator: np.ndarray, denominator: np.ndarray) -> np.ndarray:
     return numerator / np.maximum(denominator, 1e-300)
 
 
-def _find_steps(
-    counts: np.ndarray, exposure: np.ndarray, month: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, dict[int, float]]:
-    """The edges of the stretches, their departures per day, and the evidence for each step."""
-    in_month = np.eye(12)[month - 1]
-    by_month = [daily[:, None] * in_month for daily in (counts, exposure)]
-    running = [np.vstack([np.zeros(12), table.cumsum(0)]) for table in by_month]
-
-    def fit(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return _fit(*[np.diff(sums[edges], axis=-2) for sums in running])
-
-    edges, evidence = np.array([0, len(counts)]), {}
-    while True:
-        levels, months, likelihood = fit(edges)
-        days = np.arange(len(counts))
-        candidates = days[np.abs(days[:, None] - edges).min(1) >= MIN_STRETCH]
-        if len(candidates) == 0:
-            break
-        trials = np.sort(np.column_stack([np.tile(edges, (len(candidates), 1)), candidates]))
-        gains = 2 * (fit(trials)[2] - likelihood)
-        # Where neighbouring days differ by more than chance allows, evidence counts for less.
-        expected = np.repeat(levels, np.diff(edges)) * months[month - 1] * exposure
-        noise = max(1.0, (np.diff(counts - expected) ** 2).sum() / (2 * expected.sum()))
-        best = gains.argmax()
-        if gains[best] / noise < MIN_EVIDENCE:
-            break
-        edges, evidence[candidates[best]] = trials[best], gains[best] / noise
-    return edges, levels * np.average(months[month - 1], weights=exposure), evidence
-
-
-def _lasting_changes(calendars: dict[str, pd.DataFrame], series: pd.DataFrame) -> pd.DataFrame:
-    airport, airline = series[["airport", "airline"]].iloc[0]
+class _Series:
+    """One airline's daily departures at one airport. ``edges`` are the bounds of its stretches."""
+
+    def __init__(self, counts: np.ndarray, exposure: np.ndarray, month: np.ndarray) -> None:
+        self.counts, self.exposure, self.month = counts, exposure, month - 1
+        by_month = [daily[:, None] * np.eye(12)[self.month] for daily in (counts, exposure)]
+        self.running = [np.vstack([np.zeros(12), table.cumsum(0)]) for table in by_month]
+
+    def fit(self, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return _fit(*[np.diff(sums[edges], axis=-2) for sums in self.running])
+
+    def daily_levels(self, edges: np.ndarray) -> np.ndarray:
+        """Each stretch's departures per day, net of seasons."""
+        levels, months, _ = self.fit(edges)
+        return levels * np.average(months[self.month], weights=self.exposure)
+
+    def evidence(self, edges: np.ndarray, against: np.ndarray) -> float:
+        """How much better one set of edges explains the counts than another."""
+        levels, months, likelihood = self.fit(against)
+        expected = np.repeat(levels, np.diff(against)) * months[self.month] * self.exposure
+        # Where days vary by more than chance allows, evidence counts for less.
+        seen = (np.diff(self.counts - expected) ** 2).sum() / 2
+        assumed = ((LEAST_VARIATION * expected) ** 2).sum()
+        noise = max(1.0, _ratio(max(seen, assumed), expected.sum()))
+        return 2 * (self.fit(edges)[2] - likelihood) / noise
+
+    def with_best(self, edges: np.ndarray, additions: np.ndarray) -> np.ndarray:
+        """The edges with the best row of ``additions``; unchanged if none leaves enough room."""
+        trials = np.sort(np.column_stack([np.tile(edges, (len(additions), 1)), additions]))
+        trials = trials[np.diff(trials).min(1) >= MIN_STRETCH]
+        return trials[self.fit(trials)[2].argmax()] if len(trials) else edges
+
+    def find_edges(self) -> np.ndarray:
+        """Add steps while they explain enough.
+
+        They are also tried in pairs, since a single one would take a pause for growth a year later.
+        """
+        days, edges = np.arange(len(self.counts)), np.array([0, len(self.counts)])
+        grid = days[:: len(days) // PAIR_GRID + 1]
+        while self.evidence(single := self.with_best(edges, days), edges) >= MIN_EVIDENCE:
+            pair = self.with_best(edges, np.array(list(combinations(grid, 2))))
+            edges = pair if self.evidence(pair, single) >= MIN_EVIDENCE else single
+            for step in edges[1:-1]:
+                edges = self.with_best(edges[edges != step], days)
+        return edges
+
+
+def _lasting_changes(calendars: dict[str, pd.DataFrame], daily: pd.DataFrame) -> pd.DataFrame:
+    airport, airline = daily[["airport", "airline"]].iloc[0]
     days = calendars[airport]
-    counts = series.set_index("day")["departures"].reindex(days["day"], fill_value=0)
-    edges, levels, evidence = _find_steps(
-        counts.to_numpy(float), days["exposure"].to_numpy(), days["month"].to_numpy()
-    )
+    counts = daily.set_index("day")["departures"].reindex(days["day"], fill_value=0)
+    series = _Series(counts.to_numpy(float), days["exposure"].to_numpy(), days["month"].to_numpy())
+    edges = series.find_edges()
+    levels = series.daily_levels(edges)
     starts, ends = days["day"].to_numpy()[edges[:-1]], days["day"].to_numpy()[edges[1:] - 1]
     changes = []
     for index in range(1, len(levels)):
@@ -104,11 +136,25 @@ def _lasting_changes(calendars: dict[str, pd.DataFrame], series: pd.DataFrame) -
         is_near = (starts < starts[index] + LASTING_DAYS) & (ends > starts[index] - LASTING_DAYS)
         is_like_after = np.abs(levels - after) < np.abs(levels - before)
         is_lasting = (is_like_after == (starts >= starts[index]))[is_near].all()
-        if is_lasting and max(before, after) >= MIN_RATIO * min(before, after):
-            changes.append((airport, airline, starts[index], before, after, evidence[edges[index]]))
+        is_large = max(before, after) >= MIN_RATIO * min(before, after)
+        evidence = series.evidence(edges, np.delete(edges, index))
+        if is_lasting and is_large and evidence >= MIN_EVIDENCE:
+            changes.append((airport, airline, starts[index], before, after, evidence))
     return pd.DataFrame(changes, columns=range(6))
 
 
+def _calendars(daily: DataFrame) -> dict[str, pd.DataFrame]:
+    """Each airport's days with data, in order, with their month and exposure."""
+    totals = daily.groupBy("airport", "day").agg(F.sum("departures").alias("everyone"))
+    dated = totals.withColumn("month", F.month(F.date_from_unix_date("day")))
+    calendars = {}
+    for airport, days in dated.toPandas().sort_values("day").groupby("airport"):
+        usual = days["everyone"].rolling(USUAL_DAYS, min_periods=1, center=True).median()
+        exposure = days["everyone"] / usual
+        calendars[airport] = days.assign(exposure=exposure)[exposure <= MAX_EXPOSURE]
+    return calendars
+
+
 def change_points(flights: DataFrame, airports: Sequence[str] = HOME_AIRPORTS) -> DataFrame:
     """One row per lasting change, with departures per day before and after, net of seasons.
 
@@ -117,26 +163,19 @@ def change_points(flights: DataFrame, airports: Sequence[str] = HOME_AIRPORTS) -
     """
     day = F.unix_date("flight_date").alias("day")
     daily = checkpointed(volume(departures(flights, airports), "airport", "airline", day))
-    around = Window.partitionBy("airport").orderBy("day")
-    usual = F.avg("everyone").over(around.rowsBetween(-NEIGHBOURING_DAYS, NEIGHBOURING_DAYS))
-    active_days = (
-        daily.groupBy("airport", "day")
-        .agg(F.sum("departures").alias("everyone"))
-        .select(
-            "airport",
-            "day",
-            F.month(F.date_from_unix_date("day")).alias("month"),
-            (F.col("everyone") / usual).alias("exposure"),
-        )
-        .toPandas()
-    )
-    calendars = dict(list(active_days.sort_values("day").groupby("airport")))
+    calendars = _calendars(daily)
 
     def search(series: pd.DataFrame) -> pd.DataFrame:
         return _lasting_changes(calendars, series)
 
-    series = spread(daily, "airport", "airline").groupBy("airport", "airline")
-    changes = series.applyInPandas(search, _CHANGES)
+    series = ["airport", "airline"]
+    changes = (
+        spread(daily, *series)
+        .withColumn("active_days", F.count("*").over(Window.partitionBy(*series)))
+        .where(F.col("active_days") >= MIN_ACTIVE_DAYS)
+        .groupBy(*series)
+        .applyInPandas(search, _CHANGES)
+    )
     before, after = F.col("daily_before"), F.col("daily_after")
     change = (
         F.when(before < after * TRACE, "entered")

@@ -1,8 +1,8 @@
 """What to expect of a departure from its timetable entry: cancellation risk and delay.
 
 Both are regularised linear models over hashed categories. Flights with the same categories are
-merged into one weighted row first. That gives the same fit, and the optimizer's many passes then
-run over a table whose size doesn't depend on the number of flights.
+merged into weighted rows first, so the optimizer's many passes run over a table whose size doesn't
+depend on the number of flights.
 """
 
 import datetime
@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 
 from airside.analytics.departures import departures
 from airside.functions import calendar, text
-from airside.functions.measures import row_count, total
+from airside.functions.measures import or_zero, row_count, total
 from airside.model import FLIGHT_KEY, HOME_AIRPORTS
 from airside.sources.storage import checkpointed
 
 CATEGORIES = ("airport", "carrier", "hour", "month")
 HASH_WIDTH = 1 << 14
 MAX_PASSES = 30
+BUSY_QUANTILE = 0.99
 
 # Each category's effect is pulled toward zero as if by a normal prior of this spread.
 RISK_PRIOR_LOG_ODDS = 0.5
@@ -52,13 +53,28 @@ def _split(flights: DataFrame, cutoff: datetime.date) -> tuple[DataFrame, DataFr
     return known.where(is_past), known.where(~is_past)
 
 
-def _weighted_cells(past: DataFrame, label: Column, *keys: str) -> tuple[DataFrame, int, float]:
-    """The training rows, the number of flights behind them, and those flights' mean label."""
-    cells = checkpointed(
-        past.groupBy(*CATEGORIES, *keys).agg(F.avg(label).alias("label"), row_count("weight"))
-    )
-    size, label_sum = cells.agg(total("weight"), total(F.col("label") * F.col("weight"))).first()
-    return _with_features(cells), size, label_sum / max(size, 1)
+def _weighted_cells(past: DataFrame, label: Column) -> tuple[DataFrame, int, float]:
+    """The mean label and weight of each combination of categories, and those of all together.
+
+    A day weighs as much as its flights, but no more than a very busy one. Otherwise a record that
+    was loaded many times over would outweigh all others.
+    """
+    by_day = past.groupBy(*CATEGORIES, "flight_date")
+    daily = checkpointed(by_day.agg(F.avg(label).alias("label"), row_count("flights")))
+    very_busy = daily.agg(F.percentile_approx("flights", BUSY_QUANTILE)).scalar()
+    weighted = daily.withColumn("weight", F.least("flights", very_busy))
+
+    mean = F.try_divide(F.sum(F.col("label") * F.col("weight")), F.sum("weight"))
+    pooled = [total("weight").alias("weight"), or_zero(mean).alias("label")]
+    cells = checkpointed(weighted.groupBy(*CATEGORIES).agg(*pooled))
+    return _with_features(cells), *cells.agg(*pooled).first()
+
+
+def _as_outcomes(cells: DataFrame) -> DataFrame:
+    """Divide the weight of each cell, whose label is a share, between the outcomes 0 and 1."""
+    outcomes = cells.withColumn("outcome", F.explode(F.lit([0.0, 1.0])))
+    share = 1 - F.abs(F.col("outcome") - F.col("label"))
+    return outcomes.withColumns({"label": F.col("outcome"), "weight": F.col("weight") * share})
 
 
 def cancellation_risk(
@@ -66,14 +82,14 @@ def cancellation_risk(
 ) -> DataFrame:
     """Learn from the departures before ``cutoff``; give each later one its ``risk``."""
     past, future = _split(departures(flights, airports), cutoff)
-    cells, size, share = _weighted_cells(past, F.col("is_cancelled").cast("int"), "is_cancelled")
+    cells, size, share = _weighted_cells(past, F.col("is_cancelled").cast("int"))
     if 0 < share < 1:
         model = LogisticRegression(
             weightCol="weight",
             regParam=1 / (size * RISK_PRIOR_LOG_ODDS**2),
             standardization=False,
             maxIter=MAX_PASSES,
-        ).fit(cells)
+        ).fit(_as_outcomes(cells))
         future = model.transform(_with_features(future))
         risk = vector_to_array(F.col("probability"))[1]
     else:

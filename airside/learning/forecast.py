@@ -21,6 +21,9 @@ MEMORY_DAYS = 10 * HALF_LIFE_DAYS
 # A longer run of days without a flight is taken for a gap in the feed, however small the airport.
 LONGEST_SILENCE = 21
 
+# Until there is a fit, a day is judged against the median of this many days around it.
+USUAL_DAYS = 57
+
 # The fit is rescaled to the level of the last weeks, as far as they hold enough flights to tell.
 RECENT_DAYS = 42
 PRIOR_FLIGHTS = 200
@@ -54,6 +57,13 @@ def _is_covered(counts: np.ndarray) -> np.ndarray:
     return (counts > 0) | (is_brief & (silence > 0))
 
 
+def _is_faulty(counts: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """The days too far off for traffic or chance to explain: outages, and loads sent many times."""
+    is_far = (counts < expected / 2) | (counts > expected * 2)
+    # The square root of a count varies by one half, however small or large the count.
+    return is_far & (np.abs(np.sqrt(counts) - np.sqrt(expected)) > 2)
+
+
 def _extend(counts: np.ndarray, start: datetime.date, days: int) -> np.ndarray:
     """Forecast the ``days`` from ``start``, given the counts of the days that lead up to it."""
     if not counts.any():
@@ -64,11 +74,12 @@ def _extend(counts: np.ndarray, start: datetime.date, days: int) -> np.ndarray:
     age_weights = 0.5 ** (-offsets[: len(counts)] / HALF_LIFE_DAYS)
 
     is_covered = _is_covered(counts)
-    expected = np.median(counts[is_covered])
+    covered = pd.Series(counts).where(is_covered)
+    expected = covered.rolling(USUAL_DAYS, min_periods=1, center=True).median().to_numpy()
     for _ in range(2):
-        # A day far below what chance allows is an outage of the feed, not a fall in traffic.
-        is_outage = counts < np.minimum(expected / 2, expected - 3 * np.sqrt(expected))
-        used = is_covered & ~is_outage
+        used = is_covered & ~_is_faulty(counts, expected)
+        if not counts[used].any():
+            used = is_covered
         effects = _fit_poisson(past[used], counts[used], age_weights[used])
         expected = np.exp(past @ effects)
     recent = np.flatnonzero(used)[-RECENT_DAYS:]

@@ -1,53 +1,67 @@
 """Pair each row with the next one of its key, however many rows a key has."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airside.operators.lookup import lookup
 from airside.sources.storage import checkpointed
 
 # A group holds at most 2^16 rows, or as many runs of rows.
-RUN_BITS = 16
+GROUP_BITS = 16
 
 
-def _levels(rows: DataFrame, position: str, bits: int) -> int:
-    """How often positions must lose their last ``bits`` until all of them are equal."""
-    least, greatest = rows.agg(F.min(position), F.max(position)).collect()[0]
-    differing = ((least or 0) ^ (greatest or 0)) % 2**64
-    return max(1, -(-differing.bit_length() // bits))
+def _pairs_by_window(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    history = Window.partitionBy(*key).orderBy("place")
+    is_step = F.lag("place").over(history) != F.col("place")
+    return (
+        rows.withColumns({"earlier": F.lag("value").over(history), "is_step": is_step})
+        .where("is_step")
+        .select(*key, "earlier", F.col("value").alias("later"))
+    )
 
 
-def neighbours(
-    rows: DataFrame, key: Sequence[str], position: str, value: str, bits: int = RUN_BITS
-) -> DataFrame:
-    """The ``key`` with the ``earlier`` and ``later`` value of each two rows that follow each other.
+def _pairs_by_runs(rows: DataFrame, key: Sequence[str], bits: int, levels: int) -> DataFrame:
+    """Join rows with nearby places into runs, and nearby runs into longer ones.
 
-    ``position`` is a whole number that orders a key's rows; copies of a row count once. A window
-    would sort a hot key in one task. Here rows with nearby positions are joined into runs, and
-    nearby runs into longer ones, of which only the two ends travel on.
+    Pairs are found at the seams, and only the two ends of a run travel on to the next level.
     """
-    runs = rows.select(
-        *key,
-        F.col(position).cast("long").alias("place"),
-        F.col(value).alias("first"),
-        F.col(value).alias("last"),
-    )
     ordered = F.sort_array(F.collect_set(F.struct("place", "first", "last"))).alias("parts")
     firsts, lasts, seams = F.col("parts.first"), F.col("parts.last"), F.size("parts") - 1
     across_seams = F.inline(F.arrays_zip(F.slice(lasts, 1, seams), F.slice(firsts, 2, seams)))
 
-    joined = []
-    for _ in range(_levels(rows, position, bits) - 1):
+    runs, joined = rows.withColumns({"first": F.col("value"), "last": F.col("value")}), []
+    for _ in range(levels - 1):
         nearby = runs.groupBy(F.shiftright("place", bits).alias("wider"), *key)
         joined.append(checkpointed(nearby.agg(ordered)))
-        runs = joined[-1].select(
-            *key,
-            F.col("wider").alias("place"),
-            firsts[0].alias("first"),
-            F.element_at(lasts, -1).alias("last"),
-        )
+        ends = {"place": F.col("wider"), "first": firsts[0], "last": F.element_at(lasts, -1)}
+        runs = joined[-1].withColumns(ends)
     joined.append(runs.groupBy(*key).agg(ordered))
     pairs = [level.select(*key, across_seams.alias("earlier", "later")) for level in joined]
     return reduce(DataFrame.unionByName, pairs)
+
+
+def neighbours(
+    rows: DataFrame, key: Sequence[str], position: str, value: str, bits: int = GROUP_BITS
+) -> DataFrame:
+    """The ``key`` with the ``earlier`` and ``later`` value of each two rows that follow each other.
+
+    ``position`` is a whole number that orders a key's rows; copies of a row count once. A key of up
+    to 2^``bits`` rows is sorted by one task. Hotter ones are split by ranges of positions.
+    """
+    placed = rows.select(*key, F.col(position).cast("long"), value).toDF(*key, "place", "value")
+    sizes = placed.groupBy(*key).agg(
+        F.count("*").alias("rows"), F.min("place").bitwiseXOR(F.max("place")).alias("varying_bits")
+    )
+    hot_keys = checkpointed(sizes.where(F.col("rows") > 2**bits))
+    varying_bits = hot_keys.agg(F.bit_or("varying_bits")).first()[0]
+    if varying_bits is None:
+        return _pairs_by_window(placed, key)
+
+    levels = math.ceil((varying_bits % 2**64).bit_length() / bits)
+    ordinary = lookup(placed, hot_keys.select(*key), key, "left_anti", nulls_match=True)
+    hot = lookup(placed, hot_keys.select(*key), key, "inner", nulls_match=True)
+    return _pairs_by_window(ordinary, key).unionByName(_pairs_by_runs(hot, key, bits, levels))

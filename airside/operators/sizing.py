@@ -8,9 +8,11 @@ from airside.functions.measures import total
 BROADCAST_SETTING = "spark.airside.broadcastBytes"
 BROADCAST_BYTES = 128 * 1024**2
 
-# Spark's smallest and largest input split by default; the latter is also a usual row group.
+# By default Spark makes no input split smaller than this.
 SMALLEST_SPLIT = 4 * 1024**2
-LARGEST_SPLIT = 128 * 1024**2
+
+# A table beyond this size has enough row groups to be read side by side as it is.
+AMPLE_BYTES = 1024**3
 
 _BYTES_PER_ROW = 48
 _BYTES_PER_FIELD = 16
@@ -42,11 +44,12 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 def leaves_cores_idle(rows: DataFrame) -> bool:
     """Whether a table is too small, or has too few row groups, to keep half of the cores busy."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    bytes_per_core = estimated_bytes(rows) // cores
-    if SMALLEST_SPLIT / 2 <= bytes_per_core <= LARGEST_SPLIT / 2:
-        return rows.select(F.spark_partition_id()).distinct().count() < cores / 2
-    return bytes_per_core < SMALLEST_SPLIT
+    size, tasks = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism / 2
+    if size > AMPLE_BYTES:
+        return False
+    if size < tasks * SMALLEST_SPLIT:
+        return True
+    return rows.select(F.spark_partition_id()).distinct().count() < tasks
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:

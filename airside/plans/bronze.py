@@ -12,10 +12,16 @@ from airside.sources import files, raw_json, storage
 DECLARED_PATHS = sorted({*POLLS.names, *RAW_PATHS.values()})
 
 
-def scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record under a folder, flat and uncleaned, with the name of its file."""
+def parse_files(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Parse a folder's JSON files once, into a stored table of ``raw_json.explode_files`` rows."""
     raw_files = files.read_files(spark, folder, raw_json.SUFFIX)
-    return flatten(raw_json.records_of(raw_json.explode_files(raw_files)), "file_name")
+    with files.tuned_for_small_files(spark):
+        return storage.stored(raw_json.explode_files(raw_files), table)
+
+
+def flat_records(exploded: DataFrame) -> DataFrame:
+    """Every parsed record, flat and uncleaned, with its ``file_name`` and ``position``."""
+    return flatten(raw_json.records_of(exploded), "file_name", "position")
 
 
 def quarantine_malformed(exploded: DataFrame, folder: str, quarantine: str) -> DataFrame:

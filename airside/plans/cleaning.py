@@ -157,6 +157,8 @@ def status_transitions(polls: DataFrame) -> DataFrame:
     return (
         neighbours(sightings, FLIGHT_KEY, "poll_id", "status")
         .withColumnsRenamed({"earlier": "from_status", "later": "to_status"})
+        .groupBy(*FLIGHT_KEY, "from_status", "to_status")
+        .agg(row_count("steps"))
         .groupBy("from_status", "to_status")
-        .agg(row_count("steps"), F.count_distinct(F.struct(*FLIGHT_KEY)).alias("flights"))
+        .agg(F.sum("steps").alias("steps"), row_count("flights"))
     )

@@ -11,7 +11,7 @@ from airside.operators.lookup import lookup
 from airside.operators.parallel import together
 from airside.operators.sizing import spread
 from airside.sources import files, storage
-from airside.sources.bucket import HTTP_NOT_FOUND, HTTP_OK
+from airside.sources.bucket import HTTP_NOT_FOUND, HTTP_OK, downloaded
 
 log = logging.getLogger(__name__)
 
@@ -96,7 +96,7 @@ def land(
     else:
         # The listing is taken before the copy, so a retried task doesn't find its own files in it.
         present = held().select(F.col("name").alias("blob_name"), F.lit(True).alias("is_present"))
-        planned = lookup(objects, present, ["blob_name"])
+        planned = lookup(objects, present, ["blob_name"]).fillna(False, "is_present")
     outcomes = storage.stored(_copy(planned, target), journal)
 
     occurring, (landed_files, landed_bytes) = together(
@@ -116,7 +116,7 @@ def _copy(planned: DataFrame, target: str) -> DataFrame:
         .when(F.col("http_status") == HTTP_NOT_FOUND, "missing")
         .when(~F.col("http_status").eqNullSafe(HTTP_OK), "error")
     )
-    attempts = planned.select(
+    attempts = downloaded(planned, ~F.col("is_present")).select(
         "name",
         "blob_name",
         obstacle.alias("obstacle"),

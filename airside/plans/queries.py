@@ -56,8 +56,9 @@ def landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bucket's records as read from a tree of files, flat and uncleaned."""
     folder = storage.new_folder(spark, "bronze")
-    landing.unpack(read_bucket(spark, data_dir), folder)
-    return bronze.scan(spark, folder)
+    landing.unpack(read_bucket(spark, data_dir), f"{folder}/files")
+    parsed = bronze.parse_files(spark, f"{folder}/files", f"{folder}/records")
+    return bronze.flat_records(parsed).drop("position")
 
 
 def bronze_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ from airside.operators.lookup import lookup
 from airside.operators.parallel import together
 from airside.operators.sizing import leaves_cores_idle, spread
 from airside.plans import cleaning
-from airside.plans.bronze import quarantine_malformed
-from airside.sources import csv, files, raw_json, storage
+from airside.plans.bronze import flat_records, parse_files, quarantine_malformed
+from airside.sources import csv, storage
 from airside.sources.dated import PERIOD, UNDATED, DatedTable, gathered
 
 log = logging.getLogger(__name__)
@@ -93,9 +93,8 @@ def build_silver(
     for output in filter(None, (silver, quarantine, export)):
         storage.refuse_overlap(spark, bronze, output)
     with storage.working_folder(spark, "records") as folder:
-        raw_files = files.read_files(spark, bronze, raw_json.SUFFIX)
-        exploded = storage.stored(raw_json.explode_files(raw_files), folder)
-        flat = cleaning.flatten(raw_json.records_of(exploded), "file_name", "position")
+        exploded = parse_files(spark, bronze, folder)
+        flat = flat_records(exploded)
         _, malformed_files, (loaded, complete) = together(
             spark,
             lambda: _write_cleaned(flat, silver),

@@ -8,6 +8,7 @@ which keeps a value that lies exactly on a bound.
 import math
 from functools import reduce
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +23,6 @@ SIGMAS = 3
 # A histogram of up to this many different delays is clipped to the end by one task.
 BINS_PER_TASK = 200_000
 
-_BOUNDS = "airline string, low long, high long, rounds int"
-
 
 def sigma_bounds(count: int, total: int, squares: int) -> tuple[int, int]:
     """The least and the greatest whole number within ``SIGMAS`` deviations of the mean."""
@@ -31,34 +30,38 @@ def sigma_bounds(count: int, total: int, squares: int) -> tuple[int, int]:
     return -((reach - total) // count), (total + reach) // count
 
 
-def _clip_to_the_end(histogram: pd.DataFrame) -> pd.DataFrame:
-    airline, rounds = histogram["airline"].iloc[0], int(histogram["rounds"].iloc[0])
-    delays, flights = (histogram[name].to_numpy().astype(object) for name in ("delay", "flights"))
+def _clip(delays: np.ndarray, flights: np.ndarray) -> tuple[int, int, int]:
+    """The bounds of what is left of one histogram, and how often something was removed."""
+    # Python's own integers cannot overflow.
+    delays, flights, removals = delays.astype(object), flights.astype(object), 0
     while True:
         low, high = sigma_bounds(flights.sum(), flights.dot(delays), flights.dot(delays**2))
         inside = (delays >= low) & (delays <= high)
         if inside.all():
-            bounds = {"airline": airline, "low": delays.min(), "high": delays.max()}
-            return pd.DataFrame([{**bounds, "rounds": rounds}])
-        delays, flights, rounds = delays[inside], flights[inside], rounds + 1
+            return low, high, removals
+        delays, flights, removals = delays[inside], flights[inside], removals + 1
 
 
-def _clip_once(moments: DataFrame) -> DataFrame:
-    """Each airline's next bounds, and whether they remove anything."""
+def _clip_to_the_end(narrow: DataFrame, removals_so_far: int) -> DataFrame:
+    """The final bounds of airlines whose histograms are known to fit in a task."""
 
-    @F.pandas_udf("low long, high long")
-    def bounds(count: pd.Series, total: pd.Series, squares: pd.Series) -> pd.DataFrame:
-        found = [sigma_bounds(*map(int, row)) for row in zip(count, total, squares)]
-        return pd.DataFrame(found, columns=["low", "high"])
+    @F.pandas_udf("low long, high long, removals int")
+    def clip(delays: pd.Series, flights: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(_clip, delays, flights), columns=["low", "high", "removals"])
 
-    bounded = moments.withColumn("bounds", bounds("count", "total", "squares"))
-    removes = (F.col("least") < F.col("bounds.low")) | (F.col("greatest") > F.col("bounds.high"))
-    return bounded.select("airline", "bounds.*", "rounds", removes.alias("removes"))
+    bins = F.collect_list(F.struct("delay", "flights")).alias("bins")
+    return (
+        narrow.groupBy("airline")
+        .agg(bins)
+        .select("airline", clip("bins.delay", "bins.flights").alias("bounds"))
+        .select("airline", "bounds.*")
+        .withColumn("removals", F.col("removals") + removals_so_far)
+    )
 
 
 def _moments(histogram: DataFrame) -> DataFrame:
     delay, flights = F.col("delay"), F.col("flights").cast("decimal(16, 0)")
-    return histogram.groupBy("airline", "rounds").agg(
+    return histogram.groupBy("airline").agg(
         row_count("bins"),
         F.sum(flights).alias("count"),
         F.sum(flights * delay).alias("total"),
@@ -68,37 +71,47 @@ def _moments(histogram: DataFrame) -> DataFrame:
     )
 
 
+def _clip_once(moments: DataFrame) -> DataFrame:
+    """Each airline's next bounds, and whether they are final because they remove nothing."""
+
+    @F.pandas_udf("low long, high long")
+    def bounds(count: pd.Series, total: pd.Series, squares: pd.Series) -> pd.DataFrame:
+        found = [sigma_bounds(*map(int, row)) for row in zip(count, total, squares)]
+        return pd.DataFrame(found, columns=["low", "high"])
+
+    bounded = moments.withColumn("bounds", bounds("count", "total", "squares"))
+    is_final = (F.col("least") >= F.col("bounds.low")) & (F.col("greatest") <= F.col("bounds.high"))
+    return bounded.select("airline", "bounds.*", is_final.alias("is_final"))
+
+
+def _is_inside() -> Column:
+    return F.col("delay").between(F.col("low"), F.col("high"))
+
+
 def _final_bounds(histogram: DataFrame, bins_per_task: int) -> DataFrame:
-    """Clip wide histograms across the cluster, a round at a time, until each is done or narrow."""
-    pending, settled = histogram.withColumn("rounds", F.lit(0)), []
+    """Clip wide histograms across the cluster, a step at a time, until each is done or narrow."""
+    pending, settled, removals = histogram, [], 0
     while True:
         wide = checkpointed(_moments(pending).where(F.col("bins") > bins_per_task))
-        is_last = wide.isEmpty()
-        narrow = pending
-        if not is_last:
-            narrow = lookup(pending, wide.select("airline"), ["airline"], "left_anti")
-        settled.append(narrow.groupBy("airline").applyInPandas(_clip_to_the_end, _BOUNDS))
-        if is_last:
-            return reduce(DataFrame.unionByName, settled)
-
-        clipped = checkpointed(_clip_once(wide))
-        settled.append(clipped.where(~F.col("removes")).drop("removes"))
-        bounds = clipped.where("removes").select("airline", "low", "high")
-        survivors = lookup(pending, bounds, ["airline"], "inner").where(_is_inside())
-        survivors = survivors.drop("low", "high").withColumn("rounds", F.col("rounds") + 1)
-        pending = working_table(survivors, "delays")
+        if wide.isEmpty():
+            return reduce(DataFrame.unionByName, settled, _clip_to_the_end(pending, removals))
 
+        narrow = lookup(pending, wide.select("airline"), ["airline"], "left_anti")
+        bounds = checkpointed(_clip_once(wide))
+        done = bounds.where("is_final").drop("is_final").withColumn("removals", F.lit(removals))
+        settled += [_clip_to_the_end(narrow, removals), done]
 
-def _is_inside() -> Column:
-    return F.col("delay").between(F.col("low"), F.col("high"))
+        survivors = lookup(pending, bounds.where("NOT is_final"), ["airline"], "inner")
+        pending = working_table(survivors.where(_is_inside()).select(*histogram.columns), "delays")
+        removals += 1
 
 
 def clipped_arrival_delays(flights: DataFrame, bins_per_task: int = BINS_PER_TASK) -> DataFrame:
     """Each airline's count and mean of arrival delays, before and after clipping."""
-    airline, delay = text.airline_label("airline_name"), F.col("arr_delay")
+    airline = text.airline_label("airline_name").alias("airline")
     histogram = checkpointed(
         flights.dropna(subset=["arr_actual", "arr_delay"])
-        .groupBy(airline.alias("airline"), delay.alias("delay"))
+        .groupBy(airline, F.col("arr_delay").alias("delay"))
         .agg(row_count("flights"))
     )
     bounds = checkpointed(_final_bounds(histogram, bins_per_task))
@@ -114,6 +127,6 @@ def clipped_arrival_delays(flights: DataFrame, bins_per_task: int = BINS_PER_TAS
             (F.sum(kept_weight * delay.cast("double")) / F.sum(kept_weight)).alias("clipped_mean"),
             F.min(kept_delay).alias("min_kept"),
             F.max(kept_delay).alias("max_kept"),
-            F.max("rounds").alias("rounds"),
+            F.max("removals").alias("rounds"),
         )
     )

@@ -19,7 +19,7 @@ from airside.sources.storage import checkpointed
 def duplicate_flights(flights: DataFrame) -> DataFrame:
     """Flights with several rows; ``versions`` is 1 where those are plain copies.
 
-    Repeated keys are found from the key columns alone, and only their rows are shuffled whole.
+    Repeated keys are found from the key columns alone, and only their rows are compared whole.
     """
     key = ["flight_date", "flight_code", "dep_scheduled"]
     keyed = flights.withColumn("flight_code", text.code("flight_iata"))

@@ -25,13 +25,16 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 @contextmanager
-def defaulting_to(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, use these values for the settings that nobody has chosen."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of a session's settings for the length of a block."""
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

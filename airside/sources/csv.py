@@ -15,7 +15,7 @@ _DIALECT = {
 }
 
 # Values may hold line breaks, so a file cannot be split; many moderate files keep readers parallel.
-ROWS_PER_FILE = 500_000
+ROWS_PER_FILE = 250_000
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

@@ -79,6 +79,8 @@ class DatedTable:
         Spark drops a period's old files before it moves the new ones in, so a stop in between
         would lose rows. They are therefore backed up first, for ``recover`` to put back.
         """
+        if len(storage.children(self.spark, self.path)) > len(self.periods()):
+            raise ValueError(f"{self.path} is not partitioned by {PERIOD}, so it cannot be updated")
         if not self.periods(periods):
             yield storage.no_rows(self.spark, self.schema)
             return

@@ -12,6 +12,7 @@ import uuid
 from collections import deque
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager
 from functools import partial
 
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from airside.model import FLAG, LANDED_BLOBS, columns, extended
-from airside.operators.sizing import estimated_bytes
+from airside.session import using_settings
 from airside.sources import storage
 
 _TO_ESCAPE = re.compile(r":|%(?=25|2E|2F|3A|5F)|(?<![^/])[./_]")
@@ -35,8 +36,7 @@ _ARROW_ENTRY = pa.schema(
 ENTRIES_PER_TASK = 20_000
 MAX_LISTING_TASKS = 2_000
 ROWS_PER_BATCH = 10_000
-WRITERS_PER_TASK = 8
-BYTES_PER_READING_TASK = 4 * 1024**2
+TRANSFERS_AT_ONCE = 8
 
 
 def stored_name(name: str) -> str:
@@ -51,14 +51,15 @@ def original_name(path: Column) -> Column:
     return path
 
 
-def _connect(uri: str) -> tuple[arrow_fs.FileSystem, str]:
+def connect(uri: str) -> tuple[arrow_fs.FileSystem, str]:
+    """From inside a task, a folder's file system and its path there with a closing slash."""
     file_system, root = arrow_fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
     return file_system, root.rstrip("/") + "/"
 
 
 def _walk(uri: str, budget: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """List the given folders, and go deeper until ``budget`` entries were seen."""
-    file_system, root = _connect(uri)
+    file_system, root = connect(uri)
     given = [name for batch in batches for name in batch["name"].to_pylist()]
     pending, found = deque(), []
     while given or (pending and budget > 0):
@@ -80,8 +81,8 @@ def _walk(uri: str, budget: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield pa.record_batch(list(zip(*found)), schema=_ARROW_ENTRY)
 
 
-def list_files(spark: SparkSession, folder: str, budget: int = ENTRIES_PER_TASK) -> DataFrame:
-    """Name, size and time of every file now under a folder, including the empty ones.
+def list_paths(spark: SparkSession, folder: str, budget: int = ENTRIES_PER_TASK) -> DataFrame:
+    """Relative path, size and time of every visible file now under a folder, empty ones too.
 
     One task starts at the top. The folders that a task leaves unvisited when its ``budget`` of
     entries is spent are shared out among the tasks of a further pass.
@@ -97,10 +98,15 @@ def list_files(spark: SparkSession, folder: str, budget: int = ENTRIES_PER_TASK)
         pending = entries.where("is_folder").select("name")
         unvisited = pending.count()
         if not unvisited:
-            return listing.withColumn("name", original_name(F.col("name")))
+            return listing
         pending = pending.repartition(min(unvisited, MAX_LISTING_TASKS), "name")
 
 
+def list_files(spark: SparkSession, folder: str, budget: int = ENTRIES_PER_TASK) -> DataFrame:
+    """What ``list_paths`` gives, under the names by which the files were written."""
+    return list_paths(spark, folder, budget).withColumn("name", original_name(F.col("name")))
+
+
 def _write_file(file_system: arrow_fs.FileSystem, root: str, name: str, content: bytes) -> bool:
     path = root + stored_name(name)
     # Object stores show a file only when it is complete; elsewhere a rename has that effect.
@@ -122,12 +128,12 @@ def _write_file(file_system: arrow_fs.FileSystem, root: str, name: str, content:
 def _write_batches(
     uri: str, name: str, content: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    file_system, root = _connect(uri)
+    file_system, root = connect(uri)
 
     def write(file_name: str, data: bytes | None) -> bool:
         return data is not None and _write_file(file_system, root, file_name, data)
 
-    with ThreadPoolExecutor(WRITERS_PER_TASK) as pool:
+    with ThreadPoolExecutor(TRANSFERS_AT_ONCE) as pool:
         for batch in batches:
             written = pool.map(write, batch[name].to_pylist(), batch[content].to_pylist())
             flags = pa.array(written, pa.bool_())
@@ -146,6 +152,22 @@ def write_files(rows: DataFrame, folder: str, name: str, content: str) -> DataFr
     return as_bytes.mapInArrow(partial(_write_batches, uri, name, content), schema)
 
 
+def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which files of a few kilobytes are listed and read by a sensible number of tasks.
+
+    By default Spark spends a task on listing each file of a streaming batch, and one on reading 32.
+    Settings that the session has chosen itself stay as they are.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.files.minPartitionNum": str(2 * cores),
+        "spark.sql.files.openCostInBytes": "16k",
+    }
+    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    return using_settings(spark, unset)
+
+
 def _load(reader: DataFrameReader | DataStreamReader, folder: str, suffix: str) -> DataFrame:
     return (
         reader.format("binaryFile")
@@ -167,10 +189,7 @@ def _named(loaded: DataFrame, folder: str) -> DataFrame:
 
 def read_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
     """The listing and ``content`` of a folder tree's non-empty files whose name has a suffix."""
-    loaded = _load(spark.read, folder, suffix)
-    # Spark gives a task about 32 files however tiny they are, and the feed's have a few kilobytes.
-    tasks = estimated_bytes(loaded) // BYTES_PER_READING_TASK
-    return _named(loaded.coalesce(max(tasks, spark.sparkContext.defaultParallelism)), folder)
+    return _named(_load(spark.read, folder, suffix), folder)
 
 
 def stream_files(spark: SparkSession, folder: str, suffix: str, **options: str) -> DataFrame:

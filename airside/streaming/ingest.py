@@ -4,22 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airside.model import INT, RAW_RECORD, TEXT, columns, extended
 from airside.plans.bronze import quarantine_malformed
-from airside.session import defaulting_to
 from airside.sources import files, raw_json
 from airside.streaming import runner
 
 _ROWS = extended(columns(file_name=TEXT, position=INT), RAW_RECORD, columns(state=TEXT))
 
 
-def _small_file_settings(spark: SparkSession) -> dict[str, str]:
-    """By default Spark spends a task on listing each file of a batch, and one on reading 32."""
-    listing_tasks = str(spark.sparkContext.defaultParallelism)
-    return {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
-        "spark.sql.files.openCostInBytes": "64k",
-    }
-
-
 def ingest_new_files(spark: SparkSession, landing: str, bronze: str) -> None:
     """Read the files under ``landing`` that no earlier run has read.
 
@@ -28,7 +18,7 @@ def ingest_new_files(spark: SparkSession, landing: str, bronze: str) -> None:
     """
     arriving = files.stream_files(spark, landing, raw_json.SUFFIX, **runner.source_options(spark))
     writer = raw_json.explode_files(arriving).writeStream.format("parquet").partitionBy("state")
-    with defaulting_to(spark, _small_file_settings(spark)):
+    with files.tuned_for_small_files(spark):
         runner.catch_up(writer.option("path", f"{bronze}/records"), f"{bronze}/checkpoint")
     quarantine_malformed(_read_rows(spark, bronze), landing, f"{bronze}/quarantine")
 

@@ -10,12 +10,17 @@ from airside.functions import calendar, parsing, text
 from airside.functions.measures import row_count
 from airside.model import DOUBLE, HOME_AIRPORTS, INSTANT, LONG, TEXT, columns
 from airside.operators.ranking import best_per_key
+from airside.session import using_settings
 from airside.sources.dated import PERIOD, DatedTable, gathered, periods_in
 from airside.sources.storage import checkpointed
 from airside.streaming import runner
 
 LOAD_WINDOW_HOURS = 6
 
+# The hourly counts are few, and every state partition costs each batch some files.
+CORES_PER_STATE_PARTITION = 32
+MIN_STATE_PARTITIONS = 4
+
 _HOURLY_DEPARTURES = columns(
     airport=TEXT,
     window_start=INSTANT,
@@ -41,7 +46,8 @@ def update_hourly_departures(
     Flights that never left reach Silver months late, so there is no watermark. The state is one
     row per airport and hour, which grows with the calendar and not with the flights.
     """
-    hours = DatedTable(flights.sparkSession, f"{folder}/hours", _HOURLY_DEPARTURES)
+    spark = flights.sparkSession
+    hours = DatedTable(spark, f"{folder}/hours", _HOURLY_DEPARTURES)
     hour = F.window("dep_scheduled", "1 hour")
     counts = tally(leaving(flights, airports), "airport", hour, avg_delay=F.avg("dep_delay"))
 
@@ -49,10 +55,14 @@ def update_hourly_departures(
         return best_per_key(rows, ["airport", "window_start"], ["departures"])
 
     def store(changed: DataFrame, _: int) -> None:
-        changed = checkpointed(hours.with_period(changed, calendar.utc_date("window_start")))
-        hours.merge(changed, periods_in(changed), newest)
-
-    runner.catch_up_in_batches(_with_window_bounds(counts), store, f"{folder}/checkpoint")
+        dated = hours.with_period(changed, calendar.utc_date("window_start"))
+        updates = checkpointed(dated.repartition(PERIOD))
+        hours.merge(updates, periods_in(updates), newest)
+
+    cores = spark.sparkContext.defaultParallelism
+    partitions = max(MIN_STATE_PARTITIONS, cores // CORES_PER_STATE_PARTITION)
+    with using_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        runner.catch_up_in_batches(_with_window_bounds(counts), store, f"{folder}/checkpoint")
 
 
 def read_hourly_departures(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,8 @@ from tests.support import write_tables
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[8]",
+            # A task may fail once and be retried, as on a cluster.
+            "spark.master": "local[8,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",

@@ -3,10 +3,14 @@
 import logging
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from airside.model import BUCKET_OBJECTS
 from airside.plans import landing
 from airside.plans.landing import Scope
+from airside.sources import files
+from airside.sources.bucket import downloaded, read_source
 from tests.support import frame, rows_of
 
 PREFIX = "feeds/flights"
@@ -72,6 +76,24 @@ def test_a_file_that_cannot_be_written_stops_no_other(land):
     assert run.landed_files == 1
 
 
+def test_a_task_that_dies_after_writing_still_reports_its_files_as_copied(land, monkeypatch):
+    write_files = files.write_files
+
+    def die_once(batches):
+        finished = list(batches)
+        if TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError
+        yield from finished
+
+    def write_and_die(*arguments):
+        written = write_files(*arguments)
+        return written.mapInArrow(die_once, written.schema)
+
+    monkeypatch.setattr(files, "write_files", write_and_die)
+    run = land()
+    assert (run.counts["ok"], run.counts["skip-exists"], run.landed_files) == (2, 0, 2)
+
+
 def test_a_dry_run_previews_the_first_objects(spark, caplog):
     many = {f"feeds/flights/{number:02}.json": (200, "{}") for number in range(25)}
     with caplog.at_level(logging.INFO, landing.log.name):
@@ -79,3 +101,33 @@ def test_a_dry_run_previews_the_first_objects(spark, caplog):
     assert rows_of(totals, "object_count", "total_bytes") == [(25, 75)]
     assert len(caplog.messages) == 20
     assert caplog.messages[-1] == "would copy feeds/flights/19.json to 19.json (3 bytes)"
+
+
+class TestLiveSource:
+    NOT_TEXT = b"\x1f\x8b\xff\x00"
+
+    @pytest.fixture
+    def source(self, spark, tmp_path):
+        (tmp_path / "feed").mkdir()
+        for name in ("10:00.json.gz", "vanished.json", "unreadable.json"):
+            (tmp_path / "feed" / name).write_bytes(self.NOT_TEXT)
+        return read_source(spark, str(tmp_path / "feed"))
+
+    def test_only_wanted_objects_are_downloaded(self, source):
+        objects = downloaded(source, F.col("name").endswith(".gz")).dropna(subset="content")
+        assert rows_of(objects, "name", "content") == [("10:00.json.gz", self.NOT_TEXT)]
+
+    def test_objects_that_fail_after_the_listing_stop_no_other(self, source, tmp_path):
+        for name in ("vanished.json", "unreadable.json"):
+            (tmp_path / "feed" / name).unlink()
+        (tmp_path / "feed/unreadable.json").mkdir()
+        objects, bronze = landing.source_objects(source), tmp_path / "bronze"
+        first, second = (landing.land(objects, str(bronze), f"{tmp_path}/log") for _ in range(2))
+        assert first.counts == {"ok": 1, "skip-exists": 0, "missing": 1, "error": 1}
+        assert second.counts == {"ok": 0, "skip-exists": 1, "missing": 1, "error": 1}
+        assert [file.read_bytes() for file in bronze.iterdir()] == [self.NOT_TEXT]
+
+    def test_a_run_with_nothing_left_to_copy(self, source, tmp_path):
+        objects = landing.source_objects(source)
+        for status in ("ok", "skip-exists"):
+            assert landing.land(objects, f"{tmp_path}/raw", f"{tmp_path}/log").counts[status] == 3

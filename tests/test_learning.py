@@ -93,6 +93,14 @@ def test_risk_and_delay_are_learned_from_the_past_alone(spark):
     assert delay == pytest.approx({"KT1": 5, None: 35, "EM1": 65}, abs=4)
 
 
+def test_a_flight_loaded_many_times_does_not_skew_the_risk(spark):
+    past = daily_flights([20] * 200) + daily_flights([1] * 200, flight_status="cancelled")
+    copies = [flight(flight_date=FIRST_DAY, flight_status="cancelled")] * 2000
+    flights = flights_frame(spark, [*past, *copies, flight(flight_date=day("2025-01-01"))])
+    [(risk,)] = rows_of(departure_models.cancellation_risk(flights, FUTURE), "risk")
+    assert 0.04 < risk < 0.12
+
+
 def test_a_past_without_variety_or_without_flights_still_predicts(spark):
     for past in ([], [flight(flight_date=PAST, dep_actual=LEFT, dep_delay=7)]):
         flights = flights_frame(spark, [*past, flight(flight_date=FUTURE, dep_actual=LEFT)])
@@ -116,22 +124,24 @@ def test_types_fall_back_from_flight_code_to_airline_to_everyone(spark):
     }
 
 
-def test_the_forecast_follows_trend_and_week_but_not_an_outage_or_the_future(spark):
+def test_the_forecast_follows_trend_and_week_but_not_faults_or_the_future(spark):
     offsets = np.arange(420)
     truth = np.round(60 * np.exp(0.3 * offsets / 365) * np.where(offsets % 7 == 6, 0.7, 1))
     recorded = np.where((offsets >= 392) | (abs(offsets - 380) < 5), 0, truth).astype(int)
     strays = [flight(flight_date=date) for date in (day("0001-01-01"), day("2019-05-05"), None)]
-    flights = flights_frame(spark, daily_flights(recorded) + strays)
+    copies = [flight(flight_date=day("2024-01-03"))] * 12_000
+    flights = flights_frame(spark, daily_flights(recorded) + strays + copies)
     result = forecast.daily_forecast(flights, FIRST_DAY + datetime.timedelta(392))
     days = result.toArrow().to_pandas().sort_values("flight_date")
     assert list(days.query("airport == 'JFK'").forecast) == pytest.approx(truth[392:], rel=0.04)
     assert not days.query("airport != 'JFK'").forecast.any() and not days.departures.any()
 
 
-@pytest.mark.parametrize("scale", [1, 8])
-def test_only_lasting_changes_are_found_among_seasons_growth_and_gaps(spark, scale):
+@pytest.mark.parametrize("scale", [1, 8, 100])
+def test_only_lasting_changes_are_found_among_seasons_growth_gaps_and_copies(spark, scale):
     offsets = np.arange(731)
-    month = np.array([(FIRST_DAY + datetime.timedelta(int(n))).month for n in offsets])
+    dates = [FIRST_DAY + datetime.timedelta(offset) for offset in range(731)]
+    month = np.array([date.month for date in dates])
     shared = (1 + 0.25 * np.sin(offsets * 2 * np.pi / 365)) * np.exp(0.08 * offsets / 365)
     shared[(offsets % 97 == 0) | (abs(offsets - 225) < 10)] = 0
     levels = {
@@ -144,10 +154,15 @@ def test_only_lasting_changes_are_found_among_seasons_growth_and_gaps(spark, sca
         "shrank": np.where(offsets < 290, 8.0, 3.0),
     }
     chance = np.random.default_rng(scale)
-    rows = [flight(flight_date=None), flight(flight_date=day("1900-01-01"), airline_name="steady")]
+    counts = [(None, "steady", 1), (day("1900-01-01"), "steady", 1), (dates[367], "grew", 8000)]
     for name, level in levels.items():
-        rows += daily_flights(chance.poisson(scale * level * shared), airline_name=name)
-    found = change_points.change_points(flights_frame(spark, rows))
+        drawn = chance.poisson(scale * level * shared).tolist()
+        counts += [(date, name, count) for date, count in zip(dates, drawn)]
+    days = spark.createDataFrame(counts, "flight_date date, airline_name string, count int")
+    flights = days.selectExpr(
+        "*", "'JFK' AS dep_iata", "explode(array_repeat('landed', count)) AS flight_status"
+    )
+    found = change_points.change_points(flights)
     found = sorted(rows_of(found, "airline", "change", "change_date"))
     planted = {"entered": 410, "grew": 500, "left": 150, "shrank": 290}
     assert [row[:2] for row in found] == [(name, name) for name in planted]

@@ -116,7 +116,7 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
     assert bag(connected_components(table)) == Counter(expected)
 
 
-@pytest.mark.parametrize("reach, bits", [(40, 16), (3000, 3), (2**63 - 1, 16)])
+@pytest.mark.parametrize("reach, bits", [(40, 16), (3000, 3), (3000, 7), (2**63 - 1, 7)])
 def test_neighbours_do_not_depend_on_where_runs_end(spark, reach, bits):
     chance = random.Random(reach)
     least = -reach if reach > 2**32 else 0

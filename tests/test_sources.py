@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from airside.model import DATE, INT, SILVER, TEXT, columns
+from airside.session import using_settings
 from airside.sources import csv, files, storage
 from airside.sources.dated import GRAIN_SETTING, DatedTable, periods_in
 from airside.sources.star import read_star
@@ -100,6 +101,13 @@ def test_a_rewrite_that_stops_after_dropping_old_files_loses_nothing(spark, tmp_
     assert values_in(table) == [1, 2, 3, 4]
 
 
+def test_a_table_in_another_layout_is_not_merged_into(spark, tmp_path):
+    table = DatedTable(spark, str(tmp_path / "events"), EVENTS)
+    events(table, ("2024-01-05", 1)).write.parquet(table.path)
+    with pytest.raises(ValueError, match="not partitioned"):
+        merge(table, ("2024-01-05", 1))
+
+
 def test_an_empty_table_still_tells_its_columns(spark, tmp_path):
     table = DatedTable(spark, str(tmp_path / "events"), EVENTS)
     table.overwrite(events(table))
@@ -114,6 +122,15 @@ def test_working_tables_go_to_the_folder_that_the_session_names(spark):
     assert not storage.exists(spark, folder)
 
 
+def test_settings_are_put_back_also_after_a_failure(spark):
+    before = spark.conf.getAll
+    changes = {"spark.sql.shuffle.partitions": "3", GRAIN_SETTING: "day"}
+    with pytest.raises(InterruptedError), using_settings(spark, changes):
+        assert changes.items() <= spark.conf.getAll.items()
+        raise InterruptedError
+    assert spark.conf.getAll == before
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=storage.CHECKPOINT_SETTING):
