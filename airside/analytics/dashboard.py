@@ -1,6 +1,8 @@
 """Dashboard tables, answered from the stored star."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,8 +45,12 @@ def _with_aircraft(facts: DataFrame, star: Star) -> DataFrame:
 def filtered_kpis(
     star: Star, selections: Mapping[str, Selection], airports: Sequence[str] = HOME_AIRPORTS
 ) -> DataFrame:
-    """Flights, cancellations and their rate for each named selection, all in one pass."""
-    facts = star_departures(star, airports)
+    """Flights, cancellations and their rate for each named selection.
+
+    One pass answers all of them, and reads only the months that some selection takes.
+    """
+    is_wanted = reduce(or_, (chosen.calendar_only().condition() for chosen in selections.values()))
+    facts = star_departures(star.pruned(is_wanted), airports)
     if any(selection.airlines for selection in selections.values()):
         facts = _with_airline(facts, star)
     if any(selection.needs_aircraft for selection in selections.values()):

@@ -5,64 +5,89 @@ not trimmed. ``quality.reconcile`` counts the flights that they miss for that re
 """
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airside.analytics.departures import first_of_month, summed
 from airside.functions import calendar
-from airside.functions.measures import percent, row_count
+from airside.functions.measures import percent
 from airside.functions.text import CANCELLED
 from airside.model import HOME_AIRPORTS
+from airside.sources.storage import checkpointed
 
+_KEYS = ("dep_iata", "airline_name", "flight_date")
 
-def _leaving(flights: DataFrame, airports: Sequence[str], key: str) -> DataFrame:
-    return flights.where(F.col("dep_iata").isin(*airports) & F.col(key).isNotNull())
+
+def _counts(flights: DataFrame, airports: Sequence[str]) -> DataFrame:
+    """What each departure adds to a mart; sums of such rows can stand in for them."""
+    return flights.where(F.col("dep_iata").isin(*airports)).select(
+        *_KEYS,
+        F.lit(1).alias("total_departures"),
+        F.col("dep_delay").alias("minutes"),
+        F.isnotnull("dep_delay").cast("int").alias("timed"),
+        F.lower("flight_status").eqNullSafe(CANCELLED).cast("int").alias("cancelled_flights"),
+    )
+
+
+def _rolled_up(counts: DataFrame, *keys: Column | str) -> DataFrame:
+    measures = summed("total_departures", "minutes", "timed", "cancelled_flights")
+    return counts.groupBy(*keys).agg(*measures)
 
 
-def _kpis(flights: DataFrame, airports: Sequence[str], key: str) -> DataFrame:
-    counts = (
-        _leaving(flights, airports, key)
-        .groupBy(key)
-        .agg(
-            row_count("total_departures"),
-            F.avg("dep_delay").alias("average_departure_delay"),
-            F.count_if(F.lower("flight_status") == CANCELLED).alias("cancelled_flights"),
-        )
+def _kpis(key: str, counts: DataFrame) -> DataFrame:
+    return _rolled_up(counts.where(F.isnotnull(key)), key).select(
+        key,
+        "total_departures",
+        F.try_divide("minutes", "timed").alias("average_departure_delay"),
+        "cancelled_flights",
+        percent("cancelled_flights", "total_departures").alias("cancellation_rate"),
     )
-    return counts.withColumn("cancellation_rate", percent("cancelled_flights", "total_departures"))
+
+
+def _by_month(counts: DataFrame) -> DataFrame:
+    months = _rolled_up(counts.where(F.isnotnull("flight_date")), first_of_month())
+    return months.select(calendar.year_month("month").alias("year_month"), "total_departures")
+
+
+def _by_season_day(counts: DataFrame) -> DataFrame:
+    season = calendar.season("flight_date").alias("season")
+    day = calendar.weekday_name("flight_date").alias("day_of_week")
+    cells = _rolled_up(counts.where(F.isnotnull("flight_date")), season, day)
+    return cells.select("season", "day_of_week", "total_departures")
+
+
+_ROLL_UPS = {
+    "kpi_by_airport": partial(_kpis, "dep_iata"),
+    "kpi_by_airline": partial(_kpis, "airline_name"),
+    "flights_by_month": _by_month,
+    "flights_by_season_day": _by_season_day,
+}
+MARTS = tuple(_ROLL_UPS)
 
 
 def kpi_by_airport(flights: DataFrame, airports: Sequence[str] = HOME_AIRPORTS) -> DataFrame:
     """Departures, mean delay, cancellations and their rate for each airport."""
-    return _kpis(flights, airports, "dep_iata")
+    return _kpis("dep_iata", _counts(flights, airports))
 
 
 def kpi_by_airline(flights: DataFrame, airports: Sequence[str] = HOME_AIRPORTS) -> DataFrame:
     """The same for each spelling of an airline's name; flights without a name are left out."""
-    return _kpis(flights, airports, "airline_name")
+    return _kpis("airline_name", _counts(flights, airports))
 
 
 def flights_by_month(flights: DataFrame, airports: Sequence[str] = HOME_AIRPORTS) -> DataFrame:
     """Departures in each calendar month that has any."""
-    return (
-        _leaving(flights, airports, "flight_date")
-        .groupBy(F.trunc("flight_date", "month").alias("month"))
-        .agg(row_count("total_departures"))
-        .select(calendar.year_month("month").alias("year_month"), "total_departures")
-    )
+    return _by_month(_counts(flights, airports))
 
 
 def flights_by_season_day(flights: DataFrame, airports: Sequence[str] = HOME_AIRPORTS) -> DataFrame:
     """Departures by season and day of the week, all years pooled."""
-    season, day = calendar.season("flight_date"), calendar.weekday_name("flight_date")
-    return (
-        _leaving(flights, airports, "flight_date")
-        .groupBy(season.alias("season"), day.alias("day_of_week"))
-        .agg(row_count("total_departures"))
-    )
+    return _by_season_day(_counts(flights, airports))
 
 
-MARTS = {
-    mart.__name__: mart
-    for mart in (kpi_by_airport, kpi_by_airline, flights_by_month, flights_by_season_day)
-}
+def all_marts(flights: DataFrame, airports: Sequence[str] = HOME_AIRPORTS) -> dict[str, DataFrame]:
+    """The four marts by name, from a single pass over the flights."""
+    cells = checkpointed(_rolled_up(_counts(flights, airports), *_KEYS))
+    return {name: roll_up(cells) for name, roll_up in _ROLL_UPS.items()}

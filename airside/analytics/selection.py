@@ -35,6 +35,10 @@ class Selection:
     def needs_aircraft(self) -> bool:
         return bool(self.aircraft or self.aircraft_types)
 
+    def calendar_only(self) -> "Selection":
+        """This selection without its filters on airports, airlines and aircraft."""
+        return Selection(years=self.years, months=self.months, seasons=self.seasons)
+
     def condition(self) -> Column:
         """The test on labelled rows, which need only the columns that it filters on."""
         choices = [

@@ -6,20 +6,21 @@ are used to it; its marts are taken from Silver and don't suffer from the repeat
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airside.analytics.marts import MARTS
+from airside.analytics.marts import MARTS, all_marts
 from airside.functions import calendar
 from airside.functions.measures import row_count, total
 from airside.model import DATES, DELAY_COLUMNS, DIMENSIONS, FACT, TIME_COLUMNS
 from airside.operators.lookup import lookup
 from airside.operators.numbering import number_keys, number_rows
-from airside.operators.parallel import for_each
+from airside.operators.parallel import for_each, together
+from airside.operators.sizing import spread
 from airside.plans.dimensions import airport_mentions, build_dimension
 from airside.plans.silver import read_silver
 from airside.sources import storage
@@ -62,19 +63,24 @@ def entries(flights: DataFrame) -> dict[str, DataFrame]:
     return found
 
 
+def _unlinked_fact(flights: DataFrame) -> DataFrame:
+    return spread(flights.select("flight_date", *[source.key for source in LOOKUPS], *MEASURES))
+
+
 def wide_fact(flights: DataFrame, folder: str) -> DataFrame:
     """The name-keyed fact with the entries it matched spelled out, numbered in ``folder``."""
     distinct = entries(flights)
     found = for_each(flights.sparkSession, lambda n: storage.checkpointed(distinct[n]), distinct)
-    fact = flights.select("flight_date", *[source.key for source in LOOKUPS], *MEASURES)
+    fact = _unlinked_fact(flights)
     for source in LOOKUPS:
         fact = lookup(fact, found[source.dimension].toDF(*source.columns), [source.key])
     matched = [name for source in LOOKUPS for name in source.columns]
     return number_rows(fact, FACT.id, folder).select(FACT.id, "flight_date", *matched, *MEASURES)
 
 
-def _dimension(flights: DataFrame, name: str) -> DataFrame:
-    if name != "date":
+def _dimension(flights: DataFrame, table: str) -> DataFrame:
+    if table != DATES.name:
+        name = table.removeprefix("dim_")
         rows = entries(flights)[name]
         return number_keys(rows, f"{name}_id", rows.columns).select(f"{name}_id", *rows.columns)
     return build_dimension(flights.dropna(subset="flight_date"), DATES).select(
@@ -90,7 +96,8 @@ def _dimension(flights: DataFrame, name: str) -> DataFrame:
 
 
 def _linked_fact(flights: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    fact = lookup(flights, tables["dim_date"].select(DATES.id, "flight_date"), ["flight_date"])
+    dates = tables[DATES.name].select(DATES.id, "flight_date")
+    fact = lookup(_unlinked_fact(flights), dates, ["flight_date"])
     for source in LOOKUPS:
         members = tables[f"dim_{source.dimension}"].toDF(f"{source.name}_id", *source.columns)
         fact = lookup(fact, members.select(f"{source.name}_id", source.key), [source.key])
@@ -101,15 +108,18 @@ def build_gold_layer(spark: SparkSession, silver: str, gold: str) -> DataFrame:
     """Write four dimensions, their fact and four marts; return what each table holds as stored."""
     flights = read_silver(spark, silver)
 
-    def store(name: str) -> DataFrame:
-        rows = MARTS[name](flights) if name in MARTS else _dimension(flights, name[len("dim_") :])
-        return storage.stored(rows, f"{gold}/{name}")
+    def store(build: Callable[[str], DataFrame], names: Sequence[str]) -> dict[str, DataFrame]:
+        return for_each(spark, lambda name: storage.stored(build(name), f"{gold}/{name}"), names)
 
-    tables = for_each(spark, store, [*(dimension.name for dimension in DIMENSIONS), *MARTS])
+    dimensions, marts = together(
+        spark,
+        lambda: store(partial(_dimension, flights), [dimension.name for dimension in DIMENSIONS]),
+        lambda: store(all_marts(flights).get, MARTS),
+    )
     with storage.working_folder(spark, "facts") as folder:
-        fact = _linked_fact(flights, tables)
+        fact = _linked_fact(flights, dimensions)
         numbered = number_rows(fact, FACT.id, folder).select(FACT.id, *fact.columns)
-        tables[FACT.name] = storage.stored(numbered, f"{gold}/{FACT.name}")
+        tables = dimensions | marts | {FACT.name: storage.stored(numbered, f"{gold}/{FACT.name}")}
     log.info("wrote %d tables to %s", len(tables), gold)
 
     def measured(name: str) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airside.analytics.marts import MARTS
+from airside.analytics.marts import all_marts
 from airside.functions import text
 from airside.functions.measures import row_count, total
 from airside.model import DATE_LINK, FACT_SOURCES, HOME_AIRPORTS, LINKS
@@ -37,7 +37,7 @@ def reconcile_marts(
     the flights that all marts miss because the airport's code is padded or in lower case.
     """
     if marts is None:
-        marts = {name: build(flights, airports) for name, build in MARTS.items()}
+        marts = all_marts(flights, airports)
     is_source = F.col("dep_iata").isin(*airports)
     is_variant = ~is_source & text.code("dep_iata").isin(*airports)
     expectations = [

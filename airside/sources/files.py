@@ -1,4 +1,4 @@
-"""Folder trees of named files: listed, written and read by tasks, never by one machine.
+"""Folder trees of named files: listed, written and read by many tasks at once.
 
 A file is stored under its own name. Only what Spark would hide or a file system would misread is
 percent-escaped: a colon, and a dot, underscore or slash that starts a path segment. That also
@@ -88,7 +88,7 @@ def list_paths(spark: SparkSession, folder: str, budget: int = ENTRIES_PER_TASK)
     entries is spent are shared out among the tasks of a further pass.
     """
     listing = storage.no_rows(spark, LANDED_BLOBS)
-    if not storage.children(spark, folder):
+    if not storage.has_entries(spark, folder):
         return listing
     walk = partial(_walk, storage.as_uri(spark, folder), budget)
     pending = spark.range(1, numPartitions=1).select(F.lit("").alias("name"))

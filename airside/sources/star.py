@@ -2,11 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from airside.functions.calendar import year_month
 from airside.functions.text import standard_name
-from airside.model import FACT, STAR_TABLES, StarTable
+from airside.model import DATES, FACT, STAR_TABLES, StarTable
 from airside.sources import storage
+from airside.sources.dated import PERIOD
 
 
 def table_name(entry: str) -> str:
@@ -39,12 +42,22 @@ class Star:
     names: dict[StarTable, str]
 
     def __getitem__(self, table: StarTable) -> DataFrame:
-        return self.tables[table]
+        return self.tables[table].selectExpr(*table.schema.names)
+
+    def pruned(self, is_wanted: Column) -> "Star":
+        """The star without the fact's periods in whose month no ``flight_date`` is wanted."""
+        facts = self.tables[FACT]
+        if PERIOD not in facts.columns:
+            return self
+        days = self[DATES].select(F.col("full_date").alias("flight_date")).where(is_wanted)
+        months = [month for (month,) in days.select(year_month("flight_date")).distinct().collect()]
+        month_of_period = F.substring(F.col(PERIOD).cast("string"), 1, len("yyyy-MM"))
+        return Star(self.tables | {FACT: facts.where(month_of_period.isin(months))}, self.names)
 
 
 def read_star_table(spark: SparkSession, path: str, table: StarTable) -> DataFrame:
-    """Read one table of the star with its declared schema."""
-    return spark.read.schema(table.schema).parquet(path).select(*table.schema.names)
+    """Read one table of the star with its declared schema, and its ``period`` if it has one."""
+    return spark.read.schema(table.schema).parquet(path)
 
 
 def read_star(spark: SparkSession, folder: str) -> Star:

@@ -44,6 +44,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def has_entries(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder exists and holds anything."""
+    file_system, location = _locate(spark, folder)
+    return file_system.isDirectory(location) and file_system.listStatusIterator(location).hasNext()
+
+
 def refuse_overlap(spark: SparkSession, source: str, target: str) -> None:
     """Fail if writing ``target`` would replace ``source``, which Spark would do before reading."""
     if f"{qualified(spark, source)}/".startswith(f"{qualified(spark, target)}/"):

@@ -7,6 +7,7 @@ import pytest
 from airside.analytics import airlines, dashboard, report
 from airside.analytics.selection import Selection
 from airside.plans import name_keyed, silver, star
+from airside.sources.dated import GRAIN_SETTING
 from airside.sources.star import read_star
 from tests.support import day, flight, flights_frame, rows_of
 
@@ -87,6 +88,20 @@ def test_silver_and_both_gold_layouts_tell_the_same(spark, tmp_path):
     assert rows_of(kpis) == [("summer", 1, 0, 0.0), ("none", 0, 0, None)]
 
 
+@pytest.mark.parametrize("grain", ["month", "day"])
+def test_the_dashboard_reads_only_the_selected_months(spark, tmp_path, setting, grain):
+    setting(GRAIN_SETTING, grain)
+    rows = [flight(flight_date=day(date)) for date in ("2023-07-01", "2024-01-31", "2024-03-05")]
+    silver.write_silver(flights_frame(spark, rows), f"{tmp_path}/silver")
+    star.build_star(spark, f"{tmp_path}/silver", f"{tmp_path}/star")
+    # Corrupted on purpose, so that reading it would fail.
+    [march] = tmp_path.glob("star/fact_flights/period=2024-03*/*.parquet")
+    march.write_text("unreadable")
+    selections = {"winter": Selection(seasons=["Winter"]), "2023": Selection(years=[2023])}
+    kpis = dashboard.filtered_kpis(read_star(spark, f"{tmp_path}/star"), selections)
+    assert rows_of(kpis, "selection", "total_flights") == [("winter", 1), ("2023", 1)]
+
+
 @pytest.mark.parametrize("minutes, mean", [(5, 0.12), (107, 2.68)])
 def test_headline_figures_round_half_to_even(spark, minutes, mean):
     flights = flights_frame(spark, [flight(dep_delay=minutes)] + [flight()] * 39)

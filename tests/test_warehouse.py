@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from airside.analytics.marts import MARTS
+from airside.analytics import marts
 from airside.catalog import QUERIES
 from airside.model import AIRLINES, BUCKET_OBJECTS, DATES, DIMENSIONS, FACT, LINKS, STAR_TABLES
 from airside.operators.sizing import BROADCAST_SETTING
@@ -88,8 +88,8 @@ def test_the_name_keyed_layout_is_stored_with_ids_that_resolve(spark, tmp_path):
     assert sorted(rows_of(fact, FACT.id)) == [(1,), (2,), (3,), (4,), (5,)]
     assert bag(fact, "date_id", "airline_id") == Counter([(1, None), *[(2, 1), (2, 2)] * 2])
     assert sorted(rows_of(dates, "date_id", "day_of_week")) == [(1, "Wednesday"), (2, "Tuesday")]
-    for name, build in MARTS.items():
-        assert_same_table(spark.read.parquet(f"{gold}/{name}"), build(flights))
+    for name in marts.MARTS:
+        assert_same_table(spark.read.parquet(f"{gold}/{name}"), getattr(marts, name)(flights))
 
 
 def test_publishing_again_gives_the_same_warehouse(spark, odd_dir, tmp_path):
