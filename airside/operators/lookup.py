@@ -1,6 +1,6 @@
 """Join many rows to a lookup table, however large the table and however hot the keys."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -28,7 +28,10 @@ def lookup(
     with hot keys (null among them) salted. The check may read the table once more, so it should
     be a stored or checkpointed one.
     """
-    keys = {name: f"_key_{name}" for name in on}
+    # More underscores than any given column starts with, so that no name can clash.
+    names = [*rows.columns, *table.columns]
+    own = "_" * (1 + max(len(name) - len(name.lstrip("_")) for name in names))
+    keys = {name: f"{own}key_{name}" for name in on}
     types = {column.name: column.dataType for column in rows.schema}
     table = table.withColumns({name: F.col(name).try_cast(types[name]) for name in on})
     table = table.withColumnsRenamed(keys)
@@ -39,33 +42,26 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), reduce(and_, matches), how).drop(*keys.values())
 
-    salts = _salts_of_hot_keys(rows, on)
-    # A row's values and input partition are the same when its task is retried, unlike a random
-    # number. The partition spreads even exact copies.
-    values = [f"`{name}`" for name in rows.columns]
-    own_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *values), F.col("_salts"))
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    salted_rows = _salted(rows, on, salts, "_row_salt", own_salt)
-    salted_table = _salted(table, list(keys.values()), salts, "_table_salt", every_salt)
-    condition = reduce(and_, matches, F.col("_row_salt") == F.col("_table_salt"))
+    key_hash, n_salts = f"{own}hash", f"{own}salts"
+    row_salt, table_salt = f"{own}row_salt", f"{own}table_salt"
+    salts = F.broadcast(_salts_of_hot_keys(rows, on).toDF(key_hash, n_salts))
+
+    def salted(side: DataFrame, key: Iterable[str], name: str, salt: Column) -> DataFrame:
+        counted = side.withColumn(key_hash, F.xxhash64(*key)).join(salts, key_hash, "left")
+        return counted.fillna(1, n_salts).withColumn(name, salt).drop(key_hash, n_salts)
+
+    # A row's input partition is the same when its task is retried, unlike a random number. It
+    # spreads even exact copies, and needs none of the row's columns to be read.
+    salted_rows = salted(rows, on, row_salt, F.spark_partition_id() % F.col(n_salts))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col(n_salts) - 1))
+    salted_table = salted(table, keys.values(), table_salt, every_salt)
+    condition = reduce(and_, matches, F.col(row_salt) == F.col(table_salt))
     joined = salted_rows.join(salted_table.hint("merge"), condition, how)
-    return joined.drop("_row_salt", "_table_salt", *keys.values())
+    return joined.drop(row_salt, table_salt, *keys.values())
 
 
 def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Salts in proportion to each key's share of the rows; fewer than ``SPREAD`` keys need any."""
-    counts = checkpointed(rows.groupBy(F.xxhash64(*keys).alias("_hash")).agg(row_count("_rows")))
-    salts = F.ceil(F.col("_rows") * SPREAD / counts.agg(F.sum("_rows")).scalar()).cast("int")
-    return checkpointed(counts.select("_hash", salts.alias("_salts")).where(F.col("_salts") > 1))
-
-
-def _salted(
-    rows: DataFrame, keys: Sequence[str], salts: DataFrame, name: str, salt: Column
-) -> DataFrame:
-    return (
-        rows.withColumn("_hash", F.xxhash64(*keys))
-        .join(F.broadcast(salts), "_hash", "left")
-        .fillna(1, "_salts")
-        .withColumn(name, salt)
-        .drop("_hash", "_salts")
-    )
+    counts = checkpointed(rows.groupBy(F.xxhash64(*keys).alias("hash")).agg(row_count("rows")))
+    salts = F.ceil(F.col("rows") * SPREAD / counts.agg(F.sum("rows")).scalar()).cast("int")
+    return checkpointed(counts.select("hash", salts.alias("salts")).where(F.col("salts") > 1))

@@ -51,6 +51,14 @@ def number_keys(
     return numbered.withColumn(name, F.col(name) + after)
 
 
+def number_in_order(rows: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
+    """Number rows from 1 in the given order, by ranges that are sorted side by side."""
+    ranges = storage.checkpointed(
+        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    )
+    return with_running_total(ranges, name, F.lit(1), F.col("_range"), order).drop("_range")
+
+
 def number_stored_rows(scan: DataFrame, name: str, after: int = 0) -> DataFrame:
     """Give the rows of a Parquet table, copies too, the ids that follow ``after``.
 

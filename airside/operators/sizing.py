@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from airside.functions.measures import total
 
@@ -24,10 +25,22 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def measured_bytes(table: DataFrame) -> int:
-    """The memory that a flat table needs as the build side of a join, found by reading it."""
-    fixed = _BYTES_PER_ROW + _BYTES_PER_FIELD * len(table.columns)
-    texts = [f"nvl(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind == "string"]
-    return table.agg(total(F.expr(" + ".join([f"{fixed}L", *texts])))).collect()[0][0]
+    """The memory that a table needs as the build side of a join, found by reading it."""
+    sizes = [_bytes_of(f"`{column.name}`", column.dataType) for column in table.schema]
+    return table.agg(total(F.expr(" + ".join([f"{_BYTES_PER_ROW}L", *sizes])))).collect()[0][0]
+
+
+def _bytes_of(value: str, kind: DataType) -> str:
+    """SQL for the size of a value, with all that is nested in it."""
+    parts = []
+    if isinstance(kind, StringType | BinaryType):
+        parts = [f"nvl(octet_length({value}), 0)"]
+    elif isinstance(kind, StructType):
+        parts = [_bytes_of(f"{value}.`{field.name}`", field.dataType) for field in kind]
+    elif isinstance(kind, ArrayType):
+        item = _bytes_of("item", kind.elementType)
+        parts = [f"nvl(aggregate({value}, 0L, (so_far, item) -> so_far + {item}), 0)"]
+    return " + ".join([f"{_BYTES_PER_FIELD}L", *parts])
 
 
 def fits_broadcast(table: DataFrame) -> bool:

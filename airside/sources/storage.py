@@ -122,6 +122,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def release_shuffles(rows: DataFrame) -> None:
+    """Free the shuffle files behind checkpointed rows now, not at Spark's next clean-up."""
+    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+
+
 def stored(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as a Parquet table, replacing an older one, and read that table back."""
     rows.write.mode("overwrite").parquet(path)
