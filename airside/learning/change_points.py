@@ -8,6 +8,9 @@ The month factors absorb seasons, also those of airlines that fly only in summer
 show against the same months of another year. The exposure is the airport's traffic that day against
 the weeks around it; it absorbs weekdays and outages, and days without any data don't count at all.
 Steps are added while they explain enough; those undone within a year are not reported.
+
+A history of about a year or less cannot tell a step from a season. It is searched without month
+factors, and its steps are reported as unconfirmed.
 """
 
 from collections.abc import Sequence
@@ -15,12 +18,12 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airside.analytics.departures import departures, volume
 from airside.functions.measures import percent
-from airside.model import HOME_AIRPORTS
+from airside.model import FLIGHT_KEY, HOME_AIRPORTS
 from airside.operators.sizing import spread
 from airside.sources.storage import checkpointed
 
@@ -28,9 +31,6 @@ from airside.sources.storage import checkpointed
 MIN_STRETCH = 56
 LASTING_DAYS = 365
 
-# An airline that was seen on fewer days than this only visited; it had no traffic to change.
-MIN_ACTIVE_DAYS = 10
-
 # Twice the gain in log-likelihood that a step needs. Chance alone gets there in less than one of a
 # thousand steady series of two years.
 MIN_EVIDENCE = 24.0
@@ -45,10 +45,8 @@ MIN_RATIO = 1.25
 # A level below this share of the other one counts as no service.
 TRACE = 0.05
 
-# A day's exposure is its traffic against the median of this many days around it. Beyond the
-# greatest credible one, the day was loaded many times over and is left out.
+# A day's exposure is its traffic against the median of this many days around it.
 USUAL_DAYS = 29
-MAX_EXPOSURE = 5
 
 # Pairs of steps are tried on this many evenly spaced days, and then moved to their best places.
 PAIR_GRID = 60
@@ -57,7 +55,7 @@ FITTING_PASSES = 15
 
 _CHANGES = (
     "airport string, airline string, day int, daily_before double, daily_after double,"
-    " evidence double"
+    " evidence double, is_confirmed boolean"
 )
 
 
@@ -126,7 +124,9 @@ def _lasting_changes(calendars: dict[str, pd.DataFrame], daily: pd.DataFrame) ->
     airport, airline = daily[["airport", "airline"]].iloc[0]
     days = calendars[airport]
     counts = daily.set_index("day")["departures"].reindex(days["day"], fill_value=0)
-    series = _Series(counts.to_numpy(float), days["exposure"].to_numpy(), days["month"].to_numpy())
+    has_seasons = days["day_of_year"].duplicated().sum() >= MIN_STRETCH
+    month = days["month"].to_numpy() if has_seasons else np.ones(len(days), int)
+    series = _Series(counts.to_numpy(float), days["exposure"].to_numpy(), month)
     edges = series.find_edges()
     levels = series.daily_levels(edges)
     starts, ends = days["day"].to_numpy()[edges[:-1]], days["day"].to_numpy()[edges[1:] - 1]
@@ -139,43 +139,39 @@ def _lasting_changes(calendars: dict[str, pd.DataFrame], daily: pd.DataFrame) ->
         is_large = max(before, after) >= MIN_RATIO * min(before, after)
         evidence = series.evidence(edges, np.delete(edges, index))
         if is_lasting and is_large and evidence >= MIN_EVIDENCE:
-            changes.append((airport, airline, starts[index], before, after, evidence))
-    return pd.DataFrame(changes, columns=range(6))
+            changes.append((airport, airline, starts[index], before, after, evidence, has_seasons))
+    return pd.DataFrame(changes, columns=range(7))
 
 
 def _calendars(daily: DataFrame) -> dict[str, pd.DataFrame]:
     """Each airport's days with data, in order, with their month and exposure."""
     totals = daily.groupBy("airport", "day").agg(F.sum("departures").alias("everyone"))
-    dated = totals.withColumn("month", F.month(F.date_from_unix_date("day")))
+    date = F.date_from_unix_date("day")
+    dated = totals.withColumns({"month": F.month(date), "day_of_year": F.dayofyear(date)})
     calendars = {}
     for airport, days in dated.toPandas().sort_values("day").groupby("airport"):
         usual = days["everyone"].rolling(USUAL_DAYS, min_periods=1, center=True).median()
-        exposure = days["everyone"] / usual
-        calendars[airport] = days.assign(exposure=exposure)[exposure <= MAX_EXPOSURE]
+        calendars[airport] = days.assign(exposure=days["everyone"] / usual)
     return calendars
 
 
 def change_points(flights: DataFrame, airports: Sequence[str] = HOME_AIRPORTS) -> DataFrame:
     """One row per lasting change, with departures per day before and after, net of seasons.
 
-    ``change`` is entered, left, grew or shrank. A task sees one airline's daily counts at one
-    airport, and the airports' calendars, which hold one row per day, travel with it.
+    ``change`` is entered, left, grew or shrank. A flight counts once by its key, however often it
+    was loaded. A task sees one airline's daily counts at one airport, and the airports' calendars,
+    which hold one row per day, travel with it.
     """
     day = F.unix_date("flight_date").alias("day")
-    daily = checkpointed(volume(departures(flights, airports), "airport", "airline", day))
+    once = departures(flights, airports).select("airport", "airline", *FLIGHT_KEY).distinct()
+    daily = checkpointed(volume(once, "airport", "airline", day))
     calendars = _calendars(daily)
 
     def search(series: pd.DataFrame) -> pd.DataFrame:
         return _lasting_changes(calendars, series)
 
     series = ["airport", "airline"]
-    changes = (
-        spread(daily, *series)
-        .withColumn("active_days", F.count("*").over(Window.partitionBy(*series)))
-        .where(F.col("active_days") >= MIN_ACTIVE_DAYS)
-        .groupBy(*series)
-        .applyInPandas(search, _CHANGES)
-    )
+    changes = spread(daily, *series).groupBy(*series).applyInPandas(search, _CHANGES)
     before, after = F.col("daily_before"), F.col("daily_after")
     change = (
         F.when(before < after * TRACE, "entered")
@@ -192,4 +188,5 @@ def change_points(flights: DataFrame, airports: Sequence[str] = HOME_AIRPORTS) -
         after,
         F.when(change != "entered", percent(after - before, before)).alias("change_pct"),
         "evidence",
+        "is_confirmed",
     )

@@ -24,7 +24,6 @@ from airside.sources.storage import checkpointed
 CATEGORIES = ("airport", "carrier", "hour", "month")
 HASH_WIDTH = 1 << 14
 MAX_PASSES = 30
-BUSY_QUANTILE = 0.99
 
 # Each category's effect is pulled toward zero as if by a normal prior of this spread.
 RISK_PRIOR_LOG_ODDS = 0.5
@@ -56,18 +55,13 @@ def _split(flights: DataFrame, cutoff: datetime.date) -> tuple[DataFrame, DataFr
 def _weighted_cells(past: DataFrame, label: Column) -> tuple[DataFrame, int, float]:
     """The mean label and weight of each combination of categories, and those of all together.
 
-    A day weighs as much as its flights, but no more than a very busy one. Otherwise a record that
-    was loaded many times over would outweigh all others.
+    Every flight weighs the same, and counts once by its key however often it was loaded.
     """
-    by_day = past.groupBy(*CATEGORIES, "flight_date")
-    daily = checkpointed(by_day.agg(F.avg(label).alias("label"), row_count("flights")))
-    very_busy = daily.agg(F.percentile_approx("flights", BUSY_QUANTILE)).scalar()
-    weighted = daily.withColumn("weight", F.least("flights", very_busy))
-
+    flights = past.groupBy(*CATEGORIES, *FLIGHT_KEY).agg(F.avg(label).alias("label"))
+    cells = flights.groupBy(*CATEGORIES).agg(row_count("weight"), F.avg("label").alias("label"))
+    cells = checkpointed(cells)
     mean = F.try_divide(F.sum(F.col("label") * F.col("weight")), F.sum("weight"))
-    pooled = [total("weight").alias("weight"), or_zero(mean).alias("label")]
-    cells = checkpointed(weighted.groupBy(*CATEGORIES).agg(*pooled))
-    return _with_features(cells), *cells.agg(*pooled).first()
+    return _with_features(cells), *cells.agg(total("weight"), or_zero(mean)).first()
 
 
 def _as_outcomes(cells: DataFrame) -> DataFrame:

@@ -14,9 +14,8 @@ from airside.operators.spines import labels, zero_filled
 
 HORIZON_DAYS = 28
 
-# A day's weight in the fit halves with every year of its age; after ten it no longer counts.
+# A day's weight in the fit halves with every year of its age.
 HALF_LIFE_DAYS = 365
-MEMORY_DAYS = 10 * HALF_LIFE_DAYS
 
 # A longer run of days without a flight is taken for a gap in the feed, however small the airport.
 LONGEST_SILENCE = 21
@@ -33,8 +32,9 @@ PRIOR_SPREAD = 0.15
 NEWTON_STEPS = 25
 
 
-def _design(dates: pd.DatetimeIndex, years: np.ndarray) -> np.ndarray:
-    weekdays, months = np.eye(7)[dates.dayofweek], np.eye(12)[dates.month - 1]
+def _design(dates: np.ndarray, years: np.ndarray) -> np.ndarray:
+    weekdays = np.eye(7)[dates.astype(int) % 7]
+    months = np.eye(12)[dates.astype("datetime64[M]").astype(int) % 12]
     return np.column_stack([np.ones(len(dates)), years, weekdays, months])
 
 
@@ -50,11 +50,11 @@ def _fit_poisson(design: np.ndarray, counts: np.ndarray, weights: np.ndarray) ->
     return effects
 
 
-def _is_covered(counts: np.ndarray) -> np.ndarray:
-    """Which days the feed can be trusted on: those from its first flight, but for long silences."""
-    silence = np.cumsum(counts > 0)
-    is_brief = np.bincount(silence)[silence] <= LONGEST_SILENCE
-    return (counts > 0) | (is_brief & (silence > 0))
+def _covered_days(seen: np.ndarray, longest_silence: int) -> np.ndarray:
+    """The offsets that the feed can be trusted on: those ``seen``, and the brief silences after."""
+    gaps = np.diff(seen, append=0)
+    lengths = np.where(gaps <= longest_silence, gaps, 1)
+    return np.repeat(seen - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
 
 
 def _is_faulty(counts: np.ndarray, expected: np.ndarray) -> np.ndarray:
@@ -64,22 +64,22 @@ def _is_faulty(counts: np.ndarray, expected: np.ndarray) -> np.ndarray:
     return is_far & (np.abs(np.sqrt(counts) - np.sqrt(expected)) > 2)
 
 
-def _extend(counts: np.ndarray, start: datetime.date, days: int) -> np.ndarray:
-    """Forecast the ``days`` from ``start``, given the counts of the days that lead up to it."""
-    if not counts.any():
+def _extend(history: pd.Series, start: datetime.date, days: int) -> np.ndarray:
+    """Forecast the ``days`` from ``start``, given the covered days' counts by their offset."""
+    if history.empty:
         return np.zeros(days)
-    offsets = np.arange(-len(counts), days)
-    design = _design(pd.Timestamp(start) + pd.to_timedelta(offsets, "D"), offsets / 365)
-    past, future = np.split(design, [len(counts)])
-    age_weights = 0.5 ** (-offsets[: len(counts)] / HALF_LIFE_DAYS)
-
-    is_covered = _is_covered(counts)
-    covered = pd.Series(counts).where(is_covered)
-    expected = covered.rolling(USUAL_DAYS, min_periods=1, center=True).median().to_numpy()
+    counts, offsets = history.to_numpy(float), np.append(history.index, range(days))
+    # Nothing is known of a gap, so however long it is, the trend and ageing run on for one year.
+    elapsed = np.cumsum(np.minimum(np.diff(offsets, prepend=offsets[0]), HALF_LIFE_DAYS))
+    elapsed -= elapsed[len(counts)]
+    past, future = np.split(_design(np.datetime64(start) + offsets, elapsed / 365), [len(counts)])
+    age_weights = 0.5 ** (-elapsed[: len(counts)] / HALF_LIFE_DAYS)
+
+    expected = history.rolling(USUAL_DAYS, min_periods=1, center=True).median().to_numpy()
     for _ in range(2):
-        used = is_covered & ~_is_faulty(counts, expected)
+        used = ~_is_faulty(counts, expected)
         if not counts[used].any():
-            used = is_covered
+            used[:] = True
         effects = _fit_poisson(past[used], counts[used], age_weights[used])
         expected = np.exp(past @ effects)
     recent = np.flatnonzero(used)[-RECENT_DAYS:]
@@ -87,16 +87,19 @@ def _extend(counts: np.ndarray, start: datetime.date, days: int) -> np.ndarray:
     return level * np.exp(future @ effects)
 
 
-def _forecast_airport(start: datetime.date, days: int, daily: pd.DataFrame) -> pd.DataFrame:
+def _forecast_airport(
+    daily: pd.DataFrame, start: datetime.date, days: int, longest_silence: int
+) -> pd.DataFrame:
     """One airport's forecast and true counts, from its departures by ``offset`` from ``start``."""
     by_offset = daily.set_index("offset")["departures"]
-    history = by_offset.reindex(range(-MEMORY_DAYS, 0), fill_value=0)
+    seen = np.sort(by_offset.index[by_offset.index < 0])
+    history = by_offset.reindex(_covered_days(seen, longest_silence), fill_value=0)
     return pd.DataFrame(
         {
             "airport": daily["airport"].iloc[0],
             "offset": range(days),
             "departures": by_offset.reindex(range(days), fill_value=0).to_numpy(),
-            "forecast": _extend(history.to_numpy(float), start, days),
+            "forecast": _extend(history, start, days),
         }
     )
 
@@ -106,10 +109,12 @@ def daily_forecast(
     start: datetime.date,
     days: int = HORIZON_DAYS,
     airports: Sequence[str] = HOME_AIRPORTS,
+    longest_silence: int = LONGEST_SILENCE,
 ) -> DataFrame:
     """Forecast the ``days`` from ``start`` using only earlier flights, next to the true counts.
 
-    Spark counts the flights by day; the task that fits an airport sees just those counts.
+    Spark counts the flights by day; the task that fits an airport sees just those counts, of all
+    years. More than ``longest_silence`` days without a flight are a gap in the feed, not zeros.
     """
     offset = F.datediff("flight_date", F.lit(start)).alias("offset")
     relevant = departures(flights, airports).where(
@@ -117,7 +122,7 @@ def daily_forecast(
     )
 
     def extend(daily: pd.DataFrame) -> pd.DataFrame:
-        return _forecast_airport(start, days, daily)
+        return _forecast_airport(daily, start, days, longest_silence)
 
     by_airport = volume(relevant, "airport", offset).groupBy("airport")
     forecasts = by_airport.applyInPandas(

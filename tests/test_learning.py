@@ -1,6 +1,7 @@
 """The models on held-out flights: of the sample tables, and made up with known patterns."""
 
 import datetime
+import itertools
 import math
 
 import numpy as np
@@ -14,6 +15,7 @@ from tests.support import bag, day, flight, flights_frame, rows_of, utc
 
 FIRST_DAY, PAST, FUTURE = day("2023-01-01"), day("2024-03-05"), day("2024-07-01")
 LEFT = utc("2024-03-05T10:10")
+CODES = itertools.count(100)
 STRANGER = {"airline_name": None, "airline_iata": None, "flight_iata": None, "dep_scheduled": None}
 
 
@@ -22,14 +24,30 @@ def area_under_curve(scores, outcomes):
     return (scores.rank()[outcomes].sum() - hits * (hits + 1) / 2) / (hits * misses)
 
 
+def several(count, **values):
+    """Flights that are alike but for their codes."""
+    return [flight(flight_iata=f"KT{next(CODES)}", **values) for _ in range(count)]
+
+
 def daily_flights(counts, **values):
     """As many flights as ``counts`` says for each day from the first."""
     rows = []
     for offset, count in enumerate(counts):
-        rows += [flight(flight_date=FIRST_DAY + datetime.timedelta(offset), **values)] * count
+        rows += several(count, flight_date=FIRST_DAY + datetime.timedelta(offset), **values)
     return rows
 
 
+def counted_flights(spark, counts):
+    """Departures from JFK under codes of their own, from rows of date, airline and count."""
+    days = spark.createDataFrame(counts, "flight_date date, airline_name string, count int")
+    return days.selectExpr(
+        "*",
+        "'JFK' AS dep_iata",
+        "timestamp(NULL) AS dep_scheduled",
+        "posexplode(array_repeat('landed', count)) AS (flight_iata, flight_status)",
+    )
+
+
 class TestOnHeldOutSampleFlights:
     @pytest.fixture
     def run(self, spark, sample):
@@ -74,9 +92,9 @@ def test_every_later_flight_gets_an_answer_however_odd(spark, data_dir):
 
 
 def test_risk_and_delay_are_learned_from_the_past_alone(spark):
-    past = [flight(flight_date=PAST, dep_actual=LEFT, dep_delay=5)] * 300
-    past += [flight(flight_date=PAST, dep_actual=LEFT, dep_delay=65, airline_iata="EM")] * 200
-    past += [flight(flight_date=PAST, flight_status="cancelled", airline_iata=" em")] * 100
+    past = several(300, flight_date=PAST, dep_actual=LEFT, dep_delay=5)
+    past += several(200, flight_date=PAST, dep_actual=LEFT, dep_delay=65, airline_iata="EM")
+    past += several(100, flight_date=PAST, flight_status="cancelled", airline_iata=" em")
 
     def predictions(model, **outcome):
         later = [{}, {"airline_iata": "EM", "flight_iata": "EM1"}, STRANGER]
@@ -101,6 +119,14 @@ def test_a_flight_loaded_many_times_does_not_skew_the_risk(spark):
     assert 0.04 < risk < 0.12
 
 
+def test_a_busy_hour_of_distinct_flights_keeps_its_whole_weight(spark):
+    past = daily_flights([2] * 31, dep_actual=LEFT)
+    past += several(938, flight_date=FIRST_DAY, dep_actual=LEFT, dep_delay=100)
+    flights = flights_frame(spark, [*past, flight(flight_date=FUTURE, dep_actual=LEFT)])
+    [(delay,)] = rows_of(departure_models.expected_delay(flights, FUTURE), "expected_delay")
+    assert delay == pytest.approx(93.8)
+
+
 def test_a_past_without_variety_or_without_flights_still_predicts(spark):
     for past in ([], [flight(flight_date=PAST, dep_actual=LEFT, dep_delay=7)]):
         flights = flights_frame(spark, [*past, flight(flight_date=FUTURE, dep_actual=LEFT)])
@@ -137,6 +163,36 @@ def test_the_forecast_follows_trend_and_week_but_not_faults_or_the_future(spark)
     assert not days.query("airport != 'JFK'").forecast.any() and not days.departures.any()
 
 
+def test_history_older_than_ten_years_still_gives_a_forecast(spark):
+    counts = [(day("2013-01-01") + datetime.timedelta(n), "Kite Air", 11) for n in range(730)]
+    result = forecast.daily_forecast(counted_flights(spark, counts), day("2025-12-04"))
+    found = [value for (value,) in rows_of(result.where("airport = 'JFK'"), "forecast")]
+    assert found == pytest.approx([11] * 28, rel=0.02)
+
+
+def test_the_forecast_of_a_large_airport_is_within_seven_percent(spark):
+    offsets, chance = np.arange(731), np.random.default_rng(1)
+    pattern = np.exp(0.08 * offsets / 365) * np.where(offsets % 7 == 6, 0.8, 1)
+    pattern *= (1 + 0.1 * np.sin(offsets * 2 * np.pi / 365)) * chance.normal(1, 0.03, 731)
+    drawn = enumerate(chance.poisson(1100 * pattern).tolist())
+    counts = [(FIRST_DAY + datetime.timedelta(offset), "Kite Air", n) for offset, n in drawn]
+    result = forecast.daily_forecast(counted_flights(spark, counts), day("2024-12-04"))
+    days = result.where("airport = 'JFK'").toArrow().to_pandas()
+    assert days.departures.mean() >= 1000
+    assert (days.forecast - days.departures).abs().sum() <= 0.07 * days.departures.sum()
+
+
+def test_a_step_within_a_single_year_is_found_but_unconfirmed(spark):
+    ends = {"steady": day("2024-01-01"), "first": day("2023-07-01"), "ides": day("2023-07-15")}
+    dates = [FIRST_DAY + datetime.timedelta(offset) for offset in range(365)]
+    counts = [(date, name, 10) for name, end in ends.items() for date in dates if date < end]
+    found = change_points.change_points(counted_flights(spark, counts))
+    assert sorted(rows_of(found, "airline", "change", "change_date", "is_confirmed")) == [
+        ("first", "left", ends["first"], False),
+        ("ides", "left", ends["ides"], False),
+    ]
+
+
 @pytest.mark.parametrize("scale", [1, 8, 100])
 def test_only_lasting_changes_are_found_among_seasons_growth_gaps_and_copies(spark, scale):
     offsets = np.arange(731)
@@ -154,15 +210,13 @@ def test_only_lasting_changes_are_found_among_seasons_growth_gaps_and_copies(spa
         "shrank": np.where(offsets < 290, 8.0, 3.0),
     }
     chance = np.random.default_rng(scale)
-    counts = [(None, "steady", 1), (day("1900-01-01"), "steady", 1), (dates[367], "grew", 8000)]
+    counts = [(None, "steady", 1), (day("1900-01-01"), "steady", 1)]
     for name, level in levels.items():
         drawn = chance.poisson(scale * level * shared).tolist()
         counts += [(date, name, count) for date, count in zip(dates, drawn)]
-    days = spark.createDataFrame(counts, "flight_date date, airline_name string, count int")
-    flights = days.selectExpr(
-        "*", "'JFK' AS dep_iata", "explode(array_repeat('landed', count)) AS flight_status"
-    )
-    found = change_points.change_points(flights)
+    copies = counted_flights(spark, [(dates[367], "grew", 1)] * 8000)
+    found = change_points.change_points(counted_flights(spark, counts).union(copies))
+    assert found.where("NOT is_confirmed").isEmpty()
     found = sorted(rows_of(found, "airline", "change", "change_date"))
     planted = {"entered": 410, "grew": 500, "left": 150, "shrank": 290}
     assert [row[:2] for row in found] == [(name, name) for name in planted]
