@@ -1,13 +1,11 @@
 """Dashboard tables, answered from the stored star."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airside.analytics.departures import first_of_month, tally, volume
+from airside.analytics.departures import cancellation_rate, first_of_month, summed, tally, volume
 from airside.analytics.selection import Selection, with_aircraft_labels
 from airside.functions import calendar, text
 from airside.functions.measures import percent
@@ -42,6 +40,17 @@ def _with_aircraft(facts: DataFrame, star: Star) -> DataFrame:
     return with_aircraft_labels(lookup(facts, members, [AIRCRAFT.id]))
 
 
+def _labelled(star: Star, selections: Collection[Selection], airports: Sequence[str]) -> DataFrame:
+    """Departures with the labels that the selections test, from the months that they take."""
+    wanted = star.pruned(lambda month: any(chosen.takes_month(month) for chosen in selections))
+    facts = _with_airline(star_departures(wanted, airports), star)
+    return _with_aircraft(facts, star) if any(s.needs_aircraft for s in selections) else facts
+
+
+def _selected(star: Star, selection: Selection, airports: Sequence[str]) -> DataFrame:
+    return _labelled(star, [selection], airports).where(selection.condition())
+
+
 def filtered_kpis(
     star: Star, selections: Mapping[str, Selection], airports: Sequence[str] = HOME_AIRPORTS
 ) -> DataFrame:
@@ -49,12 +58,7 @@ def filtered_kpis(
 
     One pass answers all of them, and reads only the months that some selection takes.
     """
-    is_wanted = reduce(or_, (chosen.calendar_only().condition() for chosen in selections.values()))
-    facts = star_departures(star.pruned(is_wanted), airports)
-    if any(selection.airlines for selection in selections.values()):
-        facts = _with_airline(facts, star)
-    if any(selection.needs_aircraft for selection in selections.values()):
-        facts = _with_aircraft(facts, star)
+    facts = _labelled(star, selections.values(), airports)
     answers = [
         F.struct(
             F.lit(name).alias("selection"),
@@ -70,9 +74,59 @@ def filtered_kpis(
     )
 
 
-def basic_charts(star: Star, airports: Sequence[str] = HOME_AIRPORTS) -> DataFrame:
+def filtered_charts(
+    star: Star, selections: Mapping[str, Selection], airports: Sequence[str] = HOME_AIRPORTS
+) -> DataFrame:
+    """Every chart under each named selection, from one pass, so that their totals agree.
+
+    A chart's groups have a ``label``, which is an airport or airline, a ``period``, or both.
+    """
+    names = F.array(*[F.when(chosen.condition(), name) for name, chosen in selections.items()])
+    cells = tally(
+        _labelled(star, selections.values(), airports),
+        F.array_compact(names).alias("selections"),
+        "airport",
+        "airline",
+        "flight_date",
+        minutes=F.sum("departure_delay_min"),
+        timed=F.count("departure_delay_min"),
+    )
+    airline, month = F.col("airline"), calendar.year_month("flight_date")
+    neither = F.lit(None).cast("string")
+    charts = {
+        "airport": (F.col("airport"), neither),
+        "airline": (airline, neither),
+        "month": (neither, month),
+        "season": (neither, calendar.season("flight_date")),
+        "weekday": (neither, calendar.weekday_name("flight_date")),
+        "airline_month": (airline, month),
+        "airline_quarter": (airline, calendar.year_quarter("flight_date")),
+    }
+    groups = [
+        F.struct(F.lit(chart).alias("chart"), label.alias("label"), period.alias("period"))
+        for chart, (label, period) in charts.items()
+    ]
+    key = ["selection", "chart", "label", "period"]
+    return (
+        cells.withColumn("selection", F.explode("selections"))
+        .select("*", F.inline(F.array(*groups)))
+        .groupBy(*key)
+        .agg(*summed("departures", "cancelled", "minutes", "timed"))
+        .select(
+            *key,
+            F.col("departures").alias("flights"),
+            F.col("cancelled").alias("cancelled_flights"),
+            cancellation_rate(),
+            F.try_divide("minutes", "timed").alias("avg_delay_min"),
+        )
+    )
+
+
+def basic_charts(
+    star: Star, airports: Sequence[str] = HOME_AIRPORTS, selection: Selection = Selection()
+) -> DataFrame:
     """Flights by airline, by airport and by month, as one table of ``chart`` and ``label``."""
-    facts = _with_airline(star_departures(star, airports), star)
+    facts = _selected(star, selection, airports)
     return (
         volume(facts, "airline", "airport", first_of_month())
         .withColumn("month", calendar.year_month("month"))
@@ -82,9 +136,11 @@ def basic_charts(star: Star, airports: Sequence[str] = HOME_AIRPORTS) -> DataFra
     )
 
 
-def airline_month_quarter(star: Star, airports: Sequence[str] = HOME_AIRPORTS) -> DataFrame:
+def airline_month_quarter(
+    star: Star, airports: Sequence[str] = HOME_AIRPORTS, selection: Selection = Selection()
+) -> DataFrame:
     """Each airline's flights in every month, next to those of the month's quarter."""
-    facts = _with_airline(star_departures(star, airports), star)
+    facts = _selected(star, selection, airports)
     monthly = volume(facts, "airline", first_of_month()).select(
         "airline",
         F.year("month").alias("year"),
@@ -96,9 +152,11 @@ def airline_month_quarter(star: Star, airports: Sequence[str] = HOME_AIRPORTS) -
     return monthly.withColumn("quarter_flights", F.sum("month_flights").over(quarter))
 
 
-def monthly_kpis(star: Star, airports: Sequence[str] = HOME_AIRPORTS) -> DataFrame:
+def monthly_kpis(
+    star: Star, airports: Sequence[str] = HOME_AIRPORTS, selection: Selection = Selection()
+) -> DataFrame:
     """Departures, cancellations and mean delay of each airport and month."""
-    facts = star_departures(star, airports)
+    facts = _selected(star, selection, airports)
     return tally(facts, "airport", first_of_month(), delay=F.avg("departure_delay_min")).select(
         "airport",
         calendar.year_month("month").alias("year_month"),

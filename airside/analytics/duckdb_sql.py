@@ -2,6 +2,7 @@
 
 from airside.functions import duckdb_sql as sql
 from airside.functions.duckdb_sql import DEPARTURES, HOME_AIRPORTS, MONTHS, percent
+from airside.model import STAR_TABLES
 from airside.plans.duckdb_sql import DIRECTORY
 
 _CANCELLED = "count(*) FILTER (is_cancelled)"
@@ -327,6 +328,40 @@ FROM departures LEFT JOIN gold_aircraft USING (aircraft_id) WHERE {condition}"""
     for name, condition in _SELECTIONS.items()
 )
 
+_CHART_GROUPS = {
+    "airport": ("airport", "NULL"),
+    "airline": ("airline", "NULL"),
+    "month": ("NULL", "year_month"),
+    "season": ("NULL", _SEASON),
+    "weekday": ("NULL", "dayname(flight_date)"),
+    "airline_month": ("airline", "year_month"),
+    "airline_quarter": ("airline", "strftime(flight_date, '%Y-Q') || quarter(flight_date)"),
+}
+
+_SELECTED = " UNION ALL ".join(
+    f"""SELECT '{name}' AS selection, departures.*
+FROM departures LEFT JOIN gold_aircraft USING (aircraft_id) WHERE {condition}"""
+    for name, condition in _SELECTIONS.items()
+    if name != "year_1990"
+)
+
+DASHBOARD_FILTERED_CHARTS = f"WITH {_STAR_DEPARTURES}, chosen AS ({_SELECTED})" + " UNION ALL".join(
+    f"""
+SELECT selection, '{chart}' AS chart, ({label})::VARCHAR AS label, ({period})::VARCHAR AS period,
+       count(*) AS flights, {_CANCELLED} AS cancelled_flights, {_RATE} AS cancellation_rate_pct,
+       avg(dep_delay) AS avg_delay_min
+FROM chosen GROUP BY 1, 2, 3, 4"""
+    for chart, (label, period) in _CHART_GROUPS.items()
+)
+
+GOLD_CSV_EXPORT = f"FROM ({TRAFFIC_REPORT_FROM_GOLD})" + "".join(
+    f"""
+UNION ALL SELECT 'rows', '{name}', count(*) FROM {name}
+UNION ALL SELECT 'nulls', '{name}', {" + ".join(f"count(*) - count({c})" for c in columns)}
+FROM {name}"""
+    for name, columns in ((table.aliases[0], table.schema.names) for table in STAR_TABLES)
+)
+
 FLIGHTS_BY_AIRLINE_AIRPORT_MONTH = f"""
 WITH {_STAR_DEPARTURES}
 SELECT 'airline' AS chart, airline AS label, count(*) AS flights FROM departures GROUP BY airline
@@ -417,12 +452,19 @@ FROM disrupted d ASOF JOIN starts s ON d.airport = s.airport AND flight_date >=
 GROUP BY 1, 2"""
 
 AIRCRAFT_UTILIZATION = f"""
-WITH flown AS (
+WITH once AS (
     SELECT {sql.code("aircraft_registration")} AS aircraft, flight_date,
+           {sql.cancelled("flight_status")} AS is_cancelled,
+           dep_actual IS NOT NULL OR arr_actual IS NOT NULL AS is_flown,
            (epoch_us(arr_actual) - epoch_us(dep_actual)) // 60000000 AS minutes
-    FROM flights_cleaned WHERE NOT {sql.cancelled("flight_status")})
-SELECT aircraft, strftime(flight_date, '%Y-%m') AS year_month, count(*) AS flights,
-       count(DISTINCT flight_date)::INT AS active_days,
+    FROM flights_cleaned
+    QUALIFY row_number() OVER (
+        PARTITION BY flight_date, flight_iata, dep_scheduled
+        ORDER BY dep_actual DESC NULLS LAST, arr_actual DESC NULLS LAST, is_cancelled DESC,
+                 aircraft DESC NULLS LAST) = 1)
+SELECT aircraft, strftime(flight_date, '%Y-%m') AS year_month,
+       count(*) FILTER (is_flown) AS flights, count(*) FILTER (NOT is_flown) AS unconfirmed,
+       (count(DISTINCT flight_date) FILTER (is_flown))::INT AS active_days,
        count(*) FILTER (minutes BETWEEN 1 AND 1440) AS timed_flights,
        sum(minutes) FILTER (minutes BETWEEN 1 AND 1440) / 60 AS block_hours
-FROM flown WHERE aircraft <> '' AND flight_date IS NOT NULL GROUP BY 1, 2"""
+FROM once WHERE aircraft <> '' AND flight_date IS NOT NULL AND NOT is_cancelled GROUP BY 1, 2"""

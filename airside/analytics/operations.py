@@ -14,8 +14,9 @@ from airside.analytics.departures import (
     tally,
 )
 from airside.functions import calendar, text
-from airside.functions.measures import percent, row_count
-from airside.model import HOME_AIRPORTS
+from airside.functions.measures import percent
+from airside.model import FLIGHT_KEY, HOME_AIRPORTS
+from airside.operators.ranking import best_per_key
 from airside.operators.spines import labels
 from airside.plans.enrichment import with_newest_entry
 
@@ -116,27 +117,33 @@ def cancellation_episodes(flights: DataFrame, airports: Sequence[str] = HOME_AIR
     )
 
 
-def aircraft_utilization(flights: DataFrame) -> DataFrame:
+def aircraft_utilization(
+    flights: DataFrame, longest_flight_minutes: int = LONGEST_FLIGHT_MINUTES
+) -> DataFrame:
     """Flights, days in service and hours from gate to gate of each known aircraft, by month.
 
-    Cancelled flights don't count. The hours are those of the ``timed_flights``, which have both
-    actual times a credible span apart.
+    A flight counts once however often Silver repeats it, by its row with the latest actual times.
+    It was flown if it has such a time and is not cancelled; without one it is ``unconfirmed``. The
+    hours are those of the ``timed_flights``, which have both times a credible span apart.
     """
-    minutes = calendar.minutes_between("dep_actual", "arr_actual")
-    flown = flights.where(~text.is_cancelled("flight_status")).select(
-        text.code("aircraft_registration").alias("aircraft"),
-        "flight_date",
-        F.when(minutes.between(1, LONGEST_FLIGHT_MINUTES), minutes).alias("minutes"),
-    )
-    days_as_bits = F.bit_or(F.expr("shiftleft(1L, dayofmonth(flight_date))"))
+    aircraft = text.code("aircraft_registration").alias("aircraft")
+    is_cancelled = text.is_cancelled("flight_status").alias("is_cancelled")
+    rows = flights.select(*FLIGHT_KEY, "dep_actual", "arr_actual", is_cancelled, aircraft)
+    once = best_per_key(rows.dropna(subset="flight_date"), FLIGHT_KEY, rows.columns[3:])
+
+    is_flown = F.coalesce("dep_actual", "arr_actual").isNotNull()
+    span = calendar.minutes_between("dep_actual", "arr_actual")
+    minutes = F.when(span.between(1, longest_flight_minutes), span)
+    day_as_bit = F.when(is_flown, F.expr("shiftleft(1L, dayofmonth(flight_date))")).otherwise(0)
     return (
-        flown.where((F.col("aircraft") != "") & F.col("flight_date").isNotNull())
+        once.where((F.col("aircraft") != "") & ~F.col("is_cancelled"))
         .groupBy("aircraft", first_of_month())
         .agg(
-            row_count("flights"),
-            F.bit_count(days_as_bits).alias("active_days"),
-            F.count("minutes").alias("timed_flights"),
-            (F.sum("minutes") / 60).alias("block_hours"),
+            F.count_if(is_flown).alias("flights"),
+            F.count_if(~is_flown).alias("unconfirmed"),
+            F.bit_count(F.bit_or(day_as_bit)).alias("active_days"),
+            F.count(minutes).alias("timed_flights"),
+            (F.sum(minutes) / 60).alias("block_hours"),
         )
         .withColumn("month", calendar.year_month("month"))
         .withColumnRenamed("month", "year_month")

@@ -25,9 +25,11 @@ SAVED_SELECTIONS = {
     "lga_isp_winter": Selection(airports=["LGA", "ISP"], seasons=["Winter"]),
     "unknown_airline_march": Selection(airlines=[UNKNOWN], months=[3]),
     "type_q_r": Selection(aircraft_types=["Q", "R"]),
-    "year_1990": Selection(years=[1990]),
 }
 
+# The KPI tiles must also answer a selection without any flights.
+KPI_SELECTIONS = SAVED_SELECTIONS | {"year_1990": Selection(years=[1990])}
+
 
 def analysis_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every departure from the home airports with the standard analysis columns."""
@@ -217,7 +219,12 @@ def traffic_report_from_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_filtered_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's KPIs under each of its saved selections."""
-    return dashboard.filtered_kpis(read_star(spark, data_dir), SAVED_SELECTIONS)
+    return dashboard.filtered_kpis(read_star(spark, data_dir), KPI_SELECTIONS)
+
+
+def dashboard_filtered_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All the dashboard's charts under each of its saved selections."""
+    return dashboard.filtered_charts(read_star(spark, data_dir), SAVED_SELECTIONS)
 
 
 def flights_by_airline_airport_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from airside.analytics import report_input
 from airside.analytics.airlines import LIST_LENGTH, MIN_FLIGHTS
 from airside.analytics.departures import departures, summed, tally
+from airside.analytics.selection import Selection, with_aircraft_labels
 from airside.functions import calendar
 from airside.functions.measures import percent
 from airside.model import HOME_AIRPORTS
@@ -80,10 +81,10 @@ def _fixed_labels(airports: Sequence[str]) -> dict[str, Sequence[str]]:
     }
 
 
-def _axis_totals(flights: DataFrame, airports: Sequence[str]) -> DataFrame:
+def _axis_totals(flights: DataFrame, airports: Sequence[str], selection: Selection) -> DataFrame:
     """Every measure for every label of every axis, from a single pass over the flights."""
     cells = tally(
-        departures(flights, airports),
+        with_aircraft_labels(departures(flights, airports)).where(selection.condition()),
         "airport",
         "airline",
         "flight_date",
@@ -134,13 +135,15 @@ def traffic_report(
     output: str,
     airports: Sequence[str] = HOME_AIRPORTS,
     min_flights: int = MIN_FLIGHTS,
+    selection: Selection = Selection(),
 ) -> DataFrame:
     """Write one CSV table per chart and the KPI row to ``output``, from Silver or from a star.
 
-    Returns all of it as one table of ``section``, ``label`` and ``value``.
+    Only the departures that ``selection`` takes are counted. Returns all of it as one table of
+    ``section``, ``label`` and ``value``.
     """
-    flights = report_input.as_flights(report_input.read_input(spark, path))
-    totals = checkpointed(_axis_totals(flights, airports))
+    flights = report_input.as_flights(report_input.read_input(spark, path, selection))
+    totals = checkpointed(_axis_totals(flights, airports, selection))
     charts = {chart: _chart_table(totals, chart, airports, min_flights) for chart in CHARTS}
     kpis = totals.where(F.col("axis") == "all").select(
         *_headline(F.col("departures"), F.col("cancelled"), F.col("mean_delay"))

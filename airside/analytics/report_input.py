@@ -5,49 +5,48 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airside.analytics.selection import Selection
 from airside.functions import calendar, parsing, text
-from airside.model import AIRLINE_LINK, DATE_LINK, DEPARTURE_LINK, FACT
+from airside.model import AIRCRAFT_LINK, AIRLINE_LINK, DATE_LINK, DEPARTURE_LINK, FACT
 from airside.operators.lookup import lookup
-from airside.sources import csv, storage
-from airside.sources.dated import PERIOD
-from airside.sources.star import find_star_tables
+from airside.sources import storage
+from airside.sources.dated import MonthTest, is_dated
+from airside.sources.star import find_star_tables, refuse_name_keyed
+from airside.sources.tables import read_stored
 
 # The names that each input column goes by, in order of preference.
-AIRPORT_NAMES = (
-    "dep_iata",
-    "departure_iata",
-    "departure_airport_iata",
-    "dep_airport_iata",
-    "iata",
-    "dep_iata_code",
-)
+AIRPORT_NAMES = ("dep_iata", "departure_iata", "departure_airport_iata", "dep_airport_iata", "iata")
 AIRLINE_NAMES = ("airline_name", "name", "airline")
 STATUS_NAMES = ("flight_status", "status")
 DATE_NAMES = ("full_date", "flight_date", "scheduled_departure", "dep_scheduled")
 DELAY_NAMES = ("departure_delay_min", "dep_delay", "departure_delay")
+REGISTRATION_NAMES = ("aircraft_registration", "registration")
+AIRCRAFT_TYPE_NAMES = ("aircraft_iata", "iata_type")
 
 
-def _read_table(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV or Parquet table with standard column names; of two alike, the first."""
-    is_csv = path.lower().endswith(".csv")
-    rows = csv.read_csv(spark, path) if is_csv else spark.read.parquet(path)
+def _read_table(spark: SparkSession, path: str, months: MonthTest = bool) -> DataFrame:
+    """A stored table with standard column names; of two alike, the first."""
+    rows = read_stored(spark, path, months=months)
     names = [text.standard_name(name) for name in rows.columns]
     unique = [name if names.index(name) == i else f"{name}_{i}" for i, name in enumerate(names)]
     return rows.toDF(*unique)
 
 
-def _read_star(spark: SparkSession, folder: str) -> DataFrame:
-    """The facts with whichever of departure airport, airline and date the star can supply."""
+def _read_star(spark: SparkSession, folder: str, selection: Selection) -> DataFrame:
+    """The facts with whichever of airport, airline, date and aircraft the star can supply."""
     entries = find_star_tables(spark, folder)
-    wide = _read_table(spark, f"{folder}/{entries[FACT]}")
-    for link, prefix in ((DEPARTURE_LINK, "dep_"), (AIRLINE_LINK, ""), (DATE_LINK, "")):
+    wide = _read_table(spark, f"{folder}/{entries[FACT]}", selection.takes_month)
+    supplies = {DEPARTURE_LINK: AIRPORT_NAMES, AIRLINE_LINK: AIRLINE_NAMES, DATE_LINK: DATE_NAMES}
+    if selection.needs_aircraft:
+        supplies[AIRCRAFT_LINK] = REGISTRATION_NAMES + AIRCRAFT_TYPE_NAMES
+    for link, wanted in supplies.items():
         if link.dimension not in entries or link.column not in wide.columns:
             continue
         members = _read_table(spark, f"{folder}/{entries[link.dimension]}")
+        refuse_name_keyed(folder, members.columns)
         if link.dimension.id not in members.columns:
             continue
-        # An airline's own code must not pass for the airport's when there is no airport table.
-        wanted = AIRPORT_NAMES if prefix else AIRLINE_NAMES + DATE_NAMES
+        prefix = "dep_" if link is DEPARTURE_LINK else ""
         attributes = [
             F.col(name).alias(prefix + name)
             for name in members.columns
@@ -58,13 +57,17 @@ def _read_star(spark: SparkSession, folder: str) -> DataFrame:
     return wide
 
 
-def read_input(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``.csv`` or ``.parquet`` flights, a stored Silver table, or the folder of a star."""
+def read_input(spark: SparkSession, path: str, selection: Selection = Selection()) -> DataFrame:
+    """Read ``.csv`` or ``.parquet`` flights, a stored Silver table, or the folder of a star.
+
+    Stored months that the selection doesn't take are left out.
+    """
     path = path.rstrip("/")
-    if path.lower().endswith((".csv", ".parquet")) or storage.children(spark, path, f"{PERIOD}=*"):
-        return _read_table(spark, path)
-    if storage.is_folder(spark, path):
-        return _read_star(spark, path)
+    is_folder = storage.is_folder(spark, path)
+    if path.lower().endswith((".csv", ".parquet")) or is_folder and is_dated(spark, path):
+        return _read_table(spark, path, selection.takes_month)
+    if is_folder:
+        return _read_star(spark, path, selection)
     raise ValueError(f"{path} is neither a CSV or Parquet table nor the folder of a star")
 
 
@@ -79,6 +82,11 @@ def _required(rows: DataFrame, names: Sequence[str]) -> str:
     return name
 
 
+def _optional(rows: DataFrame, names: Sequence[str]) -> Column:
+    name = _first_present(rows, names)
+    return (F.col(name) if name else F.lit(None)).cast("string")
+
+
 def _as_date(name: str, kind: str) -> Column:
     if kind == "string":
         return F.coalesce(parsing.parse_date(name), calendar.utc_date(parsing.parse_instant(name)))
@@ -86,13 +94,13 @@ def _as_date(name: str, kind: str) -> Column:
 
 
 def as_flights(rows: DataFrame) -> DataFrame:
-    """The five columns that the report needs, under their Silver names.
+    """The columns that the report needs, under their Silver names.
 
-    Airport, status and date must be there under some name; airline and delay may be absent.
+    Airport, status and date must be there under some name; the others may be absent.
     """
     kinds = dict(rows.dtypes)
     date = _required(rows, DATE_NAMES)
-    airline, delay = _first_present(rows, AIRLINE_NAMES), _first_present(rows, DELAY_NAMES)
+    delay = _first_present(rows, DELAY_NAMES)
     minutes = F.col(delay) if delay else F.lit(None)
     if kinds.get(delay) == "string":
         minutes = parsing.parse_number(delay)
@@ -100,6 +108,8 @@ def as_flights(rows: DataFrame) -> DataFrame:
         F.col(_required(rows, AIRPORT_NAMES)).cast("string").alias("dep_iata"),
         F.col(_required(rows, STATUS_NAMES)).cast("string").alias("flight_status"),
         _as_date(date, kinds[date]).alias("flight_date"),
-        (F.col(airline) if airline else F.lit(None)).cast("string").alias("airline_name"),
+        _optional(rows, AIRLINE_NAMES).alias("airline_name"),
+        _optional(rows, REGISTRATION_NAMES).alias("aircraft_registration"),
+        _optional(rows, AIRCRAFT_TYPE_NAMES).alias("aircraft_iata"),
         minutes.cast("double").alias("dep_delay"),
     )

@@ -1,5 +1,6 @@
 """The filters of a dashboard or map."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -35,9 +36,14 @@ class Selection:
     def needs_aircraft(self) -> bool:
         return bool(self.aircraft or self.aircraft_types)
 
-    def calendar_only(self) -> "Selection":
-        """This selection without its filters on airports, airlines and aircraft."""
-        return Selection(years=self.years, months=self.months, seasons=self.seasons)
+    def takes_month(self, year_month: str) -> bool:
+        """Whether it can take any flight of a yyyy-MM month; any other label may hold some."""
+        if not re.fullmatch(r"\d{4}-\d\d", year_month):
+            return True
+        year, month = map(int, year_month.split("-"))
+        season = calendar.SEASONS[month % 12 // 3]
+        choices = ((year, self.years), (month, self.months), (season, self.seasons))
+        return all(value in accepted for value, accepted in choices if accepted)
 
     def condition(self) -> Column:
         """The test on labelled rows, which need only the columns that it filters on."""

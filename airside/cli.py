@@ -14,9 +14,20 @@ from airside.analytics.airlines import MIN_FLIGHTS
 from airside.analytics.selection import Selection
 from airside.catalog import QUERIES
 from airside.model import HOME_AIRPORTS, POLLS, SILVER
-from airside.plans import end_to_end, landing, name_keyed, refresh, repair, silver, star, warehouse
+from airside.plans import (
+    end_to_end,
+    landing,
+    name_keyed,
+    refresh,
+    repair,
+    scheduled,
+    silver,
+    star,
+    warehouse,
+)
 from airside.quality import constraints
 from airside.session import build_session
+from airside.sources import storage
 from airside.sources.bucket import read_source
 from airside.sources.star import read_star
 from airside.streaming import cancellations, ingest, runner, upserts, windows
@@ -39,6 +50,10 @@ def _show(rows: DataFrame) -> None:
     rows.show(ROWS_SHOWN, truncate=False)
 
 
+def _selection(given: argparse.Namespace) -> Selection:
+    return Selection(**{field.name: vars(given)[field.name] for field in fields(Selection)})
+
+
 def _land(spark: SparkSession, given: argparse.Namespace) -> None:
     """Copy the source's objects into the Bronze folder, skipping those already there."""
     scope = landing.Scope(given.prefix, target_prefix=given.target_prefix, limit=given.limit)
@@ -61,7 +76,8 @@ def _upsert(spark: SparkSession, given: argparse.Namespace) -> None:
 
 def _star(spark: SparkSession, given: argparse.Namespace) -> None:
     """Build the star schema from Silver."""
-    star.build_star(spark, given.silver, given.gold)
+    build = star.build_star_in_file_order if given.file_order else star.build_star
+    build(spark, given.silver, given.gold)
 
 
 def _marts(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -90,16 +106,29 @@ def _run(spark: SparkSession, given: argparse.Namespace) -> None:
     _show(run.published)
 
 
+def _update(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Carry only the source's new files through every layer, and show what that changed."""
+    update = scheduled.update_warehouse(read_source(spark, given.source), given.lake, given.prefix)
+    _show(scheduled.daily_changes(spark, given.lake, update).where("inserted + replaced > 0"))
+
+
 def _report(spark: SparkSession, given: argparse.Namespace) -> None:
     """Write the tables behind the eight traffic charts and the KPI row, from Silver or a star."""
-    report.traffic_report(spark, given.input, given.output, given.airports, given.min_flights)
+    settings = given.airports or HOME_AIRPORTS, given.min_flights, _selection(given)
+    report.traffic_report(spark, given.input, given.output, *settings)
 
 
 def _kpis(spark: SparkSession, given: argparse.Namespace) -> None:
     """Show a star's flights, cancellations and their rate under any filters."""
-    selection = Selection(**{field.name: vars(given)[field.name] for field in fields(Selection)})
-    airports = given.airports or HOME_AIRPORTS
-    _show(dashboard.filtered_kpis(read_star(spark, given.gold), {"chosen": selection}, airports))
+    chosen, airports = {"chosen": _selection(given)}, given.airports or HOME_AIRPORTS
+    _show(dashboard.filtered_kpis(read_star(spark, given.gold), chosen, airports))
+
+
+def _charts(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Write the table behind all of a star's dashboard charts under any filters."""
+    chosen, airports = {"chosen": _selection(given)}, given.airports or HOME_AIRPORTS
+    charts = dashboard.filtered_charts(read_star(spark, given.gold), chosen, airports)
+    storage.stored(charts.drop("selection"), given.output)
 
 
 def _check(spark: SparkSession, given: argparse.Namespace) -> int:
@@ -138,14 +167,14 @@ def _query(spark: SparkSession, given: argparse.Namespace) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """The parser of all subcommands; each names its job in ``run``."""
+    """The parser of all subcommands; each names its job in ``run``, and its ``paths``."""
     parser = argparse.ArgumentParser("airside", description="A flight-traffic warehouse on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(job: Job, *paths: str) -> argparse.ArgumentParser:
         summary = inspect.getdoc(job)
         options = commands.add_parser(job.__name__.lstrip("_"), help=summary, description=summary)
-        options.set_defaults(run=job)
+        options.set_defaults(run=job, paths=paths)
         for path in paths:
             options.add_argument(f"--{path}", required=True, metavar="PATH")
         return options
@@ -160,22 +189,22 @@ def build_parser() -> argparse.ArgumentParser:
     clean = command(_clean, "bronze", "silver", "quarantine")
     clean.add_argument("--export", metavar="PATH", help="also write Silver as CSV")
     command(_upsert, "polls", "silver", "changes")
-    command(_star, "silver", "gold")
+    gold = command(_star, "silver", "gold")
+    gold.add_argument("--file-order", action="store_true", help="number by one CSV file's order")
     command(_marts, "silver", "gold")
     command(_publish, "gold", "warehouse")
     command(_export, "gold", "output")
     refresh = command(_refresh, "silver", "warehouse")
     refresh.add_argument("--since", type=datetime.date.fromisoformat, help="first day to reload")
-    run = command(_run, "source", "lake")
-    run.add_argument("--prefix", default="", help="take the objects whose name starts with this")
+    for run in (command(job, "source", "lake") for job in (_run, _update)):
+        run.add_argument("--prefix", default="", help="take the objects whose name starts so")
 
     traffic = command(_report, "input", "output")
-    traffic.add_argument("--airports", nargs="+", default=HOME_AIRPORTS)
     traffic.add_argument("--min-flights", type=int, default=MIN_FLIGHTS, help="to rank an airline")
-    kpis = command(_kpis, "gold")
-    for field in fields(Selection):
-        kind = int if field.name in ("years", "months") else str
-        kpis.add_argument(f"--{field.name.replace('_', '-')}", nargs="+", type=kind, default=())
+    for filtered in (traffic, command(_kpis, "gold"), command(_charts, "gold", "output")):
+        for name in (field.name for field in fields(Selection)):
+            kind = int if name in ("years", "months") else str
+            filtered.add_argument(f"--{name.replace('_', '-')}", nargs="+", type=kind, default=())
     command(_check, "gold")
     command(_repair, "gold", "output")
 
@@ -195,4 +224,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     given = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("airside").setLevel(logging.INFO)
-    return given.run(SparkSession.getActiveSession() or build_session(), given) or 0
+    spark = SparkSession.getActiveSession() or build_session()
+    source, *outputs = (vars(given).get(n) for n in (*given.paths, "output") if n != "lake")
+    for output in filter(None, outputs):
+        storage.refuse_overlap(spark, source, output)
+    return given.run(spark, given) or 0

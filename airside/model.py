@@ -47,6 +47,9 @@ RAW_RECORD = columns(
     aircraft=_texts("registration", "iata"),
 )
 POLLS = extended(columns(poll_id=LONG, polled_at=INSTANT), RAW_RECORD)
+CODESHARE_POLLS = extended(
+    POLLS, columns(operated_by=_texts("airline_name", "airline_iata", "flight_iata"))
+)
 
 # The prefix that the fields of each sub-object get as flat columns, in Silver's column order.
 _PREFIXES = {

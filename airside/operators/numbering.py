@@ -14,43 +14,32 @@ KEY_BLOCKS = 4096
 
 
 def with_running_total(
-    rows: DataFrame, name: str, weight: Column, block: Column, order: Sequence[Column | str]
+    rows: DataFrame,
+    name: str,
+    weight: Column,
+    block: Column,
+    order: Sequence[Column | str],
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Add the sum of ``weight`` up to and including each row, in the order of block and ``order``.
 
-    Blocks are summed side by side; only their totals meet in one task and are broadcast. So
-    ``block`` must be a non-null number of a small, fixed range. The rows are read twice.
+    The sum starts anew for each value of the columns ``within``. Blocks are summed side by side;
+    only their totals meet in one task and are broadcast. So ``block`` and ``within`` must be
+    non-null and of a small, fixed range. The rows are read twice.
     """
-    blocked = rows.withColumn("_block", block)
-    earlier_blocks = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        blocked.groupBy("_block")
-        .agg(F.sum(weight).alias("_weight"))
-        .select("_block", or_zero(F.sum("_weight").over(earlier_blocks)).alias("_offset"))
-    )
-    so_far = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    blocked, blocks = rows.withColumn("_block", block), [*within, "_block"]
+    in_order = Window.partitionBy(*within).orderBy("_block")
+    earlier = F.sum("_weight").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    totals = blocked.groupBy(*blocks).agg(F.sum(weight).alias("_weight"))
+    offsets = totals.select(*blocks, or_zero(earlier).alias("_offset"))
+    so_far = Window.partitionBy(*blocks).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        blocked.join(F.broadcast(offsets), "_block")
+        blocked.join(F.broadcast(offsets), blocks)
         .withColumn(name, F.col("_offset") + F.sum(weight).over(so_far))
         .drop("_block", "_offset")
     )
 
 
-def number_keys(
-    rows: DataFrame, name: str, key: Sequence[str], after: int = 0, block: Column | None = None
-) -> DataFrame:
-    """Give rows with distinct keys the ids that follow ``after``, without gaps.
-
-    Ids depend only on the set of keys. They follow the keys' order if ``block`` does, and by
-    default are scattered by a hash.
-    """
-    if block is None:
-        block = F.pmod(F.xxhash64(*key), F.lit(KEY_BLOCKS))
-    order = [F.asc_nulls_last(column) for column in key]
-    numbered = with_running_total(storage.checkpointed(rows), name, F.lit(1), block, order)
-    return numbered.withColumn(name, F.col(name) + after)
-
-
 def number_in_order(rows: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
     """Number rows from 1 in the given order, by ranges that are sorted side by side."""
     ranges = storage.checkpointed(

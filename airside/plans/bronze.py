@@ -6,28 +6,40 @@ from pyspark.sql import functions as F
 from airside.functions.measures import or_zero, row_count
 from airside.model import POLLS, RAW_PATHS, REQUIRED_COLUMNS
 from airside.operators.sizing import spread
-from airside.plans.cleaning import flatten
+from airside.plans import cleaning
 from airside.sources import files, raw_json, storage
 
 DECLARED_PATHS = sorted({*POLLS.names, *RAW_PATHS.values()})
 
 
-def parse_files(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Parse a folder's JSON files once, into a stored table of ``raw_json.explode_files`` rows."""
-    raw_files = files.read_files(spark, folder, raw_json.SUFFIX)
-    with files.tuned_for_small_files(spark):
-        return storage.stored(raw_json.explode_files(raw_files), table)
+def list_raw_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored paths and sizes of the JSON files under a folder."""
+    if not storage.is_folder(spark, folder):
+        raise FileNotFoundError(f"there is no folder of raw files at {folder}")
+    is_raw = files.original_name(F.col("name")).endswith(raw_json.SUFFIX)
+    return files.list_paths(spark, folder).where(is_raw)
+
+
+def parse_files(listing: DataFrame, folder: str, table: str) -> DataFrame:
+    """Parse the listed files once, into a stored table of ``raw_json.explode_files`` rows."""
+    raw_files = files.with_content(files.shared_out(listing), folder)
+    return storage.stored(raw_json.explode_files(raw_files), table)
 
 
 def flat_records(exploded: DataFrame) -> DataFrame:
     """Every parsed record, flat and uncleaned, with its ``file_name`` and ``position``."""
-    return flatten(raw_json.records_of(exploded), "file_name", "position")
+    return cleaning.flatten(raw_json.records_of(exploded), "file_name", "position")
+
+
+def best_records(exploded: DataFrame) -> DataFrame:
+    """The record that stands for each flight; of equally late ones, the last in the last file."""
+    records = cleaning.keyed_records(flat_records(exploded))
+    return cleaning.best_records(records, ["file_name", "position"])
 
 
-def quarantine_malformed(exploded: DataFrame, folder: str, quarantine: str) -> DataFrame:
-    """Store the names of a folder's malformed files: those found in reading, and the empty ones."""
-    empty = files.empty_files(exploded.sparkSession, folder, raw_json.SUFFIX).select("name")
-    return storage.stored(raw_json.malformed_of(exploded).unionByName(empty), quarantine)
+def quarantine_malformed(exploded: DataFrame, quarantine: str) -> DataFrame:
+    """Store the names of the malformed files, empty ones among them."""
+    return storage.stored(raw_json.malformed_of(exploded), quarantine)
 
 
 def file_audit(raw_files: DataFrame) -> DataFrame:

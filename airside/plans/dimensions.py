@@ -1,20 +1,35 @@
-"""The star's dimensions: their members as found in Silver, and ids that stay stable over loads."""
+"""The star's dimensions: their members as found in Silver, and ids that stay stable over loads.
 
-from dataclasses import dataclass
+The members of all dimensions travel as one table, so that Silver is read and they are numbered
+once. A member is its ``dimension`` with a ``full_date`` or the codes ``key_1`` and ``key_2``.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airside import model
 from airside.functions import calendar
-from airside.functions.measures import or_zero
-from airside.model import AIRCRAFT, AIRLINES, AIRPORTS, DATES, StarTable
-from airside.operators.numbering import number_keys
+from airside.model import DATES, DIMENSIONS, LINKS, StarTable
+from airside.operators.numbering import KEY_BLOCKS, with_running_total
+from airside.operators.parallel import for_each, together
 from airside.sources import storage
-from airside.sources.star import read_star_table
+from airside.sources.tables import read_stored
 
 # Airport role -> the prefix of its Silver columns.
 ROLES = {"departure": "dep", "arrival": "arr"}
 
+_MEMBER = ("dimension", "full_date", "key_1", "key_2")
+
+# The Silver column in which a flight names the member that a link leads to.
+_NAMES = {
+    model.AIRLINE_LINK: "airline_name",
+    model.DEPARTURE_LINK: "dep_airport",
+    model.ARRIVAL_LINK: "arr_airport",
+}
+
 
 def airport_mentions(flights: DataFrame, *keep: str) -> DataFrame:
     """Two rows per flight, one for each end, with ``is_arrival``, codes and ``airport_name``."""
@@ -30,123 +45,130 @@ def airport_mentions(flights: DataFrame, *keep: str) -> DataFrame:
     return flights.select(F.inline(F.array(*ends)), *keep)
 
 
-def _first_names(mentions: DataFrame, name: str, *precedence: str) -> DataFrame:
-    """The name under which each code pair was first seen, by actual departure, nulls last."""
-    # The plain aggregate shrinks the flights to a few spellings before the slower ordered one.
-    spellings = mentions.groupBy("iata", "icao", name, *precedence).agg(
-        F.min("dep_actual").alias("seen")
-    )
-    order = F.struct(*precedence, F.isnull("seen"), "seen", F.isnull(name), name)
-    return spellings.groupBy("iata", "icao").agg(F.min_by(name, order).alias(name))
-
-
-def _dates(flights: DataFrame) -> DataFrame:
-    date = F.col("full_date")
-    dates = flights.select(F.col("flight_date").alias("full_date")).distinct()
-    return dates.withColumns(
-        {
-            "year": F.year(date),
-            "month": F.month(date),
-            "month_name": F.date_format(date, "MMMM"),
-            "day_of_week": F.weekday(date),
-            "day": F.dayofmonth(date),
-            "is_weekend": calendar.is_weekend(date),
-        }
-    )
+def _as_member(dimension: StarTable, key: Sequence[str]) -> list[Column]:
+    values = [*key, "string(NULL)", "string(NULL)"] if dimension is DATES else ["date(NULL)", *key]
+    values = [f"'{dimension.name}'", *values]
+    return [F.expr(f"{value} AS {name}") for value, name in zip(values, _MEMBER)]
 
 
-def _airlines(flights: DataFrame) -> DataFrame:
-    mentions = flights.withColumnsRenamed({"airline_iata": "iata", "airline_icao": "icao"})
-    return _first_names(mentions, "airline_name")
+def find_members(
+    flights: DataFrame, dimensions: Sequence[StarTable] = DIMENSIONS, order: str = "dep_actual"
+) -> DataFrame:
+    """One row per natural key in Silver, null keys included, with the ``name`` first ``seen``.
 
-
-def _aircraft(flights: DataFrame) -> DataFrame:
-    pairs = flights.select("aircraft_registration", "aircraft_iata")
-    return pairs.toDF(*AIRCRAFT.key).distinct()
+    Mentions go by the column ``order``, nulls last, and all departures come before all arrivals.
+    """
+    mentions = [
+        F.struct(
+            *_as_member(link.dimension, link.silver_key),
+            F.expr(_NAMES.get(link, "string(NULL)")).alias("name"),
+            F.lit(link is model.ARRIVAL_LINK).alias("is_arrival"),
+        )
+        for link in LINKS
+        if link.dimension in dimensions
+    ]
+    # The plain aggregate shrinks the flights to a few spellings before the slower ordered one.
+    spellings = (
+        flights.select(F.inline(F.array(*mentions)), order)
+        .groupBy(*_MEMBER, "name", "is_arrival")
+        .agg(F.min(order).alias("seen"))
+    )
+    first = F.min(F.struct("is_arrival", F.isnull("seen"), "seen", F.isnull("name"), "name"))
+    members = spellings.groupBy(*_MEMBER).agg(first.alias("first"))
+    return members.select(*_MEMBER, "first.name", "first.is_arrival", "first.seen")
 
 
-def _airports(flights: DataFrame) -> DataFrame:
-    return _first_names(airport_mentions(flights, "dep_actual"), "airport_name", "is_arrival")
+def _numbered(members: DataFrame, block: Column, order: Sequence[Column | str]) -> DataFrame:
+    return with_running_total(members, "member_id", F.lit(1), block, order, ["dimension"])
 
 
-_MEMBERS = {DATES: _dates, AIRLINES: _airlines, AIRCRAFT: _aircraft, AIRPORTS: _airports}
+def number_by_key(members: DataFrame) -> DataFrame:
+    """Give stored members a ``member_id`` from 1 in each dimension, which only the keys decide.
 
+    Dates are numbered in calendar order, with the unknown date last.
+    """
+    by_hash = F.pmod(F.xxhash64("key_1", "key_2"), F.lit(KEY_BLOCKS))
+    block = F.coalesce(F.year("full_date"), by_hash + 2**31)
+    return _numbered(members, block, [F.asc_nulls_last(name) for name in _MEMBER[1:]])
 
-def members(flights: DataFrame, dimension: StarTable) -> DataFrame:
-    """One row per natural key in Silver, null keys included, with the attributes known of it."""
-    return _MEMBERS[dimension](flights)
 
+def number_by_appearance(members: DataFrame, last_seen: int) -> DataFrame:
+    """Like ``number_by_key``, in the order ``seen``, which is a number from 1 to ``last_seen``."""
+    stretch = F.floor(F.col("seen") * KEY_BLOCKS / (last_seen + 1))
+    return _numbered(members, F.col("is_arrival").cast("int") * KEY_BLOCKS + stretch, ["seen"])
 
-def number_members(rows: DataFrame, dimension: StarTable, after: int = 0) -> DataFrame:
-    """Number members and lay them out as the model does; attributes without a source are null.
 
-    Dates are numbered in calendar order, with the unknown date last.
-    """
-    by_year = F.coalesce("year", F.lit(2**31 - 1)) if dimension is DATES else None
-    numbered = number_keys(rows, dimension.id, dimension.key, after, by_year)
-    known = numbered.columns
-    return numbered.select(
-        *[
-            column.name if column.name in known else F.lit(None).cast("string").alias(column.name)
-            for column in dimension.schema
-        ]
-    )
+def as_dimension(numbered: DataFrame, dimension: StarTable) -> DataFrame:
+    """One dimension's members as the model lays them out; attributes without a source are null."""
+    date = F.col("full_date")
+    values = {
+        **dict(zip(dimension.key, [date] if dimension is DATES else map(F.col, _MEMBER[2:]))),
+        dimension.id: F.col("member_id"),
+        "airline_name": F.col("name"),
+        "airport_name": F.col("name"),
+        "year": F.year(date),
+        "month": F.month(date),
+        "month_name": F.date_format(date, "MMMM"),
+        "day_of_week": F.weekday(date),
+        "day": F.dayofmonth(date),
+        "is_weekend": calendar.is_weekend(date),
+    }
+    nothing = F.lit(None).cast("string")
+    own = numbered.where(F.col("dimension") == dimension.name)
+    return own.select(*[values.get(name, nothing).alias(name) for name in dimension.schema.names])
 
 
 def build_dimension(flights: DataFrame, dimension: StarTable) -> DataFrame:
     """A dimension from scratch, with ids from 1 that are the same on every run."""
-    return number_members(members(flights, dimension), dimension)
+    members = storage.checkpointed(find_members(flights, [dimension]))
+    return as_dimension(number_by_key(members), dimension)
 
 
-@dataclass(frozen=True)
-class Extension:
-    """The ids of one load: the keys ``known`` already, and the whole rows that were ``added``."""
+def extend_dimensions(
+    flights: DataFrame, folder: str, reserved: Mapping[StarTable, int]
+) -> DataFrame:
+    """Append the members that the stored dimensions lack; stored rows never change.
 
-    known: DataFrame
-    added: DataFrame
+    Returns the ``member_id`` of every member that the flights use, and its ``stored_id`` if it was
+    known; a key that is stored more than once has its smallest. New ids follow the greatest stored
+    one, or the dimension's ``reserved`` id if that is greater.
+    """
+    spark, paths = flights.sparkSession, {table: f"{folder}/{table.name}" for table in reserved}
+
+    def stored_keys(table: StarTable) -> DataFrame:
+        rows = read_stored(spark, paths[table], table.schema)
+        return rows.select(*_as_member(table, table.key), F.col(table.id).alias("stored_id"))
+
+    stored = reduce(DataFrame.union, map(stored_keys, reserved))
+    oldest = stored.groupBy(*_MEMBER).agg(F.min("stored_id").alias("stored_id")).alias("stored")
+    same_key = [F.expr(f"found.{name} <=> stored.{name}") for name in _MEMBER]
+    found = find_members(flights, list(reserved)).alias("found").join(oldest, same_key, "left")
+    matched, greatest = together(
+        spark,
+        lambda: storage.checkpointed(found.select("found.*", "stored_id")),
+        lambda: dict(stored.groupBy("dimension").max("stored_id").collect()),
+    )
 
-    def ids(self) -> DataFrame:
-        """Id and natural key of every member that the load uses."""
-        return self.known.unionByName(self.added.select(*self.known.columns))
+    last_ids = [
+        F.when(F.col("dimension") == table.name, max(greatest.get(table.name, 0), floor))
+        for table, floor in reserved.items()
+    ]
+    added = number_by_key(matched.where(F.isnull("stored_id")))
+    added = added.withColumn("member_id", F.col("member_id") + F.coalesce(*last_ids))
+    known = matched.dropna(subset="stored_id").withColumn("member_id", F.col("stored_id"))
+    members = storage.working_table(known.unionByName(added), "members")
 
+    def append(table: StarTable) -> None:
+        rows = as_dimension(members.where(F.isnull("stored_id")), table)
+        if not rows.isEmpty():
+            rows.write.mode("append").parquet(paths[table])
 
-def extend_dimension(
-    flights: DataFrame, dimension: StarTable, path: str, reserved: int | None = None
-) -> Extension:
-    """Append the members that the stored dimension lacks; stored rows never change.
+    for_each(spark, append, reserved)
+    return members
 
-    A key that is stored more than once resolves to its smallest id. New ids follow the greatest
-    stored one, or ``reserved`` if that is greater.
-    """
-    stored = read_star_table(flights.sparkSession, path, dimension)
-    stored_ids = stored.groupBy(*dimension.key).agg(F.min(dimension.id).alias(dimension.id))
-    same_key = [F.col(f"seen.{key}").eqNullSafe(F.col(f"stored.{key}")) for key in dimension.key]
-    matched = storage.checkpointed(
-        members(flights, dimension)
-        .alias("seen")
-        .join(stored_ids.alias("stored"), same_key, "left")
-        .select("seen.*", dimension.id)
-    )
-    last_id = stored.agg(or_zero(F.greatest(F.max(dimension.id), F.lit(reserved)))).collect()[0][0]
-    unseen = matched.where(F.isnull(dimension.id)).drop(dimension.id)
-    added = storage.checkpointed(number_members(unseen, dimension, last_id))
-    if not added.isEmpty():
-        added.write.mode("append").parquet(path)
-    known = matched.dropna(subset=dimension.id).select(dimension.id, *dimension.key)
-    return Extension(known, added)
-
-
-def id_assignments(extension: Extension, dimension: StarTable) -> DataFrame:
-    """List the id that each two-part key of a load got, and whether it is new."""
-
-    def listed(rows: DataFrame, is_new: bool) -> DataFrame:
-        return rows.select(
-            F.lit(dimension.name.removeprefix("dim_")).alias("dimension"),
-            F.col(dimension.key[0]).alias("key_1"),
-            F.col(dimension.key[1]).alias("key_2"),
-            F.when(F.lit(not is_new), F.col(dimension.id)).alias("stored_id"),
-            F.lit(is_new).alias("is_new"),
-            F.col(dimension.id).alias("member_id"),
-        )
 
-    return listed(extension.known, False).unionByName(listed(extension.added, True))
+def id_assignments(members: DataFrame) -> DataFrame:
+    """List the id that each two-part key got from ``extend_dimensions``, and whether it is new."""
+    dimension = F.replace("dimension", F.lit("dim_")).alias("dimension")
+    is_new = F.isnull("stored_id").alias("is_new")
+    return members.select(dimension, "key_1", "key_2", "stored_id", is_new, "member_id")

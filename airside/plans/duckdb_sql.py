@@ -90,14 +90,29 @@ SELECT count(*) AS object_count, coalesce(sum(size_bytes), 0)::BIGINT AS total_b
 FROM objects"""
 
 LAND_SOURCE_OBJECTS = f"""
-WITH {_OBJECTS}
-SELECT o.name, blob_name,
-       CASE WHEN l.name IS NOT NULL THEN 'skip-exists'
-            WHEN http_status = 404 THEN 'missing'
-            WHEN http_status = 200 AND content IS NOT NULL THEN 'ok'
-            ELSE 'error' END AS status,
-       CASE WHEN status = 'ok' THEN strlen(content) ELSE 0 END AS copied_bytes
-FROM objects o LEFT JOIN landed_blobs l ON blob_name = l.name"""
+WITH {_OBJECTS},
+parts AS (
+    SELECT path, unnest(pieces) AS part, generate_subscripts(pieces, 1) AS depth, pieces
+    FROM (SELECT path, string_split(path, '/') AS pieces
+          FROM (SELECT blob_name AS path FROM objects UNION SELECT name FROM landed_blobs))),
+folders AS (
+    SELECT path, array_to_string(pieces[:depth], '/') AS folder
+    FROM parts WHERE depth < len(pieces)),
+unwritable AS (
+    SELECT path FROM parts WHERE part IN ('', '.', '..') OR strlen(part) > 255 OR chr(0) IN part
+    UNION SELECT folder FROM folders
+    UNION SELECT path FROM folders JOIN landed_blobs ON folder = name),
+judged AS (
+    SELECT *, CASE WHEN blob_name IN (SELECT name FROM landed_blobs) THEN 'skip-exists'
+                   WHEN http_status = 404 THEN 'missing'
+                   WHEN http_status IS DISTINCT FROM 200 OR content IS NULL
+                        OR blob_name IN (FROM unwritable) THEN 'error' END AS obstacle
+    FROM objects)
+SELECT name, blob_name, status, CASE WHEN status = 'ok' THEN bytes ELSE 0 END AS copied_bytes
+FROM (SELECT name, blob_name, strlen(content) AS bytes,
+             coalesce(obstacle, CASE WHEN name = min(name) OVER (PARTITION BY blob_name, obstacle)
+                                     THEN 'ok' ELSE 'skip-exists' END) AS status
+      FROM judged)"""
 
 LANDING_AUDIT = f"""
 WITH {_OBJECTS}
@@ -147,6 +162,65 @@ SELECT upper(dep_iata) AS airport, strftime(flight_date, '%Y-%m') AS year_month,
        avg(dep_delay) AS average_departure_delay
 FROM silver WHERE upper(dep_iata) IN {sql.HOME} AND flight_date IS NOT NULL GROUP BY ALL"""
 
+SCHEDULED_WAREHOUSE_UPDATE = f"""
+WITH {RAW_RECORDS},
+runs(run, moment) AS (VALUES (1, TIMESTAMPTZ '2026-04-01 00:00:00Z'),
+                             (2, TIMESTAMPTZ '2026-06-25 00:00:00Z'), (3, NULL)),
+winners AS (
+    SELECT run, flight_date, flight_iata, {sql.instant("dep_scheduled")} AS slot, flight_status,
+           place || ' ' || file_name AS origin
+    FROM flat JOIN bucket_objects o ON file_name = o.name
+    JOIN runs ON coalesce(updated_at < moment, true)
+    WHERE {_COMPLETE} AND o.http_status = 200 AND starts_with(file_name, 'feeds/flights')
+    QUALIFY row_number() OVER (
+        PARTITION BY run, flight_date, flight_iata, slot
+        ORDER BY {sql.instant("dep_actual")} DESC NULLS LAST, file_name DESC, place DESC) = 1)
+SELECT run, {sql.date("flight_date")} AS full_date, count(*) AS flights,
+       count(*) FILTER (earlier IS NULL) AS inserted,
+       count(*) FILTER (earlier <> origin) AS replaced,
+       count(*) FILTER ({sql.cancelled("flight_status")}) AS cancelled_flights
+FROM (SELECT *, lag(origin) OVER (
+          PARTITION BY flight_date, flight_iata, slot ORDER BY run) AS earlier
+      FROM winners)
+GROUP BY 1, 2"""
+
+
+def _flight_code(value: str) -> str:
+    return f"upper(nullif({sql.clean(value)}, ''))"
+
+
+CODESHARE_FLIGHTS = f"""
+WITH RECURSIVE sightings AS (
+    SELECT *, dense_rank() OVER (ORDER BY flight_date, dep_iata, dep_scheduled) AS slot
+    FROM (SELECT poll_id, {sql.date("flight_date")} AS flight_date,
+                 {_flight_code("departure.iata")} AS dep_iata,
+                 {sql.instant("departure.scheduled")} AS dep_scheduled,
+                 {_flight_code("arrival.iata")} AS arr_iata,
+                 {_flight_code("flight.iata")} AS flight_iata,
+                 {_flight_code("operated_by.flight_iata")} AS named
+          FROM (FROM flight_polls UNION ALL BY NAME FROM codeshare_polls))
+    WHERE {_COMPLETE}),
+polled AS (
+    SELECT slot, flight_iata AS code,
+           arg_max(named, poll_id) FILTER (named <> flight_iata) AS target
+    FROM sightings GROUP BY 1, 2),
+links AS (
+    SELECT slot, code, target FROM polled WHERE target IS NOT NULL
+    UNION SELECT slot, target, code FROM polled WHERE target IS NOT NULL),
+reach(slot, code, other) AS (
+    SELECT slot, code, code FROM (SELECT slot, code FROM polled UNION SELECT slot, code FROM links)
+    UNION SELECT r.slot, r.code, target
+    FROM reach r JOIN links l ON r.slot = l.slot AND other = l.code),
+movements AS (
+    SELECT slot, coalesce(min(code) FILTER (target IS NULL), min(code)) AS operating_flight,
+           count(p.code) = count(*) AS operator_polled,
+           string_agg(code, ',' ORDER BY code) AS flight_codes, count(*) AS code_count
+    FROM (SELECT slot, code, min(other) AS smallest FROM reach GROUP BY 1, 2)
+    LEFT JOIN polled p USING (slot, code) GROUP BY slot, smallest)
+SELECT * EXCLUDE (slot)
+FROM (SELECT DISTINCT slot, flight_date, dep_iata, dep_scheduled FROM sightings)
+JOIN movements USING (slot)"""
+
 STANDARDIZE_POLLS = f"""
 WITH {POLLS}
 SELECT poll_id, {_STANDARD}, {sql.minutes("polls.dep_delay")} AS dep_delay_observed,
@@ -389,14 +463,16 @@ def _successor(link: Link) -> str:
     """The id that a fact's id has after the repair."""
     table, member = link.dimension.aliases[0], link.dimension.id
     same_key = " AND ".join(f"a.{key} IS NOT DISTINCT FROM b.{key}" for key in link.dimension.key)
+    has_key = " OR ".join(f"a.{key} IS NOT NULL" for key in link.dimension.key)
+    is_blank = " AND ".join(f"{name} IS NULL" for name in link.dimension.schema.names[1:])
     return f"""coalesce(
     (SELECT min(b.{member}) FROM {table} a JOIN {table} b ON {same_key}
-     WHERE a.{member} = f.{link.column}),
-    (SELECT min({member}) FROM {table} WHERE coalesce({", ".join(link.dimension.key)}) IS NULL),
+     WHERE a.{member} = f.{link.column} AND ({has_key})),
+    (SELECT min({member}) FROM {table} WHERE {is_blank}),
     (SELECT coalesce(max({member}), 0) + 1 FROM {table})) AS {link.column}"""
 
 
 # The repaired facts under their old flight ids.
 RELINKED_FACTS = f"""
-SELECT DISTINCT * REPLACE ({", ".join(map(_successor, LINKS))})
-FROM gold_flights f"""
+SELECT * REPLACE ({", ".join(map(_successor, LINKS))})
+FROM (SELECT DISTINCT * FROM gold_flights) f"""

@@ -22,16 +22,15 @@ class Run:
 def run_all_layers(bucket: DataFrame, lake: str, prefix: str = "") -> Run:
     """Fill ``bronze``, ``silver``, ``gold`` and ``warehouse`` under the folder ``lake``.
 
-    A stage that fails stops the later ones. Landing skips what is there and every other stage
-    replaces its output, so the way to recover from a stop is to run again.
+    A stage that fails stops the later ones. Landing fails if a file cannot be written, but not if
+    the source withholds one. It skips what is there and every other stage replaces its output, so
+    the way to recover from a stop is to run again.
     """
     spark = bucket.sparkSession
     bronze, flights, gold, published = (
         f"{lake}/{layer}" for layer in ("bronze", "silver", "gold", "warehouse")
     )
-    # With their full names, no two objects can land on one file and the newest name stays last.
-    objects = landing.source_objects(bucket, landing.Scope(prefix, keep_prefix=True))
-    landed = landing.land(objects, bronze, f"{lake}/reports/landing")
+    landed = landing.land_raw_files(bucket, prefix, bronze, f"{lake}/reports/landing")
     cleaned = silver.build_silver(spark, bronze, flights, f"{lake}/reports/malformed_files")
     counts = star.build_star(spark, flights, gold)
     if counts[FACT.name] != cleaned.kept:

@@ -3,15 +3,14 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airside.functions.measures import or_zero, row_count, total
 from airside.operators.lookup import lookup
 from airside.operators.parallel import together
-from airside.operators.sizing import spread
-from airside.sources import files, storage
-from airside.sources.bucket import HTTP_NOT_FOUND, HTTP_OK, downloaded
+from airside.sources import files, raw_json, storage
+from airside.sources.bucket import with_refusal
 
 log = logging.getLogger(__name__)
 
@@ -36,10 +35,14 @@ class Scope:
 
 @dataclass(frozen=True)
 class Landing:
-    """What a landing run did, and what the target holds after it."""
+    """What a landing run did, and what the target holds after it.
+
+    ``failed_writes`` counts the errors for which the target, not the source or a name, is at fault.
+    """
 
     outcomes: DataFrame
     counts: dict[str, int]
+    failed_writes: int
     landed_files: int
     landed_bytes: int
 
@@ -74,73 +77,127 @@ def land(
     journal: str,
     overwrite: bool = False,
     landed_before: DataFrame | None = None,
+    any_name: bool = False,
 ) -> Landing:
-    """Copy the objects that the target lacks, and write every object's outcome to ``journal``.
+    """Copy the objects that the target lacks; write each one's status and cause to ``journal``.
 
-    A file appears only once it is whole, so a restart copies just what has not landed.
-    ``landed_before`` lists blobs that count as present although the folder doesn't show them.
+    A file appears only once it is whole, so a restart copies just what has not landed. Of objects
+    with one blob name, the first by name is copied. A blob name that cannot be a file as it stands
+    is an error, unless ``any_name`` has it stored in a safe form. ``landed_before`` lists blobs
+    that count as present although the folder doesn't show them.
     """
     spark = objects.sparkSession
     storage.refuse_overlap(spark, target, journal)
     storage.make_folder(spark, target)
-
-    def held() -> DataFrame:
-        listing = files.list_files(spark, target)
-        if landed_before is None:
-            return listing
-        return listing.unionByName(landed_before.join(listing, "name", "left_anti"))
-
-    objects = spread(objects, "name")
-    if overwrite:
-        planned = objects.withColumn("is_present", F.lit(False))
-    else:
-        # The listing is taken before the copy, so a retried task doesn't find its own files in it.
-        present = held().select(F.col("name").alias("blob_name"), F.lit(True).alias("is_present"))
-        planned = lookup(objects, present, ["blob_name"]).fillna(False, "is_present")
-    outcomes = storage.stored(_copy(planned, target), journal)
-
-    occurring, (landed_files, landed_bytes) = together(
+    # The listing is taken before the copy, so a retried task doesn't find its own files in it.
+    held = files.list_files(spark, target).select("name", "size_bytes")
+    if landed_before is not None:
+        held = held.union(landed_before.select(*held.columns))
+
+    objects = with_refusal(objects)
+    paths = storage.working_table(_claimed_paths(objects, held), "paths")
+    settled = storage.working_table(_settled(objects, paths, overwrite, any_name), "settled")
+    wanted = lookup(objects, settled.select("name"), ["name"], "left_anti")
+    attempts = files.copy_files(wanted, target).unionByName(settled, allowMissingColumns=True)
+    outcomes = storage.stored(_outcomes(attempts), journal)
+
+    copied = outcomes.where("status = 'ok'").select("blob_name", "copied_bytes")
+    earlier = paths.where("is_landed").join(copied, "blob_name", "left_anti").select("size_bytes")
+    sizes = earlier.union(copied.select("copied_bytes"))
+    tallies = [F.count_if(F.col("status") == status) for status in STATUSES]
+    (*by_status, failed_writes), (landed_files, landed_bytes) = together(
         spark,
-        lambda: outcomes.groupBy("status").count().collect(),
-        lambda: held().agg(F.count("*"), total("size_bytes")).first(),
+        outcomes.agg(*tallies, F.count_if(F.col("cause").startswith(files.TARGET_FAULT))).first,
+        sizes.agg(F.count("*"), total("size_bytes")).first,
     )
-    counts = dict.fromkeys(STATUSES, 0) | dict(occurring)
-    log.info("landing outcomes: %s", counts)
+    counts = dict(zip(STATUSES, by_status))
+    log.info("landing outcomes: %s; the cause of each error is in %s", counts, journal)
     log.info("%s holds %d files, %.1f MB", target, landed_files, landed_bytes / BYTES_PER_MB)
-    return Landing(outcomes, counts, landed_files, landed_bytes)
+    return Landing(outcomes, counts, failed_writes, landed_files, landed_bytes)
+
+
+def _folders_above(name: str) -> Column:
+    parts = F.split(name, "/")
+    paths = F.transform(parts, lambda _, index: F.array_join(F.slice(parts, 1, index + 1), "/"))
+    return F.explode(F.array_remove(paths, F.col(name)))
+
+
+def _claimed_paths(objects: DataFrame, held: DataFrame) -> DataFrame:
+    """Every path of the target: whether it ``is_landed`` or ``is_folder``, and who may write it."""
+    landed = held.select(F.col("name").alias("blob_name"), "size_bytes")
+    offered = objects.select("blob_name", F.when(F.isnull("refusal"), F.col("name")).alias("name"))
+    named = landed.unionByName(offered, allowMissingColumns=True)
+    folders = named.select(_folders_above("blob_name").alias("blob_name"), F.lit(1).alias("below"))
+    return (
+        named.unionByName(folders, allowMissingColumns=True)
+        .groupBy("blob_name")
+        .agg(
+            (F.count("size_bytes") > 0).alias("is_landed"),
+            (F.count("below") > 0).alias("is_folder"),
+            F.max("size_bytes").alias("size_bytes"),
+            F.min("name").alias("first_name"),
+        )
+    )
 
 
-def _copy(planned: DataFrame, target: str) -> DataFrame:
-    obstacle = (
-        F.when(F.col("is_present"), "skip-exists")
-        .when(F.col("http_status") == HTTP_NOT_FOUND, "missing")
-        .when(~F.col("http_status").eqNullSafe(HTTP_OK), "error")
-    )
-    attempts = downloaded(planned, ~F.col("is_present")).select(
-        "name",
-        "blob_name",
-        obstacle.alias("obstacle"),
-        F.octet_length("content").cast("long").alias("bytes"),
-        F.when(obstacle.isNull(), F.col("content")).alias("content"),
-    )
-    is_written = F.col("is_written")
-    return files.write_files(attempts, target, "blob_name", "content").select(
-        "name",
-        "blob_name",
-        F.when(is_written, "ok").otherwise(F.coalesce("obstacle", F.lit("error"))).alias("status"),
-        F.when(is_written, F.col("bytes")).otherwise(0).alias("copied_bytes"),
+def _settled(objects: DataFrame, paths: DataFrame, overwrite: bool, any_name: bool) -> DataFrame:
+    """The objects that are not to be copied, with the ``cause`` unless they are simply skipped."""
+    planned = lookup(objects.select("name", "blob_name", "refusal"), paths, ["blob_name"])
+    cause = F.col("refusal")
+    if not any_name:
+        above = objects.select("name", _folders_above("blob_name").alias("blob_name"))
+        in_the_way = paths.where("is_landed AND is_folder").select("blob_name")
+        buried = lookup(above, in_the_way, ["blob_name"], "inner").groupBy("name").count()
+        planned = planned.join(buried, "name", "left")
+        name_fault = (
+            F.when(F.exists(F.split("blob_name", "/"), _is_unwritable), "name: not a valid path")
+            .when(F.col("is_folder"), "name: a folder of other files")
+            .when(F.col("count") > 0, "name: below a landed file")
+        )
+        cause = F.coalesce(cause, name_fault)
+    is_present = F.col("is_landed") & F.lit(not overwrite)
+    stays = is_present | cause.isNotNull() | (F.col("name") != F.col("first_name"))
+    reported = F.when(~is_present, cause).alias("cause")
+    return planned.where(stays).select("name", "blob_name", reported)
+
+
+def _is_unwritable(part: Column) -> Column:
+    is_too_long = F.octet_length(part) > files.MAX_SEGMENT_BYTES
+    return part.isin("", ".", "..") | is_too_long | part.contains("\0")
+
+
+def _outcomes(attempts: DataFrame) -> DataFrame:
+    status = (
+        F.when(F.col("cause") == files.NOT_FOUND, "missing")
+        .when(F.isnotnull("cause"), "error")
+        .when(F.isnull("copied_bytes"), "skip-exists")
+        .otherwise("ok")
     )
+    copied_bytes = or_zero("copied_bytes").alias("copied_bytes")
+    return attempts.select("name", "blob_name", status.alias("status"), copied_bytes, "cause")
+
+
+def land_raw_files(bucket: DataFrame, prefix: str, target: str, journal: str) -> Landing:
+    """Land every JSON file that the source will give, or fail once all others are written.
+
+    Under their full names, no two objects can land on one file and the newest name stays last.
+    """
+    raw_files = bucket.where(F.col("name").endswith(raw_json.SUFFIX))
+    objects = source_objects(raw_files, Scope(prefix, keep_prefix=True))
+    landed = land(objects, target, journal, any_name=True)
+    if landed.failed_writes:
+        raise OSError(f"{landed.failed_writes} files could not be written; {journal} says why")
+    return landed
 
 
 def unpack(bucket: DataFrame, folder: str) -> None:
-    """Write every object that has content to a folder, under its full name, or fail."""
+    """Write every JSON object that has content to a folder, under its full name, or fail."""
     storage.make_folder(bucket.sparkSession, folder)
-    objects = bucket.where(F.col("content").isNotNull() & ~F.col("name").endswith("/"))
-    contents = spread(objects, "name").select("name", "content")
-    written = files.write_files(contents, folder, "name", "content")
-    failures = written.where(~F.col("is_written")).count()
+    objects = bucket.where(F.isnotnull("content") & F.col("name").endswith(raw_json.SUFFIX))
+    copies = files.copy_files(objects.withColumn("blob_name", F.col("name")), folder)
+    failures, cause = copies.agg(F.count("cause"), F.min("cause")).first()
     if failures:
-        raise OSError(f"{failures} objects could not be written to {folder}")
+        raise OSError(f"{failures} objects could not be written to {folder} ({cause})")
 
 
 def audit(objects: DataFrame, landed: DataFrame) -> DataFrame:

@@ -6,29 +6,39 @@ are used to it; its marts are taken from Silver and don't suffer from the repeat
 """
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
+from math import prod
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.analytics.marts import MARTS, all_marts
 from airside.functions import calendar
-from airside.functions.measures import row_count, total
-from airside.model import DATES, DELAY_COLUMNS, DIMENSIONS, FACT, TIME_COLUMNS
+from airside.functions.measures import or_zero, row_count, total
+from airside.model import DATES, DELAY_COLUMNS, FACT, TIME_COLUMNS
 from airside.operators.lookup import lookup
-from airside.operators.numbering import number_keys, number_rows
+from airside.operators.numbering import KEY_BLOCKS, number_rows, with_running_total
 from airside.operators.parallel import for_each, together
 from airside.operators.sizing import spread
-from airside.plans.dimensions import airport_mentions, build_dimension
+from airside.plans.dimensions import airport_mentions, as_dimension
 from airside.plans.silver import read_silver
 from airside.sources import storage
+from airside.sources.dated import DatedTable, with_day
 
 log = logging.getLogger(__name__)
 
 MEASURES = ("flight_number", "flight_status", *DELAY_COLUMNS, *TIME_COLUMNS)
 
+# An entry of any dimension: its key in the lookup, and its one or two other columns.
+_ENTRY = ("dimension", "lookup_key", "detail", "further_detail")
+_ENTRY_COLUMNS = {
+    "airline": ("lookup_key airline_name", "detail airline_iata", "further_detail airline_icao"),
+    "aircraft": ("lookup_key aircraft_registration", "detail aircraft_iata"),
+    "airport": ("detail airport_name", "lookup_key iata_code", "further_detail icao_code"),
+}
+BLOCKS_PER_TASK = 16
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -63,27 +73,34 @@ def entries(flights: DataFrame) -> dict[str, DataFrame]:
     return found
 
 
-def _unlinked_fact(flights: DataFrame) -> DataFrame:
-    return spread(flights.select("flight_date", *[source.key for source in LOOKUPS], *MEASURES))
-
-
 def wide_fact(flights: DataFrame, folder: str) -> DataFrame:
     """The name-keyed fact with the entries it matched spelled out, numbered in ``folder``."""
     distinct = entries(flights)
     found = for_each(flights.sparkSession, lambda n: storage.checkpointed(distinct[n]), distinct)
-    fact = _unlinked_fact(flights)
+    fact = spread(flights.select("flight_date", *[source.key for source in LOOKUPS], *MEASURES))
     for source in LOOKUPS:
         fact = lookup(fact, found[source.dimension].toDF(*source.columns), [source.key])
     matched = [name for source in LOOKUPS for name in source.columns]
     return number_rows(fact, FACT.id, folder).select(FACT.id, "flight_date", *matched, *MEASURES)
 
 
-def _dimension(flights: DataFrame, table: str) -> DataFrame:
-    if table != DATES.name:
-        name = table.removeprefix("dim_")
-        rows = entries(flights)[name]
-        return number_keys(rows, f"{name}_id", rows.columns).select(f"{name}_id", *rows.columns)
-    return build_dimension(flights.dropna(subset="flight_date"), DATES).select(
+def _numbered_entries(flights: DataFrame) -> DataFrame:
+    """The entries of all four dimensions from one scan, each with its ``member_id``."""
+    day = Lookup("date", "date", "string(flight_date)", ("string(NULL)",))
+    mentions = flights.select(F.inline(F.array(*map(_use, (day, *LOOKUPS)))))
+    found = storage.checkpointed(mentions.dropna(subset="lookup_key").select(*_ENTRY).distinct())
+    by_hash = F.pmod(F.xxhash64(*_ENTRY), F.lit(KEY_BLOCKS))
+    block = F.when(F.col("dimension") == day.dimension, F.year("lookup_key")).otherwise(by_hash)
+    numbered = with_running_total(found, "member_id", F.lit(1), block, _ENTRY, ["dimension"])
+    return storage.working_table(numbered, "entries")
+
+
+def _dimensions(numbered: DataFrame) -> dict[str, DataFrame]:
+    def entries_of(name: str) -> DataFrame:
+        return numbered.where(F.col("dimension") == name)
+
+    as_date = {"dimension": F.lit(DATES.name), "full_date": F.to_date("lookup_key")}
+    dates = as_dimension(entries_of("date").withColumns(as_date), DATES).select(
         DATES.id,
         F.col("full_date").alias("flight_date"),
         "year",
@@ -93,33 +110,55 @@ def _dimension(flights: DataFrame, table: str) -> DataFrame:
         calendar.weekday_name("full_date").alias("day_of_week"),
         "is_weekend",
     )
-
-
-def _linked_fact(flights: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    dates = tables[DATES.name].select(DATES.id, "flight_date")
-    fact = lookup(_unlinked_fact(flights), dates, ["flight_date"])
+    return {DATES.name: dates} | {
+        f"dim_{name}": entries_of(name).selectExpr(f"member_id {name}_id", *columns)
+        for name, columns in _ENTRY_COLUMNS.items()
+    }
+
+
+def _linked_fact(flights: DataFrame, numbered: DataFrame, dates: DataFrame) -> DataFrame:
+    """A scan of Silver as facts. A running total of each row's matches gives their gapless ids."""
+    row_index = F.col("_metadata.row_index")
+    place = F.struct(F.xxhash64("_metadata.file_path", row_index).alias("hash"), row_index)
+    keys = [source.key for source in LOOKUPS]
+    fact = flights.select(place.alias("place"), "flight_date", *keys, *MEASURES)
+    ids = F.sort_array(F.collect_list("member_id")).alias("ids")
+    matches = storage.working_table(numbered.groupBy("dimension", "lookup_key").agg(ids), "matches")
     for source in LOOKUPS:
-        members = tables[f"dim_{source.dimension}"].toDF(f"{source.name}_id", *source.columns)
-        fact = lookup(fact, members.select(f"{source.name}_id", source.key), [source.key])
-    return fact.select(DATES.id, *[f"{source.name}_id" for source in LOOKUPS], *MEASURES)
+        own = matches.where(F.col("dimension") == source.dimension).drop("dimension")
+        fact = lookup(fact, own.toDF(source.key, source.name), [source.key]).drop(source.key)
+
+    sizes = [F.greatest(F.size(source.name), F.lit(1)).cast("long") for source in LOOKUPS]
+    blocks = BLOCKS_PER_TASK * int(flights.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block = F.pmod("place.hash", F.lit(blocks))
+    fact = with_running_total(fact, "last_id", prod(sizes), block, ["place"])
+    fact, combination = lookup(fact, dates.select(DATES.id, "flight_date"), ["flight_date"]), 0
+    for source, size in zip(LOOKUPS, sizes):
+        choice = f"{source.name}_choice"
+        fact = fact.select("*", F.posexplode_outer(source.name).alias(choice, f"{source.name}_id"))
+        combination = combination * size + or_zero(choice)
+    links = [f"{source.name}_id" for source in LOOKUPS]
+    flight_id = (F.col("last_id") - combination).alias(FACT.id)
+    return fact.select(flight_id, DATES.id, *links, *MEASURES, "flight_date")
 
 
 def build_gold_layer(spark: SparkSession, silver: str, gold: str) -> DataFrame:
     """Write four dimensions, their fact and four marts; return what each table holds as stored."""
     flights = read_silver(spark, silver)
 
-    def store(build: Callable[[str], DataFrame], names: Sequence[str]) -> dict[str, DataFrame]:
-        return for_each(spark, lambda name: storage.stored(build(name), f"{gold}/{name}"), names)
+    def store(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        return for_each(spark, lambda name: storage.stored(tables[name], f"{gold}/{name}"), tables)
 
-    dimensions, marts = together(
-        spark,
-        lambda: store(partial(_dimension, flights), [dimension.name for dimension in DIMENSIONS]),
-        lambda: store(all_marts(flights).get, MARTS),
-    )
-    with storage.working_folder(spark, "facts") as folder:
-        fact = _linked_fact(flights, dimensions)
-        numbered = number_rows(fact, FACT.id, folder).select(FACT.id, *fact.columns)
-        tables = dimensions | marts | {FACT.name: storage.stored(numbered, f"{gold}/{FACT.name}")}
+    def store_fact() -> dict[str, DataFrame]:
+        rows = _linked_fact(flights, numbered, dimensions[DATES.name])
+        table = DatedTable(spark, f"{gold}/{FACT.name}", rows.drop("flight_date").schema)
+        table.overwrite(with_day(rows, "flight_date"))
+        return {FACT.name: table.read()}
+
+    numbered = _numbered_entries(flights)
+    dimensions = _dimensions(numbered)
+    jobs = store_fact, lambda: store(dimensions), lambda: store(all_marts(flights))
+    tables = {name: rows for part in together(spark, *jobs) for name, rows in part.items()}
     log.info("wrote %d tables to %s", len(tables), gold)
 
     def measured(name: str) -> DataFrame:
@@ -139,23 +178,22 @@ def _use(source: Lookup) -> Column:
     return F.struct(
         F.lit(source.name).alias("lookup"),
         F.lit(source.dimension).alias("dimension"),
-        F.col(source.key).alias("lookup_key"),
-        F.col(details[0]).alias("detail"),
-        F.col(details[-1]).alias("further_detail"),
+        F.expr(source.key).alias("lookup_key"),
+        F.expr(details[0]).alias("detail"),
+        F.expr(details[-1]).alias("further_detail"),
     )
 
 
 def fanout(flights: DataFrame) -> DataFrame:
     """The lookup keys with several entries, and how many rows each of them adds to the fact."""
-    entry = ["dimension", "lookup_key", "detail", "further_detail"]
     used = storage.checkpointed(
         flights.select(F.inline(F.array(*map(_use, LOOKUPS))))
         .dropna(subset="lookup_key")
-        .groupBy("lookup", *entry)
+        .groupBy("lookup", *_ENTRY)
         .agg(row_count("flights"))
     )
     ambiguous = (
-        used.select(*entry)
+        used.select(*_ENTRY)
         .distinct()
         .groupBy("dimension", "lookup_key")
         .agg(row_count("entries"))

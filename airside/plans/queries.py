@@ -3,13 +3,15 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airside.analytics import dashboard
-from airside.model import AIRCRAFT, AIRLINES, AIRPORTS, DATES, FACT, SILVER, StarTable
+from airside.analytics import dashboard, report
+from airside.model import AIRCRAFT, AIRLINES, AIRPORTS, DATES, FACT, SILVER, STAR_TABLES
 from airside.operators.parallel import for_each
 from airside.plans import (
     bronze,
     cleaning,
+    codeshares,
     dimensions,
     end_to_end,
     enrichment,
@@ -17,6 +19,7 @@ from airside.plans import (
     name_keyed,
     refresh,
     repair,
+    scheduled,
     silver,
     star,
     warehouse,
@@ -28,6 +31,9 @@ from airside.sources.tables import read_bucket, read_flights, read_polls, read_t
 # Where the flight feed lies in a data folder's bucket.
 FEED_PREFIX = "feeds/flights"
 
+# When the scheduled update ran before its last run.
+EARLIER_RUNS = ("2026-04-01T00:00:00Z", "2026-06-25T00:00:00Z")
+
 
 def _feed_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.source_objects(read_bucket(spark, data_dir), landing.Scope(FEED_PREFIX))
@@ -44,7 +50,7 @@ def land_source_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     objects = _feed_objects(spark, data_dir)
     landed = read_table(spark, data_dir, "landed_blobs")
     run = landing.land(objects, f"{folder}/bronze", f"{folder}/journal", landed_before=landed)
-    return run.outcomes
+    return run.outcomes.drop("cause")
 
 
 def landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +63,8 @@ def bronze_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bucket's records as read from a tree of files, flat and uncleaned."""
     folder = storage.new_folder(spark, "bronze")
     landing.unpack(read_bucket(spark, data_dir), f"{folder}/files")
-    parsed = bronze.parse_files(spark, f"{folder}/files", f"{folder}/records")
+    listing = bronze.list_raw_files(spark, f"{folder}/files")
+    parsed = bronze.parse_files(listing, f"{folder}/files", f"{folder}/records")
     return bronze.flat_records(parsed).drop("position")
 
 
@@ -112,6 +119,12 @@ def poll_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.status_transitions(read_polls(spark, data_dir))
 
 
+def codeshare_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each aircraft movement once, with all the flight codes that are sold on it."""
+    sold = read_table(spark, data_dir, "codeshare_polls")
+    return codeshares.find_movements(read_polls(spark, data_dir), sold).flights
+
+
 def silver_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver as it comes back from its CSV export."""
     export = storage.new_folder(spark, "export")
@@ -152,15 +165,10 @@ def dimension_key_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend copies of the stored dimensions with Silver's members; list the id of each."""
     flights, stored = read_flights(spark, data_dir), read_star(spark, data_dir)
     folder = storage.new_folder(spark, "dimensions")
-
-    def extend(dimension: StarTable) -> DataFrame:
-        copy = f"{folder}/{dimension.name}"
-        storage.stored(stored[dimension], copy)
-        extension = dimensions.extend_dimension(flights, dimension, copy)
-        return dimensions.id_assignments(extension, dimension)
-
-    assignments = for_each(spark, extend, [AIRLINES, AIRCRAFT, AIRPORTS])
-    return reduce(DataFrame.unionByName, assignments.values())
+    tables = [AIRLINES, AIRCRAFT, AIRPORTS]
+    for_each(spark, lambda table: storage.stored(stored[table], f"{folder}/{table.name}"), tables)
+    members = dimensions.extend_dimensions(flights, folder, dict.fromkeys(tables, 0))
+    return dimensions.id_assignments(members)
 
 
 def dim_airport_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,6 +221,17 @@ def warehouse_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.publish(spark, data_dir, storage.new_folder(spark, "warehouse"), "gold_*")
 
 
+def gold_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the star as CSV and publish it; report the traffic and table sizes from that copy."""
+    folder = storage.new_folder(spark, "export")
+    warehouse.export_csv(spark, data_dir, f"{folder}/csv", "gold_*")
+    profiles = warehouse.publish(spark, f"{folder}/csv", f"{folder}/warehouse")
+    sizes = profiles.selectExpr("table_name AS label", "row_count AS rows", "null_cells AS nulls")
+    sizes = sizes.replace({table.name: table.aliases[0] for table in STAR_TABLES})
+    traffic = report.traffic_report(spark, f"{folder}/warehouse", f"{folder}/report")
+    return traffic.unionByName(sizes.unpivot("label", ["rows", "nulls"], "section", "value"))
+
+
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh a copy of the stored star from Silver; return its flights by day and airport."""
     folder = storage.new_folder(spark, "warehouse")
@@ -226,3 +245,14 @@ def source_to_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = storage.new_folder(spark, "lake")
     run = end_to_end.run_all_layers(read_bucket(spark, data_dir), lake, FEED_PREFIX)
     return dashboard.monthly_kpis(read_star(spark, run.warehouse))
+
+
+def scheduled_warehouse_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update one warehouse three times as the bucket fills; show each run's flights and changes."""
+    lake, bucket, runs = storage.new_folder(spark, "lake"), read_bucket(spark, data_dir), []
+    arrived = [F.col("updated_at") < F.to_timestamp(F.lit(moment)) for moment in EARLIER_RUNS]
+    for number, has_arrived in enumerate([*arrived, F.lit(True)], 1):
+        update = scheduled.update_warehouse(bucket.where(has_arrived), lake, FEED_PREFIX)
+        changes = scheduled.daily_changes(spark, lake, update)
+        runs.append(storage.checkpointed(changes.select(F.lit(number).alias("run"), "*")))
+    return reduce(DataFrame.union, runs)

@@ -2,31 +2,20 @@
 
 import datetime
 import logging
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.functions import text
-from airside.model import (
-    AIRPORTS,
-    DATES,
-    DEPARTURE_LINK,
-    FACT,
-    FACT_IDS,
-    LINKS,
-    STAR_TABLES,
-    StarTable,
-)
-from airside.operators.lookup import lookup
+from airside.model import AIRPORTS, DATES, DEPARTURE_LINK, DIMENSIONS, FACT, FACT_IDS, LINKS
 from airside.operators.numbering import number_stored_rows
-from airside.operators.parallel import for_each, together
-from airside.plans.dimensions import extend_dimension
+from airside.operators.parallel import together
+from airside.plans.dimensions import as_dimension, extend_dimensions
 from airside.plans.silver import read_silver
-from airside.plans.star import fact_table, laid_out, link_facts
+from airside.plans.star import fact_table, link_facts
 from airside.sources import storage
-from airside.sources.dated import DatedTable, periods_in
+from airside.sources.dated import DAY, DatedTable, is_dated, with_day
 from airside.sources.star import Star, read_star
 
 log = logging.getLogger(__name__)
@@ -60,52 +49,49 @@ def _record_ids(facts: DatedTable, greatest: dict[str, int]) -> None:
     storage.few_rows(facts.spark, [entry], FACT_IDS).write.mode("append").parquet(_id_ledger(facts))
 
 
-def _replace_days(
-    facts: DatedTable, old: Star, arriving: DataFrame, prepared: Mapping[StarTable, DataFrame]
-) -> None:
-    days = prepared[DATES].select("full_date")
-    stale_ids = old[DATES].join(days, "full_date", "left_semi").select(DATES.id)
-    loaded = facts.with_period(link_facts(prepared[FACT], prepared), "flight_date")
-    with facts.rewriting(periods_in(facts.with_period(days, "full_date"))) as old_facts:
-        kept = lookup(old_facts, stale_ids, [DATES.id], "left_anti")
-        rows = kept.unionByName(loaded.drop("flight_date"))
-        facts.overwrite_periods(laid_out(rows, arriving, prepared))
+def reload_days(arriving: DataFrame, warehouse: str) -> tuple[int, int]:
+    """Make a scan of Silver's rows the only facts of their days, under stable dimension ids.
+
+    Returns their number and the greatest flight id before them. New members are appended before
+    any fact refers to them, and all days change at once, so a stopped load can be run again.
+    """
+    spark = arriving.sparkSession
+    facts = fact_table(spark, warehouse)
+    in_use = _greatest_ids(facts)
+    # New ids also pass those that stored facts use in vain, so that dangling ids stay dangling.
+    reserved = {
+        table: max(in_use[link.column] for link in LINKS if link.dimension is table)
+        for table in DIMENSIONS
+    }
+
+    def number_flights() -> tuple:
+        numbered = number_stored_rows(arriving, FACT.id, in_use[FACT.id])
+        summary = [F.count("*"), F.max(FACT.id), F.collect_set(DAY)]
+        return numbered, *with_day(numbered, "flight_date").agg(*summary).first()
+
+    (numbered, loaded, last_id, days), members = together(
+        spark, number_flights, lambda: extend_dimensions(arriving, warehouse, reserved)
+    )
+    if loaded:
+        _record_ids(facts, in_use | {FACT.id: last_id})
+        linked = link_facts(numbered, {table: as_dimension(members, table) for table in DIMENSIONS})
+        facts.replace_days(with_day(linked, "flight_date"), days)
+    return loaded, in_use[FACT.id]
 
 
 def refresh_star(
     spark: SparkSession, silver: str, warehouse: str, since: datetime.date | None = None
 ) -> Refresh:
-    """Reload every day that Silver has, or those from ``since``, under stable dimension ids.
-
-    Only the periods of those days are rewritten. New members are appended before any fact refers
-    to them, and a day is always replaced whole, so a stopped refresh can simply be run again.
-    """
-    facts = fact_table(spark, warehouse)
-    facts.recover()
-    if not facts.periods():
-        raise ValueError(f"{warehouse} has no partitioned {FACT.name}; store the star there first")
-    old, in_use = read_star(spark, warehouse), _greatest_ids(facts)
+    """Reload every day that Silver has, or those from ``since``. No other day is written."""
+    if not is_dated(spark, fact_table(spark, warehouse).path):
+        raise ValueError(f"{warehouse} has no {FACT.name} by day; store the star there first")
     flights, date = read_silver(spark, silver, since), F.col("flight_date")
     arriving = flights.where(date.isNotNull() if since is None else date >= since)
-
-    def prepare(table: StarTable) -> DataFrame:
-        if table is FACT:
-            return number_stored_rows(arriving, FACT.id, in_use[FACT.id])
-        # New ids also pass those that stored facts use in vain, so that dangling ids stay dangling.
-        reserved = max(in_use[link.column] for link in LINKS if link.dimension is table)
-        extension = extend_dimension(arriving, table, f"{warehouse}/{table.name}", reserved)
-        return storage.working_table(extension.ids(), "ids")
-
-    prepared = for_each(spark, prepare, STAR_TABLES)
-    (loaded, last_id), undated = together(
-        spark,
-        lambda: prepared[FACT].agg(F.count("*"), F.max(FACT.id)).first(),
-        lambda: flights.where(date.isNull()).count(),
+    stored, undated = together(
+        spark, lambda: read_star(spark, warehouse), flights.where(date.isNull()).count
     )
-    if loaded:
-        _record_ids(facts, in_use | {FACT.id: last_id})
-        _replace_days(facts, old, arriving, prepared)
-    report = Refresh(loaded, undated, last_old_id=in_use[FACT.id])
+    loaded, last_old_id = reload_days(arriving, stored.folder)
+    report = Refresh(loaded, undated, last_old_id)
     log.info("refreshed %s: %s", warehouse, report)
     return report
 

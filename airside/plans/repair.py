@@ -2,6 +2,8 @@
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ from airside.sources.star import Star, read_star
 
 log = logging.getLogger(__name__)
 
+BLANKED_MEMBERS = "_blanked_members"
+
 
 @dataclass(frozen=True)
 class _Merger:
@@ -28,19 +32,23 @@ class _Merger:
     blank_id: int
 
 
-def _merge_members(stored: DataFrame, dimension: StarTable, path: str) -> _Merger:
-    # The blank has the greatest id, so it only survives where no member has an all-null key.
-    blank = stored.agg((or_zero(F.max(dimension.id)) + 1).alias(dimension.id))
-    candidates = stored.unionByName(blank, allowMissingColumns=True)
-    oldest = best_per_key(candidates, dimension.key, [-F.col(dimension.id)])
-    members = storage.stored(oldest.select(*dimension.schema.names), path)
+def _merge_members(stored: DataFrame, dimension: StarTable, folder: str) -> _Merger:
+    """Of members without a key only a blank may stay: it takes the flights of unknown ids."""
+    is_blank = reduce(and_, map(F.isnull, dimension.schema.names[1:]))
+    is_keyless = reduce(and_, map(F.isnull, dimension.key))
+    spare = stored.agg((or_zero(F.max(dimension.id)) + 1).alias(dimension.id))
+    candidates = stored.unionByName(spare, allowMissingColumns=True)
+    oldest = best_per_key(candidates, dimension.key, [is_blank, -F.col(dimension.id)])
+    members = storage.stored(oldest.select(*dimension.schema.names), f"{folder}/{dimension.name}")
+
+    report = f"{folder}/{BLANKED_MEMBERS}/{dimension.name}"
+    if blanked := storage.stored(stored.where(is_keyless & ~is_blank), report).count():
+        log.warning("%d members without a key became the blank; see %s", blanked, report)
 
     surviving = members.select(*dimension.key, F.col(dimension.id).alias("successor"))
     successors = lookup(stored, surviving, dimension.key, nulls_match=True)
-    blank_id = members.where(F.coalesce(*dimension.key).isNull()).first()[dimension.id]
-    return _Merger(
-        members, storage.checkpointed(successors.select(dimension.id, "successor")), blank_id
-    )
+    successors = storage.checkpointed(successors.select(dimension.id, "successor"))
+    return _Merger(members, successors, members.where(is_blank).first()[dimension.id])
 
 
 def _relinked(facts: DataFrame, link: Link, merger: _Merger) -> DataFrame:
@@ -62,23 +70,23 @@ def _with_unique_ids(facts: DataFrame, folder: str) -> DataFrame:
 def repair_star(spark: SparkSession, gold: str, folder: str) -> Star:
     """Write a mended copy of the star in ``gold`` to another folder, and return it.
 
-    Members with the same natural key become the one with the smallest id. Null and dangling ids
-    lead to a blank member. Facts that are then alike in every column were loaded twice, and are
-    kept once. No other flight is lost, and no text is changed.
+    Facts that are alike in every column were loaded twice, and are kept once; no other flight is
+    lost. Members with the same natural key become the one with the smallest id. Null and dangling
+    ids lead to a blank member, which has neither key nor name. Members that have a name but no key
+    are merged into it too, and listed under ``BLANKED_MEMBERS``.
     """
     storage.refuse_overlap(spark, gold, folder)
     star = read_star(spark, gold)
 
     def merge(dimension: StarTable) -> _Merger:
-        return _merge_members(star[dimension], dimension, f"{folder}/{dimension.name}")
+        return _merge_members(star[dimension], dimension, folder)
 
     mergers = for_each(spark, merge, DIMENSIONS)
-    facts = star[FACT]
-    for link in LINKS:
-        facts = _relinked(facts, link, mergers[link.dimension])
     with storage.working_folder(spark, "repair") as working:
-        distinct = storage.stored(facts.distinct(), f"{working}/facts")
-        numbered = _with_unique_ids(distinct, f"{working}/rivals")
-        store_facts(numbered, mergers[DATES].members, folder)
+        distinct = storage.stored(star[FACT].distinct(), f"{working}/facts")
+        facts = _with_unique_ids(distinct, f"{working}/rivals")
+        for link in LINKS:
+            facts = _relinked(facts, link, mergers[link.dimension])
+        store_facts(facts, mergers[DATES].members, folder)
     log.info("wrote the mended star to %s", folder)
     return read_star(spark, folder)

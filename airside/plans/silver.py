@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from airside.model import FLIGHT_KEY, SILVER
 from airside.operators.lookup import lookup
 from airside.operators.parallel import together
-from airside.operators.sizing import leaves_cores_idle, spread
+from airside.operators.sizing import spread
+from airside.plans import bronze as raw
 from airside.plans import cleaning
-from airside.plans.bronze import flat_records, parse_files, quarantine_malformed
 from airside.sources import csv, storage
-from airside.sources.dated import PERIOD, UNDATED, DatedTable, gathered
+from airside.sources.dated import DAY, UNDATED, DatedTable, days_in, is_among, month_of, with_day
+from airside.sources.tables import read_stored
 
 log = logging.getLogger(__name__)
 
@@ -32,54 +33,47 @@ class Cleaning:
 
 @dataclass(frozen=True)
 class Sifted:
-    """Each flight's best poll, the periods they fall in, and how many polls named no flight."""
+    """Each flight's best poll, the days they fall on, and how many polls named no flight."""
 
     flights: DataFrame
-    periods: list[str]
+    days: list[str]
     rejected: int
 
 
 @dataclass(frozen=True)
 class Upsert:
-    """What a merge did. ``changes`` holds the key, period and ``action`` of each flight written."""
+    """What a merge did. ``changes`` holds the key, day and ``action`` of each flight written."""
 
     changes: DataFrame
-    rewritten_periods: list[str]
-    new_periods: list[str]
+    rewritten_days: list[str]
+    new_days: list[str]
     inserted: int
     updated: int
     rejected: int
 
 
 def silver_table(spark: SparkSession, path: str) -> DatedTable:
-    """The Silver table at a path, partitioned by the period of its flight date."""
+    """The Silver table at a path, stored by the day of its flight date."""
     return DatedTable(spark, path, SILVER)
 
 
 def write_silver(flights: DataFrame, path: str) -> None:
-    """Store flights that come roughly in date order as the Silver table, replacing the old one."""
-    table = silver_table(flights.sparkSession, path)
-    dated = table.with_period(flights, "flight_date")
-    table.overwrite(gathered(dated) if leaves_cores_idle(flights) else dated)
+    """Store flights as the Silver table, replacing the old one."""
+    silver_table(flights.sparkSession, path).overwrite(with_day(flights, "flight_date"))
 
 
 def read_silver(spark: SparkSession, path: str, since: datetime.date | None = None) -> DataFrame:
-    """Read Silver with its declared schema, leaving out any periods that end before ``since``.
+    """Read Silver with its declared schema, leaving out stored months that end before ``since``.
 
     Jobs scan Silver several times, so a ``.csv`` export is parsed just once, into a working table.
     """
-    if path.rstrip("/").lower().endswith(".csv"):
-        return storage.working_table(csv.read_csv(spark, path, SILVER), "silver")
-    flights = spark.read.schema(SILVER).parquet(path)
-    if since and PERIOD in flights.columns:
-        flights = flights.where(F.col(PERIOD).cast("string") >= f"{since:%Y-%m}")
-    return flights.select(*SILVER.names)
-
-
-def _write_cleaned(flat: DataFrame, silver: str) -> None:
-    best = cleaning.best_records(cleaning.keyed_records(flat), ["file_name", "position"])
-    table = silver_table(flat.sparkSession, silver)
-    table.overwrite(gathered(table.with_period(cleaning.standardize(best), "flight_date")))
+    if not csv.is_csv(path):
+        first_month = month_of(since.isoformat()) if since else ""
+        return read_stored(spark, path, SILVER, lambda month: month >= first_month)
+    if storage.is_folder(spark, path):
+        return storage.working_table(read_stored(spark, path, SILVER), "silver")
+    records = csv.read_large_csv(spark, path, SILVER, "position")
+    return storage.working_table(records.drop("position"), "silver")
 
 
 def build_silver(
@@ -93,12 +87,12 @@ def build_silver(
     for output in filter(None, (silver, quarantine, export)):
         storage.refuse_overlap(spark, bronze, output)
     with storage.working_folder(spark, "records") as folder:
-        exploded = parse_files(spark, bronze, folder)
-        flat = flat_records(exploded)
+        exploded = raw.parse_files(raw.list_raw_files(spark, bronze), bronze, folder)
+        flat = raw.flat_records(exploded)
         _, malformed_files, (loaded, complete) = together(
             spark,
-            lambda: _write_cleaned(flat, silver),
-            lambda: quarantine_malformed(exploded, bronze, quarantine).count(),
+            lambda: write_silver(cleaning.standardize(raw.best_records(exploded)), silver),
+            lambda: raw.quarantine_malformed(exploded, quarantine).count(),
             lambda: flat.agg(F.count("*"), F.count_if(cleaning.has_required_fields())).first(),
         )
 
@@ -116,11 +110,11 @@ def build_silver(
 def sift(flat_polls: DataFrame, table: DatedTable) -> Sifted:
     """Reduce flat polls to what a merge into ``table`` needs, reading them only once."""
     best = cleaning.best_polls(spread(flat_polls))
-    best = storage.checkpointed(table.with_period(best, "flight_date"))
-    polls_by_period = dict(best.groupBy(PERIOD).agg(F.sum("polls")).collect())
-    rejected = polls_by_period.pop(UNDATED, 0)
+    best = storage.checkpointed(with_day(best, "flight_date"))
+    polls_by_day = dict(best.groupBy(DAY).agg(F.sum("polls")).collect())
+    rejected = polls_by_day.pop(UNDATED, 0)
     flights = best.dropna(subset="flight_date").select(*table.schema.names)
-    return Sifted(flights, sorted(polls_by_period), rejected)
+    return Sifted(flights, sorted(polls_by_day), rejected)
 
 
 def _winning_polls(best_polls: DataFrame, stored: DataFrame) -> DataFrame:
@@ -141,36 +135,41 @@ def _winning_polls(best_polls: DataFrame, stored: DataFrame) -> DataFrame:
 def upsert_polls(polls: DataFrame, silver: str, change_log: str) -> Upsert:
     """Merge raw polls into the stored Silver table, and write what changed to ``change_log``.
 
-    Only periods with a polled flight are rewritten. Merging the same polls again, also after a
+    Only the days on which a flight changes are written. Merging the same polls again, also after a
     stop halfway, gives the same table.
     """
-    storage.refuse_overlap(polls.sparkSession, silver, change_log)
-    table = silver_table(polls.sparkSession, silver)
-    table.recover()
+    spark = polls.sparkSession
+    storage.refuse_overlap(spark, silver, change_log)
+    table = silver_table(spark, silver)
     polled = sift(cleaning.flatten(polls, "poll_id"), table)
-    rewritten = table.periods(polled.periods)
-    with table.rewriting(rewritten) as old_rows:
-        winners = _winning_polls(polled.flights, old_rows)
-        changes = storage.stored(winners.select(*FLIGHT_KEY, PERIOD, "action"), change_log)
-        replaced = changes.where(F.col("action") == "updated").select(*FLIGHT_KEY)
-        kept = lookup(old_rows, replaced, FLIGHT_KEY, "left_anti", nulls_match=True)
-        table.overwrite_periods(gathered(kept.unionByName(winners.drop("action"))))
-
-    actions = dict(changes.groupBy("action").count().collect())
+    held = table.may_hold(polled.days)
+    is_contested = is_among(DAY, held)
+    won = storage.checkpointed(_winning_polls(polled.flights.where(is_contested), table.read(held)))
+    rewritten, new_days = days_in(won), sorted({*polled.days} - {*held})
+    fresh = polled.flights.where(~is_contested).withColumn("action", F.lit("inserted"))
+    winners = won.unionByName(fresh)
+
+    changes = storage.stored(winners.select(*FLIGHT_KEY, DAY, "action"), change_log)
+    replaced = changes.where(F.col("action") == "updated").select(*FLIGHT_KEY)
+    kept = lookup(table.read(rewritten), replaced, FLIGHT_KEY, "left_anti", nulls_match=True)
+    _, actions = together(
+        spark,
+        lambda: table.replace_days(kept.unionByName(winners.drop("action")), rewritten + new_days),
+        lambda: dict(changes.groupBy("action").count().collect()),
+    )
     counts = actions.get("inserted", 0), actions.get("updated", 0), polled.rejected
     log.info("%s: %d inserted, %d updated, %d polls rejected", silver, *counts)
-    return Upsert(changes, rewritten, sorted({*polled.periods} - {*rewritten}), *counts)
+    return Upsert(changes, rewritten, new_days, *counts)
 
 
 def read_with_actions(spark: SparkSession, silver: str, upsert: Upsert) -> DataFrame:
     """Silver after a merge, each flight labelled as inserted, updated or kept.
 
-    Only the rewritten periods mix these, so only they are joined to the changes.
+    Only the rewritten days mix these, so only they are joined to the changes.
     """
-    flights = silver_table(spark, silver).read()
-    is_mixed = F.col(PERIOD).isin(upsert.rewritten_periods)
-    changes = upsert.changes.where(is_mixed).drop(PERIOD)
-    mixed = lookup(flights.where(is_mixed), changes, FLIGHT_KEY, nulls_match=True)
-    inserted = F.when(F.col(PERIOD).isin(upsert.new_periods), "inserted")
-    uniform = flights.where(~is_mixed).withColumn("action", inserted)
-    return uniform.unionByName(mixed).fillna("kept", "action").drop(PERIOD)
+    table, is_mixed = silver_table(spark, silver), is_among(DAY, upsert.rewritten_days)
+    changes = upsert.changes.where(is_mixed).drop(DAY)
+    mixed = lookup(table.read(upsert.rewritten_days), changes, FLIGHT_KEY, nulls_match=True)
+    inserted = F.when(is_among(DAY, upsert.new_days), "inserted")
+    uniform = table.read().where(~is_mixed).withColumn("action", inserted)
+    return uniform.unionByName(mixed).fillna("kept", "action").drop(DAY)

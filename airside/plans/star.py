@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,19 +11,18 @@ from airside import model
 from airside.model import DATES, DIMENSIONS, FACT, FACT_SOURCES, LINKS, STAR_TABLES, StarTable
 from airside.operators.lookup import lookup
 from airside.operators.numbering import number_stored_rows
-from airside.operators.parallel import for_each
-from airside.operators.sizing import fits_broadcast, leaves_cores_idle
-from airside.plans.dimensions import build_dimension
+from airside.operators.parallel import for_each, together
+from airside.plans import dimensions
 from airside.plans.silver import read_silver
-from airside.sources import storage
-from airside.sources.dated import DatedTable, gathered
-from airside.sources.star import Star, read_star
+from airside.sources import csv, storage
+from airside.sources.dated import DatedTable, with_day
+from airside.sources.star import Star
 
 log = logging.getLogger(__name__)
 
 
 def fact_table(spark: SparkSession, folder: str) -> DatedTable:
-    """The fact table of the star in a folder, partitioned by the period of its flight date."""
+    """The fact table of the star in a folder, stored by the day of its flight date."""
     return DatedTable(spark, f"{folder}/{FACT.name}", FACT.schema)
 
 
@@ -40,35 +40,52 @@ def link_facts(numbered: DataFrame, ids: Mapping[StarTable, DataFrame]) -> DataF
     return facts.select(*sources, "flight_date")
 
 
-def laid_out(facts: DataFrame, silver: DataFrame, ids: Mapping[StarTable, DataFrame]) -> DataFrame:
-    """Facts ready to be stored by period, shuffled only where that pays.
+def build_star(spark: SparkSession, silver: str, gold: str) -> dict[str, int]:
+    """Write the four dimensions and the fact, replacing older ones; return their row counts."""
+    flights = read_silver(spark, silver)
 
-    Broadcast lookups leave Silver in its date order, so that each task writes to few periods.
-    """
-    is_in_order = all(fits_broadcast(ids[dimension]) for dimension in DIMENSIONS)
-    return facts if is_in_order and not leaves_cores_idle(silver) else gathered(facts)
+    def store_members() -> dict[StarTable, DataFrame]:
+        members = storage.checkpointed(dimensions.find_members(flights))
+        return _store_dimensions(dimensions.number_by_key(members), gold)
 
+    numbered, stored = together(spark, lambda: number_stored_rows(flights, FACT.id), store_members)
+    return _store_linked_facts(flights, numbered, stored, gold)
 
-def build_star(spark: SparkSession, silver: str, gold: str) -> dict[str, int]:
-    """Write the four dimensions and the fact, replacing older ones; return their row counts.
 
-    The dimensions are stored first, so the fact refers to exactly the ids that readers will find.
+def build_star_in_file_order(spark: SparkSession, file: str, gold: str) -> dict[str, int]:
+    """Like ``build_star``, from one CSV file whose order decides all ids and names.
+
+    A flight's id is its record's position. Members are numbered as they first appear, and keep the
+    name of that appearance.
     """
-    flights = read_silver(spark, silver)
+    with storage.working_folder(spark, "records") as folder:
+        flights = storage.stored(csv.read_large_csv(spark, file, model.SILVER, FACT.id), folder)
+        members = storage.checkpointed(dimensions.find_members(flights, order=FACT.id))
+        stored = _store_dimensions(dimensions.number_by_appearance(members, flights.count()), gold)
+        return _store_linked_facts(flights, flights, stored, gold)
 
-    def prepare(table: StarTable) -> DataFrame:
-        if table is FACT:
-            return number_stored_rows(flights, FACT.id)
-        return storage.stored(build_dimension(flights, table), f"{gold}/{table.name}")
 
-    prepared = for_each(spark, prepare, STAR_TABLES)
-    facts = fact_table(spark, gold)
-    linked = facts.with_period(link_facts(prepared[FACT], prepared), "flight_date")
-    facts.overwrite(laid_out(linked, flights, prepared))
+def _store_dimensions(numbered: DataFrame, gold: str) -> dict[StarTable, DataFrame]:
+    members = storage.checkpointed(numbered)
 
-    star = read_star(spark, gold)
-    tables = {"silver": flights} | {table.name: star[table] for table in STAR_TABLES}
-    counts = for_each(spark, lambda name: tables[name].count(), tables)
+    def store(table: StarTable) -> DataFrame:
+        return storage.stored(dimensions.as_dimension(members, table), f"{gold}/{table.name}")
+
+    return for_each(members.sparkSession, store, DIMENSIONS)
+
+
+def _store_linked_facts(
+    flights: DataFrame, numbered: DataFrame, stored: Mapping[StarTable, DataFrame], gold: str
+) -> dict[str, int]:
+    """The dimensions are stored first, so the fact has exactly the ids that readers will find."""
+    facts = fact_table(flights.sparkSession, gold)
+    facts.overwrite(with_day(link_facts(numbered, stored), "flight_date"))
+
+    tables = {"silver": flights, FACT.name: facts.read()}
+    tables |= {table.name: rows for table, rows in stored.items()}
+    labelled = [rows.select(F.lit(name).alias("table")) for name, rows in tables.items()]
+    counts = dict.fromkeys(tables, 0)
+    counts.update(reduce(DataFrame.union, labelled).groupBy("table").count().collect())
     log.info("built the star in %s: %s", gold, counts)
     if counts[FACT.name] != counts["silver"]:
         log.warning("%d facts were made of %d Silver rows", counts[FACT.name], counts["silver"])
@@ -76,10 +93,9 @@ def build_star(spark: SparkSession, silver: str, gold: str) -> dict[str, int]:
 
 
 def store_facts(facts: DataFrame, dates: DataFrame, folder: str) -> None:
-    """Store facts as those of the star in a folder, by the period that their date id leads to."""
-    table = fact_table(facts.sparkSession, folder)
+    """Store facts as those of the star in a folder, by the day that their date id leads to."""
     dated = lookup(facts, dates.select(DATES.id, "full_date"), [DATES.id])
-    table.overwrite(gathered(table.with_period(dated, "full_date")))
+    fact_table(facts.sparkSession, folder).overwrite(with_day(dated, "full_date"))
 
 
 def store_star(star: Star, folder: str) -> None:
@@ -110,6 +126,22 @@ def facts_with_keys(star: Star) -> DataFrame:
     return facts.select(FACT.id, *[link.column for link in LINKS], *keys, *FACT_SOURCES)
 
 
+def facts_with_names(star: Star) -> DataFrame:
+    """The facts with the date, airline, registration and airports that their five ids lead to."""
+    labels = {
+        model.DATE_LINK: {"full_date": "full_date"},
+        model.AIRLINE_LINK: {"airline_name": "airline_name"},
+        model.AIRCRAFT_LINK: {"registration": "registration"},
+        model.DEPARTURE_LINK: {"dep_airport_name": "airport_name"},
+        model.ARRIVAL_LINK: {"arr_airport_name": "airport_name"},
+    }
+    facts = star[FACT]
+    for link, names in labels.items():
+        facts = _with_attributes(facts, star, link, **names)
+    added = [name for names in labels.values() for name in names]
+    return facts.select(*model.FACT_IDS.names, *added, *FACT_SOURCES)
+
+
 def denormalize(star: Star) -> DataFrame:
     """One wide row per fact, with both airports, airline and date; dangling ids give nulls."""
     airport = ("iata", "icao", "airport_name")

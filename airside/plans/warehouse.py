@@ -1,6 +1,7 @@
 """Hand Gold over: publish it to the warehouse, or export it as CSV."""
 
 import logging
+from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
@@ -8,17 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.functions.measures import total
-from airside.model import INT, LONG, TEXT, columns
+from airside.model import DIMENSIONS, INT, LONG, STAR_TABLES, TEXT, StarTable, columns
 from airside.operators.parallel import for_each
+from airside.plans.star import fact_table
 from airside.sources import csv, storage
-from airside.sources.dated import PERIOD, DatedTable
+from airside.sources.dated import DAY, DatedTable, is_dated
 from airside.sources.star import table_name
+from airside.sources.tables import read_stored
 
 log = logging.getLogger(__name__)
 
 _PROFILE = columns(
     table_name=TEXT, row_count=LONG, column_count=INT, distinct_ids=LONG, null_cells=LONG
 )
+_MODEL_NAMES = {alias: table.name for table in STAR_TABLES for alias in table.aliases}
 
 
 def _gold_entries(spark: SparkSession, gold: str, pattern: str) -> list[str]:
@@ -28,28 +32,32 @@ def _gold_entries(spark: SparkSession, gold: str, pattern: str) -> list[str]:
 
 
 def _copy_table(spark: SparkSession, source: str, target: str) -> tuple[int, DataFrame]:
-    """Copy a table in its own layout; return the source's row count and the copy as stored."""
+    """Copy a table in its own format; return the source's row count and the copy as stored."""
     storage.refuse_overlap(spark, source, target)
-    rows = spark.read.parquet(source)
-    if not storage.children(spark, source, f"{PERIOD}=*"):
-        return rows.count(), storage.stored(rows, target)
-    schema = rows.drop(PERIOD).schema
-    copy = DatedTable(spark, target, schema)
-    copy.overwrite(DatedTable(spark, source, schema).read())
-    return rows.count(), copy.read().drop(PERIOD)
+    rows = read_stored(spark, source)
+    if csv.is_csv(source):
+        csv.write_csv(rows, target)
+        return rows.count(), csv.read_csv(spark, target, rows.schema)
+    if is_dated(spark, source):
+        copy = DatedTable(spark, target, rows.schema)
+        copy.overwrite(DatedTable(spark, source).read())
+        return rows.count(), copy.read().drop(DAY)
+    return rows.count(), storage.stored(rows, target)
 
 
 def publish(spark: SparkSession, gold: str, warehouse: str, pattern: str = "*") -> DataFrame:
     """Copy every table in ``gold`` whose name matches a glob, replacing older copies.
 
-    Returns a profile of each copy as stored. Fails unless every copy has its source's row count.
+    A copy holds only current rows, as plain Parquet or CSV that any tool can read. Returns a
+    profile of each copy as stored. Fails unless every copy has its source's row count.
     """
     entries = _gold_entries(spark, gold, pattern)
     storage.make_folder(spark, warehouse)
 
     def publish_table(entry: str) -> tuple:
         name = table_name(entry)
-        expected, copy = _copy_table(spark, f"{gold}/{entry}", f"{warehouse}/{name}")
+        target = f"{warehouse}/{entry if csv.is_csv(entry) else name}"
+        expected, copy = _copy_table(spark, f"{gold}/{entry}", target)
         cells = [copy[f"`{column}`"] for column in copy.columns]
         nulls = reduce(add, (cell.isNull().cast("long") for cell in cells))
         rows, ids, null_cells = copy.agg(
@@ -64,12 +72,35 @@ def publish(spark: SparkSession, gold: str, warehouse: str, pattern: str = "*")
     return storage.few_rows(spark, profiles.values(), _PROFILE)
 
 
+def publish_days(spark: SparkSession, gold: str, warehouse: str, days: Sequence[str]) -> None:
+    """Bring a published star up to date with the facts of some days.
+
+    New members go first and disturb no reader. Then all the days change at once, so a stop at any
+    point leaves the warehouse complete as it was.
+    """
+
+    def add_members(dimension: StarTable) -> None:
+        source, target = (f"{folder}/{dimension.name}" for folder in (gold, warehouse))
+        current, published = (read_stored(spark, p, dimension.schema) for p in (source, target))
+        added = storage.checkpointed(current.join(published, dimension.id, "left_anti"))
+        if not added.isEmpty():
+            added.write.mode("append").parquet(target)
+
+    for_each(spark, add_members, DIMENSIONS)
+    fact_table(spark, warehouse).replace_days(fact_table(spark, gold).read(days), days)
+
+
 def export_csv(spark: SparkSession, gold: str, output: str, pattern: str = "*") -> None:
-    """Write every table in ``gold`` whose name matches a glob as CSV, replacing older exports."""
+    """Write every table in ``gold`` whose name matches a glob as CSV, replacing older exports.
+
+    The tables of a star get the names that the model gives them.
+    """
 
     def export_table(entry: str) -> None:
-        rows = spark.read.parquet(f"{gold}/{entry}").drop(PERIOD)
-        csv.write_csv(rows, f"{output}/{table_name(entry)}.csv")
+        source, name = f"{gold}/{entry}", table_name(entry)
+        target = f"{output}/{_MODEL_NAMES.get(name, name)}.csv"
+        storage.refuse_overlap(spark, source, target)
+        csv.write_csv(read_stored(spark, source), target)
 
     exported = for_each(spark, export_table, _gold_entries(spark, gold, pattern))
     log.info("exported %d tables to %s", len(exported), output)

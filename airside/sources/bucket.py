@@ -1,29 +1,19 @@
 """The source bucket as a table of objects, whether it is reached live or as a recorded download."""
 
-import logging
-from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial
-
-import pyarrow as pa
-from pyarrow import fs as arrow_fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
-from airside.model import BUCKET_OBJECTS, INT, columns, extended
+from airside.model import BUCKET_OBJECTS
 from airside.sources import files, storage
 
 HTTP_OK = 200
 HTTP_NOT_FOUND = 404
 
-DOWNLOADS_PER_TASK = 500
-
 
 def read_source(spark: SparkSession, path: str) -> DataFrame:
     """The objects that a ``.parquet`` table records, or those under a folder or bucket.
 
-    Live objects are only listed. They name their ``origin``, from which ``downloaded`` gets them.
+    Live objects are only listed. In place of a ``content`` they name the ``origin`` that has it.
     """
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(BUCKET_OBJECTS).parquet(path)
@@ -33,42 +23,15 @@ def read_source(spark: SparkSession, path: str) -> DataFrame:
     return listing.withColumn("origin", F.lit(storage.as_uri(spark, path)))
 
 
-def _download(
-    file_system: arrow_fs.FileSystem, root: str, name: str | None
-) -> tuple[int | None, bytes | None]:
-    if name is None:
-        return None, None
-    try:
-        with file_system.open_input_stream(root + name, compression=None) as stream:
-            return HTTP_OK, stream.read()
-    except FileNotFoundError:
-        return HTTP_NOT_FOUND, None
-    except OSError as failure:
-        logging.getLogger(__name__).warning("could not read %s: %s", name, failure)
-        return None, None
-
-
-def _download_batches(origin: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    download = partial(_download, *files.connect(origin))
-    with ThreadPoolExecutor(files.TRANSFERS_AT_ONCE) as pool:
-        for batch in batches:
-            # Only a few objects are held at a time, since any of them may be large.
-            for start in range(0, len(batch), files.TRANSFERS_AT_ONCE):
-                part = batch.slice(start, files.TRANSFERS_AT_ONCE)
-                statuses, contents = zip(*pool.map(download, part["wanted"].to_pylist()))
-                answered = part.append_column("http_status", pa.array(statuses, pa.int32()))
-                yield answered.append_column("content", pa.array(contents, pa.binary()))
-
-
-def downloaded(objects: DataFrame, is_wanted: Column) -> DataFrame:
-    """The objects with the ``http_status`` and ``content`` of at least the wanted ones."""
-    if "content" in objects.columns:
-        return objects
-    origin, downloads = objects.agg(F.max("origin"), F.count_if(is_wanted)).first()
-    answer = columns(http_status=INT, content=BinaryType())
-    if not downloads:
-        return objects.withColumns({c.name: F.lit(None).cast(c.dataType) for c in answer})
-    requests = objects.withColumn("wanted", F.when(is_wanted, F.col("name")))
-    return requests.repartition(downloads // DOWNLOADS_PER_TASK + 1, "name").mapInArrow(
-        partial(_download_batches, origin), extended(requests.schema, answer)
+def with_refusal(objects: DataFrame) -> DataFrame:
+    """Add the ``refusal`` that the source is known to give; a live one has yet to answer."""
+    if "content" not in objects.columns:
+        return objects.withColumn("refusal", F.lit(None).cast("string"))
+    status = F.col("http_status")
+    refusal = (
+        F.when(status == HTTP_NOT_FOUND, files.NOT_FOUND)
+        .when(status.isNull(), f"{files.SOURCE_FAULT}no answer")
+        .when(status != HTTP_OK, F.concat(F.lit(f"{files.SOURCE_FAULT}HTTP "), status))
+        .when(F.isnull("content"), f"{files.SOURCE_FAULT}no content")
     )
+    return objects.withColumn("refusal", refusal)

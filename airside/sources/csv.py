@@ -3,8 +3,12 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from airside.operators.numbering import with_running_total
+from airside.sources import storage
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -14,10 +18,15 @@ _DIALECT = {
     "timeZone": "UTC",
 }
 
-# Values may hold line breaks, so a file cannot be split; many moderate files keep readers parallel.
+# Spark won't split a file whose values may hold line breaks; moderate files keep readers parallel.
 ROWS_PER_FILE = 500_000
 
 
+def is_csv(path: str) -> bool:
+    """Whether a file or folder is named as CSV."""
+    return path.rstrip("/").lower().endswith(".csv")
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of CSV files with headers, replacing an older one.
 
@@ -40,8 +49,43 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
 
     A file whose header or values contradict the declared schema fails the job.
     """
-    # Spark reads quoted empty text as null unless the null marker is something else.
-    reader = spark.read.options(multiLine=True, nullValue=uuid.uuid4().hex, **_DIALECT)
+    reader = spark.read.options(multiLine=True, **_reading_options())
     if schema is not None:
         reader = reader.schema(schema).options(mode="FAILFAST", enforceSchema=False)
     return reader.csv(path)
+
+
+def read_large_csv(spark: SparkSession, file: str, schema: StructType, position: str) -> DataFrame:
+    """Read one file of any size with many tasks, and give each record its ``position`` from 1.
+
+    A line starts a record if the number of quotes before it is even, which a running total over the
+    file's splits tells. Only records of several lines are put together by a further shuffle.
+    """
+    lines = spark.read.text(file, lineSep="\n")
+    header = [name.strip('"\r\ufeff') for line in lines.head(1) for name in line.value.split(",")]
+    if header != schema.names:
+        raise ValueError(f"{file} has the columns {header} instead of {schema.names}")
+
+    split, line = F.col("split"), F.col("value")
+    place = F.monotonically_increasing_id().alias("place")
+    lines = lines.select(F.col("_metadata.file_block_start").alias("split"), place, line)
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    quoted = with_running_total(lines, "quotes", quotes, split, ["place"])
+    opens, closes = (F.col("quotes") - quotes) % 2 == 0, F.col("quotes") % 2 == 0
+    marked = quoted.withColumns({"opens": opens.cast("int"), "is_whole": opens & closes})
+    marked = storage.checkpointed(marked.where(~(opens & line.isin("", "\r"))))
+    numbered = with_running_total(marked, "record", F.col("opens"), split, ["place"])
+    numbered = numbered.where(F.col("record") > 1)
+
+    in_order = F.sort_array(F.collect_list(F.struct(split, "place", line)))["value"]
+    joined = numbered.where("NOT is_whole").groupBy("record").agg(F.array_join(in_order, "\n"))
+    records = numbered.where("is_whole").select("record", line).union(joined)
+    options = {name: str(value) for name, value in _reading_options().items()}
+    fields = F.from_csv(F.rtrim(line, F.lit("\r")), schema.toDDL(), options | {"mode": "FAILFAST"})
+    parsed = records.select((F.col("record") - 1).alias(position), fields.alias("fields"))
+    return parsed.select(position, "fields.*")
+
+
+def _reading_options() -> dict:
+    # Spark reads quoted empty text as null unless the null marker is something else.
+    return {"nullValue": uuid.uuid4().hex, **_DIALECT}

@@ -1,131 +1,165 @@
-"""Parquet tables partitioned by period, in which a load rewrites only the periods it touches."""
+"""Parquet tables in which a load writes only the days it changes, once, and shows all or nothing.
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+A whole table is plain Parquet, with a folder per month and its rows in order of day. A later load
+puts its days into a new folder under ``_updates``, and then adds a small manifest that says which
+version holds each replaced day. No file is changed in place, so a reader always finds the last
+complete version, and a load that stopped has left nothing to undo.
+"""
+
+import json
+from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airside.model import TEXT, columns, extended
+from airside.model import INT, TEXT, columns, extended
 from airside.sources import storage
 
-PERIOD = "period"
+DAY = "partition_day"
+MONTH = "partition_month"
+VERSION = "partition_version"
 UNDATED = "undated"
 
-GRAIN_SETTING = "spark.airside.partitionGrain"
-PERIOD_FORMATS = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}
+_MONTH_LENGTH = len("yyyy-MM")
+_MANIFESTS, _UPDATES = "_manifests", "_updates"
+
+MonthTest = Callable[[str], bool]
+
+
+class _Manifest(NamedTuple):
+    """The version of each ``replaced`` day, and the ``folders`` in use as version and month.
+
+    Version 0 is the table as it was written whole, and holds all other days.
+    """
+
+    version: int
+    schema: dict
+    replaced: dict[str, int]
+    folders: list[tuple[int, str]]
+
+    def folder_of(self, day: str) -> tuple[int, str]:
+        return self.replaced.get(day, 0), month_of(day)
 
 
 class DatedTable:
-    """A plain Parquet table with one ``period=...`` folder for each month, or for each day.
+    """A table whose rows go in and come out with the column ``DAY``. It takes one writer at a time.
 
-    A new table takes its grain from ``grain`` or the setting ``spark.airside.partitionGrain``; an
-    existing one keeps its own. Rows go in and come out with the ``period`` column; those that a
-    shuffle has scattered should pass through ``gathered``. The table takes one writer at a time.
+    Without a ``schema``, that of the stored table is used.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, grain: str | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None) -> None:
         self.spark = spark
         self.path = path
-        self.schema = extended(schema, columns(**{PERIOD: TEXT}))
-        self._backups = f"{path}/_backups"
-        self._grain = grain or spark.conf.get(GRAIN_SETTING, "month")
-
-    def periods(self, among: Sequence[str] | None = None) -> list[str]:
-        """The periods that the table holds, of all or of those given."""
-        folders = storage.children(self.spark, self.path, f"{PERIOD}=*")
-        held = [folder.partition("=")[2] for folder in folders]
-        return held if among is None else sorted(set(held) & set(among))
-
-    def period_of(self, date: Column | str) -> Column:
-        """The period to which a date belongs in this table."""
-        grain = self._grain
-        held = [period for period in self.periods() if period != UNDATED]
-        if held:
-            grain = "day" if held[0].count("-") == 2 else "month"
-        return F.coalesce(F.date_format(date, PERIOD_FORMATS[grain]), F.lit(UNDATED))
-
-    def with_period(self, rows: DataFrame, date: Column | str) -> DataFrame:
-        """Add the ``period`` column to rows that are to be stored."""
-        return rows.withColumn(PERIOD, self.period_of(date))
-
-    def read(self, periods: Sequence[str] | None = None) -> DataFrame:
-        """Read the table, or list and read only some periods. An absent table has no rows."""
-        held = self.periods(periods)
-        if not held:
+        self._columns = schema or StructType.fromJson(self._manifest().schema)
+        self.schema = extended(self._columns, columns(**{DAY: TEXT}))
+
+    def may_hold(self, days: Iterable[str]) -> list[str]:
+        """Those of the days for which there is a folder to look in."""
+        manifest = self._manifest()
+        folders = set(manifest.folders)
+        return [day for day in days if manifest.folder_of(day) in folders]
+
+    def read(self, days: Sequence[str] | None = None, months: MonthTest = bool) -> DataFrame:
+        """The rows of all or some days, in the ``months`` that pass. An absent table has none."""
+        manifest = self._manifest()
+        if not manifest.folders:
             return storage.no_rows(self.spark, self.schema)
-        folders = [self.path] if periods is None else [f"{self.path}/{PERIOD}={p}" for p in held]
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+        needed = set(manifest.folders if days is None else map(manifest.folder_of, days))
+        chosen = [folder for folder in manifest.folders if folder in needed and months(folder[1])]
+        paths = [f"{self._root(v)}/{MONTH}={month}" for v, month in chosen or manifest.folders[:1]]
+        stored = self.spark.read.schema(extended(self.schema, columns(**{VERSION: INT})))
+        rows = stored.parquet(*paths).where(F.lit(bool(chosen)))
+        if days is not None:
+            rows = rows.where(is_among(DAY, days))
+        if manifest.replaced:
+            newest = [f"{version}/{day}" for day, version in manifest.replaced.items()]
+            is_unreplaced = F.isnull(VERSION) & ~is_among(DAY, manifest.replaced)
+            rows = rows.where(is_unreplaced | is_among(f"{VERSION} || '/' || {DAY}", newest))
+        return rows.select(*self.schema.names)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        self._write(rows, "static")
-        if not self.periods():
+        """Replace the whole table and all its versions. Until that is done, readers fail."""
+        folders = self._write(rows, 0)
+        if not folders:
             # An empty table still needs a file from which other tools can learn its columns.
-            nothing = storage.no_rows(self.spark, self.schema).drop(PERIOD)
-            nothing.write.parquet(f"{self.path}/{PERIOD}={UNDATED}")
-
-    def overwrite_periods(self, rows: DataFrame) -> None:
-        """Replace the periods that occur in ``rows``. To keep some old rows, use ``rewriting``."""
-        self._write(rows, "dynamic")
-
-    @contextmanager
-    def rewriting(self, periods: Sequence[str]) -> Iterator[DataFrame]:
-        """Yield the present rows of some periods, which the block is then free to overwrite.
+            storage.no_rows(self.spark, self.schema).write.parquet(f"{self.path}/{MONTH}={UNDATED}")
+        self._commit(0, {}, folders or [(0, UNDATED)])
 
-        Spark drops a period's old files before it moves the new ones in, so a stop in between
-        would lose rows. They are therefore backed up first, for ``recover`` to put back.
-        """
-        if len(storage.children(self.spark, self.path)) > len(self.periods()):
-            raise ValueError(f"{self.path} is not partitioned by {PERIOD}, so it cannot be updated")
-        if not self.periods(periods):
-            yield storage.no_rows(self.spark, self.schema)
+    def replace_days(self, rows: DataFrame, days: Sequence[str]) -> None:
+        """Make ``rows``, which may be read from this table, all that it holds of some days."""
+        if not days:
             return
-        with storage.working_folder(self.spark, "load", self._backups) as backup:
-            old_rows = storage.stored(self.read(periods), backup)
-            storage.touch(self.spark, f"{backup}/_NEEDED")
-            yield old_rows
-            self._release(backup)
-
-    def recover(self) -> None:
-        """Undo a rewrite that stopped halfway. Call it before reading rows to be rewritten."""
-        for name in storage.children(self.spark, self._backups):
-            backup = f"{self._backups}/{name}"
-            if storage.exists(self.spark, f"{backup}/_NEEDED"):
-                self.overwrite_periods(self.spark.read.schema(self.schema).parquet(backup))
-                self._release(backup)
+        old = self._manifest()
+        version = old.version + 1
+        replaced = old.replaced | dict.fromkeys(days, version)
+        in_use = {(newest, month_of(day)) for day, newest in replaced.items()}
+        kept = [folder for folder in old.folders if folder[0] == 0 or folder in in_use]
+        self._commit(version, replaced, kept + self._write(rows, version))
 
     def merge(
-        self, updates: DataFrame, periods: Sequence[str], combine: Callable[[DataFrame], DataFrame]
+        self, updates: DataFrame, days: Sequence[str], combine: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Fold updates, which have one row per key and fall in ``periods``, into the table.
+        """Fold updates, which have one row per key and fall on ``days``, into the table.
 
         ``combine`` reduces stored rows and updates together to one row per key. If repeated rows
         don't change its result, neither does a repeated merge.
         """
-        self.recover()
-        if not periods:
-            return
-        with self.rewriting(periods) as old_rows:
-            rows = combine(old_rows.unionByName(updates)) if self.periods(periods) else updates
-            self.overwrite_periods(gathered(rows))
+        held = self.may_hold(days)
+        self.replace_days(combine(self.read(held).unionByName(updates)) if held else updates, days)
+
+    def _root(self, version: int) -> str:
+        return f"{self.path}/{_UPDATES}/{version}" if version else self.path
+
+    def _manifest(self) -> _Manifest:
+        names = storage.children(self.spark, f"{self.path}/{_MANIFESTS}")
+        if not names:
+            if storage.children(self.spark, self.path):
+                raise ValueError(f"{self.path} is unfinished, or not stored by day")
+            return _Manifest(0, {}, {}, [])
+        fields = json.loads(storage.read_text(self.spark, f"{self.path}/{_MANIFESTS}/{names[-1]}"))
+        return _Manifest(**fields | {"folders": list(map(tuple, fields["folders"]))})
+
+    def _commit(self, version: int, replaced: dict, folders: list[tuple[int, str]]) -> None:
+        manifest = _Manifest(version, self._columns.jsonValue(), replaced, folders)
+        path = f"{self.path}/{_MANIFESTS}/{version:010}.json"
+        storage.write_text(self.spark, path, json.dumps(manifest._asdict()))
+
+    def _write(self, rows: DataFrame, version: int) -> list[tuple[int, str]]:
+        """Bring each month's rows together, so that they make few files; large months are split."""
+        added = {MONTH: F.left(DAY, F.lit(_MONTH_LENGTH))}
+        if version:
+            added[VERSION] = F.lit(version)
+        gathered = rows.select(*self.schema.names).withColumns(added).hint("rebalance", MONTH)
+        writer = gathered.sortWithinPartitions(MONTH, DAY).write.partitionBy(MONTH)
+        writer.option("partitionOverwriteMode", "static").parquet(self._root(version), "overwrite")
+        written = storage.children(self.spark, self._root(version), f"{MONTH}=*")
+        return [(version, folder.partition("=")[2]) for folder in written]
+
+
+def is_dated(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds a ``DatedTable``, or the beginnings of one."""
+    is_versioned = any(storage.exists(spark, f"{path}/{name}") for name in (_MANIFESTS, _UPDATES))
+    return is_versioned or bool(storage.children(spark, path, f"{MONTH}=*"))
+
+
+def with_day(rows: DataFrame, date: Column | str) -> DataFrame:
+    """Add the column ``DAY`` to rows that are to be stored."""
+    return rows.withColumn(DAY, F.coalesce(F.to_date(date).cast("string"), F.lit(UNDATED)))
 
-    def _release(self, backup: str) -> None:
-        storage.rename(self.spark, f"{backup}/_NEEDED", f"{backup}/_RELEASED")
 
-    def _write(self, rows: DataFrame, scope: str) -> None:
-        writer = rows.select(*self.schema.names).write.partitionBy(PERIOD)
-        writer.mode("overwrite").option("partitionOverwriteMode", scope).parquet(self.path)
+def month_of(day: str) -> str:
+    """The month of a day as yyyy-MM; undated rows are a month of their own."""
+    return day[:_MONTH_LENGTH]
 
 
-def gathered(rows: DataFrame) -> DataFrame:
-    """Bring each period's rows together, so that they make few files; large periods are split."""
-    return rows.hint("rebalance", PERIOD)
+def days_in(rows: DataFrame) -> list[str]:
+    """The days that occur in rows; the calendar bounds their number."""
+    return sorted(row[DAY] for row in rows.select(DAY).distinct().collect())
 
 
-def periods_in(rows: DataFrame) -> list[str]:
-    """The periods that occur in rows; the calendar bounds their number."""
-    return sorted(row[PERIOD] for row in rows.select(PERIOD).distinct().collect())
+def is_among(expression: str, days: Iterable[str]) -> Column:
+    """Like ``isin`` for days, but in one call to the JVM instead of one for each."""
+    listed = ", ".join(f"'{day}'" for day in days)
+    return F.expr(f"({expression}) IN ({listed})" if listed else "false")

@@ -1,32 +1,39 @@
-"""Folder trees of named files: listed, written and read by many tasks at once.
+"""Folder trees of named files: listed, written and read by many tasks, and never by one machine.
 
 A file is stored under its own name. Only what Spark would hide or a file system would misread is
-percent-escaped: a colon, and a dot, underscore or slash that starts a path segment. That also
-keeps a name such as ``../x`` inside the folder.
+percent-escaped: a colon, NUL, and a dot, underscore or slash that starts a path segment. That also
+keeps a name such as ``../x`` inside the folder. So is the dot of a folder that is named like a JSON
+file, which lets both exist, and an over-long segment continues in a subfolder.
 """
 
-import logging
 import posixpath
 import re
 import uuid
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager
-from functools import partial
+from contextlib import suppress
+from functools import cache, partial
+from itertools import chain
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
+from airside.functions.measures import total
 from airside.model import FLAG, LANDED_BLOBS, columns, extended
-from airside.session import using_settings
 from airside.sources import storage
 
-_TO_ESCAPE = re.compile(r":|%(?=25|2E|2F|3A|5F)|(?<![^/])[./_]")
-_ESCAPES = {"%2E": ".", "%2F": "/", "%3A": ":", "%5F": "_", "%25": "%"}
+_TO_ESCAPE = re.compile(r"[:\0]|%(?=00|25|2B|2E|2F|3A|5F)|(?<![^/])[./_]|\.(?=json/)")
+_CONTINUED = "%2B/%2B"
+_ESCAPES = {_CONTINUED: "", "%00": "\0", "%2E": ".", "%2F": "/", "%3A": ":", "%5F": "_", "%25": "%"}
+
+MAX_SEGMENT_BYTES = 255
+
+# How the cause of a failed copy starts, by the side that is at fault.
+SOURCE_FAULT, TARGET_FAULT = "source: ", "target: "
+NOT_FOUND = f"{SOURCE_FAULT}not found"
 
 _ENTRY = extended(LANDED_BLOBS, columns(is_folder=FLAG))
 _ARROW_ENTRY = pa.schema(
@@ -37,11 +44,22 @@ ENTRIES_PER_TASK = 20_000
 MAX_LISTING_TASKS = 2_000
 ROWS_PER_BATCH = 10_000
 TRANSFERS_AT_ONCE = 8
+FILES_PER_TASK = 5_000
+BYTES_PER_TASK = 128 * 1024**2
+CHUNK_BYTES = 8 * 1024**2
 
 
 def stored_name(name: str) -> str:
     """The relative path under which a name is stored."""
-    return _TO_ESCAPE.sub(lambda found: f"%{ord(found[0]):02X}", name)
+    escaped = _TO_ESCAPE.sub(lambda found: f"%{ord(found[0]):02X}", name)
+    return "/".join(map(_folded, escaped.split("/")))
+
+
+def _folded(segment: str) -> str:
+    if len(segment.encode()) <= MAX_SEGMENT_BYTES:
+        return segment
+    step = (MAX_SEGMENT_BYTES - len(_CONTINUED)) // 4
+    return _CONTINUED.join(segment[at : at + step] for at in range(0, len(segment), step))
 
 
 def original_name(path: Column) -> Column:
@@ -107,97 +125,110 @@ def list_files(spark: SparkSession, folder: str, budget: int = ENTRIES_PER_TASK)
     return list_paths(spark, folder, budget).withColumn("name", original_name(F.col("name")))
 
 
-def _write_file(file_system: arrow_fs.FileSystem, root: str, name: str, content: bytes) -> bool:
-    path = root + stored_name(name)
-    # Object stores show a file only when it is complete; elsewhere a rename has that effect.
-    needs_draft = file_system.type_name in ("local", "hdfs")
-    draft = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}" if needs_draft else path
-    try:
-        if needs_draft:
-            file_system.create_dir(posixpath.dirname(path))
-        with file_system.open_output_stream(draft, compression=None) as stream:
-            stream.write(content)
-        if needs_draft:
-            file_system.move(draft, path)
-    except (OSError, pa.ArrowInvalid) as failure:
-        logging.getLogger(__name__).warning("could not write %s: %s", name, failure)
-        return False
-    return True
+def shared_out(listing: DataFrame) -> DataFrame:
+    """Deal files to enough tasks that each has a moderate number and ``size_bytes`` of them."""
+    count, size = listing.agg(F.count("*"), total("size_bytes")).first()
+    cores = min(count, listing.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(1, cores, count // FILES_PER_TASK, size // BYTES_PER_TASK)
+    return listing.repartition(tasks, "name")
 
 
-def _write_batches(
-    uri: str, name: str, content: str, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    file_system, root = connect(uri)
+class _SourceFailure(Exception):
+    """A file could not be read. The message is the cause to report."""
 
-    def write(file_name: str, data: bytes | None) -> bool:
-        return data is not None and _write_file(file_system, root, file_name, data)
+
+def _chunks(file_system: arrow_fs.FileSystem, path: str) -> Iterator[bytes]:
+    try:
+        with file_system.open_input_stream(path, compression=None) as stream:
+            yield from iter(partial(stream.read, CHUNK_BYTES), b"")
+    except FileNotFoundError as failure:
+        raise _SourceFailure(NOT_FOUND) from failure
+    except OSError as failure:
+        raise _SourceFailure(f"{SOURCE_FAULT}{failure}") from failure
+
+
+def _write_file(file_system: arrow_fs.FileSystem, path: str, content: Iterable[bytes]) -> int:
+    """Write chunks to a file that appears only once it is whole; return its size."""
+    chunks = iter(content)
+    opening = [next(chunks, b""), next(chunks, b"")]
+    has_folders = file_system.type_name in ("local", "hdfs")
+    if has_folders:
+        file_system.create_dir(posixpath.dirname(path))
+    # An object store shows a file when it is closed, which is safe if all of it has been read.
+    draft = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}" if has_folders or opening[1] else None
+    try:
+        with file_system.open_output_stream(draft or path, compression=None) as stream:
+            size = sum(map(stream.write, chain(opening, chunks)))
+        if draft:
+            file_system.move(draft, path)
+    except (OSError, _SourceFailure):
+        if draft:
+            with suppress(OSError):
+                file_system.delete_file(draft)
+        raise
+    return size
+
+
+def _copy_batches(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    (file_system, root), connect_once = connect(uri), cache(connect)
+
+    def copy(file: dict) -> tuple[int, str | None]:
+        if "origin" in file:
+            source, source_root = connect_once(file["origin"])
+            content = _chunks(source, source_root + file["name"])
+        else:
+            content = [file["content"]]
+        try:
+            return _write_file(file_system, root + stored_name(file["blob_name"]), content), None
+        except _SourceFailure as failure:
+            return 0, str(failure)
+        except (OSError, pa.ArrowInvalid) as failure:
+            return 0, f"{TARGET_FAULT}{failure}"
 
     with ThreadPoolExecutor(TRANSFERS_AT_ONCE) as pool:
         for batch in batches:
-            written = pool.map(write, batch[name].to_pylist(), batch[content].to_pylist())
-            flags = pa.array(written, pa.bool_())
-            yield batch.drop_columns(content).append_column("is_written", flags)
-
-
-def write_files(rows: DataFrame, folder: str, name: str, content: str) -> DataFrame:
-    """Write each row's non-null ``content`` to the file ``name``, when the result is computed.
-
-    The result has ``is_written`` in place of the content. A file that cannot be written stops no
-    other, and a retried task only writes the same files again.
-    """
-    uri = storage.as_uri(rows.sparkSession, folder)
-    schema = extended(rows.drop(content).schema, columns(is_written=FLAG))
-    as_bytes = rows.withColumn(content, F.col(content).cast("binary"))
-    return as_bytes.mapInArrow(partial(_write_batches, uri, name, content), schema)
+            sizes, causes = zip(*pool.map(copy, batch.to_pylist()))
+            outcome = {"copied_bytes": pa.array(sizes), "cause": pa.array(causes, pa.string())}
+            yield pa.record_batch({name: batch[name] for name in ("name", "blob_name")} | outcome)
 
 
-def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager[None]:
-    """A block in which files of a few kilobytes are listed and read by a sensible number of tasks.
+def copy_files(objects: DataFrame, folder: str) -> DataFrame:
+    """Write each object under its ``blob_name``, when the result is computed.
 
-    By default Spark spends a task on listing each file of a streaming batch, and one on reading 32.
-    Settings that the session has chosen itself stay as they are.
+    An object has its ``content``, or an ``origin`` from which ``name`` is read chunk by chunk. The
+    result has both names, the ``copied_bytes`` and the ``cause`` of any failure. A failure stops no
+    other file, and a retried task only writes the same files again.
     """
-    cores = spark.sparkContext.defaultParallelism
-    settings = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
-        "spark.sql.files.minPartitionNum": str(2 * cores),
-        "spark.sql.files.openCostInBytes": "16k",
-    }
-    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
-    return using_settings(spark, unset)
-
-
-def _load(reader: DataFrameReader | DataStreamReader, folder: str, suffix: str) -> DataFrame:
-    return (
-        reader.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length long, content binary")
-        .options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
-        .load(folder)
+    content = F.col("content").cast("binary") if "content" in objects.columns else "origin"
+    copy = partial(_copy_batches, storage.as_uri(objects.sparkSession, folder))
+    return shared_out(objects).select("name", "blob_name", content).mapInArrow(
+        copy, "name string, blob_name string, copied_bytes long, cause string"
     )
 
 
-def _named(loaded: DataFrame, folder: str) -> DataFrame:
-    root = storage.qualified(loaded.sparkSession, folder).rstrip("/") + "/"
-    return loaded.select(
-        original_name(F.substr("path", F.lit(len(root) + 1))).alias("name"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("landed_at"),
-        F.col("content").cast("string"),
-    )
-
+def _read_batches(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, root = connect(uri)
 
-def read_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
-    """The listing and ``content`` of a folder tree's non-empty files whose name has a suffix."""
-    return _named(_load(spark.read, folder, suffix), folder)
+    def read(name: str) -> bytes:
+        with file_system.open_input_file(root + name) as file:
+            return file.read()
 
+    def groups() -> Iterator[list[str]]:
+        names, size = [], 0
+        for file in chain.from_iterable(batch.to_pylist() for batch in batches):
+            names.append(file["name"])
+            if (size := size + file["size_bytes"]) >= CHUNK_BYTES:
+                yield names
+                names, size = [], 0
+        yield names
 
-def stream_files(spark: SparkSession, folder: str, suffix: str, **options: str) -> DataFrame:
-    """What ``read_files`` gives, as a stream of the files as they appear."""
-    return _named(_load(spark.readStream.options(**options), folder, suffix), folder)
+    with ThreadPoolExecutor(TRANSFERS_AT_ONCE) as pool:
+        for names in filter(None, groups()):
+            yield pa.record_batch({"name": names, "content": list(pool.map(read, names))})
 
 
-def empty_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
-    """The files without a single byte, which Spark's file readers pass over in silence."""
-    is_wanted = (F.col("size_bytes") == 0) & F.col("name").endswith(suffix)
-    return list_files(spark, folder).where(is_wanted).withColumn("content", F.lit(""))
+def with_content(paths: DataFrame, folder: str) -> DataFrame:
+    """The original ``name`` and ``content`` of files from ``list_paths``, or a stream of them."""
+    read = partial(_read_batches, storage.as_uri(paths.sparkSession, folder))
+    loaded = paths.select("name", "size_bytes").mapInArrow(read, "name string, content binary")
+    return loaded.select(original_name(F.col("name")).alias("name"), loaded.content.cast("string"))

@@ -1,15 +1,19 @@
 """Find and read the tables of a stored star."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from airside.functions.calendar import year_month
 from airside.functions.text import standard_name
-from airside.model import DATES, FACT, STAR_TABLES, StarTable
+from airside.model import FACT, STAR_TABLES, StarTable
+from airside.operators.parallel import for_each
 from airside.sources import storage
-from airside.sources.dated import PERIOD
+from airside.sources.dated import MonthTest
+from airside.sources.tables import read_stored
+
+# Only the airports of the name-keyed layout have both of these columns.
+_NAME_KEYED_COLUMNS = {"iata_code", "icao_code"}
 
 
 def table_name(entry: str) -> str:
@@ -34,39 +38,51 @@ def find_star_tables(spark: SparkSession, folder: str) -> dict[StarTable, str]:
     return found
 
 
+def refuse_name_keyed(folder: str, columns: Sequence[str]) -> None:
+    """Fail if the columns of one of a folder's tables show it to be in the name-keyed layout."""
+    if _NAME_KEYED_COLUMNS <= set(columns):
+        raise ValueError(
+            f"{folder} is in the name-keyed layout, which repeats flights; use a star or Silver"
+        )
+
+
 @dataclass(frozen=True)
 class Star:
-    """The five tables of a star, and the names they are stored under."""
+    """The five tables of a star, and the ``entries`` of the ``folder`` that they are stored in."""
 
     tables: dict[StarTable, DataFrame]
-    names: dict[StarTable, str]
+    folder: str
+    entries: dict[StarTable, str]
 
     def __getitem__(self, table: StarTable) -> DataFrame:
-        return self.tables[table].selectExpr(*table.schema.names)
+        return self.tables[table]
 
-    def pruned(self, is_wanted: Column) -> "Star":
-        """The star without the fact's periods in whose month no ``flight_date`` is wanted."""
-        facts = self.tables[FACT]
-        if PERIOD not in facts.columns:
-            return self
-        days = self[DATES].select(F.col("full_date").alias("flight_date")).where(is_wanted)
-        months = [month for (month,) in days.select(year_month("flight_date")).distinct().collect()]
-        month_of_period = F.substring(F.col(PERIOD).cast("string"), 1, len("yyyy-MM"))
-        return Star(self.tables | {FACT: facts.where(month_of_period.isin(months))}, self.names)
+    @property
+    def names(self) -> dict[StarTable, str]:
+        return {table: table_name(entry) for table, entry in self.entries.items()}
 
-
-def read_star_table(spark: SparkSession, path: str, table: StarTable) -> DataFrame:
-    """Read one table of the star with its declared schema, and its ``period`` if it has one."""
-    return spark.read.schema(table.schema).parquet(path)
+    def pruned(self, months: MonthTest) -> "Star":
+        """The star without the facts of unwanted months, as far as they are stored apart."""
+        path = f"{self.folder}/{self.entries[FACT]}"
+        facts = read_stored(self[FACT].sparkSession, path, FACT.schema, months)
+        return replace(self, tables=self.tables | {FACT: facts})
 
 
 def read_star(spark: SparkSession, folder: str) -> Star:
-    """Read a complete star from a folder of Parquet tables."""
+    """Read a complete star from Parquet or CSV tables, which must have all the model's columns."""
     entries = find_star_tables(spark, folder)
     absent = [table.name for table in STAR_TABLES if table not in entries]
     if absent:
         raise FileNotFoundError(f"the star in {folder} lacks {', '.join(absent)}")
-    return Star(
-        tables={t: read_star_table(spark, f"{folder}/{e}", t) for t, e in entries.items()},
-        names={table: table_name(entry) for table, entry in entries.items()},
-    )
+
+    def opened(table: StarTable) -> tuple[list[str], DataFrame]:
+        path = f"{folder}/{entries[table]}"
+        return read_stored(spark, path).columns, read_stored(spark, path, table.schema)
+
+    found, lacking = for_each(spark, opened, STAR_TABLES), []
+    for table, (stored, _) in found.items():
+        refuse_name_keyed(folder, stored)
+        lacking += [f"{table.name}.{name}" for name in table.schema.names if name not in stored]
+    if lacking:
+        raise ValueError(f"the star in {folder} lacks the columns {', '.join(lacking)}")
+    return Star({table: rows for table, (_, rows) in found.items()}, folder, entries)

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -45,9 +45,15 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def has_entries(spark: SparkSession, folder: str) -> bool:
-    """Whether a folder exists and holds anything."""
+    """Whether a folder exists and holds anything visible."""
     file_system, location = _locate(spark, folder)
-    return file_system.isDirectory(location) and file_system.listStatusIterator(location).hasNext()
+    if not file_system.isDirectory(location):
+        return False
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        if not entries.next().getPath().getName().startswith(HIDDEN_PREFIXES):
+            return True
+    return False
 
 
 def refuse_overlap(spark: SparkSession, source: str, target: str) -> None:
@@ -72,17 +78,21 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
     file_system, location = _locate(spark, path)
-    file_system.create(location).close()
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
-def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file another name on the same file system."""
+def write_text(spark: SparkSession, path: str, content: str) -> None:
+    """Create a small file, which appears only once it is whole."""
     file_system, location = _locate(spark, path)
-    if not file_system.rename(location, _locate(spark, new_path)[1]):
-        raise OSError(f"could not rename {path} to {new_path}")
+    draft = _locate(spark, f"{location.getParent().toString()}/.{uuid.uuid4().hex}")[1]
+    with closing(file_system.create(draft)) as stream:
+        stream.write(content.encode())
+    if not file_system.rename(draft, location):
+        raise OSError(f"could not create {path}")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -134,8 +144,15 @@ def stored(rows: DataFrame, path: str) -> DataFrame:
 
 
 def working_table(rows: DataFrame, label: str) -> DataFrame:
-    """Like ``checkpointed``, but in Parquet, so that the planner learns the rows' true size."""
-    return stored(rows, new_folder(rows.sparkSession, label))
+    """Like ``checkpointed``, but in Parquet, so that the planner learns the rows' true size.
+
+    The table is removed when the application ends.
+    """
+    folder = new_folder(rows.sparkSession, label)
+    table = stored(rows, folder)
+    file_system, location = _locate(rows.sparkSession, folder)
+    file_system.deleteOnExit(location)
+    return table
 
 
 def few_rows(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:

@@ -1,13 +1,17 @@
-"""The named Parquet tables of a data folder, each read with its declared schema."""
+"""Stored tables in any of their forms, and the named ones of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from airside import model
+from airside.sources import csv, storage
+from airside.sources.dated import DAY, DatedTable, MonthTest, is_dated
 
 SCHEMAS = {
     "bucket_objects": model.BUCKET_OBJECTS,
     "landed_blobs": model.LANDED_BLOBS,
     "flight_polls": model.POLLS,
+    "codeshare_polls": model.CODESHARE_POLLS,
     "flights_cleaned": model.SILVER,
     "gold_flights": model.FACT.schema,
     "gold_dates": model.DATES.schema,
@@ -19,6 +23,25 @@ SCHEMAS = {
 }
 
 
+def read_stored(
+    spark: SparkSession, path: str, schema: StructType | None = None, months: MonthTest = bool
+) -> DataFrame:
+    """Read CSV, plain Parquet, or the last complete version of a table that is stored by day.
+
+    Of the last, only the ``months`` that pass a test are read. An unfinished table is refused.
+    """
+    if storage.is_folder(spark, path):
+        if is_dated(spark, path):
+            return DatedTable(spark, path, schema).read(months=months).drop(DAY)
+        if not storage.has_entries(spark, path):
+            raise ValueError(f"{path} holds no table; its load may be unfinished")
+    if csv.is_csv(path):
+        return csv.read_csv(spark, path, schema)
+    if schema is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table, be it one file or a folder of files."""
     return f"{data_dir}/{name}.parquet"

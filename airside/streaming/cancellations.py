@@ -1,7 +1,7 @@
 """Track cancellations live: when each was first seen, and whether it still stands.
 
 Polls come out of order, so a flight's newest poll may arrive before the one that cancels it. The
-newest poll of every flight is therefore remembered, in a table partitioned by date.
+newest poll of every flight is therefore remembered, in a table stored by day.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from airside.functions import parsing, text
 from airside.model import FLAG, FLIGHT_KEY, INSTANT, LONG, TEXT, columns, extended
 from airside.operators.ranking import best_per_key
-from airside.sources.dated import PERIOD, DatedTable, periods_in
+from airside.sources.dated import DAY, DatedTable, days_in, with_day
 from airside.sources.storage import checkpointed
 from airside.streaming import runner
 
@@ -51,18 +51,16 @@ def update_cancellations(polls: DataFrame, folder: str) -> None:
     ).where((F.col("flight_date") != "") & (F.col("flight_iata") != ""))
 
     def track(batch: DataFrame, _: int) -> None:
-        date = parsing.parse_date("flight_date")
-        newest = checkpointed(flights.with_period(_combine(batch), date))
-        touched = periods_in(newest)
+        newest = checkpointed(with_day(_combine(batch), parsing.parse_date("flight_date")))
+        touched = days_in(newest)
         flights.merge(newest, touched, _combine)
-        if touched:
-            stands = F.col("latest_status").eqNullSafe(text.CANCELLED)
-            ever_cancelled = flights.read(touched).dropna(subset="first_cancelled_at")
-            cancelled.overwrite_periods(ever_cancelled.withColumn("still_cancelled", stands))
+        stands = F.col("latest_status").eqNullSafe(text.CANCELLED)
+        ever_cancelled = flights.read(touched).dropna(subset="first_cancelled_at")
+        cancelled.replace_days(ever_cancelled.withColumn("still_cancelled", stands), touched)
 
     runner.catch_up_in_batches(sightings, track, f"{folder}/checkpoint")
 
 
 def read_cancellations(spark: SparkSession, folder: str) -> DataFrame:
     """Every flight that some poll has shown as cancelled."""
-    return _cancelled_flights(spark, folder).read().drop(PERIOD)
+    return _cancelled_flights(spark, folder).read().drop(DAY)

@@ -1,26 +1,35 @@
-"""Append the records of raw files to a Bronze table as the files land, each exactly once."""
+"""Append the records of raw files to a Bronze table as the files land, each exactly once.
+
+Spark's file source would hold the name of every raw file on one machine. So the names go into a
+table of arrivals instead, and the stream follows that table, whose files are few.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airside.model import INT, RAW_RECORD, TEXT, columns, extended
-from airside.plans.bronze import quarantine_malformed
-from airside.sources import files, raw_json
+from airside.model import INT, LANDED_BLOBS, RAW_RECORD, TEXT, columns, extended
+from airside.plans.bronze import list_raw_files, quarantine_malformed
+from airside.sources import files, raw_json, storage
 from airside.streaming import runner
 
 _ROWS = extended(columns(file_name=TEXT, position=INT), RAW_RECORD, columns(state=TEXT))
 
 
 def ingest_new_files(spark: SparkSession, landing: str, bronze: str) -> None:
-    """Read the files under ``landing`` that no earlier run has read.
+    """Read the files under ``landing`` that no earlier run has read, however old they are.
 
     Records and malformed names are committed together by Spark's file sink, so a restart neither
     loses nor doubles either. ``bronze/quarantine`` lists every malformed file met so far.
     """
-    arriving = files.stream_files(spark, landing, raw_json.SUFFIX, **runner.source_options(spark))
+    arrivals = f"{bronze}/arrivals"
+    storage.make_folder(spark, arrivals)
+    known = spark.read.schema(LANDED_BLOBS).parquet(arrivals)
+    unseen = list_raw_files(spark, landing).join(known, "name", "left_anti")
+    files.shared_out(unseen).write.mode("append").parquet(arrivals)
+
+    arriving = files.with_content(runner.stream_table(spark, arrivals, LANDED_BLOBS), landing)
     writer = raw_json.explode_files(arriving).writeStream.format("parquet").partitionBy("state")
-    with files.tuned_for_small_files(spark):
-        runner.catch_up(writer.option("path", f"{bronze}/records"), f"{bronze}/checkpoint")
-    quarantine_malformed(_read_rows(spark, bronze), landing, f"{bronze}/quarantine")
+    runner.catch_up(writer.option("path", f"{bronze}/records"), f"{bronze}/checkpoint")
+    quarantine_malformed(_read_rows(spark, bronze), f"{bronze}/quarantine")
 
 
 def _read_rows(spark: SparkSession, bronze: str) -> DataFrame:

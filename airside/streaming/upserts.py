@@ -1,8 +1,8 @@
 """Keep Silver and a monthly mart current from the stream of polls.
 
 A better poll may come weeks late and must still win, so no watermark could ever retire a flight.
-Flights are therefore remembered in tables partitioned by date rather than in streaming state: a
-batch works on the periods it touches, and the rest cost nothing. Keeping the best poll is the same
+Flights are therefore remembered in tables stored by day rather than in streaming state: a
+batch works on the days it touches, and the rest cost nothing. Keeping the best poll is the same
 in any order and under any repetition, which makes replayed batches harmless.
 """
 
@@ -12,14 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airside.analytics.departures import first_of_month, tally
+from airside.analytics.departures import summed, tally
 from airside.functions import calendar, text
 from airside.functions.measures import percent, total
 from airside.model import DOUBLE, FLIGHT_KEY, HOME_AIRPORTS, LONG, SILVER, TEXT, columns, extended
 from airside.plans import cleaning
 from airside.plans.silver import sift
 from airside.sources import storage
-from airside.sources.dated import PERIOD, DatedTable, gathered
+from airside.sources.dated import DAY, DatedTable, month_of, with_day
 from airside.streaming import runner
 
 log = logging.getLogger(__name__)
@@ -31,6 +31,7 @@ _REJECTIONS = columns(rejected=LONG)
 # What the mart has to remember of a flight's best poll.
 _COUNTED = (*FLIGHT_KEY, "dep_actual", "dep_iata", "dep_delay", "flight_status")
 _CONTRIBUTIONS = extended(columns(poll_id=LONG), [SILVER[name] for name in _COUNTED])
+_DAILY = columns(airport=TEXT, departures=LONG, cancelled=LONG, minutes=LONG)
 _MART = columns(
     airport=TEXT,
     year_month=TEXT,
@@ -54,7 +55,7 @@ def update_silver(polls: DataFrame, folder: str) -> int:
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         polled = sift(batch, flights)
-        flights.merge(polled.flights, polled.periods, _best_polls)
+        flights.merge(polled.flights, polled.days, _best_polls)
         count = storage.few_rows(spark, [(polled.rejected,)], _REJECTIONS)
         count.write.mode("overwrite").parquet(f"{rejections}/batch={batch_id}")
 
@@ -67,46 +68,52 @@ def update_silver(polls: DataFrame, folder: str) -> int:
 
 def read_silver(spark: SparkSession, folder: str) -> DataFrame:
     """The flights that ``update_silver`` keeps, each with the ``poll_id`` it came from."""
-    return DatedTable(spark, f"{folder}/flights", POLLED_SILVER).read().drop(PERIOD)
+    return DatedTable(spark, f"{folder}/flights", POLLED_SILVER).read().drop(DAY)
 
 
 def _mart(spark: SparkSession, folder: str) -> DatedTable:
-    return DatedTable(spark, f"{folder}/mart", _MART, grain="month")
+    return DatedTable(spark, f"{folder}/mart", _MART)
 
 
-def _monthly_kpis(flights: DataFrame) -> DataFrame:
+def _daily_counts(flights: DataFrame) -> DataFrame:
     labelled = flights.withColumns(
         {"airport": F.upper("dep_iata"), "is_cancelled": text.is_cancelled("flight_status")}
     )
-    return tally(labelled, "airport", first_of_month(), delay=F.avg("dep_delay")).withColumns(
+    return tally(labelled, "airport", DAY, minutes=F.sum("dep_delay"))
+
+
+def _monthly_kpis(daily: DataFrame) -> DataFrame:
+    """The mart's rows, each stored under the first day of its month."""
+    months = daily.groupBy("airport", F.trunc(DAY, "month").alias("month"))
+    sums = months.agg(*summed("departures", "cancelled", "minutes"))
+    return with_day(sums, "month").withColumns(
         {
             "year_month": calendar.year_month("month"),
             "total_departures": F.col("departures"),
             "cancelled_flights": F.col("cancelled"),
             "cancellation_rate": percent("cancelled", "departures"),
-            "average_departure_delay": F.col("delay"),
+            "average_departure_delay": F.col("minutes") / F.col("departures"),
         }
     )
 
 
 def update_monthly_kpis(polls: DataFrame, folder: str) -> None:
-    """Bring the mart in ``folder/mart`` up to date with newly arrived polls.
+    """Bring the mart in ``folder/mart``, which covers all airports, up to date with new polls.
 
-    Every month that a batch touches is recounted from its flights' best polls, which takes back
-    whatever a replaced poll had contributed. The mart covers all airports, so that a month always
-    has a row with which to replace its old ones.
+    Every day that a batch touches is recounted from its flights' best polls, which takes back
+    whatever a replaced poll had contributed. Its month is then summed from the daily counts.
     """
     spark = polls.sparkSession
-    flights, mart = DatedTable(spark, f"{folder}/flights", _CONTRIBUTIONS), _mart(spark, folder)
+    flights = DatedTable(spark, f"{folder}/flights", _CONTRIBUTIONS)
+    daily = DatedTable(spark, f"{folder}/days", _DAILY)
 
     def recount(batch: DataFrame, _: int) -> None:
         polled = sift(batch, flights)
-        flights.merge(polled.flights, polled.periods, _best_polls)
-        months = tuple({period[: len("yyyy-MM")] for period in polled.periods})
-        if months:
-            whole_months = [period for period in flights.periods() if period.startswith(months)]
-            kpis = _monthly_kpis(flights.read(whole_months))
-            mart.overwrite_periods(gathered(mart.with_period(kpis, "month")))
+        flights.merge(polled.flights, polled.days, _best_polls)
+        daily.replace_days(_daily_counts(flights.read(polled.days)), polled.days)
+        months = set(map(month_of, polled.days))
+        kpis = _monthly_kpis(daily.read(months=lambda month: month in months))
+        _mart(spark, folder).replace_days(kpis, [f"{month}-01" for month in months])
 
     needed = cleaning.flatten(polls, "poll_id").select(*_CONTRIBUTIONS.names, "arr_iata")
     runner.catch_up_in_batches(needed, recount, f"{folder}/checkpoint")
@@ -116,4 +123,4 @@ def read_monthly_kpis(
     spark: SparkSession, folder: str, airports: Sequence[str] = HOME_AIRPORTS
 ) -> DataFrame:
     """The mart's rows for some airports."""
-    return _mart(spark, folder).read().where(F.col("airport").isin(*airports)).drop(PERIOD)
+    return _mart(spark, folder).read().where(F.col("airport").isin(*airports)).drop(DAY)

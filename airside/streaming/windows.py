@@ -10,17 +10,12 @@ from airside.functions import calendar, parsing, text
 from airside.functions.measures import row_count
 from airside.model import DOUBLE, HOME_AIRPORTS, INSTANT, LONG, TEXT, columns
 from airside.operators.ranking import best_per_key
-from airside.session import using_settings
-from airside.sources.dated import PERIOD, DatedTable, gathered, periods_in
+from airside.sources.dated import DAY, DatedTable, days_in, with_day
 from airside.sources.storage import checkpointed
 from airside.streaming import runner
 
 LOAD_WINDOW_HOURS = 6
 
-# The hourly counts are few, and every state partition costs each batch some files.
-CORES_PER_STATE_PARTITION = 32
-MIN_STATE_PARTITIONS = 4
-
 _HOURLY_DEPARTURES = columns(
     airport=TEXT,
     window_start=INSTANT,
@@ -55,19 +50,15 @@ def update_hourly_departures(
         return best_per_key(rows, ["airport", "window_start"], ["departures"])
 
     def store(changed: DataFrame, _: int) -> None:
-        dated = hours.with_period(changed, calendar.utc_date("window_start"))
-        updates = checkpointed(dated.repartition(PERIOD))
-        hours.merge(updates, periods_in(updates), newest)
+        updates = checkpointed(with_day(changed, calendar.utc_date("window_start")))
+        hours.merge(updates, days_in(updates), newest)
 
-    cores = spark.sparkContext.defaultParallelism
-    partitions = max(MIN_STATE_PARTITIONS, cores // CORES_PER_STATE_PARTITION)
-    with using_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-        runner.catch_up_in_batches(_with_window_bounds(counts), store, f"{folder}/checkpoint")
+    runner.catch_up_in_batches(_with_window_bounds(counts), store, f"{folder}/checkpoint")
 
 
 def read_hourly_departures(spark: SparkSession, folder: str) -> DataFrame:
     """Departures, cancellations and mean delay of each airport and hour."""
-    return DatedTable(spark, f"{folder}/hours", _HOURLY_DEPARTURES).read().drop(PERIOD)
+    return DatedTable(spark, f"{folder}/hours", _HOURLY_DEPARTURES).read().drop(DAY)
 
 
 def update_load(polls: DataFrame, folder: str, airports: Sequence[str] = HOME_AIRPORTS) -> None:
@@ -84,15 +75,12 @@ def update_load(polls: DataFrame, folder: str, airports: Sequence[str] = HOME_AI
     ).where(F.col("airport").isin(*airports) & (F.col("flight_code") != ""))
 
     def recount(batch: DataFrame, _: int) -> None:
-        timed = schedule.with_period(batch.dropna(), calendar.utc_date("scheduled"))
-        flights = checkpointed(timed.distinct())
-        touched = periods_in(flights)
+        flights = checkpointed(with_day(batch.dropna(), calendar.utc_date("scheduled")).distinct())
+        touched = days_in(flights)
         schedule.merge(flights, touched, DataFrame.distinct)
-        if touched:
-            hour = F.window("scheduled", "1 hour")
-            hours = schedule.read(touched).groupBy(PERIOD, "airport", hour)
-            counts = hours.agg(row_count("flights")).withColumn("hour", F.col("window.start"))
-            _hourly_flights(spark, folder).overwrite_periods(gathered(counts))
+        hours = schedule.read(touched).groupBy(DAY, "airport", F.window("scheduled", "1 hour"))
+        counts = hours.agg(row_count("flights")).withColumn("hour", F.col("window.start"))
+        _hourly_flights(spark, folder).replace_days(counts, touched)
 
     runner.catch_up_in_batches(sightings, recount, f"{folder}/checkpoint")
 

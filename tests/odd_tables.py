@@ -212,6 +212,10 @@ def build(seed=7):
             }
             for number in range(30)
         ],
+        "codeshare_polls": [
+            poll | {"operated_by": {"flight_iata": (other["flight"] or {"iata": "zz9"})["iata"]}}
+            for poll, other in zip(polls[::2], polls[1::2])
+        ],
         "aircraft_registry": [
             {
                 "entry_id": number,

@@ -91,21 +91,25 @@ def write_tables(folder, tables):
 
 
 @contextmanager
-def stop_while_replacing(period):
-    """Stop a load at its worst moment: one period's files are gone, the others' are replaced."""
-    overwrite_periods = DatedTable.overwrite_periods
+def stop_before_commit(path_ending=""):
+    """Stop a load at its last moment: all its files are written, but not yet made known."""
+    commit = DatedTable._commit
 
-    def stop_midway(table, rows):
-        overwrite_periods(table, rows)
-        for file in Path(table.path).glob(f"period={period}/*"):
-            file.unlink()
-        raise InterruptedError
+    def stop(table, *manifest):
+        if table.path.endswith(path_ending):
+            raise InterruptedError
+        commit(table, *manifest)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(DatedTable, "overwrite_periods", stop_midway)
+        patch.setattr(DatedTable, "_commit", stop)
         yield
 
 
+def rows_on_disk(folder):
+    """The number of rows in each Parquet file under a folder."""
+    return Counter({f: pq.read_metadata(f).num_rows for f in Path(folder).rglob("part-*.parquet")})
+
+
 def run_sql(data_dir, sql):
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")

@@ -41,6 +41,7 @@ def test_job_by_job_from_the_feed_to_the_report(spark, run, feed, tmp_path, caps
         "check --gold @warehouse",
         "export --gold @warehouse --output @csv",
         "report --input @csv --output @report --airports JFK",
+        "charts --gold @csv --output @charts --months 3",
         "kpis --gold @warehouse --years 2024 --seasons Spring",
     ):
         assert run(line) == 0
@@ -55,6 +56,11 @@ def test_one_command_runs_all_layers(spark, run, feed, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/lake/warehouse/fact_flights").count() == 2
 
 
+def test_a_scheduled_update_reads_a_live_source(run, feed, capsys):
+    assert run("update --source @feed --lake @lake") == 0
+    assert "|2024-03-05|2|2|0|1|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_incremental_jobs_catch_up_and_stop(spark, run, feed, tmp_path):
     assert run("ingest --landing @feed --output @bronze") == 0
     assert ingest.read_records(spark, f"{tmp_path}/bronze").count() == 2
@@ -70,6 +76,8 @@ def test_no_job_writes_over_its_own_input(spark, run, feed, tmp_path):
         "upsert --polls @polls --silver @gold/silver --changes @gold",
         "publish --gold @gold --warehouse @gold/",
         "repair --gold @gold --output @gold",
+        "query kpi_summary --data @gold --output @gold",
+        "report --input @gold/dim_date --output @gold",
     ):
         with pytest.raises(ValueError, match="must not be or hold"):
             run(line)

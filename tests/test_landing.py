@@ -6,11 +6,11 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from airside.model import BUCKET_OBJECTS
-from airside.plans import landing
+from airside.model import BUCKET_OBJECTS, LANDED_BLOBS
+from airside.plans import bronze, landing
 from airside.plans.landing import Scope
 from airside.sources import files
-from airside.sources.bucket import downloaded, read_source
+from airside.sources.bucket import read_source
 from tests.support import frame, rows_of
 
 PREFIX = "feeds/flights"
@@ -51,7 +51,7 @@ def test_a_second_run_finds_everything_present(land, tmp_path):
 
 def test_a_trial_run_is_resumed_without_copying_twice(land):
     assert rows_of(land(scope=Scope(PREFIX, limit=1)).outcomes) == [
-        ("feeds/flights/a.json", "a.json", "ok", 11)
+        ("feeds/flights/a.json", "a.json", "ok", 11, None)
     ]
     statuses = dict(rows_of(land().outcomes, "blob_name", "status"))
     assert (statuses["a.json"], statuses["b/empty.json"]) == ("skip-exists", "ok")
@@ -76,8 +76,37 @@ def test_a_file_that_cannot_be_written_stops_no_other(land):
     assert run.landed_files == 1
 
 
+def test_names_that_cannot_be_files_are_errors_and_twins_have_one_winner(spark, land, tmp_path):
+    expected = {
+        "///twin": ("missing", "source: not found"),
+        "//twin": ("ok", None),
+        "/twin": ("skip-exists", None),
+        "/2024": ("error", "name: a folder of other files"),
+        "/2024/a.json": ("ok", None),
+        "/old": ("error", "name: a folder of other files"),
+        "/old/file/a.json": ("error", "name: below a landed file"),
+        **dict.fromkeys(["", "/a//b", "/../a", "/nul\0"], ("error", "name: not a valid path")),
+    }
+    objects = {PREFIX + name: (404 if name == "///twin" else 200, name) for name in expected}
+    before = frame(spark, [{"name": "old/file", "size_bytes": 1}], LANDED_BLOBS)
+    run = land(objects, landed_before=before)
+    found = rows_of(run.outcomes, "name", "status", "cause")
+    assert {row[0].removeprefix(PREFIX): row[1:] for row in found} == expected
+    assert (tmp_path / "bronze/twin").read_text() == "//twin" and not run.failed_writes
+
+
+def test_no_awkward_name_keeps_raw_files_from_being_read(spark, tmp_path):
+    names = ["feed/2024/a.json", "feed/2024/a.json/b.json", "feed//../" + "é" * 200 + ".json"]
+    objects = bucket(spark, dict.fromkeys([*names, "feed/2024"], (200, "{}")))
+    landing.unpack(objects, f"{tmp_path}/unpacked")
+    landing.land_raw_files(objects, "feed", f"{tmp_path}/landed", f"{tmp_path}/log")
+    for folder in (f"{tmp_path}/unpacked", f"{tmp_path}/landed"):
+        parsed = bronze.parse_files(bronze.list_raw_files(spark, folder), folder, f"{folder}-table")
+        assert dict(rows_of(parsed, "file_name", "state")) == dict.fromkeys(names, "object")
+
+
 def test_a_task_that_dies_after_writing_still_reports_its_files_as_copied(land, monkeypatch):
-    write_files = files.write_files
+    copy_files = files.copy_files
 
     def die_once(batches):
         finished = list(batches)
@@ -86,10 +115,10 @@ def test_a_task_that_dies_after_writing_still_reports_its_files_as_copied(land,
         yield from finished
 
     def write_and_die(*arguments):
-        written = write_files(*arguments)
+        written = copy_files(*arguments)
         return written.mapInArrow(die_once, written.schema)
 
-    monkeypatch.setattr(files, "write_files", write_and_die)
+    monkeypatch.setattr(files, "copy_files", write_and_die)
     run = land()
     assert (run.counts["ok"], run.counts["skip-exists"], run.landed_files) == (2, 0, 2)
 
@@ -113,19 +142,31 @@ class TestLiveSource:
             (tmp_path / "feed" / name).write_bytes(self.NOT_TEXT)
         return read_source(spark, str(tmp_path / "feed"))
 
-    def test_only_wanted_objects_are_downloaded(self, source):
-        objects = downloaded(source, F.col("name").endswith(".gz")).dropna(subset="content")
-        assert rows_of(objects, "name", "content") == [("10:00.json.gz", self.NOT_TEXT)]
+    def test_only_wanted_objects_reach_the_copying(self, spark, source, tmp_path, monkeypatch):
+        present = spark.range(100_000).selectExpr("id || '.json' AS name", "1L AS size_bytes")
+        listed = present.withColumn("origin", F.lit("nowhere")).union(source)
+        copy_files, offered = files.copy_files, []
+        monkeypatch.setattr(
+            files, "copy_files", lambda rows, to: offered.append(rows) or copy_files(rows, to)
+        )
+        objects = landing.source_objects(listed)
+        run = landing.land(objects, f"{tmp_path}/raw", f"{tmp_path}/log", landed_before=present)
+        assert (offered[0].count(), run.counts["ok"], run.counts["skip-exists"]) == (3, 3, 100_000)
+
+    def test_a_large_object_is_copied_in_chunks(self, source, tmp_path, monkeypatch):
+        monkeypatch.setattr(files, "CHUNK_BYTES", 1)
+        landing.land(landing.source_objects(source), f"{tmp_path}/raw", f"{tmp_path}/log")
+        assert [file.read_bytes() for file in (tmp_path / "raw").iterdir()] == [self.NOT_TEXT] * 3
 
     def test_objects_that_fail_after_the_listing_stop_no_other(self, source, tmp_path):
         for name in ("vanished.json", "unreadable.json"):
             (tmp_path / "feed" / name).unlink()
         (tmp_path / "feed/unreadable.json").mkdir()
-        objects, bronze = landing.source_objects(source), tmp_path / "bronze"
-        first, second = (landing.land(objects, str(bronze), f"{tmp_path}/log") for _ in range(2))
+        objects, target = landing.source_objects(source), tmp_path / "bronze"
+        first, second = (landing.land(objects, str(target), f"{tmp_path}/log") for _ in range(2))
         assert first.counts == {"ok": 1, "skip-exists": 0, "missing": 1, "error": 1}
         assert second.counts == {"ok": 0, "skip-exists": 1, "missing": 1, "error": 1}
-        assert [file.read_bytes() for file in bronze.iterdir()] == [self.NOT_TEXT]
+        assert [file.read_bytes() for file in target.iterdir()] == [self.NOT_TEXT]
 
     def test_a_run_with_nothing_left_to_copy(self, source, tmp_path):
         objects = landing.source_objects(source)

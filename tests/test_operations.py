@@ -68,3 +68,13 @@ def test_stormy_days_in_a_row_are_one_episode(spark):
         (dates[30], dates[31], 50),
         (dates[33], dates[33], 25),
     ]
+
+
+def test_copies_add_no_hours_and_unflown_flights_are_counted_apart(spark):
+    times = {"dep_actual": utc("2024-03-05T10:00"), "arr_actual": utc("2024-03-05T20:00")}
+    rows = [flight(**times)] * 3 + [flight()]
+    rows += [flight(flight_date=day("2024-03-06"), flight_status="scheduled")] * 2
+    rows += [flight(flight_iata="KT2", flight_status="cancelled")]
+    flights = flights_frame(spark, [row | {"aircraft_registration": "n1"} for row in rows])
+    months = operations.aircraft_utilization(flights)
+    assert rows_of(months) == [("N1", "2024-03", 1, 1, 1, 1, 10.0)]

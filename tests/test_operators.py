@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from airside.operators.components import connected_components
 from airside.operators.lookup import lookup
-from airside.operators.numbering import number_keys, number_rows
+from airside.operators.numbering import number_in_order, number_rows
 from airside.operators.parallel import for_each
 from airside.operators.quantiles import exact_quantiles
 from airside.operators.ranking import best_per_key, top, with_rank
 from airside.operators.sequences import neighbours
-from airside.operators.sizing import BROADCAST_SETTING, spread
+from airside.operators.sizing import BROADCAST_SETTING, measured_bytes, spread
 from tests.support import bag, plan_of, rows_of
 
 
@@ -56,12 +56,20 @@ def test_shuffled_lookup_spreads_a_hot_key_over_tasks(skewed, entries, setting):
     assert tasks["hot"] > 3 and tasks[None] > 3
 
 
-def test_key_ids_are_gapless_and_ignore_row_order(skewed):
-    keys = skewed.select("key").distinct()
-    first = dict(rows_of(number_keys(keys, "id", ["key"], after=10), "key", "id"))
-    again = dict(rows_of(number_keys(keys.repartition(5), "id", ["key"], after=10), "key", "id"))
-    assert first == again
-    assert sorted(first.values()) == list(range(11, 11 + 3002))
+def test_lookup_keeps_columns_that_are_named_like_its_own(skewed, entries, setting):
+    setting(BROADCAST_SETTING, "0")
+    rows = skewed.withColumns({name: F.lit(7) for name in ("_hash", "_salts", "_key_key")})
+    assert lookup(rows, entries, ["key"]).columns == [*rows.columns, "entry"]
+
+
+def test_nested_values_count_toward_the_size_of_a_table(spark):
+    table = spark.sql("SELECT array_repeat(struct(array(repeat('x', 1000))), 100) AS nested")
+    assert 100_000 < measured_bytes(table) < 110_000
+
+
+def test_ordered_ids_are_gapless_and_ignore_row_order(skewed):
+    numbered = number_in_order(skewed.repartition(5), "rank", [F.desc("id")])
+    assert dict(rows_of(numbered, "id", "rank")) == {n: 9000 - n for n in range(9000)}
 
 
 def test_row_ids_are_gapless_over_split_files_and_copies(skewed, setting, tmp_path):

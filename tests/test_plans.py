@@ -5,10 +5,9 @@ import re
 import pytest
 
 from airside.catalog import QUERIES
-from airside.model import TEXT, columns
 from airside.operators.sizing import BROADCAST_SETTING, fits_broadcast
 from airside.sources import files
-from tests.support import frame, plan_of
+from tests.support import plan_of
 
 
 def columns_read(plan):
@@ -47,8 +46,14 @@ def test_many_totals_come_from_one_scan(plan, name):
 
 
 def test_a_listing_is_judged_by_its_true_size(spark, setting, tmp_path):
-    rows = [{"name": f"{number}.json", "content": "{}"} for number in range(300)]
-    contents = frame(spark, rows, columns(name=TEXT, content=TEXT))
-    files.write_files(contents, str(tmp_path), "name", "content").collect()
+    for number in range(300):
+        (tmp_path / f"{number}.json").touch()
     setting(BROADCAST_SETTING, "200")
     assert not fits_broadcast(files.list_files(spark, str(tmp_path)))
+
+
+def test_salted_lookups_still_read_only_the_fact_columns_they_need(plan, setting):
+    setting(BROADCAST_SETTING, "0")
+    [scan] = re.findall(".*gold_flights.*", plan("dashboard_filtered_kpis"))
+    ids = {"date_id", "airline_id", "aircraft_id", "departure_airport_id"}
+    assert columns_read(scan) == {*ids, "flight_status"}

@@ -12,7 +12,7 @@ import pytest
 from airside.model import RAW_PATHS, TEXT, columns
 from airside.plans import bronze, cleaning
 from airside.sources import raw_json
-from airside.sources.files import read_files
+from airside.sources.files import list_paths, with_content
 from tests import odd_tables
 from tests.support import bag, frame, rows_of
 
@@ -132,5 +132,5 @@ def test_a_large_file_is_read_whole(spark):
 
 def test_a_file_that_is_not_utf8_is_malformed(spark, tmp_path):
     (tmp_path / "latin.json").write_bytes('{"flight_date": "é"}'.encode("latin-1"))
-    states = raw_json.with_state(read_files(spark, str(tmp_path)))
+    states = raw_json.with_state(with_content(list_paths(spark, str(tmp_path)), str(tmp_path)))
     assert rows_of(states, "name", "state") == [("latin.json", "malformed")]

@@ -2,11 +2,20 @@
 
 from collections import Counter
 
-from airside.model import FACT
+from airside.model import AIRLINES, FACT
 from airside.plans import duckdb_sql, repair, silver, star
 from airside.quality import constraints, reconcile
 from airside.sources.star import read_star
-from tests.support import assert_same_table, bag, day, flight, flights_frame, rows_of, run_sql
+from tests.support import (
+    assert_same_table,
+    bag,
+    day,
+    flight,
+    flights_frame,
+    rows_of,
+    run_sql,
+    write_tables,
+)
 
 
 def test_a_mended_star_passes_the_key_checks_and_keeps_its_flights(spark, data_dir, tmp_path):
@@ -21,6 +30,21 @@ def test_a_mended_star_passes_the_key_checks_and_keeps_its_flights(spark, data_d
     assert {fact for fact in bag(facts) if fact[0] in claims} == undisputed
 
 
+def test_unknown_ids_go_to_a_nameless_member_and_different_facts_stay_apart(spark, tmp_path):
+    airlines = [(1, "Codeless Air", None, None), (2, "Kite", "KT", "KIT"), (3, "Kyte", "KT", "KIT")]
+    facts = [(1, 1), (2, 3), (2, 3), (3, None), (4, 98), (4, 99)]
+    tables = {
+        "gold_airlines": [dict(zip(AIRLINES.schema.names, row)) for row in airlines],
+        "gold_flights": [dict(zip(("flight_id", "airline_id"), row)) for row in facts],
+    }
+    mended = repair.repair_star(spark, write_tables(tmp_path / "old", tables), f"{tmp_path}/new")
+    assert sorted(rows_of(mended[AIRLINES])) == [airlines[1], (4, None, None, None)]
+    relinked = sorted(rows_of(mended[FACT], "flight_id", "airline_id"))
+    assert relinked == [(1, 4), (2, 2), (3, 4), (5, 4), (6, 4)]
+    blanked = spark.read.parquet(f"{tmp_path}/new/{repair.BLANKED_MEMBERS}/{AIRLINES.name}")
+    assert rows_of(blanked) == airlines[:1]
+
+
 def test_only_the_days_that_changed_since_the_load_differ(spark, tmp_path):
     same, shifted, doubled, gone, new = (day(f"2024-03-0{number}") for number in range(1, 6))
     unchanged = [flight(flight_date=date) for date in (same, same, doubled, None)]

@@ -6,10 +6,10 @@ import pytest
 
 from airside.analytics import airlines, dashboard, report
 from airside.analytics.selection import Selection
-from airside.plans import name_keyed, silver, star
-from airside.sources.dated import GRAIN_SETTING
+from airside.model import STAR_TABLES
+from airside.plans import name_keyed, silver, star, warehouse
 from airside.sources.star import read_star
-from tests.support import day, flight, flights_frame, rows_of
+from tests.support import bag, day, flight, flights_frame, rows_of
 
 
 def run(spark, path, tmp_path, **options):
@@ -72,34 +72,57 @@ def test_a_star_without_airlines_and_dates_uses_the_schedule(spark, tmp_path):
     assert values["top_airlines", "Unknown"] == 1
 
 
-def test_silver_and_both_gold_layouts_tell_the_same(spark, tmp_path):
-    rows = [flight(flight_status="cancelled"), flight(dep_delay=9, flight_date=day("2023-07-01"))]
+def test_the_name_keyed_layout_is_refused_since_it_repeats_flights(spark, tmp_path):
+    rows = [flight(dep_airport="Kennedy"), flight(dep_airport="Kennedy Intl")]
     silver.write_silver(flights_frame(spark, rows), f"{tmp_path}/silver")
-    star.build_star(spark, f"{tmp_path}/silver", f"{tmp_path}/star")
     name_keyed.build_gold_layer(spark, f"{tmp_path}/silver", f"{tmp_path}/named")
-    reports = [run(spark, tmp_path / name, tmp_path) for name in ("silver", "star", "named")]
-    assert reports[0] == reports[1] == reports[2]
+    with pytest.raises(ValueError, match="name-keyed"):
+        run(spark, tmp_path / "named", tmp_path)
+    with pytest.raises(ValueError, match="name-keyed"):
+        read_star(spark, f"{tmp_path}/named")
+
+
+def test_a_star_survives_its_export_and_publication_as_csv(spark, odd_dir, tmp_path):
+    warehouse.export_csv(spark, odd_dir, f"{tmp_path}/csv", "gold_*")
+    warehouse.publish(spark, f"{tmp_path}/csv", f"{tmp_path}/published")
+    given, published = read_star(spark, odd_dir), read_star(spark, f"{tmp_path}/published")
+    for table in STAR_TABLES:
+        assert published.entries[table] == f"{table.name}.csv"
+        assert bag(published[table]) == bag(given[table])
 
+
+def test_silver_and_the_star_tell_the_same_under_any_selection(spark, tmp_path):
+    rows = [flight(flight_status="cancelled"), flight(dep_delay=9, flight_date=day("2023-07-01"))]
+    silver.write_silver(flights_frame(spark, rows), f"{tmp_path}/silver")
+    star.build_star(spark, f"{tmp_path}/silver", f"{tmp_path}/star")
     selections = {
         "summer": Selection(airlines=["Kite Air"], seasons=["Summer"], aircraft=["Unknown"]),
         "none": Selection(airports=["JFK"], years=[2023], months=[3]),
     }
     kpis = dashboard.filtered_kpis(read_star(spark, f"{tmp_path}/star"), selections)
     assert rows_of(kpis) == [("summer", 1, 0, 0.0), ("none", 0, 0, None)]
+    for chosen, total in zip([Selection(), *selections.values()], (2, 1, 0)):
+        reports = [run(spark, tmp_path / n, tmp_path, selection=chosen) for n in ("silver", "star")]
+        assert reports[0] == reports[1] and reports[0]["kpi", "total_departures"] == total
 
 
-@pytest.mark.parametrize("grain", ["month", "day"])
-def test_the_dashboard_reads_only_the_selected_months(spark, tmp_path, setting, grain):
-    setting(GRAIN_SETTING, grain)
+def test_dashboard_and_report_read_only_the_selected_months(spark, tmp_path):
     rows = [flight(flight_date=day(date)) for date in ("2023-07-01", "2024-01-31", "2024-03-05")]
     silver.write_silver(flights_frame(spark, rows), f"{tmp_path}/silver")
     star.build_star(spark, f"{tmp_path}/silver", f"{tmp_path}/star")
     # Corrupted on purpose, so that reading it would fail.
-    [march] = tmp_path.glob("star/fact_flights/period=2024-03*/*.parquet")
+    [march] = tmp_path.glob("star/fact_flights/*=2024-03/*.parquet")
     march.write_text("unreadable")
     selections = {"winter": Selection(seasons=["Winter"]), "2023": Selection(years=[2023])}
     kpis = dashboard.filtered_kpis(read_star(spark, f"{tmp_path}/star"), selections)
     assert rows_of(kpis, "selection", "total_flights") == [("winter", 1), ("2023", 1)]
+    stored, winter = read_star(spark, f"{tmp_path}/star"), selections["winter"]
+    charts = dashboard.filtered_charts(stored, selections)
+    assert bag(charts, "selection", "flights") == {("winter", 1): 7, ("2023", 1): 7}
+    assert ("month", "2024-01", 1) in rows_of(dashboard.basic_charts(stored, selection=winter))
+    quarters = dashboard.airline_month_quarter(stored, selection=winter)
+    assert rows_of(quarters) == [("Kite Air", 2024, 1, 1, 1, 1)]
+    assert run(spark, tmp_path / "star", tmp_path, selection=winter)["season", "Winter"] == 1
 
 
 @pytest.mark.parametrize("minutes, mean", [(5, 0.12), (107, 2.68)])

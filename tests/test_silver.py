@@ -19,7 +19,8 @@ from tests.support import (
     polls_frame,
     record,
     rows_of,
-    stop_while_replacing,
+    rows_on_disk,
+    stop_before_commit,
     utc,
 )
 
@@ -118,7 +119,20 @@ class TestUpsert:
         assert merged == self.MERGED
         assert merge()[1] == self.MERGED
 
-    def test_a_restart_loses_and_doubles_no_row(self, merge):
-        with stop_while_replacing("2024-03"):
+    def test_a_restart_loses_and_doubles_no_row(self, spark, merge, tmp_path):
+        with stop_before_commit():
             merge()
+        meanwhile = silver.read_silver(spark, f"{tmp_path}/silver")
+        assert bag(meanwhile) == bag(flights_frame(spark, self.STORED))
         assert merge()[1] == self.MERGED
+
+    def test_one_poll_writes_only_its_day_and_only_once(self, spark, tmp_path):
+        table = str(tmp_path / "silver")
+        march = [day(f"2024-03-{number:02}") for number in range(1, 32)]
+        rows = [flight(flight_date=date, flight_iata=f"KT{n}") for date in march for n in range(10)]
+        silver.write_silver(flights_frame(spark, rows), table)
+        before = rows_on_disk(table)
+        silver.upsert_polls(polls_frame(spark, [poll(1)]), table, f"{tmp_path}/log")
+        assert before <= rows_on_disk(table) and (rows_on_disk(table) - before).total() == 10
+        statuses = bag(silver.read_silver(spark, table), "flight_status")
+        assert statuses == {("landed",): 309, ("scheduled",): 1}

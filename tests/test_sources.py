@@ -7,30 +7,42 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import DataFrame
 
-from airside.model import DATE, INT, SILVER, TEXT, columns
-from airside.session import using_settings
+from airside.model import DATE, INT, LONG, SILVER, TEXT, columns
 from airside.sources import csv, files, storage
-from airside.sources.dated import GRAIN_SETTING, DatedTable, periods_in
+from airside.sources.dated import DAY, MONTH, DatedTable, days_in, with_day
 from airside.sources.star import read_star
-from tests.support import bag, day, flight, flights_frame, frame, rows_of, stop_while_replacing, utc
+from airside.sources.tables import read_stored
+from tests.support import (
+    bag,
+    day,
+    flight,
+    flights_frame,
+    frame,
+    rows_of,
+    rows_on_disk,
+    stop_before_commit,
+    utc,
+)
 
 NAMES = ["a/b/c/d/e.json", "a/é (1).json", "../out.json", "_a/.b.json", "x//10:00.json"]
 NAMES += ["%2E%25%20.json", "[*]?#+{}.json.gz", "line\nbreak.json"]
+NAMES += ["a.json", "a.json/b.json", "nul\0.json", "é_." * 200 + "json", "%2B/%2B.json"]
 EVENTS = columns(date=DATE, value=INT)
 
 
 def write(spark, folder, contents):
-    rows = [{"name": name, "content": content} for name, content in contents.items()]
-    table = frame(spark, rows, columns(name=TEXT, content=TEXT)).coalesce(1)
-    return dict(rows_of(files.write_files(table, str(folder), "name", "content")))
+    rows = [{"name": name, "blob_name": name, "content": text} for name, text in contents.items()]
+    table = frame(spark, rows, columns(name=TEXT, blob_name=TEXT, size_bytes=LONG, content=TEXT))
+    return dict(rows_of(files.copy_files(table, str(folder)), "name", "cause"))
 
 
 def test_any_name_is_written_listed_and_read_back_inside_its_folder(spark, tmp_path):
     folder, contents = tmp_path / "raw é %41", {name: f"é of {name}" for name in NAMES}
-    assert all(write(spark, folder, contents).values())
+    assert write(spark, folder, contents) == dict.fromkeys(contents)
     assert list(tmp_path.iterdir()) == [folder]
     assert (folder / "a/é (1).json").read_text() == contents["a/é (1).json"]
-    assert dict(rows_of(files.read_files(spark, str(folder)), "name", "content")) == contents
+    paths = files.list_paths(spark, str(folder))
+    assert dict(rows_of(files.with_content(paths, str(folder)))) == contents
     sizes = {name: len(content.encode()) for name, content in contents.items()}
     for budget in (1, 1000):
         listing = files.list_files(spark, str(folder), budget)
@@ -48,6 +60,19 @@ def test_csv_changes_no_value(spark, tmp_path):
     assert bag(csv.read_csv(spark, str(tmp_path / "export"), SILVER)) == bag(flights)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_large_csv_file_is_read_in_splits_and_in_order(spark, tmp_path, setting, line_end):
+    texts = ["NA", " 0042 ", 'a "b",\nc', "\n\n", '"\r\n"', "x\r", "long\n" * 300, "é", None] * 30
+    quoted = ['"{}"'.format(text.replace('"', '""')) if text else "" for text in texts]
+    lines = ["number,text", *(f"{at},{field}" for at, field in enumerate(quoted, 1)), "", ""]
+    (tmp_path / "big.csv").write_bytes(line_end.join(lines).encode())
+    setting("spark.sql.files.maxPartitionBytes", "1000")
+    records = csv.read_large_csv(spark, f"{tmp_path}/big.csv", columns(number=INT, text=TEXT), "at")
+    assert sorted(rows_of(records)) == [(at, at, text) for at, text in enumerate(texts, 1)]
+    with pytest.raises(ValueError, match="has the columns"):
+        csv.read_large_csv(spark, f"{tmp_path}/big.csv", EVENTS, "at")
+
+
 @pytest.mark.parametrize("content", ["value,date\n1,2024-01-01\n", "date,value\n2024-01-01,x\n"])
 def test_csv_that_contradicts_its_schema_is_refused(spark, tmp_path, content):
     (tmp_path / "events.csv").write_text(content)
@@ -57,61 +82,64 @@ def test_csv_that_contradicts_its_schema_is_refused(spark, tmp_path, content):
 
 def events(table, *rows):
     values = [{"date": date and day(date), "value": value} for date, value in rows]
-    return table.with_period(frame(table.spark, values, EVENTS), "date")
+    return with_day(frame(table.spark, values, EVENTS), "date")
 
 
 def merge(table, *rows):
     updates = events(table, *rows)
-    table.merge(updates, periods_in(updates), DataFrame.distinct)
+    table.merge(updates, days_in(updates), DataFrame.distinct)
 
 
 def values_in(table):
     return sorted(value for (value,) in rows_of(table.read(), "value"))
 
 
-def test_a_merge_rewrites_only_the_periods_it_touches(spark, tmp_path):
+def test_a_merge_writes_only_the_days_it_touches(spark, tmp_path):
     table = DatedTable(spark, str(tmp_path / "events"), EVENTS)
-    table.overwrite(events(table, ("2024-01-05", 1), ("2024-02-05", 2), (None, 3)))
-    january = set(tmp_path.glob("events/period=2024-01/*"))
+    table.overwrite(events(table, ("2024-02-04", 1), ("2024-02-05", 2), (None, 3)))
     for _ in range(2):
+        before = rows_on_disk(tmp_path)
         merge(table, ("2024-02-05", 2), ("2024-02-06", 4), ("2024-03-01", 5))
         assert values_in(table) == [1, 2, 3, 4, 5]
-    assert set(tmp_path.glob("events/period=2024-01/*")) == january
-    assert not list(tmp_path.glob("events/_backups/*"))
+        assert before <= rows_on_disk(tmp_path) and (rows_on_disk(tmp_path) - before).total() == 3
 
 
-def test_a_table_keeps_the_grain_it_was_made_with(spark, tmp_path, setting):
-    setting(GRAIN_SETTING, "day")
+def test_each_day_comes_from_its_newest_version_until_the_table_is_replaced(spark, tmp_path):
     table = DatedTable(spark, str(tmp_path / "events"), EVENTS)
-    table.overwrite(events(table, ("2024-01-05", 1)))
-    reopened = DatedTable(spark, table.path, EVENTS, grain="month")
-    merge(reopened, ("2024-01-06", 2))
-    assert reopened.periods() == ["2024-01-05", "2024-01-06"]
+    merge(table, ("2024-01-05", 1), ("2024-01-06", 2), ("2024-01-07", 3), (None, 4))
+    table.replace_days(events(table, ("2024-01-06", 5)), ["2024-01-06", "2024-01-07"])
+    assert values_in(table) == [1, 4, 5]
+    assert rows_of(table.read(["2024-01-06", "2024-01-07", "1999-01-01"]), "value") == [(5,)]
+    assert bag(read_stored(spark, table.path)) == bag(table.read().drop(DAY))
+    table.overwrite(events(table, ("2024-01-07", 6)))
+    assert values_in(table) == [6] and rows_on_disk(tmp_path).total() == 1
 
 
-def test_a_rewrite_that_stops_after_dropping_old_files_loses_nothing(spark, tmp_path):
+def test_after_a_stopped_load_readers_get_the_whole_old_table_or_fail(spark, tmp_path):
     table = DatedTable(spark, str(tmp_path / "events"), EVENTS)
     table.overwrite(events(table, ("2024-01-05", 1), ("2024-02-05", 2)))
-    with stop_while_replacing("2024-01"):
-        merge(table, ("2024-01-06", 3))
-    assert values_in(table) == [2]
-    merge(table, ("2024-01-06", 3))
+    with stop_before_commit():
+        merge(table, ("2024-01-05", 3))
+    assert values_in(table) == [1, 2]
     merge(table, ("2024-01-07", 4))
-    table.recover()
-    assert values_in(table) == [1, 2, 3, 4]
+    assert values_in(table) == [1, 2, 4]
+    with stop_before_commit():
+        table.overwrite(events(table, ("2024-01-05", 5)))
+    with pytest.raises(ValueError, match="unfinished"):
+        read_stored(spark, table.path, EVENTS)
 
 
 def test_a_table_in_another_layout_is_not_merged_into(spark, tmp_path):
     table = DatedTable(spark, str(tmp_path / "events"), EVENTS)
     events(table, ("2024-01-05", 1)).write.parquet(table.path)
-    with pytest.raises(ValueError, match="not partitioned"):
+    with pytest.raises(ValueError, match="not stored by day"):
         merge(table, ("2024-01-05", 1))
 
 
 def test_an_empty_table_still_tells_its_columns(spark, tmp_path):
     table = DatedTable(spark, str(tmp_path / "events"), EVENTS)
     table.overwrite(events(table))
-    assert spark.read.parquet(table.path).columns == ["date", "value", "period"]
+    assert spark.read.parquet(table.path).columns == ["date", "value", DAY, MONTH]
 
 
 def test_working_tables_go_to_the_folder_that_the_session_names(spark):
@@ -122,15 +150,6 @@ def test_working_tables_go_to_the_folder_that_the_session_names(spark):
     assert not storage.exists(spark, folder)
 
 
-def test_settings_are_put_back_also_after_a_failure(spark):
-    before = spark.conf.getAll
-    changes = {"spark.sql.shuffle.partitions": "3", GRAIN_SETTING: "day"}
-    with pytest.raises(InterruptedError), using_settings(spark, changes):
-        assert changes.items() <= spark.conf.getAll.items()
-        raise InterruptedError
-    assert spark.conf.getAll == before
-
-
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=storage.CHECKPOINT_SETTING):

@@ -7,7 +7,7 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
-from airside.sources.dated import GRAIN_SETTING, DatedTable
+from airside.sources.dated import DatedTable
 from airside.sources.tables import SCHEMAS, table_path
 from airside.streaming import cancellations, duckdb_sql, ingest, runner, upserts, windows
 from tests.support import (
@@ -59,12 +59,11 @@ class Feed:
         return self.read(self.spark, self.output)
 
 
-@pytest.mark.parametrize("name, grain", [*zip(JOBS, ["month", "day", "day", "month", "month"])])
+@pytest.mark.parametrize("name", JOBS)
 def test_shuffled_batches_with_a_crash_equal_one_batch_run(
-    spark, odd_dir, tmp_path, setting, monkeypatch, name, grain
+    spark, odd_dir, tmp_path, setting, monkeypatch, name
 ):
     setting(runner.BATCH_SETTING, "1")
-    setting(GRAIN_SETTING, grain)
     feed = Feed(spark, tmp_path, name)
     rows = pq.read_table(table_path(odd_dir, feed.table))
     order = random.Random(1).sample(range(rows.num_rows), rows.num_rows)
@@ -72,9 +71,10 @@ def test_shuffled_batches_with_a_crash_equal_one_batch_run(
     feed.deliver(rows.take(order[1::3]))
     feed.run()
 
-    merge = DatedTable.merge
+    merge, settings = DatedTable.merge, spark.conf.getAll
 
     def crash_after_merging(*arguments):
+        assert spark.conf.getAll == settings
         merge(*arguments)
         raise InterruptedError("the batch is stored but not committed")
 

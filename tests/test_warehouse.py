@@ -13,9 +13,8 @@ from airside.plans import dimensions, duckdb_sql, end_to_end, name_keyed, silver
 from airside.plans.refresh import daily_contents, refresh_star
 from airside.quality import constraints
 from airside.sources import storage
-from airside.sources.dated import GRAIN_SETTING
 from airside.sources.star import read_star
-from airside.sources.tables import read_flights, table_path
+from airside.sources.tables import read_flights, read_stored, table_path
 from tests.support import (
     assert_same_table,
     bag,
@@ -26,7 +25,7 @@ from tests.support import (
     record,
     rows_of,
     run_sql,
-    stop_while_replacing,
+    stop_before_commit,
     utc,
 )
 
@@ -57,11 +56,22 @@ def test_the_first_name_seen_wins_and_departures_come_first(spark):
     assert dict(rows_of(airports, "iata", "airport_name")) == {"JFK": "M", "BBB": None, "AAA": None}
 
 
+def test_dimension_ids_ignore_the_order_of_the_flights(spark, odd_dir):
+    flights = read_flights(spark, odd_dir)
+    first = dimensions.build_dimension(flights, AIRLINES)
+    assert bag(dimensions.build_dimension(flights.repartition(5), AIRLINES)) == bag(first)
+
+
 def test_extending_a_dimension_twice_adds_nothing_more(spark, odd_dir, tmp_path):
-    path, flights = str(tmp_path / "airlines"), read_flights(spark, odd_dir)
+    path, flights = str(tmp_path / AIRLINES.name), read_flights(spark, odd_dir)
     before = bag(storage.stored(read_star(spark, odd_dir)[AIRLINES], path))
-    added = bag(dimensions.extend_dimension(flights, AIRLINES, path).added)
-    assert added and dimensions.extend_dimension(flights, AIRLINES, path).added.isEmpty()
+
+    def extend():
+        members = dimensions.extend_dimensions(flights, str(tmp_path), {AIRLINES: 0})
+        return bag(dimensions.as_dimension(members.where("stored_id IS NULL"), AIRLINES))
+
+    added = extend()
+    assert added and not extend()
     assert bag(spark.read.parquet(path)) == before + added
 
 
@@ -83,7 +93,7 @@ def test_the_name_keyed_layout_is_stored_with_ids_that_resolve(spark, tmp_path):
     silver.write_silver(flights, str(tmp_path / "silver"))
     for _ in range(2):
         name_keyed.build_gold_layer(spark, str(tmp_path / "silver"), gold)
-    fact, dates = (spark.read.parquet(f"{gold}/{name}") for name in (FACT.name, DATES.name))
+    fact, dates = (read_stored(spark, f"{gold}/{name}") for name in (FACT.name, DATES.name))
     assert fact.columns == [FACT.id, *[link.column for link in LINKS], *name_keyed.MEASURES]
     assert sorted(rows_of(fact, FACT.id)) == [(1,), (2,), (3,), (4,), (5,)]
     assert bag(fact, "date_id", "airline_id") == Counter([(1, None), *[(2, 1), (2, 2)] * 2])
@@ -131,8 +141,10 @@ class TestRefresh:
             assert {fact[index] for fact in loaded} <= {row[0] for row in after[link.dimension]}
 
     def test_a_stop_and_a_repeat_change_nothing(self, spark, odd_dir, folder):
-        with stop_while_replacing("2023-11"):
+        before = contents(spark, folder)[FACT]
+        with stop_before_commit():
             self.refresh(spark, odd_dir, folder)
+        assert contents(spark, folder)[FACT] == before
         _, summary = self.refresh(spark, odd_dir, folder)
         assert_same_table(summary, run_sql(odd_dir, duckdb_sql.WAREHOUSE_REFRESH))
 
@@ -141,15 +153,12 @@ class TestRefresh:
         loaded_days = set(rows_of(summary.where("loaded_flights > 0"), "full_date"))
         assert loaded_days == {(MARCH,), (day("2024-07-01"),)}
 
-    @pytest.mark.parametrize("grain", ["month", "day"])
-    def test_a_later_refresh_reads_no_older_period(self, spark, folder, tmp_path, setting, grain):
-        setting(GRAIN_SETTING, grain)
+    def test_a_later_refresh_reads_no_older_month(self, spark, folder, tmp_path):
         rows = [flight(flight_date=date) for date in (JANUARY, MARCH, MARCH, None)]
         silver.write_silver(flights_frame(spark, rows), f"{tmp_path}/silver")
         first = refresh_star(spark, f"{tmp_path}/silver", folder)
         # Corrupted on purpose, so that reading them would fail.
-        for january in tmp_path.rglob("period=2024-01*/*.parquet"):
-            january.write_text("unreadable")
+        assert [file.write_text("unreadable") for file in tmp_path.rglob("*=2024-01/*.parquet")]
         second = refresh_star(spark, f"{tmp_path}/silver", folder, since=MARCH)
         assert (second.loaded, second.left_out_undated) == (2, 1)
         assert second.last_old_id == first.last_old_id + first.loaded
@@ -159,10 +168,11 @@ class TestRefresh:
             self.refresh(spark, odd_dir, odd_dir)
 
 
-@pytest.mark.parametrize("name", ["warehouse_refresh", "silver_upsert", "star_denormalize"])
-def test_jobs_give_the_same_without_any_broadcast_and_by_day(spark, odd_dir, setting, name):
+@pytest.mark.parametrize(
+    "name", ["warehouse_refresh", "silver_upsert", "star_denormalize", "gold_layer_with_marts"]
+)
+def test_jobs_give_the_same_without_any_broadcast(spark, odd_dir, setting, name):
     setting(BROADCAST_SETTING, "0")
-    setting(GRAIN_SETTING, "day")
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     expected = run_sql(odd_dir, getattr(duckdb_sql, name.upper()))
     assert_same_table(QUERIES[name](spark, odd_dir), expected)
@@ -182,3 +192,24 @@ def test_a_failed_stage_stops_the_run_and_a_rerun_completes_it(spark, tmp_path,
     assert dict(rows_of(run.published, "table_name", "row_count"))[FACT.name] == 2
     assert refresh_star(spark, f"{lake}/silver", run.warehouse).loaded == 2
     assert read_star(spark, run.warehouse)[FACT].count() == 2
+
+
+def test_a_failed_write_stops_the_run_but_a_refusing_source_does_not(spark, tmp_path):
+    def run(**statuses):
+        objects = [
+            {"name": f"{name}/1.json", "http_status": code, "content": json.dumps(flown)}
+            for name, code in statuses.items()
+            for flown in [record(flight_iata=name)]
+        ]
+        return end_to_end.run_all_layers(frame(spark, objects, BUCKET_OBJECTS), str(tmp_path))
+
+    before = contents(spark, run(fine=200, forbidden=403, broken=500).warehouse)
+    # A file stands where the next delivery needs a folder.
+    (tmp_path / "bronze/blocked").touch()
+    with pytest.raises(OSError, match="1 files could not be written"):
+        run(fine=200, forbidden=403, blocked=200, other=200)
+    causes = dict(rows_of(spark.read.parquet(f"{tmp_path}/reports/landing"), "name", "cause"))
+    assert causes["blocked/1.json"].startswith("target: ")
+    assert causes["forbidden/1.json"] == "source: HTTP 403"
+    assert (tmp_path / "bronze/other/1.json").exists()
+    assert before[FACT].total() == 1 and contents(spark, f"{tmp_path}/warehouse") == before
