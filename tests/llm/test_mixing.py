@@ -7,6 +7,7 @@ from fractions import Fraction
 
 import pytest
 
+from airside.llm import queries
 from airside.llm.apportionment import sainte_lague
 from airside.llm.mixing import Recipe, cyclic_weights, mix_sources
 from tests.llm.support import assert_no_python, prose, table
@@ -95,3 +96,15 @@ def test_only_sources_with_a_weight_are_drawn_from(spark, docs):
     documents = mix_sources(docs, weights, Recipe(scale=0.1, block_tokens=10)).documents
     taken = dict(rows_of(documents.where("taken > 0").groupBy("source").sum("taken")))
     assert taken == {"B": 430, None: 570}
+
+
+def test_the_query_comes_within_two_blocks_of_every_target(spark, sample):
+    documents = queries.source_mix(spark, sample("sf0.01")).toArrow().to_pandas()
+    sources = documents.groupby("source").agg({"size": "sum", "taken": "sum", "target": "max"})
+    assert sources.target.sum() == pytest.approx(1.5 * documents["size"].sum())
+    assert (sources.taken - sources.target).abs().max() <= 2 * Recipe().block_tokens
+    assert (documents.taken <= 2 * documents["size"]).all()
+    weights = [(5, 2, 1)[place % 3] for place in range(len(sources))]
+    level = (sources.target / weights).max()
+    capped = [min(weight * level, 2 * size) for weight, size in zip(weights, sources["size"])]
+    assert list(sources.target) == pytest.approx(capped)

@@ -1,13 +1,16 @@
 """The shuffle keeps every row, fills the shards exactly, and favours no arrangement."""
 
 import math
+import zlib
 from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from airside.llm import queries
 from airside.llm.sharding import matrix_row, shuffle_into_shards, write_shards
+from airside.llm.tables import read_corpus_table
 from tests.llm.support import ODD_TEXTS, table
 from tests.support import bag, rows_of
 
@@ -59,3 +62,11 @@ def test_odd_rows_and_copies_are_written_in_slot_order(spark, tmp_path):
     for file in tmp_path.glob("shards/shard=*/*.parquet"):
         slots = pq.read_table(file)["slot"].to_pylist()
         assert slots == sorted(set(slots))
+
+
+def test_the_manifest_describes_and_places_every_document(spark, sample):
+    docs = rows_of(read_corpus_table(spark, sample("sf0.001"), "documents"), "doc_id", "text")
+    manifest = queries.shard_manifest(spark, sample("sf0.001")).toArrow()
+    expected = [(n, len(text.encode()) + 16, zlib.crc32(text.encode())) for n, text in docs]
+    assert sorted(rows_of(manifest, "doc_id", "size", "text_crc32")) == sorted(expected)
+    assert sorted(rows_of(manifest, "slot", "shard")) == [divmod(n, 40) for n in range(len(docs))]

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from airside.llm import logistic, settings
+from airside.llm import logistic, queries, settings
 from airside.llm.tables import read_corpus_table
 from airside.llm.toxicity import drop_toxic, train_chain, with_toxicity
 from tests.llm.support import ODD_TEXTS, numbered, prose, table
@@ -85,3 +85,9 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, sample):
     outcomes = bag(unseen, "toxic", "is_toxic")
     assert outcomes[1, True] >= 0.9 * (outcomes[1, True] + outcomes[1, False])
     assert outcomes[0, True] <= 0.01 * outcomes[0, False]
+
+
+def test_the_query_scores_every_document_and_flags_a_plausible_share(spark, sample):
+    scores = queries.toxicity_scores(spark, sample("sf0.01")).toArrow().to_pandas()
+    assert len(scores) == read_corpus_table(spark, sample("sf0.01"), "documents").count()
+    assert scores.p_toxic.between(0, 1).all() and 0.05 < scores.is_toxic.mean() < 0.15
