@@ -3,14 +3,17 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airside.llm import settings
 from airside.llm.decontamination import drop_contaminated
-from airside.llm.sharding import shuffle_into_shards
+from airside.llm.sharding import shuffle_into_shards, write_shards
 from airside.llm.simhash import drop_near_duplicates
 from airside.llm.tables import read_corpus_table
 from airside.llm.toxicity import drop_toxic
+from airside.session import build_session
 from airside.sources.storage import new_folder, stored, working_folder
 
 
@@ -62,3 +65,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for (_, stage), path in zip(STAGES, paths):
             docs = stored(stage(spark, docs, sf_dir), path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn documents into shuffled training shards.")
+    parser.add_argument("data", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the shards")
+    given = parser.parse_args()
+    write_shards(run(build_session(), given.data), given.output)
