@@ -1,13 +1,14 @@
 """Near-duplicate groups by SimHash, with exact bit-sliced comparison.
 
-Copies collapse to their distinct fingerprint first. Fingerprints within the radius agree on some of
+Copies collapse to their distinct fingerprint first. Fingerprints within the radius agree on one of
 their bit fields (Manku et al., 2007), so only those sharing such a bucket are compared. A crowded
-bucket is cut into tiles for many tasks, and tasks pass on spanning links rather than all pairs.
+bucket is divided in the same way by its remaining bits, and what stays crowded is cut into tiles
+for many tasks. Tasks pass on spanning links rather than all pairs.
 """
 
-import math
 from collections.abc import Iterator
-from itertools import combinations, islice, repeat
+from functools import reduce
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -18,17 +19,20 @@ from pyspark.sql.types import LongType
 
 from airside.llm.batches import text_udf
 from airside.llm.bit_slices import link_within_radius
+from airside.model import LONG, columns
 from airside.operators.components import connected_components
 from airside.operators.lookup import lookup
-from airside.sources.storage import checkpointed
+from airside.sources.storage import checkpointed, few_rows
 
 BITS = 64
 HASH_SEED = 42
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 
-# The fingerprints on each side of a tile, and the most that an average bucket should hold.
+# The fingerprints on each side of a tile, and how often a crowded bucket may be divided again.
 TILE_ROWS = 2048
+MAX_DIVISIONS = 3
+
 SHINGLES_AT_ONCE = 2**16
 
 
@@ -80,11 +84,7 @@ def hamming_links(
     fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
     """Links that connect stored, distinct ``fingerprint`` values just as all close pairs do."""
-    masks = _bucket_masks(fingerprints.count(), max_distance, tile_rows)
-    buckets = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
-    placed = fingerprints.select("fingerprint", F.explode(F.array(*buckets)).alias("bucket"))
-    sizes = placed.groupBy("bucket").agg(F.ceil(F.count("*") / tile_rows).alias("strips"))
-    placed = lookup(placed, checkpointed(sizes.where("strips > 1")), ["bucket"]).fillna(1, "strips")
+    placed = _in_buckets(fingerprints, max_distance, tile_rows)
 
     # Tile (a, b) compares strip a of a bucket with strip b.
     strip = F.pmod(F.xxhash64("fingerprint"), F.col("strips"))
@@ -124,18 +124,37 @@ def _with_smallest_of_group(signed: DataFrame, rank: str, max_distance: int) ->
     return lookup(signed, by_fingerprint, ["fingerprint"])
 
 
-def _bucket_masks(count: int, max_distance: int, tile_rows: int) -> list[int]:
-    """Masks of which at least one hides all the differing bits of any close pair.
+def _in_buckets(fingerprints: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
+    """Each ``fingerprint`` in several buckets, with their ``strips``; close pairs share one.
 
-    More fingerprints get more and narrower fields, which keeps the buckets small.
+    A bucket is the fingerprints that agree under a mask. It is divided for as long as that makes
+    fewer copies of them than tiling would.
     """
     if not 0 <= max_distance < BITS // 4:
         raise ValueError(f"max_distance must be from 0 to {BITS // 4 - 1}")
-    key_bits = math.log2(max(count / tile_rows, 2))
-    n_fields = max(math.ceil(max_distance * BITS / (BITS - key_bits)), max_distance + 1)
-    fields = [sum(1 << bit for bit in range(field, BITS, n_fields)) for field in range(n_fields)]
-    masks = [sum(kept) for kept in combinations(fields, n_fields - max_distance)]
-    return np.array(masks, np.uint64).view(np.int64).tolist()
+    n_fields, spark = max_distance + 1, fingerprints.sparkSession
+    bucket = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("bucket")
+    crowded, masks, placed = fingerprints.select("fingerprint", F.lit(0).alias("mask")), [0], []
+    while masks:
+        pairs = [(mask, wider) for mask in masks for wider in _wider_masks(mask, n_fields)]
+        steps = F.broadcast(few_rows(spark, pairs, columns(parent=LONG, mask=LONG)))
+        rows = crowded.toDF("fingerprint", "parent").join(steps, "parent").select("*", bucket)
+        sizes = rows.groupBy("mask", "bucket").agg(F.ceil(F.count("*") / tile_rows).alias("strips"))
+        large = checkpointed(sizes.where("strips > 1"))
+        rows = lookup(rows, large.drop("mask"), ["bucket"]).fillna(1, "strips")
+
+        divides = (F.col("strips") > n_fields) & F.lit(len(placed) < MAX_DIVISIONS)
+        placed.append(rows.where(~divides).select("fingerprint", "bucket", "strips"))
+        crowded = rows.where(divides).select("fingerprint", "mask")
+        masks = large.where(divides).agg(F.collect_set("mask")).head()[0]
+    return reduce(DataFrame.union, placed)
+
+
+def _wider_masks(mask: int, n_fields: int) -> list[int]:
+    """The mask with each of the fields into which its free bits are dealt, as signed numbers."""
+    values = [*(2**bit for bit in range(BITS - 1)), -(2 ** (BITS - 1))]
+    free = [value for value in values if not mask & value]
+    return [mask + sum(free[field::n_fields]) for field in range(n_fields)]
 
 
 def _tile_numbers(rows: pa.RecordBatch) -> np.ndarray:

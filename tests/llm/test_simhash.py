@@ -46,9 +46,10 @@ def test_bit_sliced_search_links_exactly_the_close_pairs(radius):
     assert dict(enumerate(roots)) == plain_groups(dict(enumerate(marks.tolist())), radius)
 
 
-@pytest.mark.parametrize("tile_rows", [16, 2048])
-def test_crowded_buckets_lose_no_link_when_they_are_tiled(spark, tile_rows):
+@pytest.mark.parametrize("tile_rows", [2, 16, 2048])
+def test_crowded_buckets_lose_no_link_when_they_are_divided_and_tiled(spark, tile_rows):
     marks = set(wandering_fingerprints(700).view(np.int64).tolist())
+    marks |= {-(2**40) + number * 40503 % 2**20 for number in range(150)}
     links = hamming_links(table(spark, zip(marks), "fingerprint long"), 4, tile_rows)
     expected = plain_groups({mark: mark for mark in marks})
     found = dict(rows_of(connected_components(links)))
