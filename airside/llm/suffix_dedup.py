@@ -156,8 +156,9 @@ def _repeated_spans(
         runs = layout.unpack([boundary, *blocks])
         settled, runs = runs[runs["settled"]], runs[~runs["settled"]]
         for gone in (settled, layout.repeated(runs)):
-            start, stop = gone["position"] + gone["first"], gone["position"] + gone["last"]
-            columns = [gone["rank"].copy(), gone["variant"].copy(), start, stop + layout.length]
+            start = gone["position"] + gone["first"]
+            stop = gone["position"] + gone["last"] + layout.length + gone["echo"]
+            columns = [gone["rank"].copy(), gone["variant"].copy(), start, stop]
             yield pa.record_batch(columns, [*TEXT_KEY, "start", "stop"])
 
     return (

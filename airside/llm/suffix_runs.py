@@ -17,12 +17,14 @@ from airside.llm.suffix_sort import WORD_BYTES, SortedStrings
 
 ANCHOR_BYTES = 2 * WORD_BYTES
 
-# ``position`` is where the row starts in its text. A run is ``settled`` once it is known to go.
+# ``position`` is where the row starts in its text. In periodic text, copies of a run follow it for
+# ``echo`` more bytes. A run is ``settled`` once it is known to go.
 HEADER = np.dtype(
     [
         ("rank", "<i8"),
         ("variant", "<i8"),
         ("position", "<i4"),
+        ("echo", "<i4"),
         ("first", "<i2"),
         ("last", "<i2"),
         ("settled", "?"),
@@ -72,7 +74,7 @@ class RunLayout:
         runs["first"], runs["last"] = edges[inside] - origins, edges[inside + 1] - 1 - origins
         rows = sliding_window_view(np.frombuffer(padded, np.uint8), self.width)[anchors]
         runs["row"] = rows * self._used(runs)
-        return runs
+        return _without_echoes(runs, owners)
 
     def singles(self, runs: np.ndarray) -> np.ndarray:
         """The same windows, each as a run of its own."""
@@ -110,9 +112,7 @@ class RunLayout:
         hashes = np.einsum("ij,j->i", pairs, factors)
         earliest = _earliest_of_class(hashes, runs["rank"])
         later = np.flatnonzero(runs["rank"] > runs["rank"][earliest])
-        copies, originals = runs.take(later), runs.take(earliest[later])
-        same_windows = copies[["first", "last"]] == originals[["first", "last"]]
-        return later[same_windows & (copies["row"] == originals["row"]).all(axis=1)]
+        return _equal_runs(runs, later, earliest[later])
 
     def repeated(self, runs: np.ndarray) -> np.ndarray:
         """Cut runs down to their first and last window that a run of an earlier text holds too.
@@ -185,6 +185,25 @@ def _as_strings(matrix: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(matrix).view(f"S{matrix.shape[1]}").ravel()
 
 
+def _equal_runs(runs: np.ndarray, places: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Those places whose run has just the same windows as the one that it is paired with."""
+    first, last, row = runs["first"], runs["last"], runs["row"]
+    alike = (first[places] == first[others]) & (last[places] == last[others])
+    return places[alike][(row[places[alike]] == row[others[alike]]).all(axis=1)]
+
+
+def _without_echoes(runs: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+    """Fold the copies that directly follow a run into it.
+
+    They lie less than a window apart, so whichever of their windows go, these form a single span.
+    """
+    followers = np.flatnonzero(pieces[1:] == pieces[:-1]) + 1
+    heads = np.delete(np.arange(len(runs)), _equal_runs(runs, followers, followers - 1))
+    tails = np.append(heads[1:], len(runs)) - 1
+    runs["echo"][heads] = runs["position"][tails] - runs["position"][heads]
+    return runs.take(heads)
+
+
 def _earliest_of_class(classes: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     """For each item, the place of one with the smallest rank in its class."""
     order = np.argsort(classes)

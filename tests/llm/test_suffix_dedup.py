@@ -11,6 +11,7 @@ import pytest
 
 from airside.llm import queries
 from airside.llm.suffix_dedup import remove_repeats
+from airside.llm.suffix_runs import Piece, RunLayout
 from airside.llm.suffix_sort import multikey_quicksort
 from airside.llm.tables import read_corpus_table
 from tests.llm.support import ODD_TEXTS, numbered, prose, table
@@ -81,6 +82,13 @@ def test_matches_span_the_pieces_of_a_very_long_text_but_not_documents(spark):
     assert removal(docs) == plain_removal(enumerate(texts))
 
 
+def test_endless_repetition_is_folded_and_still_cut_exactly(spark):
+    endless = "<" + "abc" * 3_000_000 + ">"
+    assert len(RunLayout(50).runs_of([Piece(0, 0, 0, endless[:100_000].encode())])) < 10
+    found = remove_repeats(numbered(spark, [("bca" * 17)[:50], endless])).where("doc_id = 1")
+    assert rows_of(found, "kept") == [(b"<a>",)]
+
+
 @pytest.mark.parametrize("texts", [[], [None, "short"]])
 def test_a_corpus_without_any_window_is_unchanged(spark, texts):
     assert removal(numbered(spark, texts)) == plain_removal(enumerate(texts))
