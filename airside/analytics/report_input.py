@@ -63,10 +63,9 @@ def read_input(spark: SparkSession, path: str, selection: Selection = Selection(
     Stored months that the selection doesn't take are left out.
     """
     path = path.rstrip("/")
-    is_folder = storage.is_folder(spark, path)
-    if path.lower().endswith((".csv", ".parquet")) or is_folder and is_dated(spark, path):
+    if path.lower().endswith((".csv", ".parquet")) or is_dated(spark, path):
         return _read_table(spark, path, selection.takes_month)
-    if is_folder:
+    if storage.is_folder(spark, path):
         return _read_star(spark, path, selection)
     raise ValueError(f"{path} is neither a CSV or Parquet table nor the folder of a star")
 

@@ -95,15 +95,14 @@ def land(
         held = held.union(landed_before.select(*held.columns))
 
     objects = with_refusal(objects)
-    paths = storage.working_table(_claimed_paths(objects, held), "paths")
-    settled = storage.working_table(_settled(objects, paths, overwrite, any_name), "settled")
+    settled = storage.working_table(_settled(objects, held, overwrite, any_name), "settled")
     wanted = lookup(objects, settled.select("name"), ["name"], "left_anti")
     attempts = files.copy_files(wanted, target).unionByName(settled, allowMissingColumns=True)
     outcomes = storage.stored(_outcomes(attempts), journal)
 
-    copied = outcomes.where("status = 'ok'").select("blob_name", "copied_bytes")
-    earlier = paths.where("is_landed").join(copied, "blob_name", "left_anti").select("size_bytes")
-    sizes = earlier.union(copied.select("copied_bytes"))
+    copied = outcomes.where("status = 'ok'").selectExpr("blob_name", "copied_bytes", "1")
+    versions = held.withColumn("version", F.lit(0)).union(copied)
+    sizes = versions.groupBy("name").agg(F.max_by("size_bytes", "version").alias("size_bytes"))
     tallies = [F.count_if(F.col("status") == status) for status in STATUSES]
     (*by_status, failed_writes), (landed_files, landed_bytes) = together(
         spark,
@@ -134,20 +133,20 @@ def _claimed_paths(objects: DataFrame, held: DataFrame) -> DataFrame:
         .agg(
             (F.count("size_bytes") > 0).alias("is_landed"),
             (F.count("below") > 0).alias("is_folder"),
-            F.max("size_bytes").alias("size_bytes"),
             F.min("name").alias("first_name"),
         )
     )
 
 
-def _settled(objects: DataFrame, paths: DataFrame, overwrite: bool, any_name: bool) -> DataFrame:
+def _settled(objects: DataFrame, held: DataFrame, overwrite: bool, any_name: bool) -> DataFrame:
     """The objects that are not to be copied, with the ``cause`` unless they are simply skipped."""
-    planned = lookup(objects.select("name", "blob_name", "refusal"), paths, ["blob_name"])
+    paths = storage.checkpointed(_claimed_paths(objects, held))
+    planned = objects.join(paths, "blob_name")
     cause = F.col("refusal")
     if not any_name:
         above = objects.select("name", _folders_above("blob_name").alias("blob_name"))
-        in_the_way = paths.where("is_landed AND is_folder").select("blob_name")
-        buried = lookup(above, in_the_way, ["blob_name"], "inner").groupBy("name").count()
+        in_the_way = paths.where("is_landed AND is_folder")
+        buried = above.join(in_the_way, "blob_name", "left_semi").groupBy("name").count()
         planned = planned.join(buried, "name", "left")
         name_fault = (
             F.when(F.exists(F.split("blob_name", "/"), _is_unwritable), "name: not a valid path")

@@ -8,14 +8,13 @@ are used to it; its marts are taken from Silver and don't suffer from the repeat
 import logging
 from dataclasses import dataclass
 from functools import reduce
-from math import prod
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.analytics.marts import MARTS, all_marts
 from airside.functions import calendar
-from airside.functions.measures import or_zero, row_count, total
+from airside.functions.measures import row_count, total
 from airside.model import DATES, DELAY_COLUMNS, FACT, TIME_COLUMNS
 from airside.operators.lookup import lookup
 from airside.operators.numbering import KEY_BLOCKS, number_rows, with_running_total
@@ -84,20 +83,23 @@ def wide_fact(flights: DataFrame, folder: str) -> DataFrame:
     return number_rows(fact, FACT.id, folder).select(FACT.id, "flight_date", *matched, *MEASURES)
 
 
-def _numbered_entries(flights: DataFrame) -> DataFrame:
-    """The entries of all four dimensions from one scan, each with its ``member_id``."""
+def _numbered_keys(flights: DataFrame) -> DataFrame:
+    """The keys of all four dimensions from one scan; their ``entries`` have the ids to ``last``."""
     day = Lookup("date", "date", "string(flight_date)", ("string(NULL)",))
     mentions = flights.select(F.inline(F.array(*map(_use, (day, *LOOKUPS)))))
-    found = storage.checkpointed(mentions.dropna(subset="lookup_key").select(*_ENTRY).distinct())
-    by_hash = F.pmod(F.xxhash64(*_ENTRY), F.lit(KEY_BLOCKS))
+    distinct = mentions.dropna(subset="lookup_key").select(*_ENTRY).distinct()
+    details = F.sort_array(F.collect_list(F.struct("detail", "further_detail"))).alias("entries")
+    keys = storage.checkpointed(distinct.groupBy("dimension", "lookup_key").agg(details))
+    by_hash = F.pmod(F.xxhash64("lookup_key"), F.lit(KEY_BLOCKS))
     block = F.when(F.col("dimension") == day.dimension, F.year("lookup_key")).otherwise(by_hash)
-    numbered = with_running_total(found, "member_id", F.lit(1), block, _ENTRY, ["dimension"])
-    return storage.working_table(numbered, "entries")
+    keys = with_running_total(keys, "last", F.size("entries"), block, ["lookup_key"], ["dimension"])
+    return storage.working_table(keys, "keys")
 
 
-def _dimensions(numbered: DataFrame) -> dict[str, DataFrame]:
+def _dimensions(keys: DataFrame) -> dict[str, DataFrame]:
     def entries_of(name: str) -> DataFrame:
-        return numbered.where(F.col("dimension") == name)
+        own = keys.where(F.col("dimension") == name).select("*", F.posexplode("entries"))
+        return own.selectExpr("last - pos AS member_id", "lookup_key", "col.*")
 
     as_date = {"dimension": F.lit(DATES.name), "full_date": F.to_date("lookup_key")}
     dates = as_dimension(entries_of("date").withColumns(as_date), DATES).select(
@@ -116,30 +118,30 @@ def _dimensions(numbered: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _linked_fact(flights: DataFrame, numbered: DataFrame, dates: DataFrame) -> DataFrame:
+def _linked_fact(flights: DataFrame, keys: DataFrame, dates: DataFrame) -> DataFrame:
     """A scan of Silver as facts. A running total of each row's matches gives their gapless ids."""
-    row_index = F.col("_metadata.row_index")
-    place = F.struct(F.xxhash64("_metadata.file_path", row_index).alias("hash"), row_index)
-    keys = [source.key for source in LOOKUPS]
-    fact = flights.select(place.alias("place"), "flight_date", *keys, *MEASURES)
-    ids = F.sort_array(F.collect_list("member_id")).alias("ids")
-    matches = storage.working_table(numbered.groupBy("dimension", "lookup_key").agg(ids), "matches")
+    place = ["xxhash64(_metadata.file_path, _metadata.row_index) AS draw", "_metadata.row_index"]
+    used = ["flight_date", *(source.key for source in LOOKUPS), *MEASURES]
+    fact = flights.selectExpr(*place, *used)
+
+    # A row's combinations are counted in mixed radix, with a digit for each lookup.
+    copies, links = "1L", []
     for source in LOOKUPS:
-        own = matches.where(F.col("dimension") == source.dimension).drop("dimension")
-        fact = lookup(fact, own.toDF(source.key, source.name), [source.key]).drop(source.key)
+        last, count = f"{source.name}_last", f"{source.name}_count"
+        own = keys.where(F.col("dimension") == source.dimension)
+        own = own.selectExpr(f"lookup_key {source.key}", f"last {last}", f"size(entries) {count}")
+        fact = lookup(fact, own, [source.key])
+        links.append(f"{last} - (copy DIV ({copies})) % {count} AS {source.name}_id")
+        copies += f" * nvl({count}, 1)"
 
-    sizes = [F.greatest(F.size(source.name), F.lit(1)).cast("long") for source in LOOKUPS]
     blocks = BLOCKS_PER_TASK * int(flights.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    block = F.pmod("place.hash", F.lit(blocks))
-    fact = with_running_total(fact, "last_id", prod(sizes), block, ["place"])
-    fact, combination = lookup(fact, dates.select(DATES.id, "flight_date"), ["flight_date"]), 0
-    for source, size in zip(LOOKUPS, sizes):
-        choice = f"{source.name}_choice"
-        fact = fact.select("*", F.posexplode_outer(source.name).alias(choice, f"{source.name}_id"))
-        combination = combination * size + or_zero(choice)
-    links = [f"{source.name}_id" for source in LOOKUPS]
-    flight_id = (F.col("last_id") - combination).alias(FACT.id)
-    return fact.select(flight_id, DATES.id, *links, *MEASURES, "flight_date")
+    block = F.pmod("draw", F.lit(blocks))
+    fact = with_running_total(fact, "last_id", F.expr(copies), block, ["draw", "row_index"])
+    return (
+        lookup(fact, dates.select(DATES.id, "flight_date"), ["flight_date"])
+        .selectExpr("*", f"explode(sequence(0L, {copies} - 1)) AS copy")
+        .selectExpr(f"last_id - copy AS {FACT.id}", DATES.id, *links, *MEASURES, "flight_date")
+    )
 
 
 def build_gold_layer(spark: SparkSession, silver: str, gold: str) -> DataFrame:
@@ -150,13 +152,13 @@ def build_gold_layer(spark: SparkSession, silver: str, gold: str) -> DataFrame:
         return for_each(spark, lambda name: storage.stored(tables[name], f"{gold}/{name}"), tables)
 
     def store_fact() -> dict[str, DataFrame]:
-        rows = _linked_fact(flights, numbered, dimensions[DATES.name])
+        rows = _linked_fact(flights, keys, dimensions[DATES.name])
         table = DatedTable(spark, f"{gold}/{FACT.name}", rows.drop("flight_date").schema)
         table.overwrite(with_day(rows, "flight_date"))
         return {FACT.name: table.read()}
 
-    numbered = _numbered_entries(flights)
-    dimensions = _dimensions(numbered)
+    keys = _numbered_keys(flights)
+    dimensions = _dimensions(keys)
     jobs = store_fact, lambda: store(dimensions), lambda: store(all_marts(flights))
     tables = {name: rows for part in together(spark, *jobs) for name, rows in part.items()}
     log.info("wrote %d tables to %s", len(tables), gold)

@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,12 +43,14 @@ def build_star(spark: SparkSession, silver: str, gold: str) -> dict[str, int]:
     """Write the four dimensions and the fact, replacing older ones; return their row counts."""
     flights = read_silver(spark, silver)
 
-    def store_members() -> dict[StarTable, DataFrame]:
+    def number_members() -> DataFrame:
         members = storage.checkpointed(dimensions.find_members(flights))
-        return _store_dimensions(dimensions.number_by_key(members), gold)
+        return storage.working_table(dimensions.number_by_key(members), "members")
 
-    numbered, stored = together(spark, lambda: number_stored_rows(flights, FACT.id), store_members)
-    return _store_linked_facts(flights, numbered, stored, gold)
+    numbered, members, n_flights = together(
+        spark, lambda: number_stored_rows(flights, FACT.id), number_members, flights.count
+    )
+    return _store_tables(numbered, n_flights, members, gold)
 
 
 def build_star_in_file_order(spark: SparkSession, file: str, gold: str) -> dict[str, int]:
@@ -61,35 +62,30 @@ def build_star_in_file_order(spark: SparkSession, file: str, gold: str) -> dict[
     with storage.working_folder(spark, "records") as folder:
         flights = storage.stored(csv.read_large_csv(spark, file, model.SILVER, FACT.id), folder)
         members = storage.checkpointed(dimensions.find_members(flights, order=FACT.id))
-        stored = _store_dimensions(dimensions.number_by_appearance(members, flights.count()), gold)
-        return _store_linked_facts(flights, flights, stored, gold)
+        n_flights = flights.count()
+        numbered = dimensions.number_by_appearance(members, n_flights)
+        return _store_tables(flights, n_flights, storage.working_table(numbered, "members"), gold)
 
 
-def _store_dimensions(numbered: DataFrame, gold: str) -> dict[StarTable, DataFrame]:
-    members = storage.checkpointed(numbered)
-
-    def store(table: StarTable) -> DataFrame:
-        return storage.stored(dimensions.as_dimension(members, table), f"{gold}/{table.name}")
-
-    return for_each(members.sparkSession, store, DIMENSIONS)
-
-
-def _store_linked_facts(
-    flights: DataFrame, numbered: DataFrame, stored: Mapping[StarTable, DataFrame], gold: str
+def _store_tables(
+    flights: DataFrame, n_flights: int, members: DataFrame, gold: str
 ) -> dict[str, int]:
-    """The dimensions are stored first, so the fact has exactly the ids that readers will find."""
-    facts = fact_table(flights.sparkSession, gold)
-    facts.overwrite(with_day(link_facts(numbered, stored), "flight_date"))
-
-    tables = {"silver": flights, FACT.name: facts.read()}
-    tables |= {table.name: rows for table, rows in stored.items()}
-    labelled = [rows.select(F.lit(name).alias("table")) for name, rows in tables.items()]
-    counts = dict.fromkeys(tables, 0)
-    counts.update(reduce(DataFrame.union, labelled).groupBy("table").count().collect())
+    """Write and count the five tables. Their ids agree, since all come from the stored members."""
+    spark = flights.sparkSession
+    tables = {table: dimensions.as_dimension(members, table) for table in DIMENSIONS}
+
+    def store(table: StarTable) -> int:
+        if table is not FACT:
+            return storage.stored(tables[table], f"{gold}/{table.name}").count()
+        facts = fact_table(spark, gold)
+        facts.overwrite(with_day(link_facts(flights, tables), "flight_date"))
+        return facts.read().count()
+
+    counts = {table.name: count for table, count in for_each(spark, store, STAR_TABLES).items()}
     log.info("built the star in %s: %s", gold, counts)
-    if counts[FACT.name] != counts["silver"]:
-        log.warning("%d facts were made of %d Silver rows", counts[FACT.name], counts["silver"])
-    return counts
+    if counts[FACT.name] != n_flights:
+        log.warning("%d facts were made of %d Silver rows", counts[FACT.name], n_flights)
+    return {"silver": n_flights, **counts}
 
 
 def store_facts(facts: DataFrame, dates: DataFrame, folder: str) -> None:

@@ -52,8 +52,8 @@ class DatedTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None) -> None:
         self.spark = spark
         self.path = path
-        self._columns = schema or StructType.fromJson(self._manifest().schema)
-        self.schema = extended(self._columns, columns(**{DAY: TEXT}))
+        self.columns = schema or StructType.fromJson(self._manifest().schema)
+        self.schema = extended(self.columns, columns(**{DAY: TEXT}))
 
     def may_hold(self, days: Iterable[str]) -> list[str]:
         """Those of the days for which there is a folder to look in."""
@@ -122,7 +122,7 @@ class DatedTable:
         return _Manifest(**fields | {"folders": list(map(tuple, fields["folders"]))})
 
     def _commit(self, version: int, replaced: dict, folders: list[tuple[int, str]]) -> None:
-        manifest = _Manifest(version, self._columns.jsonValue(), replaced, folders)
+        manifest = _Manifest(version, self.columns.jsonValue(), replaced, folders)
         path = f"{self.path}/{_MANIFESTS}/{version:010}.json"
         storage.write_text(self.spark, path, json.dumps(manifest._asdict()))
 
@@ -140,6 +140,8 @@ class DatedTable:
 
 def is_dated(spark: SparkSession, path: str) -> bool:
     """Whether a folder holds a ``DatedTable``, or the beginnings of one."""
+    if not storage.is_folder(spark, path):
+        return False
     is_versioned = any(storage.exists(spark, f"{path}/{name}") for name in (_MANIFESTS, _UPDATES))
     return is_versioned or bool(storage.children(spark, path, f"{MONTH}=*"))
 

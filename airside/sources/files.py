@@ -106,7 +106,7 @@ def list_paths(spark: SparkSession, folder: str, budget: int = ENTRIES_PER_TASK)
     entries is spent are shared out among the tasks of a further pass.
     """
     listing = storage.no_rows(spark, LANDED_BLOBS)
-    if not storage.has_entries(spark, folder):
+    if storage.is_empty_folder(spark, folder):
         return listing
     walk = partial(_walk, storage.as_uri(spark, folder), budget)
     pending = spark.range(1, numPartitions=1).select(F.lit("").alias("name"))

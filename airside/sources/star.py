@@ -6,10 +6,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from airside.functions.text import standard_name
-from airside.model import FACT, STAR_TABLES, StarTable
+from airside.model import AIRPORTS, FACT, STAR_TABLES, StarTable
 from airside.operators.parallel import for_each
 from airside.sources import storage
-from airside.sources.dated import MonthTest
+from airside.sources.dated import DatedTable, MonthTest, is_dated
 from airside.sources.tables import read_stored
 
 # Only the airports of the name-keyed layout have both of these columns.
@@ -74,15 +74,17 @@ def read_star(spark: SparkSession, folder: str) -> Star:
     absent = [table.name for table in STAR_TABLES if table not in entries]
     if absent:
         raise FileNotFoundError(f"the star in {folder} lacks {', '.join(absent)}")
-
-    def opened(table: StarTable) -> tuple[list[str], DataFrame]:
-        path = f"{folder}/{entries[table]}"
-        return read_stored(spark, path).columns, read_stored(spark, path, table.schema)
-
-    found, lacking = for_each(spark, opened, STAR_TABLES), []
-    for table, (stored, _) in found.items():
-        refuse_name_keyed(folder, stored)
-        lacking += [f"{table.name}.{name}" for name in table.schema.names if name not in stored]
-    if lacking:
-        raise ValueError(f"the star in {folder} lacks the columns {', '.join(lacking)}")
-    return Star({table: rows for table, (_, rows) in found.items()}, folder, entries)
+    paths = {table: f"{folder}/{entry}" for table, entry in entries.items()}
+    if not _was_built_as_star(spark, paths[FACT]):
+        stored = for_each(spark, lambda table: read_stored(spark, paths[table]).columns, paths)
+        refuse_name_keyed(folder, stored[AIRPORTS])
+        lacking = [f"{t.name}.{c}" for t in paths for c in t.schema.names if c not in stored[t]]
+        if lacking:
+            raise ValueError(f"the star in {folder} lacks the columns {', '.join(lacking)}")
+    tables = {table: read_stored(spark, path, table.schema) for table, path in paths.items()}
+    return Star(tables, folder, entries)
+
+
+def _was_built_as_star(spark: SparkSession, fact: str) -> bool:
+    """Whether the fact's manifest vouches for the layout, which spares a look into every table."""
+    return is_dated(spark, fact) and DatedTable(spark, fact).columns == FACT.schema

@@ -17,7 +17,7 @@ HIDDEN_PREFIXES = ("_", ".")
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     file_system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     return file_system, file_system.makeQualified(location)
 
@@ -44,16 +44,16 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
-def has_entries(spark: SparkSession, folder: str) -> bool:
-    """Whether a folder exists and holds anything visible."""
-    file_system, location = _locate(spark, folder)
+def is_empty_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at the path that holds nothing visible."""
+    file_system, location = _locate(spark, path)
     if not file_system.isDirectory(location):
         return False
     entries = file_system.listStatusIterator(location)
     while entries.hasNext():
         if not entries.next().getPath().getName().startswith(HIDDEN_PREFIXES):
-            return True
-    return False
+            return False
+    return True
 
 
 def refuse_overlap(spark: SparkSession, source: str, target: str) -> None:
@@ -67,7 +67,7 @@ def children(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.isDirectory(location):
         return []
-    matching = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
     names = (entry.getPath().getName() for entry in file_system.listStatus(location, matching))
     return sorted(name for name in names if not name.startswith(HIDDEN_PREFIXES))
 

@@ -30,11 +30,10 @@ def read_stored(
 
     Of the last, only the ``months`` that pass a test are read. An unfinished table is refused.
     """
-    if storage.is_folder(spark, path):
-        if is_dated(spark, path):
-            return DatedTable(spark, path, schema).read(months=months).drop(DAY)
-        if not storage.has_entries(spark, path):
-            raise ValueError(f"{path} holds no table; its load may be unfinished")
+    if is_dated(spark, path):
+        return DatedTable(spark, path, schema).read(months=months).drop(DAY)
+    if storage.is_empty_folder(spark, path):
+        raise ValueError(f"{path} holds no table; its load may be unfinished")
     if csv.is_csv(path):
         return csv.read_csv(spark, path, schema)
     if schema is None:

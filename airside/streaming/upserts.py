@@ -16,10 +16,11 @@ from airside.analytics.departures import summed, tally
 from airside.functions import calendar, text
 from airside.functions.measures import percent, total
 from airside.model import DOUBLE, FLIGHT_KEY, HOME_AIRPORTS, LONG, SILVER, TEXT, columns, extended
+from airside.operators.parallel import together
 from airside.plans import cleaning
 from airside.plans.silver import sift
 from airside.sources import storage
-from airside.sources.dated import DAY, DatedTable, month_of, with_day
+from airside.sources.dated import DAY, DatedTable, is_among, month_of, with_day
 from airside.streaming import runner
 
 log = logging.getLogger(__name__)
@@ -110,10 +111,15 @@ def update_monthly_kpis(polls: DataFrame, folder: str) -> None:
     def recount(batch: DataFrame, _: int) -> None:
         polled = sift(batch, flights)
         flights.merge(polled.flights, polled.days, _best_polls)
-        daily.replace_days(_daily_counts(flights.read(polled.days)), polled.days)
+        recounted = storage.checkpointed(_daily_counts(flights.read(polled.days)))
         months = set(map(month_of, polled.days))
-        kpis = _monthly_kpis(daily.read(months=lambda month: month in months))
-        _mart(spark, folder).replace_days(kpis, [f"{month}-01" for month in months])
+        others = daily.read(months=lambda month: month in months).where(~is_among(DAY, polled.days))
+        kpis = _monthly_kpis(others.unionByName(recounted))
+        together(
+            spark,
+            lambda: daily.replace_days(recounted, polled.days),
+            lambda: _mart(spark, folder).replace_days(kpis, [f"{month}-01" for month in months]),
+        )
 
     needed = cleaning.flatten(polls, "poll_id").select(*_CONTRIBUTIONS.names, "arr_iata")
     runner.catch_up_in_batches(needed, recount, f"{folder}/checkpoint")
