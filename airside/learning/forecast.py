@@ -20,6 +20,9 @@ HALF_LIFE_DAYS = 365
 # A longer run of days without a flight is taken for a gap in the feed, however small the airport.
 LONGEST_SILENCE = 21
 
+# A day with this many times more or fewer flights than expected is taken for a fault of the feed.
+FAULT_RATIO = 2.0
+
 # Until there is a fit, a day is judged against the median of this many days around it.
 USUAL_DAYS = 57
 
@@ -57,14 +60,14 @@ def _covered_days(seen: np.ndarray, longest_silence: int) -> np.ndarray:
     return np.repeat(seen - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
 
 
-def _is_faulty(counts: np.ndarray, expected: np.ndarray) -> np.ndarray:
+def _is_faulty(counts: np.ndarray, expected: np.ndarray, ratio: float) -> np.ndarray:
     """The days too far off for traffic or chance to explain: outages, and loads sent many times."""
-    is_far = (counts < expected / 2) | (counts > expected * 2)
+    is_far = (counts < expected / ratio) | (counts > expected * ratio)
     # The square root of a count varies by one half, however small or large the count.
     return is_far & (np.abs(np.sqrt(counts) - np.sqrt(expected)) > 2)
 
 
-def _extend(history: pd.Series, start: datetime.date, days: int) -> np.ndarray:
+def _extend(history: pd.Series, start: datetime.date, days: int, fault_ratio: float) -> np.ndarray:
     """Forecast the ``days`` from ``start``, given the covered days' counts by their offset."""
     if history.empty:
         return np.zeros(days)
@@ -77,7 +80,7 @@ def _extend(history: pd.Series, start: datetime.date, days: int) -> np.ndarray:
 
     expected = history.rolling(USUAL_DAYS, min_periods=1, center=True).median().to_numpy()
     for _ in range(2):
-        used = ~_is_faulty(counts, expected)
+        used = ~_is_faulty(counts, expected, fault_ratio)
         if not counts[used].any():
             used[:] = True
         effects = _fit_poisson(past[used], counts[used], age_weights[used])
@@ -88,7 +91,7 @@ def _extend(history: pd.Series, start: datetime.date, days: int) -> np.ndarray:
 
 
 def _forecast_airport(
-    daily: pd.DataFrame, start: datetime.date, days: int, longest_silence: int
+    daily: pd.DataFrame, start: datetime.date, days: int, longest_silence: int, fault_ratio: float
 ) -> pd.DataFrame:
     """One airport's forecast and true counts, from its departures by ``offset`` from ``start``."""
     by_offset = daily.set_index("offset")["departures"]
@@ -99,7 +102,7 @@ def _forecast_airport(
             "airport": daily["airport"].iloc[0],
             "offset": range(days),
             "departures": by_offset.reindex(range(days), fill_value=0).to_numpy(),
-            "forecast": _extend(history, start, days),
+            "forecast": _extend(history, start, days, fault_ratio),
         }
     )
 
@@ -110,11 +113,13 @@ def daily_forecast(
     days: int = HORIZON_DAYS,
     airports: Sequence[str] = HOME_AIRPORTS,
     longest_silence: int = LONGEST_SILENCE,
+    fault_ratio: float = FAULT_RATIO,
 ) -> DataFrame:
     """Forecast the ``days`` from ``start`` using only earlier flights, next to the true counts.
 
     Spark counts the flights by day; the task that fits an airport sees just those counts, of all
     years. More than ``longest_silence`` days without a flight are a gap in the feed, not zeros.
+    Days that miss their expected count by ``fault_ratio``, and by more than chance, are faults.
     """
     offset = F.datediff("flight_date", F.lit(start)).alias("offset")
     relevant = departures(flights, airports).where(
@@ -122,7 +127,7 @@ def daily_forecast(
     )
 
     def extend(daily: pd.DataFrame) -> pd.DataFrame:
-        return _forecast_airport(daily, start, days, longest_silence)
+        return _forecast_airport(daily, start, days, longest_silence, fault_ratio)
 
     by_airport = volume(relevant, "airport", offset).groupBy("airport")
     forecasts = by_airport.applyInPandas(
