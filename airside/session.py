@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The JVM only interprets longer methods, which is slower than not fusing their operators.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One job generates more classes than the hundred that Spark keeps, and would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
