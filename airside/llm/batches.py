@@ -40,7 +40,10 @@ def text_udf(function: Callable[[list[bytes]], Sequence], return_type: DataType)
     arrow_type = to_arrow_type(return_type)
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array(function(p), arrow_type) for p in text_slices(texts)])
+        results = [pa.array(function(part), arrow_type) for part in text_slices(texts)]
+        # A worker outlives its stage, and would otherwise sit on this memory during the next ones.
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(apply, return_type)
 

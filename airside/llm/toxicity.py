@@ -148,12 +148,14 @@ def _collect_examples(
     def term_numbers(terms: pa.Array) -> pa.Array:
         return pa.ListArray.from_arrays(terms.offsets, _positions(terms.values, vocabulary))
 
-    table = sample.withColumn("terms", term_numbers("terms")).toArrow().sort_by("draw")
+    known = F.array_remove(term_numbers("terms"), -1)
+    table = sample.withColumn("terms", known).toArrow().sort_by("draw")
     terms = pc.list_flatten(table["terms"]).to_numpy()
     sizes = pc.list_value_length(table["terms"]).to_numpy()
     rows = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
     truth = pc.list_flatten(table["labels"]).to_numpy().reshape(-1, n_categories)
-    return rows[terms >= 0], terms[terms >= 0], truth, table["text_hash"].to_numpy()
+    pa.default_memory_pool().release_unused()
+    return rows, terms, truth, table["text_hash"].to_numpy()
 
 
 def _best_threshold(margins: np.ndarray, positive: np.ndarray) -> float:
