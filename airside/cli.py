@@ -219,13 +219,19 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _protect_input(spark: SparkSession, given: argparse.Namespace) -> None:
+    """A job's first path is its input, which no output may hold; a lake is only added to."""
+    names = [name for name in (*given.paths, "output") if name != "lake"]
+    source, *outputs = map(vars(given).get, names)
+    for output in filter(None, outputs):
+        storage.refuse_overlap(spark, source, output)
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the job that the arguments name, and return the exit status."""
     given = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("airside").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    source, *outputs = (vars(given).get(n) for n in (*given.paths, "output") if n != "lake")
-    for output in filter(None, outputs):
-        storage.refuse_overlap(spark, source, output)
+    _protect_input(spark, given)
     return given.run(spark, given) or 0
