@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airside.operators.lookup import lookup
 from airside.sources.storage import checkpointed
 
+SIDES = ("chosen", "rejected")
 TURNS_PER_PART = 1024
 
 
@@ -39,26 +40,20 @@ def format_preferences(
     is empty, a null turn is -1, and null ids are one conversation. Repeated rows count once, and
     different ones with the same turn go by role and text.
     """
-    sides = {"chosen": chosen, "rejected": rejected}
     part = F.expr(f"nvl(turn, -1) DIV {turns_per_part}").alias("part")
     content = F.struct(*[F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")])
     message = F.struct(F.nvl("turn", F.lit(-1)).alias("turn"), content.alias("content"))
-    chosen, rejected = (
-        turns.select("conv_id", part, message.alias(side)) for side, turns in sides.items()
-    )
-    both = chosen.unionByName(rejected, allowMissingColumns=True).groupBy("conv_id", "part")
-    parts = both.agg(*[F.sort_array(F.collect_set(side))["content"].alias(side) for side in sides])
-    agreement = F.zip_with(*sides, lambda one, other: one.eqNullSafe(other))
-    parts = checkpointed(parts.withColumn("fork", F.array_position(agreement, False)))
+    chosen = chosen.select("conv_id", part, message.alias("chosen"))
+    rejected = rejected.select("conv_id", part, message.alias("rejected"))
+    messages = chosen.unionByName(rejected, allowMissingColumns=True)
 
-    forks = parts.where("fork > 0").groupBy("conv_id").agg(F.min("part").alias("fork_part"))
+    parts = lookup(_paired_parts(messages), _fork_parts(messages), ["conv_id"], nulls_match=True)
     n_shared = (
         F.when(F.col("part") > F.col("fork_part"), 0)
-        .when(F.col("part") == F.col("fork_part"), F.col("fork").cast("int") - 1)
+        .when(F.col("fork") > 0, F.col("fork").cast("int") - 1)
         .otherwise(F.size("chosen"))
     )
-    parts = lookup(parts, checkpointed(forks), ["conv_id"], nulls_match=True)
-    tails = {side: F.slice(side, n_shared + 1, F.size(side)) for side in sides}
+    tails = {side: F.slice(side, n_shared + 1, F.size(side)) for side in SIDES}
     return parts.select(
         "conv_id",
         "part",
@@ -69,6 +64,26 @@ def format_preferences(
     )
 
 
+def _paired_parts(messages: DataFrame) -> DataFrame:
+    """Both sides' turns in each part, and their ``fork``: the first that differs, from 1, or 0."""
+    in_order = [F.sort_array(F.collect_set(side))["content"].alias(side) for side in SIDES]
+    agreement = F.zip_with(*SIDES, lambda one, other: one.eqNullSafe(other))
+    parts = messages.groupBy("conv_id", "part").agg(*in_order)
+    return parts.withColumn("fork", F.array_position(agreement, False))
+
+
+def _fork_parts(messages: DataFrame) -> DataFrame:
+    """The ``fork_part`` of each conversation of several parts, after which nothing is shared.
+
+    Turn numbers alone tell which those are, so the texts of all others are shuffled just once.
+    """
+    extents = messages.groupBy("conv_id").agg((F.min("part") < F.max("part")).alias("is_long"))
+    long_ones = checkpointed(extents.where("is_long").select("conv_id"))
+    parts = _paired_parts(lookup(messages, long_ones, ["conv_id"], "inner", nulls_match=True))
+    forked = parts.where("fork > 0").groupBy("conv_id")
+    return checkpointed(forked.agg(F.min("part").alias("fork_part")))
+
+
 def _header(turn: Column, template: Template) -> Column:
     return F.concat(F.lit(template.before_role), turn["role"], F.lit(template.after_role))
 
