@@ -1,8 +1,9 @@
 """Toxicity by a classifier chain (Read et al., "Classifier Chains", 2011).
 
-One linear model per category reads a text's terms and the probabilities of the categories before
-it. In training those probabilities are out-of-fold predictions, so a later model learns to trust an
-earlier one only as far as it holds on unseen text. Scoring needs no shuffle.
+One linear model per category reads a text's terms, among them the marks of its form, and the
+probabilities of the categories before it. In training those probabilities are out-of-fold
+predictions, so a later model learns to trust an earlier one only as far as it holds on unseen text.
+Scoring needs no shuffle.
 """
 
 from collections.abc import Sequence
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType
 
 from airside.llm import logistic
-from airside.llm.batches import count_terms, text_udf
+from airside.llm.batches import text_udf
+from airside.llm.features import features_of
 from airside.llm.logistic import Examples, LinearModel, sigmoid
 from airside.sources.storage import checkpointed
 
@@ -31,8 +33,8 @@ class Chain(NamedTuple):
 
     def probabilities(self, texts: list[bytes]) -> np.ndarray:
         """A row per text and a column per category."""
-        found = count_terms(texts)
-        terms = _positions(found.vocabulary, self.vocabulary)[found.terms]
+        found = features_of(texts)
+        terms = _positions(found.names, self.vocabulary)[found.numbers]
         rows, terms, earlier = found.rows[terms >= 0], terms[terms >= 0], np.zeros((len(texts), 0))
         for model in self.models:
             margins = model.margins(Examples(rows, terms, earlier))
@@ -103,9 +105,10 @@ def _probabilities(chain: Chain) -> Column:
 
 
 def _distinct_terms(texts: list[bytes]) -> pa.Array:
-    found = count_terms(texts)
-    offsets = np.searchsorted(found.rows, np.arange(len(texts) + 1))
-    return pa.ListArray.from_arrays(offsets, found.vocabulary.take(found.terms))
+    found = features_of(texts)
+    by_row = np.argsort(found.rows, kind="stable")
+    offsets = np.searchsorted(found.rows[by_row], np.arange(len(texts) + 1))
+    return pa.ListArray.from_arrays(offsets, found.names.take(found.numbers[by_row]))
 
 
 def _positions(terms: pa.Array, vocabulary: pa.Array) -> np.ndarray:

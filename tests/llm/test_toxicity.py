@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from airside.llm import logistic, queries, settings
+from airside.llm.features import features_of
 from airside.llm.tables import read_corpus_table
 from airside.llm.toxicity import drop_toxic, train_chain, with_toxicity
 from tests.llm.support import ODD_TEXTS, numbered, prose, table
@@ -46,6 +47,17 @@ def test_later_models_use_the_earlier_probabilities(chain):
     assert (chain.models[-1].extra_weights > 0).all()
 
 
+def test_marks_tell_shouting_and_repetition_from_the_same_words_in_prose():
+    found = features_of([b"go away", b"GO!! AWAY!!", b"go away " * 5, b""])
+    plain, shouted, repeated, empty = (
+        set(found.names.take(found.numbers[found.rows == row]).to_pylist()) for row in range(4)
+    )
+    assert {"go", "away", "bytes<8"} <= plain and "bytes<4" not in plain
+    assert {"capitals>1/2", "symbols>1/4"} <= shouted - plain and "symbols>1/2" not in shouted
+    assert repeated - plain == {"distinct_words<1/2", "distinct_words<1/4"}
+    assert all(name.startswith("bytes<") for name in empty)
+
+
 def test_a_fit_learns_nothing_from_the_fold_left_out():
     rows, used = np.arange(200), np.arange(200) < 100
     examples = logistic.Examples(rows, rows % 2 + 2 * ~used, np.zeros((200, 0)))
@@ -85,6 +97,9 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, sample):
     outcomes = bag(unseen, "toxic", "is_toxic")
     assert outcomes[1, True] >= 0.9 * (outcomes[1, True] + outcomes[1, False])
     assert outcomes[0, True] <= 0.01 * outcomes[0, False]
+    by_quality = bag(unseen, "quality", "is_junk")
+    assert by_quality[0, True] >= 0.95 * (by_quality[0, True] + by_quality[0, False])
+    assert by_quality[1, True] <= 0.01 * by_quality[1, False]
 
 
 def test_the_query_scores_every_document_and_flags_a_plausible_share(spark, sample):
