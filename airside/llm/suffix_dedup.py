@@ -4,11 +4,14 @@ Splitters drawn from a sample cut the suffixes into buckets by their leading byt
 each bucket. Suffixes that tie with a splitter are placed by their whole window and their document,
 so even a passage that is everywhere spreads over many buckets. Each bucket therefore also compares
 across its boundary, with the last suffix of the bucket before it, which is that bucket's splitter.
+
+A corpus of very many buckets is sorted in passes. Its suffixes are then stored once, by pass, so
+that the work stays in proportion to the corpus however many passes there are.
 """
 
 import math
-from collections.abc import Iterable, Iterator
-from functools import reduce
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +24,7 @@ from airside.llm.batches import bounded_slices, run_starts, text_slices
 from airside.llm.spans import maximal_runs
 from airside.llm.suffix_runs import Piece, RunLayout
 from airside.operators.lookup import lookup
-from airside.sources.storage import checkpointed, release_shuffles
+from airside.sources.storage import checkpointed, exists, no_rows, release_shuffles, working_folder
 
 MIN_BYTES = 50
 BUCKET_BYTES = 4 * 1024**2
@@ -33,9 +36,12 @@ TIE_WEIGHT = 8
 
 PIECE_BYTES = 2**18
 RUNS_AT_ONCE = 2**18
+RUNS_PER_STORED_BLOCK = 2**8
 LAST_RANK = 2**63 - 1
 TEXT_KEY = ["rank", "variant"]
 
+RunReader = Callable[[Iterable[pa.RecordBatch]], Iterator[np.ndarray]]
+
 
 def remove_repeats(
     docs: DataFrame,
@@ -51,7 +57,7 @@ def remove_repeats(
 
     A bucket holds the suffixes of about ``bucket_bytes`` of text and needs some 25 times that in
     memory. A corpus of more than ``buckets_per_pass`` buckets is sorted in several passes, which
-    bounds the sample and the shuffle. Neither setting changes the result.
+    bounds the sample and the splitters. Neither setting changes the result.
     """
     layout = RunLayout(min_bytes)
     texts, n_bytes = _ranked_texts(docs)
@@ -60,9 +66,8 @@ def remove_repeats(
     passes = math.ceil(n_buckets / buckets_per_pass)
 
     sortable, found = texts.select(*TEXT_KEY, "content"), []
-    for share in ((number, passes) for number in range(passes)):
-        splitters = _splitters(sortable, layout, share, sample_rate)
-        spans = _repeated_spans(sortable, layout, share, splitters)
+    for rows, runs_in, sample in _passes(sortable, layout, passes, sample_rate):
+        spans = _repeated_spans(rows, runs_in, layout, _splitters(sample, layout))
         found.append(checkpointed(spans))
         release_shuffles(spans)
     removed = maximal_runs(reduce(DataFrame.union, found), TEXT_KEY)
@@ -113,25 +118,78 @@ def _pieces(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[list[Pie
                 yield pieces[part]
 
 
-def _splitters(
-    texts: DataFrame, layout: RunLayout, share: tuple[int, int], rate: float
-) -> np.ndarray:
-    """Evenly spaced suffixes of a sorted random sample."""
-
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        random, windows = np.random.default_rng(TaskContext.get().partitionId()), []
-        for pieces in _pieces(batches, layout.length):
-            for piece in pieces:
-                choices = len(piece.content) - layout.length + 1
-                for _ in range(random.binomial(choices, rate)):
-                    start = random.integers(choices)
-                    window = piece.content[start : start + layout.length]
-                    windows.append(piece._replace(content=window))
-        if windows:
-            runs = layout.share(layout.runs_of(windows), *share)
-            yield pa.record_batch({"runs": [layout.pack(runs)]})
-
-    drawn = layout.unpack(texts.mapInArrow(sample, "runs binary").toArrow()["runs"].to_pylist())
+def _runs_of_texts(layout: RunLayout, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    return _gathered(map(layout.runs_of, _pieces(batches, layout.length)))
+
+
+def _runs_of_blocks(layout: RunLayout, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    return _gathered(layout.unpack([block.as_py()]) for batch in batches for block in batch["runs"])
+
+
+def _sampled_windows(
+    layout: RunLayout, rate: float, batches: Iterable[pa.RecordBatch]
+) -> Iterator[np.ndarray]:
+    random, windows = np.random.default_rng(TaskContext.get().partitionId()), []
+    for pieces in _pieces(batches, layout.length):
+        for piece in pieces:
+            choices = len(piece.content) - layout.length + 1
+            for _ in range(random.binomial(choices, rate)):
+                start = random.integers(choices)
+                windows.append(piece._replace(content=piece.content[start : start + layout.length]))
+    if windows:
+        yield layout.runs_of(windows)
+
+
+def _passes(
+    texts: DataFrame, layout: RunLayout, passes: int, sample_rate: float
+) -> Iterator[tuple[DataFrame, RunReader, DataFrame]]:
+    """For each pass: the rows that hold its suffixes, how to read them, and a packed sample."""
+    all_runs = partial(_runs_of_texts, layout)
+    sample = _packed_by_pass(texts, partial(_sampled_windows, layout, sample_rate), layout, passes)
+    if passes == 1:
+        yield texts, all_runs, sample
+        return
+    with working_folder(texts.sparkSession, "suffixes") as folder:
+        sample_of = _stored_by_pass(sample, f"{folder}/sample")
+        runs_of = _stored_by_pass(_packed_by_pass(texts, all_runs, layout, passes), f"{folder}/all")
+        for number in range(passes):
+            yield runs_of(number), partial(_runs_of_blocks, layout), sample_of(number)
+
+
+def _packed_by_pass(
+    texts: DataFrame, runs_in: RunReader, layout: RunLayout, passes: int
+) -> DataFrame:
+    """Small blocks of ``runs``, each for one ``pass``. Equal windows meet in the same pass."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for runs in runs_in(batches):
+            blocks = [
+                (number, layout.pack(runs.take(places[at : at + RUNS_PER_STORED_BLOCK])))
+                for number, places in _places_by_value(layout.shares(runs, passes))
+                for at in range(0, len(places), RUNS_PER_STORED_BLOCK)
+            ]
+            yield _as_batch(blocks, "pass")
+
+    return texts.mapInArrow(pack, "pass int, runs binary")
+
+
+def _stored_by_pass(blocks: DataFrame, path: str) -> Callable[[int], DataFrame]:
+    """Write a folder per pass; returns what reads one of them, without listing the others."""
+    spark, schema = blocks.sparkSession, blocks.drop("pass").schema
+    blocks.hint("rebalance", "pass").write.partitionBy("pass").parquet(path, compression="none")
+
+    def read(number: int) -> DataFrame:
+        folder = f"{path}/pass={number}"
+        if not exists(spark, folder):
+            return no_rows(spark, schema)
+        return spark.read.schema(schema).parquet(folder)
+
+    return read
+
+
+def _splitters(sample: DataFrame, layout: RunLayout) -> np.ndarray:
+    """Evenly spaced suffixes of a random sample, once it is sorted."""
+    drawn = layout.unpack(sample.toArrow()["runs"].to_pylist())
     drawn = drawn[np.unique(layout.sort_keys(drawn), return_index=True)[1]]
     ties = np.diff(run_starts(layout.anchors(drawn)), append=len(drawn))
     weights = np.repeat(np.where(ties > 2, TIE_WEIGHT, 1), ties)
@@ -139,14 +197,13 @@ def _splitters(
 
 
 def _repeated_spans(
-    texts: DataFrame, layout: RunLayout, share: tuple[int, int], splitters: np.ndarray
+    rows: DataFrame, runs_in: RunReader, layout: RunLayout, splitters: np.ndarray
 ) -> DataFrame:
-    """Spans, still overlapping, that cover the repeated windows of one share of the anchors."""
-    boundaries = texts.sparkSession.sparkContext.broadcast(splitters)
+    """Spans, still overlapping, that cover the repeated windows of one pass."""
+    boundaries = rows.sparkSession.sparkContext.broadcast(splitters)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        made = (layout.runs_of(pieces) for pieces in _pieces(batches, layout.length))
-        for runs in _gathered(layout.share(runs, *share) for runs in made):
+        for runs in runs_in(batches):
             yield _packed_by_bucket(runs, layout, boundaries.value)
 
     def sort_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,7 +219,7 @@ def _repeated_spans(
             yield pa.record_batch(columns, [*TEXT_KEY, "start", "stop"])
 
     return (
-        texts.mapInArrow(scatter, "bucket int, runs binary")
+        rows.mapInArrow(scatter, "bucket int, runs binary")
         .repartitionById(len(splitters) + 1, "bucket")
         .mapInArrow(sort_bucket, "rank long, variant long, start int, stop int")
     )
@@ -190,11 +247,21 @@ def _packed_by_bucket(runs: np.ndarray, layout: RunLayout, splitters: np.ndarray
 
     singles = layout.singles(runs[is_tied])
     by_whole_key = np.searchsorted(layout.sort_keys(splitters), layout.sort_keys(singles))
-    blocks = []
-    for members, targets in ((runs, np.where(is_tied, -1, buckets)), (singles, by_whole_key)):
-        order = np.argsort(targets, kind="stable")
-        for places in np.split(order, run_starts(targets[order]))[1:]:
-            if (bucket := targets[places[0]]) >= 0:
-                blocks.append({"bucket": bucket, "runs": layout.pack(members.take(places))})
-    schema = pa.schema({"bucket": pa.int32(), "runs": pa.binary()})
-    return pa.RecordBatch.from_pylist(blocks, schema)
+    blocks = [
+        (bucket, layout.pack(members.take(places)))
+        for members, targets in ((runs, np.where(is_tied, -1, buckets)), (singles, by_whole_key))
+        for bucket, places in _places_by_value(targets)
+        if bucket >= 0
+    ]
+    return _as_batch(blocks, "bucket")
+
+
+def _places_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    order = np.argsort(values, kind="stable")
+    for places in np.split(order, run_starts(values[order]))[1:]:
+        yield values[places[0]], places
+
+
+def _as_batch(blocks: list[tuple[int, bytes]], target: str) -> pa.RecordBatch:
+    schema = pa.schema({target: pa.int32(), "runs": pa.binary()})
+    return pa.RecordBatch.from_pylist([dict(zip(schema.names, block)) for block in blocks], schema)

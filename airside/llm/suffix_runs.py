@@ -98,12 +98,10 @@ class RunLayout:
         ]
         return _as_strings(np.hstack(parts))
 
-    def share(self, runs: np.ndarray, number: int, shares: int) -> np.ndarray:
-        """The runs whose anchor falls into one of several equal shares of all anchors."""
-        if shares == 1:
-            return runs
+    def shares(self, runs: np.ndarray, count: int) -> np.ndarray:
+        """Into which of so many equal shares of all anchors each run falls."""
         words = self.anchors(runs).view("<u8")
-        return runs[scramble(scramble(words[::2]) + words[1::2]) % shares == number]
+        return (scramble(scramble(words[::2]) + words[1::2]) % count).astype(np.int64)
 
     def copies_of_earlier(self, runs: np.ndarray) -> np.ndarray:
         """The places of runs that equal, as a whole, a run of an earlier text."""

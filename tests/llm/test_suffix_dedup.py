@@ -8,6 +8,7 @@ from itertools import groupby
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from airside.llm import queries
 from airside.llm.suffix_dedup import remove_repeats
@@ -75,6 +76,26 @@ def test_buckets_and_passes_do_not_change_the_result(spark, length, settings):
     assert removal(table(spark, docs), min_bytes=length, **settings) == plain_removal(docs, length)
 
 
+def test_more_passes_do_not_read_the_corpus_more_often(spark):
+    texts, reads = patchwork(20), spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        reads.add(1)
+        return text
+
+    docs, totals = numbered(spark, texts).withColumn("text", counted("text")), []
+    for buckets_per_pass in (2**15, 2):
+        assert removal(docs, buckets_per_pass=buckets_per_pass) == plain_removal(enumerate(texts))
+        totals.append(reads.value)
+    assert totals[1] - totals[0] == totals[0]
+
+
+def test_passes_without_any_suffix_are_harmless(spark):
+    texts = ["a" * 50, "a" * 60]
+    assert removal(numbered(spark, texts), buckets_per_pass=3) == plain_removal(enumerate(texts))
+
+
 def test_matches_span_the_pieces_of_a_very_long_text_but_not_documents(spark):
     long = prose(1, 120_000)
     texts = [long[1000:], long, "x" * 30, "y" * 30, "x" * 30 + "y" * 30]
