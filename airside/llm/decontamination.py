@@ -5,8 +5,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airside.llm.postings import TEXT_KEY, build_index, find_phrases, terms_of, text_key, words_of
+from airside.llm.postings import build_index, find_phrases, terms_of, words_of
 from airside.llm.spans import covered, maximal_runs
+from airside.llm.text import TEXT_KEY, text_key
 from airside.operators.lookup import lookup
 from airside.sources.storage import checkpointed, working_folder
 

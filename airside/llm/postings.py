@@ -9,16 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airside.functions.measures import row_count
-from airside.llm.text import lower_ascii
+from airside.llm.text import TEXT_KEY, lower_ascii, text_key
 from airside.operators.lookup import lookup
 from airside.sources.storage import checkpointed, stored
 
 # A word is a run of ASCII letters, digits and any characters beyond ASCII.
 WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
 
-# The hash keeps different texts apart when their id is repeated or null.
-TEXT_KEY = ["doc_id", "text_hash"]
-
 # So many of a phrase's rarest terms are intersected before any other list is touched.
 LEADING_TERMS = 2
 
@@ -33,11 +30,6 @@ def terms_of(text: Column | str) -> Column:
     return F.transform(words_of(text), lower_ascii)
 
 
-def text_key() -> list[Column]:
-    """The columns of ``TEXT_KEY``, from a row's ``doc_id`` and ``text``."""
-    return [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
-
-
 def build_index(docs: DataFrame, path: str) -> DataFrame:
     """Store the ``term``, text key and ``position`` (from 0) of every word; returns the table."""
     texts = docs.select(*text_key(), "text")

@@ -19,6 +19,7 @@ from pyspark.sql.types import LongType
 
 from airside.llm.batches import text_udf
 from airside.llm.bit_slices import link_within_radius
+from airside.llm.text import TEXT_KEY, text_key
 from airside.model import LONG, columns
 from airside.operators.components import connected_components
 from airside.operators.lookup import lookup
@@ -68,16 +69,21 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each group, unchanged: that with the smallest id, null ids last.
 
-    Rows are told apart by their place in a checkpoint, so repeated rows and ids need no care.
+    Of rows that are equal in id and text, any one stays. The decision is made on ids and hashes,
+    so the corpus is read again rather than copied.
     """
-    rows = checkpointed(docs.select(F.struct("*").alias("row")))
-    rows = rows.withColumn("place", F.monotonically_increasing_id())
-    rank = F.struct(F.isnull("row.doc_id").alias("is_last"), "row.doc_id", "place").alias("rank")
+    rows = docs.select(*text_key(), F.struct("*").alias("row"))
+    rank = F.struct(F.isnull("doc_id").alias("is_last"), *TEXT_KEY).alias("rank")
     fingerprint = simhash("row.text", shingle_words).alias("fingerprint")
     signed = checkpointed(rows.select(rank, fingerprint))
-    grouped = _with_smallest_of_group(signed, "rank", max_distance)
-    surplus = grouped.where(F.col("rank.place") != F.col("smallest.place")).select("rank.place")
-    return lookup(rows, checkpointed(surplus), ["place"], "left_anti").select("row.*")
+    is_first = (F.col("rank") == F.col("smallest")).alias("is_first")
+    keys = _with_smallest_of_group(signed, "rank", max_distance).select("rank.*", is_first)
+    thinned = keys.groupBy(*TEXT_KEY, "is_first").count().where("count > 1 OR NOT is_first")
+    thinned = checkpointed(thinned.drop("count"))
+
+    single = lookup(rows, thinned, TEXT_KEY, "left_anti", nulls_match=True)
+    repeated = lookup(rows, thinned.where("is_first"), TEXT_KEY, "inner", nulls_match=True)
+    return single.select("row.*").union(repeated.dropDuplicates(TEXT_KEY).select("row.*"))
 
 
 def hamming_links(

@@ -73,7 +73,9 @@ def test_odd_and_very_long_texts_without_any_broadcast(spark, setting):
     assert {doc_id: root for doc_id, _, root in found} == plain_groups(marks)
 
 
-def test_one_row_of_each_group_stays_whatever_its_id(spark):
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
+def test_one_row_of_each_group_stays_whatever_its_id(spark, setting, broadcast_bytes):
+    setting(BROADCAST_SETTING, broadcast_bytes)
     kept = [(2, "same", 0, 0), (2, "other", 0, 0), (None, "alone", 0, 0), (7, None, 0, 0)]
     surplus = [(None, "same", 1, 1), (5, "SAME", 1, 1), (8, "", 1, 1)]
     schema = "doc_id long, text string, place int, row int"
@@ -83,3 +85,4 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert not near_duplicate_groups(numbered(spark, [])).collect()
+    assert not drop_near_duplicates(numbered(spark, [])).collect()
