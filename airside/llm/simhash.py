@@ -140,20 +140,22 @@ def _in_buckets(fingerprints: DataFrame, max_distance: int, tile_rows: int) -> D
         raise ValueError(f"max_distance must be from 0 to {BITS // 4 - 1}")
     n_fields, spark = max_distance + 1, fingerprints.sparkSession
     bucket = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("bucket")
-    crowded, masks, placed = fingerprints.select("fingerprint", F.lit(0).alias("mask")), [0], []
-    while masks:
-        pairs = [(mask, wider) for mask in masks for wider in _wider_masks(mask, n_fields)]
-        steps = F.broadcast(few_rows(spark, pairs, columns(parent=LONG, mask=LONG)))
-        rows = crowded.toDF("fingerprint", "parent").join(steps, "parent").select("*", bucket)
+    fields = F.lit(_wider_masks(0, n_fields)).cast("array<long>")
+    masked, placed = fingerprints.select("fingerprint", F.explode(fields).alias("mask")), []
+    while True:
+        rows = masked.select("fingerprint", "mask", bucket)
         sizes = rows.groupBy("mask", "bucket").agg(F.ceil(F.count("*") / tile_rows).alias("strips"))
         large = checkpointed(sizes.where("strips > 1"))
         rows = lookup(rows, large.drop("mask"), ["bucket"]).fillna(1, "strips")
 
         divides = (F.col("strips") > n_fields) & F.lit(len(placed) < MAX_DIVISIONS)
         placed.append(rows.where(~divides).select("fingerprint", "bucket", "strips"))
-        crowded = rows.where(divides).select("fingerprint", "mask")
         masks = large.where(divides).agg(F.collect_set("mask")).head()[0]
-    return reduce(DataFrame.union, placed)
+        if not masks:
+            return reduce(DataFrame.union, placed)
+        pairs = [(mask, wider) for mask in masks for wider in _wider_masks(mask, n_fields)]
+        steps = F.broadcast(few_rows(spark, pairs, columns(parent=LONG, mask=LONG)))
+        masked = rows.where(divides).withColumnRenamed("mask", "parent").join(steps, "parent")
 
 
 def _wider_masks(mask: int, n_fields: int) -> list[int]:

@@ -51,6 +51,7 @@ def test_crowded_buckets_lose_no_link_when_they_are_divided_and_tiled(spark, til
     marks = set(wandering_fingerprints(700).view(np.int64).tolist())
     marks |= {-(2**40) + number * 40503 % 2**20 for number in range(150)}
     links = hamming_links(table(spark, zip(marks), "fingerprint long"), 4, tile_rows)
+    assert "NestedLoop" not in links._jdf.queryExecution().executedPlan().toString()
     expected = plain_groups({mark: mark for mark in marks})
     found = dict(rows_of(connected_components(links)))
     assert found == {mark: root for mark, root in expected.items() if mark != root}
