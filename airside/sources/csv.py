@@ -47,25 +47,41 @@ def write_single_csv(rows: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read CSV with a declared schema, or all as text; types are never guessed.
 
-    A file whose header or values contradict the declared schema fails the job.
+    A file whose header or values contradict the declared schema fails the job. A single file
+    beyond the size of one input split is read by many tasks, and any malformed record in it fails.
     """
     reader = spark.read.options(multiLine=True, **_reading_options())
     if schema is not None:
         reader = reader.schema(schema).options(mode="FAILFAST", enforceSchema=False)
-    return reader.csv(path)
+    rows = reader.csv(path)
+    if storage.file_bytes(spark, path) <= spark._jconf.filesMaxPartitionBytes():
+        return rows
+    if schema is not None:
+        _check_header(spark, path, schema)
+    return _records_in_splits(spark, path, rows.schema).select("fields.*")
 
 
 def read_large_csv(spark: SparkSession, file: str, schema: StructType, position: str) -> DataFrame:
-    """Read one file of any size with many tasks, and give each record its ``position`` from 1.
+    """Read one file of any size with many tasks, and give each record its ``position`` from 1."""
+    _check_header(spark, file, schema)
+    records = _records_in_splits(spark, file, schema)
+    return records.select(F.col("position").alias(position), "fields.*")
+
+
+def _check_header(spark: SparkSession, file: str, schema: StructType) -> None:
+    first = spark.read.text(file, lineSep="\n").head(1)
+    header = [name.strip('"\r\ufeff') for line in first for name in line.value.split(",")]
+    if header != schema.names:
+        raise ValueError(f"{file} has the columns {header} instead of {schema.names}")
+
+
+def _records_in_splits(spark: SparkSession, file: str, schema: StructType) -> DataFrame:
+    """The ``position`` and the ``fields`` of every record below the header.
 
     A line starts a record if the number of quotes before it is even, which a running total over the
     file's splits tells. Only records of several lines are put together by a further shuffle.
     """
     lines = spark.read.text(file, lineSep="\n")
-    header = [name.strip('"\r\ufeff') for line in lines.head(1) for name in line.value.split(",")]
-    if header != schema.names:
-        raise ValueError(f"{file} has the columns {header} instead of {schema.names}")
-
     split, line = F.col("split"), F.col("value")
     place = F.monotonically_increasing_id().alias("place")
     lines = lines.select(F.col("_metadata.file_block_start").alias("split"), place, line)
@@ -82,8 +98,7 @@ def read_large_csv(spark: SparkSession, file: str, schema: StructType, position:
     records = numbered.where("is_whole").select("record", line).union(joined)
     options = {name: str(value) for name, value in _reading_options().items()}
     fields = F.from_csv(F.rtrim(line, F.lit("\r")), schema.toDDL(), options | {"mode": "FAILFAST"})
-    parsed = records.select((F.col("record") - 1).alias(position), fields.alias("fields"))
-    return parsed.select(position, "fields.*")
+    return records.select((F.col("record") - 1).alias("position"), fields.alias("fields"))
 
 
 def _reading_options() -> dict:

@@ -44,6 +44,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def file_bytes(spark: SparkSession, path: str) -> int:
+    """The size of the file at the path, or 0 if there is none."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else 0
+
+
 def is_empty_folder(spark: SparkSession, path: str) -> bool:
     """Whether there is a folder at the path that holds nothing visible."""
     file_system, location = _locate(spark, path)

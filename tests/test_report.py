@@ -22,7 +22,11 @@ def written(tmp_path, name):
     return list(csv.reader(part.read_text().splitlines()))
 
 
-def test_other_column_names_are_understood_and_all_tables_are_written(spark, tmp_path):
+@pytest.mark.parametrize("split_bytes", ["128m", "50"])
+def test_other_column_names_are_understood_and_all_tables_are_written(
+    spark, tmp_path, setting, split_bytes
+):
+    setting("spark.sql.files.maxPartitionBytes", split_bytes)
     source = tmp_path / "Flights.CSV"
     source.write_bytes(
         b" Departure.IATA ,Status,Dep Scheduled,Airline,departure delay\r\n"

@@ -73,6 +73,24 @@ def test_one_large_csv_file_is_read_in_splits_and_in_order(spark, tmp_path, sett
         csv.read_large_csv(spark, f"{tmp_path}/big.csv", EVENTS, "at")
 
 
+def test_a_csv_file_gives_the_same_rows_whole_and_in_splits(spark, tmp_path, setting):
+    file = tmp_path / "big.csv"
+    file.write_text('"a,b",position,x.y\n' + '1,"two\nlines",""\n2,," ""quoted"" "\n' * 40)
+    whole = csv.read_csv(spark, str(file))
+    setting("spark.sql.files.maxPartitionBytes", "200")
+    in_splits = csv.read_csv(spark, str(file))
+    assert "from_csv" in in_splits._jdf.queryExecution().executedPlan().toString()
+    assert in_splits.columns == whole.columns == ["a,b", "position", "x.y"]
+    assert sorted(in_splits.collect()) == sorted(whole.collect())
+
+
+def test_a_stray_quote_fails_a_split_read_rather_than_swallowing_rows(spark, tmp_path, setting):
+    (tmp_path / "big.csv").write_text('gate,note\nA1,5" step\n' + "B2,none\n" * 50)
+    setting("spark.sql.files.maxPartitionBytes", "200")
+    with pytest.raises(Exception, match="MALFORMED"):
+        csv.read_csv(spark, f"{tmp_path}/big.csv").select("gate").collect()
+
+
 @pytest.mark.parametrize("content", ["value,date\n1,2024-01-01\n", "date,value\n2024-01-01,x\n"])
 def test_csv_that_contradicts_its_schema_is_refused(spark, tmp_path, content):
     (tmp_path / "events.csv").write_text(content)
