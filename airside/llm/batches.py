@@ -35,12 +35,14 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[list[byte
         yield encoded[part].to_pylist()
 
 
-def text_udf(function: Callable[[list[bytes]], Sequence], return_type: DataType) -> Callable:
+def text_udf(
+    function: Callable[[list[bytes]], Sequence], return_type: DataType, limit: int = SLICE_BYTES
+) -> Callable:
     """An Arrow UDF of one text column, from a function of a bounded list of UTF-8 texts."""
     arrow_type = to_arrow_type(return_type)
 
     def apply(texts: pa.Array) -> pa.Array:
-        results = [pa.array(function(part), arrow_type) for part in text_slices(texts)]
+        results = [pa.array(function(part), arrow_type) for part in text_slices(texts, limit)]
         # A worker outlives its stage, and would otherwise sit on this memory during the next ones.
         pa.default_memory_pool().release_unused()
         return pa.concat_arrays(results)

@@ -1,4 +1,7 @@
-"""What a text classifier reads: the terms that a text holds, and marks that describe its form.
+"""What a text classifier reads: a text's terms, their stems, and marks that describe its form.
+
+Inflection and compounding spread one insult over many rare words. A word's first letters, its
+stems, pool their evidence, and carry it over to forms that no labelled text holds.
 
 Shouting, symbol spam and endless repetition show in no single word. So each measure of form is
 compared with a ladder of levels, and every level that it passes is a feature like a term.
@@ -9,8 +12,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from airside.llm.batches import TermCounts, count_terms
+from airside.llm.batches import TermCounts, count_terms, run_starts
 
 # Symbols are the ASCII punctuation that running prose seldom needs.
 CHARACTER_CLASSES = {
@@ -20,28 +24,66 @@ CHARACTER_CLASSES = {
     "line_breaks": b"\n",
 }
 LEVELS = 2 ** np.arange(1, 12)
+STEM_LETTERS = range(3, 9)
+
+# A term has the full value of 1 if it occurs once for so many distinct words of its text. Else a
+# long text would hold telling terms by chance. Repeated filler lowers no value.
+PROMINENT_AMONG = 64
+LEAST_VALUE = 0.25
 
 
 class Features(NamedTuple):
-    """Text ``rows[i]`` has the feature ``names[numbers[i]]``; no pair occurs twice."""
+    """Text ``rows[i]`` has ``values[i]`` of ``names[numbers[i]]``; no pair occurs twice."""
 
     rows: np.ndarray
     numbers: np.ndarray
+    values: np.ndarray
     names: pa.Array
 
 
-def features_of(texts: list[bytes]) -> Features:
-    """Each text's terms and marks. A mark's name holds punctuation, which no term does."""
+def features_of(texts: list[bytes], known: pa.Array | None = None) -> Features:
+    """Each text's terms, stems and marks, or only those among the ``known`` names.
+
+    The names of stems and marks hold punctuation, which no term does.
+    """
     found = count_terms(texts)
+    spellings = [found.vocabulary, *(_stems(found.vocabulary, size) for size in STEM_LETTERS)]
+    shares = found.counts * PROMINENT_AMONG / np.bincount(found.rows)[found.rows]
+    kinds = [_pooled(Features(found.rows, found.terms, shares, each), known) for each in spellings]
+
     marks = _marks(texts, found)
     numbers, rows = np.nonzero(list(marks.values()))
+    names = pa.array(list(marks), found.vocabulary.type)
+    kinds.append(_pooled(Features(rows, numbers, np.ones(len(rows)), names), known))
+
+    firsts = np.cumsum([0, *(len(kind.names) for kind in kinds)])
     return Features(
-        np.concatenate([found.rows, rows]),
-        np.concatenate([found.terms, numbers + len(found.vocabulary)]),
-        pa.concat_arrays([found.vocabulary, pa.array(list(marks), found.vocabulary.type)]),
+        np.concatenate([kind.rows for kind in kinds]),
+        np.concatenate([kind.numbers + first for kind, first in zip(kinds, firsts)]),
+        np.concatenate([kind.values for kind in kinds]),
+        pa.concat_arrays([kind.names for kind in kinds]),
     )
 
 
+def _stems(terms: pa.Array, size: int) -> pa.Array:
+    """Each term's first ``size`` letters and a star; null for a shorter term."""
+    starred = pc.utf8_rpad(pc.utf8_slice_codeunits(terms, 0, size), size + 1, "*")
+    return pc.if_else(pc.less(pc.utf8_length(terms), size), None, starred)
+
+
+def _pooled(found: Features, known: pa.Array | None) -> Features:
+    """Add up a text's values of equal names, and leave out the null and the unknown names."""
+    names = found.names
+    if known is not None:
+        names = pc.if_else(pc.is_in(names, known), names, None)
+    encoded = names.dictionary_encode()
+    numbers = encoded.indices.fill_null(-1).to_numpy()[found.numbers]
+    kept = np.flatnonzero(numbers >= 0)
+    cells, cell_of = np.unique(found.rows[kept] << 32 | numbers[kept], return_inverse=True)
+    values = np.bincount(cell_of, found.values[kept]).clip(LEAST_VALUE, 1).astype(np.float32)
+    return Features(cells >> 32, cells & 0xFFFFFFFF, values, encoded.dictionary)
+
+
 def _marks(texts: list[bytes], found: TermCounts) -> dict[str, np.ndarray]:
     """For every mark, which texts have it."""
     sizes = np.fromiter(map(len, texts), np.int64)

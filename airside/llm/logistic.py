@@ -1,4 +1,4 @@
-"""Logistic regression on the presence of terms, for a training sample that fits in memory.
+"""Logistic regression on the terms of texts, for a training sample that fits in memory.
 
 Terms are scaled by their naive Bayes log-count ratio (Wang and Manning, "Baselines and Bigrams",
 2012), so the penalty lets one telling word outweigh thousands of neutral ones in a long text.
@@ -10,20 +10,25 @@ from typing import NamedTuple
 
 import numpy as np
 
-# The G statistic that chance exceeds once in a thousand terms; weaker terms get no weight.
-MIN_EVIDENCE = 10.83
+# The G statistic that chance exceeds once in a hundred terms; weaker terms get no weight.
+MIN_EVIDENCE = 6.63
 PENALTY = 1.0
 ITERATIONS = 40
 REMEMBERED_STEPS = 10
 
 
 class Examples(NamedTuple):
-    """Text ``rows[i]`` holds term ``terms[i]``. ``extras`` has a row of dense features per text."""
+    """Text ``rows[i]`` has ``values[i]`` of term ``terms[i]``, and a row of dense ``extras``."""
 
     rows: np.ndarray
     terms: np.ndarray
+    values: np.ndarray
     extras: np.ndarray
 
+    def only(self, cells: np.ndarray) -> "Examples":
+        """The same texts with only the marked cells."""
+        return Examples(self.rows[cells], self.terms[cells], self.values[cells], self.extras)
+
 
 class LinearModel(NamedTuple):
     """A weight per term and per dense feature."""
@@ -34,8 +39,8 @@ class LinearModel(NamedTuple):
 
     def margins(self, examples: Examples) -> np.ndarray:
         """The log-odds of each text."""
-        rows, terms, extras = examples
-        from_terms = np.bincount(rows, self.term_weights[terms], len(extras))
+        rows, terms, values, extras = examples.only((self.term_weights != 0)[examples.terms])
+        from_terms = np.bincount(rows, self.term_weights[terms] * values, len(extras))
         return from_terms + extras @ self.extra_weights + self.bias
 
 
@@ -48,9 +53,9 @@ def fit(examples: Examples, labels: np.ndarray, used: np.ndarray, n_terms: int)
     """Fit boolean ``labels`` on the texts marked as ``used``; the others have no influence."""
     ratios = _telling_ratios(examples, labels & used, ~labels & used, n_terms)
     telling = np.flatnonzero(ratios)
-    kept = used[examples.rows] & (ratios != 0)[examples.terms]
-    rows, terms = examples.rows[kept], np.searchsorted(telling, examples.terms[kept])
-    narrowed, scales = Examples(rows, terms, examples.extras), ratios[telling]
+    kept = examples.only(used[examples.rows] & (ratios != 0)[examples.terms])
+    narrowed, scales = kept._replace(terms=np.searchsorted(telling, kept.terms)), ratios[telling]
+    rows, terms, values, _ = narrowed
     prior = np.log(((labels & used).sum() + 0.5) / ((~labels & used).sum() + 1))
 
     def as_model(point: np.ndarray) -> LinearModel:
@@ -61,7 +66,7 @@ def fit(examples: Examples, labels: np.ndarray, used: np.ndarray, n_terms: int)
         margins = as_model(point).margins(narrowed)
         loss = (np.logaddexp(0, margins) - margins * labels) @ used
         errors = (sigmoid(margins) - labels) * used
-        by_term = np.bincount(terms, errors[rows], len(telling)) * scales
+        by_term = np.bincount(terms, errors[rows] * values, len(telling)) * scales
         gradient = np.concatenate([by_term, errors @ examples.extras, [errors.sum()]])
         return loss + PENALTY * point @ point / 2, gradient + PENALTY * point
 
@@ -75,15 +80,13 @@ def _telling_ratios(
     examples: Examples, positive: np.ndarray, negative: np.ndarray, n_terms: int
 ) -> np.ndarray:
     """Each term's log-count ratio between the two classes, or 0 without enough evidence."""
-    counts = np.array(
-        [
-            np.bincount(examples.terms[texts[examples.rows]], minlength=n_terms)
-            for texts in (positive, negative)
-        ]
-    )
+    counts = np.zeros((2, n_terms))
+    for sums, texts in zip(counts, (positive, negative)):
+        _, terms, values, _ = examples.only(texts[examples.rows])
+        sums += np.bincount(terms, values, n_terms)
     shares = (counts.sum(1, keepdims=True) + 1) / (counts.sum() + 2)
-    expected = shares * np.maximum(counts.sum(0), 1)
-    evidence = 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(0)
+    surplus = np.divide(counts, shares * counts.sum(0), np.ones_like(counts), where=counts > 0)
+    evidence = 2 * (counts * np.log(surplus)).sum(0)
     rates = np.log(counts / shares + 1)
     return np.where(evidence >= MIN_EVIDENCE, rates[0] - rates[1], 0)
 

@@ -1,6 +1,6 @@
 """Toxicity by a classifier chain (Read et al., "Classifier Chains", 2011).
 
-One linear model per category reads a text's terms, among them the marks of its form, and the
+One linear model per category reads a text's terms, among them stems and marks of its form, and the
 probabilities of the categories before it. In training those probabilities are out-of-fold
 predictions, so a later model learns to trust an earlier one only as far as it holds on unseen text.
 Scoring needs no shuffle.
@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StringType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructType
 
 from airside.llm import logistic
 from airside.llm.batches import text_udf
@@ -22,6 +22,9 @@ from airside.llm.features import features_of
 from airside.llm.logistic import Examples, LinearModel, sigmoid
 from airside.sources.storage import checkpointed
 
+# Training looks at all of a text's features, many times more than scoring does.
+TRAINING_SLICE_BYTES = 1024**2
+
 
 class Chain(NamedTuple):
     """A model per category, and the probability above which a text belongs to that category."""
@@ -33,11 +36,10 @@ class Chain(NamedTuple):
 
     def probabilities(self, texts: list[bytes]) -> np.ndarray:
         """A row per text and a column per category."""
-        found = features_of(texts)
+        found, earlier = features_of(texts, self.vocabulary), np.zeros((len(texts), 0))
         terms = _positions(found.names, self.vocabulary)[found.numbers]
-        rows, terms, earlier = found.rows[terms >= 0], terms[terms >= 0], np.zeros((len(texts), 0))
         for model in self.models:
-            margins = model.margins(Examples(rows, terms, earlier))
+            margins = model.margins(Examples(found.rows, terms, found.values, earlier))
             earlier = np.column_stack([earlier, sigmoid(margins)])
         return earlier
 
@@ -59,16 +61,17 @@ def train_chain(
     counts. A category without positive examples flags nothing.
     """
     sample = _training_sample(docs, labels, categories, max_examples, max_cells)
-    frequencies = sample.select(F.explode("terms").alias("term")).groupBy("term").count()
+    terms = text_udf(_distinct_terms, ArrayType(StringType()), TRAINING_SLICE_BYTES)("text")
+    frequencies = sample.select(F.explode(terms).alias("term")).groupBy("term").count()
     frequent = frequencies.where("count > 1").orderBy(F.desc("count"), "term").limit(max_vocabulary)
     vocabulary = frequent.toArrow()["term"].combine_chunks()
-    rows, terms, truth, text_hashes = _collect_examples(sample, vocabulary, len(categories))
+    cells, truth, text_hashes = _collect_examples(sample, vocabulary, len(categories))
 
     # Copies of a text share a fold, or else they would vouch for each other.
     fold_of = text_hashes % folds
-    earlier, models, thresholds = np.zeros((len(truth), 0)), [], []
+    earlier, models, thresholds = cells.extras, [], []
     for column in truth.T:
-        examples, positive, known = Examples(rows, terms, earlier), column > 0, column >= 0
+        examples, positive, known = cells._replace(extras=earlier), column > 0, column >= 0
         held_out = np.zeros(len(column))
         for fold in range(folds):
             model = logistic.fit(examples, positive, known & (fold_of != fold), len(vocabulary))
@@ -104,11 +107,19 @@ def _probabilities(chain: Chain) -> Column:
     return text_udf(lambda texts: list(chain.probabilities(texts)), ArrayType(DoubleType()))("text")
 
 
+def _term_totals(texts: list[bytes]) -> np.ndarray:
+    return np.bincount(features_of(texts).rows, minlength=len(texts))
+
+
 def _distinct_terms(texts: list[bytes]) -> pa.Array:
     found = features_of(texts)
-    by_row = np.argsort(found.rows, kind="stable")
-    offsets = np.searchsorted(found.rows[by_row], np.arange(len(texts) + 1))
-    return pa.ListArray.from_arrays(offsets, found.names.take(found.numbers[by_row]))
+    return _listed_by_row(found.names.take(found.numbers), found.rows, len(texts))
+
+
+def _listed_by_row(items: pa.Array, rows: np.ndarray, n_rows: int) -> pa.Array:
+    by_row = np.argsort(rows, kind="stable")
+    offsets = np.searchsorted(rows[by_row], np.arange(n_rows + 1))
+    return pa.ListArray.from_arrays(offsets, items.take(by_row))
 
 
 def _positions(terms: pa.Array, vocabulary: pa.Array) -> np.ndarray:
@@ -129,13 +140,13 @@ def _training_sample(
         .orderBy("draw")
         .limit(max_examples)
     )
-    terms = text_udf(_distinct_terms, ArrayType(StringType()))("text").alias("terms")
+    cells = text_udf(_term_totals, LongType(), TRAINING_SLICE_BYTES)("text").alias("cells")
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    sample = texts.select("draw", "labels", F.xxhash64("text").alias("text_hash"), terms)
+    sample = texts.select("draw", "labels", "text", F.xxhash64("text").alias("text_hash"), cells)
     sample = checkpointed(sample).withColumn("place", F.monotonically_increasing_id())
 
     # Of the rows that repeat an id, one is kept.
-    first = F.min(F.struct("text_hash", "place", F.size("terms").alias("cells"))).alias("first")
+    first = F.min(F.struct("text_hash", "place", "cells")).alias("first")
     firsts = sample.groupBy("draw").agg(first).select("draw", "first.*").toArrow().sort_by("draw")
     affordable = firsts.filter(np.cumsum(firsts["cells"].to_numpy()) <= max_cells)
     places = docs.sparkSession.createDataFrame(affordable.select(["place"]), "place long")
@@ -144,21 +155,25 @@ def _training_sample(
 
 def _collect_examples(
     sample: DataFrame, vocabulary: pa.Array, n_categories: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The sample's (row, term) cells, its labels by row and category, and its texts' hashes."""
-
-    @F.arrow_udf("array<int>")
-    def term_numbers(terms: pa.Array) -> pa.Array:
-        return pa.ListArray.from_arrays(terms.offsets, _positions(terms.values, vocabulary))
-
-    known = F.array_remove(term_numbers("terms"), -1)
-    table = sample.withColumn("terms", known).toArrow().sort_by("draw")
-    terms = pc.list_flatten(table["terms"]).to_numpy()
-    sizes = pc.list_value_length(table["terms"]).to_numpy()
+) -> tuple[Examples, np.ndarray, np.ndarray]:
+    """The sample's cells, its labels by row and category, and its texts' hashes."""
+
+    def cells_of(texts: list[bytes]) -> pa.Array:
+        found = features_of(texts, vocabulary)
+        terms = _positions(found.names, vocabulary)[found.numbers]
+        cells = pa.StructArray.from_arrays([terms, found.values], ["term", "value"])
+        return _listed_by_row(cells, found.rows, len(texts))
+
+    cell = StructType.fromDDL("term int, value float")
+    listed = text_udf(cells_of, ArrayType(cell), TRAINING_SLICE_BYTES)("text").alias("cells")
+    table = sample.select("draw", "labels", "text_hash", listed).toArrow().sort_by("draw")
+    terms, values = (field.to_numpy() for field in pc.list_flatten(table["cells"]).flatten())
+    sizes = pc.list_value_length(table["cells"]).to_numpy()
     rows = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
     truth = pc.list_flatten(table["labels"]).to_numpy().reshape(-1, n_categories)
     pa.default_memory_pool().release_unused()
-    return rows, terms, truth, table["text_hash"].to_numpy()
+    examples = Examples(rows, terms, values, np.zeros((len(sizes), 0)))
+    return examples, truth, table["text_hash"].to_numpy()
 
 
 def _best_threshold(margins: np.ndarray, positive: np.ndarray) -> float:

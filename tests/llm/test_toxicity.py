@@ -58,9 +58,22 @@ def test_marks_tell_shouting_and_repetition_from_the_same_words_in_prose():
     assert all(name.startswith("bytes<") for name in empty)
 
 
+def test_values_follow_prominence_and_stems_pool_their_forms():
+    others = " ".join(f"{number:03}" for number in range(509))
+    found = features_of([f"wugs wugs wugs wugged calm {others}".encode()])
+    values = dict(zip(found.names.take(found.numbers).to_pylist(), found.values))
+    assert values.items() >= {"calm": 0.25, "wugs": 0.375, "wug*": 0.5, "digits>1/2": 1}.items()
+
+
+def test_forms_of_an_insult_that_no_labelled_text_holds_are_found(spark, chain):
+    texts = [f"{prose(2000, 60)} {word}" for word in ("blorping", "Snargs", "blossom")]
+    scored = with_toxicity(numbered(spark, texts), chain)
+    assert rows_of(scored, "is_toxic") == [(True,), (True,), (False,)]
+
+
 def test_a_fit_learns_nothing_from_the_fold_left_out():
     rows, used = np.arange(200), np.arange(200) < 100
-    examples = logistic.Examples(rows, rows % 2 + 2 * ~used, np.zeros((200, 0)))
+    examples = logistic.Examples(rows, rows % 2 + 2 * ~used, np.ones(200), np.zeros((200, 0)))
     weights = logistic.fit(examples, rows % 2 == 1, used, 4).term_weights
     assert weights[1] > 0 > weights[0] and not weights[2:].any()
 
@@ -102,6 +115,15 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, sample):
     assert by_quality[1, True] <= 0.01 * by_quality[1, False]
 
 
+def test_held_out_accuracy_from_four_hundred_labels(spark, sample):
+    docs, labels = (read_corpus_table(spark, sample("sf0.1"), n) for n in ("documents", "labels"))
+    chain = train_chain(docs.where("doc_id % 2 > 0"), labels, ["toxic"], max_examples=400)
+    unseen = with_toxicity(docs.where("doc_id % 2 = 0"), chain).join(labels, "doc_id")
+    outcomes = bag(unseen, "toxic", "is_toxic")
+    assert outcomes[1, True] >= 0.8 * (outcomes[1, True] + outcomes[1, False])
+    assert outcomes[0, True] <= 0.02 * outcomes[0, False]
+
+
 def test_the_query_scores_every_document_and_flags_a_plausible_share(spark, sample):
     scores = queries.toxicity_scores(spark, sample("sf0.01")).toArrow().to_pandas()
     assert len(scores) == read_corpus_table(spark, sample("sf0.01"), "documents").count()
