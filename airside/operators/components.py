@@ -2,12 +2,14 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It
 needs a number of passes that grows with the logarithm of a chain's length, not with the length.
+A hub's links are reduced before they are shuffled, and its joins are broadcast or salted.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airside.sources.storage import checkpointed
+from airside.operators.lookup import lookup
+from airside.sources.storage import checkpointed, working_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,19 +25,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links
 
 
-def _smallest_neighbour(links: DataFrame, of: str) -> DataFrame:
-    return links.groupBy(F.col("node").alias(of)).agg(F.min("root").alias("smallest"))
+def _with_smallest_neighbour(links: DataFrame, end: str) -> DataFrame:
+    """Add the ``smallest`` neighbour below one ``end`` of each link, or null if it has none."""
+    smallest = links.groupBy(F.col("node").alias(end)).agg(F.min("root").alias("smallest"))
+    # A checkpoint would keep the planner's estimate of size, which every step would then square.
+    return lookup(links, working_table(smallest, "neighbours"), [end])
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every link past its smaller end, to that end's smallest neighbour."""
-    moved = links.join(_smallest_neighbour(links, "root"), "root", "left")
+    moved = _with_smallest_neighbour(links, "root")
     return moved.select("node", F.coalesce("smallest", "root").alias("root")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and all its smaller neighbours to the smallest of them."""
-    moved = links.join(_smallest_neighbour(links, "node"), "node")
+    moved = _with_smallest_neighbour(links, "node")
     node = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
     return moved.select(node.alias("node"), F.col("smallest").alias("root")).distinct()
 

@@ -32,7 +32,7 @@ def lookup(
     names = [*rows.columns, *table.columns]
     own = "_" * (1 + max(len(name) - len(name.lstrip("_")) for name in names))
     keys = {name: f"{own}key_{name}" for name in on}
-    types = {column.name: column.dataType for column in rows.schema}
+    types = {column.name: column.dataType for column in rows.schema.toNullable()}
     table = table.withColumns({name: F.col(name).try_cast(types[name]) for name in on})
     table = table.withColumnsRenamed(keys)
     matches = [

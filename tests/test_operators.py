@@ -14,7 +14,7 @@ from airside.operators.parallel import for_each
 from airside.operators.quantiles import exact_quantiles
 from airside.operators.ranking import best_per_key, top, with_rank
 from airside.operators.sequences import neighbours
-from airside.operators.sizing import BROADCAST_SETTING, measured_bytes, spread
+from airside.operators.sizing import BROADCAST_SETTING, estimated_bytes, measured_bytes, spread
 from tests.support import bag, plan_of, rows_of
 
 
@@ -121,7 +121,15 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
         groups.update(dict.fromkeys(joined, joined))
     expected = [(node, min(group)) for node, group in groups.items() if node != min(group)]
     table = spark.createDataFrame([*edges, (7, None)], "a int, b int")
-    assert bag(connected_components(table)) == Counter(expected)
+    components = connected_components(table)
+    assert bag(components) == Counter(expected)
+    assert estimated_bytes(components).bit_length() < 1000
+
+
+def test_components_of_a_hub_that_is_too_large_to_broadcast(spark, setting):
+    setting(BROADCAST_SETTING, "0")
+    spokes = spark.range(0, 3000, numPartitions=6).select("id", F.lit(5000).alias("hub"))
+    assert bag(connected_components(spokes)) == Counter((n, 0) for n in [*range(1, 3000), 5000])
 
 
 @pytest.mark.parametrize("reach, bits", [(40, 16), (3000, 3), (3000, 7), (2**63 - 1, 7)])
