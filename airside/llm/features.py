@@ -8,6 +8,7 @@ compared with a ladder of levels, and every level that it passes is a feature li
 """
 
 import string
+from collections.abc import Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +27,9 @@ CHARACTER_CLASSES = {
 LEVELS = 2 ** np.arange(1, 12)
 STEM_LETTERS = range(3, 9)
 
+# A stem is vague if one longer stem accounts for this share of its texts.
+VAGUE_FROM = 0.9
+
 # A term has the full value of 1 if it occurs once for so many distinct words of its text. Else a
 # long text would hold telling terms by chance. Repeated filler lowers no value.
 PROMINENT_AMONG = 64
@@ -65,6 +69,20 @@ def features_of(texts: list[bytes], known: pa.Array | None = None) -> Features:
     )
 
 
+def without_vague_stems(frequencies: Mapping[str, int]) -> list[str]:
+    """The names worth learning, given the number of texts that have each.
+
+    If the texts with "tra*" are just those with "tras*", they say nothing about "travel".
+    """
+    vague = {
+        shorter
+        for name, texts in frequencies.items()
+        if name.endswith("*") and (shorter := f"{name[:-2]}*") in frequencies
+        if texts >= VAGUE_FROM * frequencies[shorter]
+    }
+    return [name for name in frequencies if name not in vague]
+
+
 def _stems(terms: pa.Array, size: int) -> pa.Array:
     """Each term's first ``size`` letters and a star; null for a shorter term."""
     starred = pc.utf8_rpad(pc.utf8_slice_codeunits(terms, 0, size), size + 1, "*")

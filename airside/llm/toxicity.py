@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, Struc
 
 from airside.llm import logistic
 from airside.llm.batches import text_udf
-from airside.llm.features import features_of
+from airside.llm.features import features_of, without_vague_stems
 from airside.llm.logistic import Examples, LinearModel, sigmoid
 from airside.sources.storage import checkpointed
 
@@ -64,7 +64,8 @@ def train_chain(
     terms = text_udf(_distinct_terms, ArrayType(StringType()), TRAINING_SLICE_BYTES)("text")
     frequencies = sample.select(F.explode(terms).alias("term")).groupBy("term").count()
     frequent = frequencies.where("count > 1").orderBy(F.desc("count"), "term").limit(max_vocabulary)
-    vocabulary = frequent.toArrow()["term"].combine_chunks()
+    counted = dict(zip(*frequent.toArrow().to_pydict().values()))
+    vocabulary = pa.array(without_vague_stems(counted), pa.string())
     cells, truth, text_hashes = _collect_examples(sample, vocabulary, len(categories))
 
     # Copies of a text share a fold, or else they would vouch for each other.

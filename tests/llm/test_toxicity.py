@@ -71,6 +71,12 @@ def test_forms_of_an_insult_that_no_labelled_text_holds_are_found(spark, chain):
     assert rows_of(scored, "is_toxic") == [(True,), (True,), (False,)]
 
 
+def test_words_that_merely_begin_like_an_insult_raise_no_suspicion(spark, chain):
+    texts = [f"{prose(2000, 60)} {words}" for words in ("bloom snare zap bonnet", "a b c d")]
+    alike, unrelated = rows_of(with_toxicity(numbered(spark, texts), chain), "p_toxic")
+    assert alike == pytest.approx(unrelated)
+
+
 def test_a_fit_learns_nothing_from_the_fold_left_out():
     rows, used = np.arange(200), np.arange(200) < 100
     examples = logistic.Examples(rows, rows % 2 + 2 * ~used, np.ones(200), np.zeros((200, 0)))
