@@ -20,19 +20,22 @@ from airside.llm.text import word_count
 from airside.operators.numbering import KEY_BLOCKS, number_in_order, with_running_total
 from airside.sources.storage import checkpointed
 
-# A source's ring is laid out in this many arcs, so that no task holds a whole source.
-ARCS = 4096
-
 
 @dataclass(frozen=True)
 class Recipe:
-    """The mix holds ``scale`` times the corpus's tokens, and none over ``max_epochs`` times."""
+    """The mix holds ``scale`` times the corpus's tokens, and none over ``max_epochs`` times.
+
+    A source's ring is laid out in ``arcs`` that are ordered side by side, so that no task holds a
+    whole source. Give the largest source an arc for each gigabyte or less. Like the seed, their
+    number decides which blocks are taken, and not how many.
+    """
 
     scale: float = 1.0
     max_epochs: int = 1
     shards: int = 1
     block_tokens: int = 64
     seed: int = 0
+    arcs: int = 4096
 
 
 class Mix(NamedTuple):
@@ -70,7 +73,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
     sized = docs.select(
         "doc_id",
         _party(),
-        F.pmod(draw, F.lit(ARCS)).alias("arc"),
+        F.pmod(draw, F.lit(recipe.arcs)).alias("arc"),
         draw.alias("draw"),
         word_count("text").alias("size"),
         F.struct("*").alias("row"),

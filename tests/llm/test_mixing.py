@@ -93,7 +93,7 @@ def test_the_seed_and_not_the_partitioning_decides(docs, weights, mix):
 
 def test_only_sources_with_a_weight_are_drawn_from(spark, docs):
     weights = table(spark, [("B", 1), ("B", 2), (None, 4), ("a", -1), ("é", None)], WEIGHTS)
-    documents = mix_sources(docs, weights, Recipe(scale=0.1, block_tokens=10)).documents
+    documents = mix_sources(docs, weights, Recipe(scale=0.1, block_tokens=10, arcs=3)).documents
     taken = dict(rows_of(documents.where("taken > 0").groupBy("source").sum("taken")))
     assert taken == {"B": 430, None: 570}
 
