@@ -1,8 +1,9 @@
 """CSV in the RFC 4180 dialect, written and read so that no value changes on the way."""
 
+import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,11 +33,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
     Null is an empty field, and empty text is a pair of quotes.
     """
-    rows.write.mode("overwrite").options(
-        timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-        maxRecordsPerFile=ROWS_PER_FILE,
-        **_DIALECT,
-    ).csv(path)
+    _writer(rows).mode("overwrite").csv(path)
 
 
 def write_single_csv(rows: DataFrame, path: str) -> None:
@@ -44,6 +41,36 @@ def write_single_csv(rows: DataFrame, path: str) -> None:
     write_csv(rows.coalesce(1), path)
 
 
+def write_large_csv(rows: DataFrame, file: str) -> None:
+    """Write a table of any size as one new file, in the order of its rows.
+
+    Many tasks render the records. Only their finished bytes are joined in a single stream.
+    """
+    spark = rows.sparkSession
+    with storage.working_folder(spark, "csv-parts") as folder:
+        _writer(rows.limit(0)).csv(f"{folder}/header", compression="none")
+        _writer(rows).csv(f"{folder}/records", compression="none", header=False)
+        parts = [*_parts(spark, f"{folder}/header"), *_parts(spark, f"{folder}/records")]
+        storage.concatenate(spark, parts, file)
+
+
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.options(
+        timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+        maxRecordsPerFile=ROWS_PER_FILE,
+        **_DIALECT,
+    )
+
+
+def _parts(spark: SparkSession, folder: str) -> list[str]:
+    """The files of one write, by partition and file number; both can outgrow their padding."""
+
+    def numbers(name: str) -> list[int]:
+        return [int(number) for number in re.fullmatch(r"part-(\d+)-.*c(\d+)\.csv", name).groups()]
+
+    return [f"{folder}/{name}" for name in sorted(storage.children(spark, folder), key=numbers)]
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read CSV with a declared schema, or all as text; types are never guessed.
 

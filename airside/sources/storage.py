@@ -15,6 +15,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Spark takes files and folders that start with these for bookkeeping and does not read them.
 HIDDEN_PREFIXES = ("_", ".")
 
+_COPY_BUFFER_BYTES = 1024**2
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -101,6 +103,22 @@ def write_text(spark: SparkSession, path: str, content: str) -> None:
         raise OSError(f"could not create {path}")
 
 
+def concatenate(spark: SparkSession, parts: Iterable[str], path: str) -> None:
+    """Stream files, in the given order, into a new one, which appears only once it is whole."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(f"{path} exists already")
+    copy = getattr(spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
+    draft = _locate(spark, f"{location.getParent().toString()}/.{uuid.uuid4().hex}")[1]
+    with closing(file_system.create(draft)) as target:
+        for part in parts:
+            part_system, part_location = _locate(spark, part)
+            with closing(part_system.open(part_location)) as source:
+                copy(source, target, _COPY_BUFFER_BYTES, False)
+    if not file_system.rename(draft, location):
+        raise OSError(f"could not create {path}")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for checkpoints and working tables, which every executor can reach.
 

@@ -60,6 +60,24 @@ def test_csv_changes_no_value(spark, tmp_path):
     assert bag(csv.read_csv(spark, str(tmp_path / "export"), SILVER)) == bag(flights)
 
 
+@pytest.mark.parametrize("count, tasks, per_file", [(0, 1, 1), (200, 4, 7), (1010, 1, 1)])
+def test_one_large_csv_file_is_joined_from_its_parts_in_order(
+    spark, tmp_path, monkeypatch, count, tasks, per_file
+):
+    monkeypatch.setattr(csv, "ROWS_PER_FILE", per_file)
+    rows = spark.range(0, count, 1, tasks).selectExpr("id", """'é "a",\nb' AS text""")
+    csv.write_large_csv(rows, f"{tmp_path}/big.csv")
+    records = "".join(f'{number},"é ""a"",\nb"\n' for number in range(count))
+    assert (tmp_path / "big.csv").read_bytes() == f"id,text\n{records}".encode()
+
+
+def test_a_large_csv_file_replaces_nothing(spark, tmp_path):
+    (tmp_path / "big.csv").write_text("older")
+    with pytest.raises(FileExistsError):
+        csv.write_large_csv(spark.range(3), f"{tmp_path}/big.csv")
+    assert (tmp_path / "big.csv").read_text() == "older"
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_one_large_csv_file_is_read_in_splits_and_in_order(spark, tmp_path, setting, line_end):
     texts = ["NA", " 0042 ", 'a "b",\nc', "\n\n", '"\r\n"', "x\r", "long\n" * 300, "é", None] * 30
