@@ -81,13 +81,17 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard and slot, with its stored size and checksum; shards have equal rows."""
+    """Each document's shard and slot, with its stored size and checksum; shards have equal rows.
+
+    Whole documents are shuffled, and size and checksum are those of the text that arrives.
+    """
     text = F.coalesce("text", F.lit(""))
-    entries = _documents(spark, data_dir).select(
+    return shuffle_into_shards(_documents(spark, data_dir), settings.SHARDS).select(
         "doc_id",
         (F.octet_length(text).cast("long") + settings.RECORD_HEADER_BYTES).alias("size"),
         F.crc32(text).alias("text_crc32"),
         F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    sharded = shuffle_into_shards(entries, settings.SHARDS)
-    return sharded.withColumn("grown_shard", F.lit(None).cast("int"))

@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from airside.llm import queries
 from airside.llm.sharding import matrix_row, shuffle_into_shards, write_shards
@@ -70,3 +71,15 @@ def test_the_manifest_describes_and_places_every_document(spark, sample):
     expected = [(n, len(text.encode()) + 16, zlib.crc32(text.encode())) for n, text in docs]
     assert sorted(rows_of(manifest, "doc_id", "size", "text_crc32")) == sorted(expected)
     assert sorted(rows_of(manifest, "slot", "shard")) == [divmod(n, 40) for n in range(len(docs))]
+
+
+def test_the_manifest_describes_the_texts_that_come_out_of_the_shuffle(spark, sample, monkeypatch):
+    def damaging_shuffle(rows, shards):
+        # The damage is made up for the test.
+        return shuffle_into_shards(rows, shards).withColumn("text", F.concat("text", F.lit("!")))
+
+    monkeypatch.setattr(queries, "shuffle_into_shards", damaging_shuffle)
+    docs = rows_of(read_corpus_table(spark, sample("sf0.001"), "documents"), "doc_id", "text")
+    manifest = queries.shard_manifest(spark, sample("sf0.001"))
+    expected = [(n, len(text.encode()) + 17, zlib.crc32(f"{text}!".encode())) for n, text in docs]
+    assert sorted(rows_of(manifest, "doc_id", "size", "text_crc32")) == sorted(expected)
