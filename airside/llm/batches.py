@@ -82,6 +82,11 @@ class TermCounts(NamedTuple):
 
 def count_terms(texts: list[bytes]) -> TermCounts:
     """Count each text's terms: its lower-cased words without punctuation. Rows come in order."""
+    return tally_terms(*split_terms(texts))
+
+
+def split_terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The row and the term of every word, in reading order, and the terms' vocabulary."""
     blanked = pa.array([text.translate(_BLANK_PUNCTUATION) for text in texts], pa.large_string())
     words = pc.utf8_split_whitespace(blanked)
     spellings = words.flatten().dictionary_encode()
@@ -89,6 +94,11 @@ def count_terms(texts: list[bytes]) -> TermCounts:
     cleaned = pc.replace_substring_regex(pc.utf8_lower(spellings.dictionary), r"\pP", "")
     cleaned = pc.if_else(pc.equal(cleaned, ""), None, cleaned).dictionary_encode()
     terms = cleaned.indices.fill_null(-1).to_numpy()[spellings.indices.to_numpy()]
-    cells = (pc.list_parent_indices(words).to_numpy() << 32 | terms)[terms >= 0]
-    cells, counts = np.unique(cells, return_counts=True)
-    return TermCounts(cells >> 32, cells & 0xFFFFFFFF, counts, cleaned.dictionary)
+    rows = pc.list_parent_indices(words).to_numpy()
+    return rows[terms >= 0], terms[terms >= 0], cleaned.dictionary
+
+
+def tally_terms(rows: np.ndarray, terms: np.ndarray, vocabulary: pa.Array) -> TermCounts:
+    """Count the words that ``split_terms`` lists."""
+    cells, counts = np.unique(rows << 32 | terms, return_counts=True)
+    return TermCounts(cells >> 32, cells & 0xFFFFFFFF, counts, vocabulary)

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from airside.llm.batches import TermCounts, count_terms, run_starts
+from airside.llm.batches import TermCounts, count_terms, expand, split_terms, tally_terms
 
 # Symbols are the ASCII punctuation that running prose seldom needs.
 CHARACTER_CLASSES = {
@@ -35,6 +35,9 @@ VAGUE_FROM = 0.9
 PROMINENT_AMONG = 64
 LEAST_VALUE = 0.25
 
+# A passage is two steps long: every term in it has the full value, and neighbours overlap by half.
+PASSAGE_STEP = PROMINENT_AMONG // 2
+
 
 class Features(NamedTuple):
     """Text ``rows[i]`` has ``values[i]`` of ``names[numbers[i]]``; no pair occurs twice."""
@@ -51,13 +54,43 @@ def features_of(texts: list[bytes], known: pa.Array | None = None) -> Features:
     The names of stems and marks hold punctuation, which no term does.
     """
     found = count_terms(texts)
-    spellings = [found.vocabulary, *(_stems(found.vocabulary, size) for size in STEM_LETTERS)]
-    shares = found.counts * PROMINENT_AMONG / np.bincount(found.rows)[found.rows]
-    kinds = [_pooled(Features(found.rows, found.terms, shares, each), known) for each in spellings]
+    terms = Features(found.rows, found.terms, _prominence(found), found.vocabulary)
+    return _with_stems_and_marks(terms, _marks(texts, found), known)
+
+
+def features_with_passages(texts: list[bytes], known: pa.Array) -> tuple[Features, np.ndarray]:
+    """The rows of ``features_of``, followed by a row per passage; and the text of each passage.
+
+    A text has at least one passage. Its passages cover all of its words, and bear its marks.
+    """
+    rows, terms, vocabulary = split_terms(texts)
+    found = tally_terms(rows, terms, vocabulary)
+    n_words = np.bincount(rows, minlength=len(texts))
+    n_passages = np.maximum((n_words - 1) // PASSAGE_STEP, 1)
+    firsts = len(texts) + np.cumsum(n_passages) - n_passages
+    steps = expand(n_words)[1] // PASSAGE_STEP
+
+    cells = [(found.rows, found.terms, _prominence(found))]
+    for passages in (np.maximum(steps - 1, 0), np.minimum(steps, n_passages[rows] - 1)):
+        cells.append((firsts[rows] + passages, terms, np.ones(len(terms))))
+    listed = Features(*map(np.concatenate, zip(*cells)), vocabulary)
+    owners = expand(n_passages)[0]
+    marks = {name: np.append(has, has[owners]) for name, has in _marks(texts, found).items()}
+    return _with_stems_and_marks(listed, marks, known), owners
+
+
+def _prominence(found: TermCounts) -> np.ndarray:
+    return found.counts * PROMINENT_AMONG / np.bincount(found.rows)[found.rows]
+
+
+def _with_stems_and_marks(
+    terms: Features, marks: dict[str, np.ndarray], known: pa.Array | None
+) -> Features:
+    spellings = [terms.names, *(_stems(terms.names, size) for size in STEM_LETTERS)]
+    kinds = [_pooled(terms._replace(names=each), known) for each in spellings]
 
-    marks = _marks(texts, found)
     numbers, rows = np.nonzero(list(marks.values()))
-    names = pa.array(list(marks), found.vocabulary.type)
+    names = pa.array(list(marks), terms.names.type)
     kinds.append(_pooled(Features(rows, numbers, np.ones(len(rows)), names), known))
 
     firsts = np.cumsum([0, *(len(kind.names) for kind in kinds)])

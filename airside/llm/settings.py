@@ -36,7 +36,8 @@ def url_rules(spark: SparkSession) -> DataFrame:
 def toxicity_chain(spark: SparkSession, docs: DataFrame, data_dir: str) -> Chain:
     """A chain over the two labelled categories: junk and spam first, then abuse."""
     labels = read_corpus_table(spark, data_dir, "labels").withColumn("junk", 1 - F.col("quality"))
-    return train_chain(docs, labels, ["junk", "toxic"])
+    # One abusive passage makes a document toxic, but one passage of spam does not make it junk.
+    return train_chain(docs, labels, ["junk", "toxic"], whole_only=["junk"])
 
 
 def weighted_mix(docs: DataFrame) -> Mix:

@@ -4,6 +4,10 @@ One linear model per category reads a text's terms, among them stems and marks o
 probabilities of the categories before it. In training those probabilities are out-of-fold
 predictions, so a later model learns to trust an earlier one only as far as it holds on unseen text.
 Scoring needs no shuffle.
+
+A long text would drown a short abusive passage, so the chain also reads each passage, and the
+higher score counts. The worst of many passages looks bad by chance more often than one text does,
+so passages have a handicap, which is set on out-of-fold predictions too.
 """
 
 from collections.abc import Sequence
@@ -17,31 +21,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructType
 
 from airside.llm import logistic
-from airside.llm.batches import text_udf
-from airside.llm.features import features_of, without_vague_stems
+from airside.llm.batches import SLICE_BYTES, run_starts, text_udf
+from airside.llm.features import features_of, features_with_passages, without_vague_stems
 from airside.llm.logistic import Examples, LinearModel, sigmoid
 from airside.sources.storage import checkpointed
 
 # Training looks at all of a text's features, many times more than scoring does.
 TRAINING_SLICE_BYTES = 1024**2
 
+# Scoring holds each word three times: in its text and in two passages.
+SCORING_SLICE_BYTES = SLICE_BYTES // 3
+
 
 class Chain(NamedTuple):
-    """A model per category, and the probability above which a text belongs to that category."""
+    """A model per category, and the probability above which a text belongs to that category.
+
+    A category's handicap is taken off the log-odds of passages.
+    """
 
     categories: tuple[str, ...]
     vocabulary: pa.Array
     models: list[LinearModel]
     thresholds: list[float]
+    handicaps: list[float]
 
     def probabilities(self, texts: list[bytes]) -> np.ndarray:
         """A row per text and a column per category."""
-        found, earlier = features_of(texts, self.vocabulary), np.zeros((len(texts), 0))
-        terms = _positions(found.names, self.vocabulary)[found.numbers]
-        for model in self.models:
-            margins = model.margins(Examples(found.rows, terms, found.values, earlier))
-            earlier = np.column_stack([earlier, sigmoid(margins)])
-        return earlier
+        whole, worst = _margins(self.models, *_with_passages(texts, self.vocabulary))
+        return sigmoid(np.maximum(whole, worst - self.handicaps))
 
 
 def train_chain(
@@ -52,13 +59,15 @@ def train_chain(
     max_examples: int = 20_000,
     max_cells: int = 8_000_000,
     max_vocabulary: int = 2**17,
+    whole_only: Sequence[str] = (),
 ) -> Chain:
     """Fit a chain on ``labels``, which has ``doc_id`` and a 0/1 column per category.
 
     The fit sees a repeatable sample of at most ``max_examples`` labelled documents, fewer if their
     distinct terms add up to over ``max_cells``, and their ``max_vocabulary`` most frequent terms.
     A null label leaves the document out of that category's fit; of repeated labels the greatest
-    counts. A category without positive examples flags nothing.
+    counts. A category without positive examples flags nothing. One passage can put a text into any
+    category but those in ``whole_only``.
     """
     sample = _training_sample(docs, labels, categories, max_examples, max_cells)
     terms = text_udf(_distinct_terms, ArrayType(StringType()), TRAINING_SLICE_BYTES)("text")
@@ -70,26 +79,35 @@ def train_chain(
 
     # Copies of a text share a fold, or else they would vouch for each other.
     fold_of = text_hashes % folds
-    earlier, models, thresholds = cells.extras, [], []
+    earlier, models, cuts = cells.extras, [], []
+    fold_models = [[] for _ in range(folds)]
     for column in truth.T:
         examples, positive, known = cells._replace(extras=earlier), column > 0, column >= 0
         held_out = np.zeros(len(column))
         for fold in range(folds):
             model = logistic.fit(examples, positive, known & (fold_of != fold), len(vocabulary))
             held_out = np.where(fold_of == fold, model.margins(examples), held_out)
+            fold_models[fold].append(model)
         models.append(logistic.fit(examples, positive, known, len(vocabulary)))
-        thresholds.append(_best_threshold(held_out[known], positive[known]))
+        cuts.append(_best_cut(held_out[known], positive[known]))
         earlier = np.column_stack([earlier, sigmoid(held_out)])
 
-    weighted = np.flatnonzero(np.any([model.term_weights for model in models], axis=0))
-    models = [model._replace(term_weights=model.term_weights[weighted]) for model in models]
-    return Chain(tuple(categories), vocabulary.take(weighted), models, thresholds)
+    worst, handicaps = _held_out_passages(sample, vocabulary, fold_models), []
+    for category, cut, margins, column in zip(categories, cuts, worst.T, truth.T):
+        if category in whole_only or np.isinf(cut):
+            handicaps.append(np.inf)
+        else:
+            known = column >= 0
+            handicaps.append(max(_best_cut(margins[known], column[known] > 0) - cut, 0.0))
+
+    vocabulary, [models] = _weighted_only(vocabulary, [models])
+    return Chain(tuple(categories), vocabulary, models, sigmoid(np.array(cuts)).tolist(), handicaps)
 
 
 def with_toxicity(docs: DataFrame, chain: Chain) -> DataFrame:
     """Add, or replace, ``p_<category>`` and ``is_<category>`` for each category of the chain.
 
-    Every row is scored on its whole ``text``; a null text counts as an empty one.
+    Every row is scored on its whole ``text`` and its passages; a null text counts as an empty one.
     """
     probabilities, columns = _probabilities(chain), {}
     for place, (category, threshold) in enumerate(zip(chain.categories, chain.thresholds)):
@@ -105,7 +123,42 @@ def drop_toxic(docs: DataFrame, chain: Chain, category: str) -> DataFrame:
 
 
 def _probabilities(chain: Chain) -> Column:
-    return text_udf(lambda texts: list(chain.probabilities(texts)), ArrayType(DoubleType()))("text")
+    def by_text(texts: list[bytes]) -> list[np.ndarray]:
+        return list(chain.probabilities(texts))
+
+    return text_udf(by_text, ArrayType(DoubleType()), SCORING_SLICE_BYTES)("text")
+
+
+def _with_passages(texts: list[bytes], vocabulary: pa.Array) -> tuple[Examples, np.ndarray]:
+    """The texts and then their passages as examples, and the text of each passage."""
+    found, owners = features_with_passages(texts, vocabulary)
+    terms = _positions(found.names, vocabulary)[found.numbers]
+    extras = np.zeros((len(texts) + len(owners), 0))
+    return Examples(found.rows, terms, found.values, extras), owners
+
+
+def _margins(
+    models: list[LinearModel], examples: Examples, owners: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """By text and category, the log-odds of the whole text and those of its worst passage."""
+    margins = examples.extras
+    for model in models:
+        latest = model.margins(examples._replace(extras=sigmoid(margins)))
+        margins = np.column_stack([margins, latest])
+    whole, passages = np.split(margins, [len(margins) - len(owners)])
+    return whole, np.maximum.reduceat(passages, run_starts(owners))
+
+
+def _weighted_only(
+    vocabulary: pa.Array, chains: list[list[LinearModel]]
+) -> tuple[pa.Array, list[list[LinearModel]]]:
+    """The vocabulary and the models without the terms to which no model gives weight."""
+    weights = [model.term_weights for models in chains for model in models]
+    weighted = np.flatnonzero(np.any(weights, axis=0))
+    return vocabulary.take(weighted), [
+        [model._replace(term_weights=model.term_weights[weighted]) for model in models]
+        for models in chains
+    ]
 
 
 def _term_totals(texts: list[bytes]) -> np.ndarray:
@@ -177,14 +230,31 @@ def _collect_examples(
     return examples, truth, table["text_hash"].to_numpy()
 
 
-def _best_threshold(margins: np.ndarray, positive: np.ndarray) -> float:
-    """The probability halfway across the gap at which held-out margins make the fewest errors."""
+def _held_out_passages(
+    sample: DataFrame, vocabulary: pa.Array, fold_models: list[list[LinearModel]]
+) -> np.ndarray:
+    """By example and category, the worst passage's log-odds under the models that never saw it."""
+    vocabulary, fold_models = _weighted_only(vocabulary, fold_models)
+    folds, n_categories = len(fold_models), len(fold_models[0])
+
+    def by_fold(texts: list[bytes]) -> list[np.ndarray]:
+        examples, owners = _with_passages(texts, vocabulary)
+        return list(np.hstack([_margins(models, examples, owners)[1] for models in fold_models]))
+
+    listed = text_udf(by_fold, ArrayType(DoubleType()), SCORING_SLICE_BYTES)("text")
+    table = sample.select("draw", "text_hash", listed.alias("margins")).toArrow().sort_by("draw")
+    margins = pc.list_flatten(table["margins"]).to_numpy().reshape(-1, folds, n_categories)
+    return margins[np.arange(len(margins)), table["text_hash"].to_numpy() % folds]
+
+
+def _best_cut(margins: np.ndarray, positive: np.ndarray) -> float:
+    """The log-odds halfway across the gap at which held-out margins make the fewest errors."""
     if not positive.any():
-        return 1.0
+        return np.inf
     levels, level_of = np.unique(margins, return_inverse=True)
     gains = np.bincount(level_of, np.where(positive, 1, -1))
     gains_above = (gains.sum() - np.cumsum(gains))[:-1]
     if gains_above.max(initial=0) <= max(gains.sum(), 0):
-        return 0.5
+        return 0.0
     gap = gains_above.argmax()
-    return float(sigmoid(levels[gap : gap + 2].mean()))
+    return float(levels[gap : gap + 2].mean())

@@ -90,6 +90,16 @@ def test_one_insult_is_found_at_the_end_of_a_very_long_text(spark, chain):
     assert rows_of(scored, "is_toxic") == [(False,), (True,)]
 
 
+def test_a_short_abusive_passage_is_found_anywhere_among_many_varied_words(spark, chain):
+    words = prose(1, 3000).split()
+    assert len(set(words)) > 256
+    places = [0, 31, 32, 63, 64, 1500, 2999, 3000]
+    texts = [" ".join([*words[:at], "blorp", *words[at:]]) for at in places]
+    docs = numbered(spark, [" ".join(words), *texts])
+    assert rows_of(with_toxicity(docs, chain), "is_toxic") == [(False,)] + [(True,)] * len(places)
+    assert rows_of(drop_toxic(docs, chain, "toxic"), "doc_id") == [(0,)]
+
+
 def test_odd_rows_and_clashing_columns_are_kept_as_they_are(spark, chain):
     clean = [(None, text, "own") for text in ODD_TEXTS * 2]
     docs = table(spark, [*clean, (1, "wug", "own")], "doc_id long, text string, is_toxic string")
