@@ -22,6 +22,10 @@ _DIALECT = {
 # Spark won't split a file whose values may hold line breaks; moderate files keep readers parallel.
 ROWS_PER_FILE = 500_000
 
+# A line of quoted or quoteless fields, of which the last may go on in the next line.
+_QUOTED, _PLAIN = '(?:"[^"]*+")', '[^",\r]*+'
+_WELL_QUOTED = f'^\ufeff?(?:(?:{_QUOTED}++|{_PLAIN})[,\r])*+(?:{_QUOTED}*+(?:"[^"]*+)?|{_PLAIN})\\z'
+
 
 def is_csv(path: str) -> bool:
     """Whether a file or folder is named as CSV."""
@@ -74,14 +78,18 @@ def _parts(spark: SparkSession, folder: str) -> list[str]:
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read CSV with a declared schema, or all as text; types are never guessed.
 
-    A file whose header or values contradict the declared schema fails the job. A single file
-    beyond the size of one input split is read by many tasks, and any malformed record in it fails.
+    At every size, the job fails on a record with too few or too many fields, on a stray quote, and
+    on a header or value that contradicts the declared schema. Only a folder with a declared schema,
+    such as an export that is read back, is spared the extra scan for stray quotes. A single file
+    beyond the size of one input split is read by many tasks.
     """
     reader = spark.read.options(multiLine=True, **_reading_options())
     if schema is not None:
-        reader = reader.schema(schema).options(mode="FAILFAST", enforceSchema=False)
-    rows = reader.csv(path)
-    if storage.file_bytes(spark, path) <= spark._jconf.filesMaxPartitionBytes():
+        reader = reader.schema(schema).options(enforceSchema=False)
+    rows, size = reader.csv(path), storage.file_bytes(spark, path)
+    if size or schema is None:
+        _check_quotes(spark, path)
+    if size <= spark._jconf.filesMaxPartitionBytes():
         return rows
     if schema is not None:
         _check_header(spark, path, schema)
@@ -102,6 +110,30 @@ def _check_header(spark: SparkSession, file: str, schema: StructType) -> None:
         raise ValueError(f"{file} has the columns {header} instead of {schema.names}")
 
 
+def _check_quotes(spark: SparkSession, path: str) -> None:
+    """Fail on a quote that encloses no field. Spark takes it for text, or lets it swallow records.
+
+    A line begins inside a quoted field if the number of quotes before it in its file is odd.
+    """
+    line, quote = F.col("value"), F.lit('"')
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, quote))
+    lines = spark.read.text(path, lineSep="\n").where(line.contains(quote))
+    marked = lines.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        quotes.alias("quotes"),
+        line.rlike(_WELL_QUOTED).alias("fits_outside"),
+        F.concat(quote, line).rlike(_WELL_QUOTED).alias("fits_inside"),
+    )
+    marked = storage.checkpointed(marked)
+    totals = with_running_total(marked, "total", marked.quotes, marked.split, ["place"], ["file"])
+    stray = totals.where("NOT if((total - quotes) % 2 = 0, fits_outside, fits_inside)")
+    unclosed = marked.groupBy("file").agg(F.sum("quotes").alias("total")).where("total % 2 = 1")
+    for row in stray.select("file").union(unclosed.select("file")).head(1):
+        raise ValueError(f"[MALFORMED_CSV_RECORD] {row.file} has a stray or unclosed quote")
+
+
 def _records_in_splits(spark: SparkSession, file: str, schema: StructType) -> DataFrame:
     """The ``position`` and the ``fields`` of every record below the header.
 
@@ -124,10 +156,10 @@ def _records_in_splits(spark: SparkSession, file: str, schema: StructType) -> Da
     joined = numbered.where("NOT is_whole").groupBy("record").agg(F.array_join(in_order, "\n"))
     records = numbered.where("is_whole").select("record", line).union(joined)
     options = {name: str(value) for name, value in _reading_options().items()}
-    fields = F.from_csv(F.rtrim(line, F.lit("\r")), schema.toDDL(), options | {"mode": "FAILFAST"})
+    fields = F.from_csv(F.rtrim(line, F.lit("\r")), schema.toDDL(), options)
     return records.select((F.col("record") - 1).alias("position"), fields.alias("fields"))
 
 
 def _reading_options() -> dict:
     # Spark reads quoted empty text as null unless the null marker is something else.
-    return {"nullValue": uuid.uuid4().hex, **_DIALECT}
+    return {"nullValue": uuid.uuid4().hex, "mode": "FAILFAST", **_DIALECT}

@@ -55,6 +55,25 @@ def test_airport_status_and_date_are_required(spark, tmp_path, header):
         run(spark, tmp_path / "flights.csv", tmp_path)
 
 
+# These damaged records are made up for the test.
+@pytest.mark.parametrize(
+    "record", ["2024-03-01", "2024-03-01,JFK,a,b", '2024-03-01,JFK,5" step', '2024-03-01,JFK,"open']
+)
+@pytest.mark.parametrize(
+    "file, split_bytes", [("in.csv", "128m"), ("in.csv", "200"), ("in.csv/part.csv", "128m")]
+)
+def test_a_malformed_record_fails_the_report_at_every_size(
+    spark, tmp_path, setting, record, file, split_bytes
+):
+    setting("spark.sql.files.maxPartitionBytes", split_bytes)
+    sound = "2024-03-01,JFK,landed\n" * 10
+    (tmp_path / file).parent.mkdir(exist_ok=True)
+    (tmp_path / file).write_text(f"flight_date,iata,status\n{sound}{record}\n{sound}")
+    with pytest.raises(Exception, match="MALFORMED"):
+        run(spark, tmp_path / "in.csv", tmp_path)
+    assert not (tmp_path / "report").exists()
+
+
 def test_unknown_inputs_are_refused(spark, tmp_path):
     (tmp_path / "flights.txt").touch()
     with pytest.raises(ValueError, match="neither"):
