@@ -3,10 +3,11 @@
 import re
 import uuid
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from airside.operators.lookup import lookup
 from airside.operators.numbering import with_running_total
 from airside.sources import storage
 
@@ -22,6 +23,9 @@ _DIALECT = {
 # Spark won't split a file whose values may hold line breaks; moderate files keep readers parallel.
 ROWS_PER_FILE = 500_000
 
+# A line looks for its run among those of its block, so this bounds the search.
+LINES_PER_BLOCK = 1024
+
 # A line of quoted or quoteless fields, of which the last may go on in the next line.
 _QUOTED, _PLAIN = '(?:"[^"]*+")', '[^",\r]*+'
 _WELL_QUOTED = f'^\ufeff?(?:(?:{_QUOTED}++|{_PLAIN})[,\r])*+(?:{_QUOTED}*+(?:"[^"]*+)?|{_PLAIN})\\z'
@@ -48,12 +52,12 @@ def write_single_csv(rows: DataFrame, path: str) -> None:
 def write_large_csv(rows: DataFrame, file: str) -> None:
     """Write a table of any size as one new file, in the order of its rows.
 
-    Many tasks render the records. Only their finished bytes are joined in a single stream.
+    Many tasks render the records into compressed parts, which a single stream unpacks and joins.
     """
     spark = rows.sparkSession
     with storage.working_folder(spark, "csv-parts") as folder:
         _writer(rows.limit(0)).csv(f"{folder}/header", compression="none")
-        _writer(rows).csv(f"{folder}/records", compression="none", header=False)
+        _writer(rows).csv(f"{folder}/records", compression="snappy", header=False)
         parts = [*_parts(spark, f"{folder}/header"), *_parts(spark, f"{folder}/records")]
         storage.concatenate(spark, parts, file)
 
@@ -70,7 +74,7 @@ def _parts(spark: SparkSession, folder: str) -> list[str]:
     """The files of one write, by partition and file number; both can outgrow their padding."""
 
     def numbers(name: str) -> list[int]:
-        return [int(number) for number in re.fullmatch(r"part-(\d+)-.*c(\d+)\.csv", name).groups()]
+        return [int(number) for number in re.match(r"part-(\d+)-.*c(\d+)\.csv", name).groups()]
 
     return [f"{folder}/{name}" for name in sorted(storage.children(spark, folder), key=numbers)]
 
@@ -137,22 +141,20 @@ def _check_quotes(spark: SparkSession, path: str) -> None:
 def _records_in_splits(spark: SparkSession, file: str, schema: StructType) -> DataFrame:
     """The ``position`` and the ``fields`` of every record below the header.
 
-    A line starts a record if the number of quotes before it is even, which a running total over the
-    file's splits tells. Only records of several lines are put together by a further shuffle.
+    Each line learns its record from a lookup in the file's runs, which hold no text. While those
+    fit a broadcast, only records of several lines are shuffled, to be put together.
     """
-    lines = spark.read.text(file, lineSep="\n")
-    split, line = F.col("split"), F.col("value")
-    place = F.monotonically_increasing_id().alias("place")
-    lines = lines.select(F.col("_metadata.file_block_start").alias("split"), place, line)
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    quoted = with_running_total(lines, "quotes", quotes, split, ["place"])
-    opens, closes = (F.col("quotes") - quotes) % 2 == 0, F.col("quotes") % 2 == 0
-    marked = quoted.withColumns({"opens": opens.cast("int"), "is_whole": opens & closes})
-    marked = storage.checkpointed(marked.where(~(opens & line.isin("", "\r"))))
-    numbered = with_running_total(marked, "record", F.col("opens"), split, ["place"])
-    numbered = numbered.where(F.col("record") > 1)
-
-    in_order = F.sort_array(F.collect_list(F.struct(split, "place", line)))["value"]
+    lines, number, line = _numbered_lines(spark, file), F.col("number"), F.col("value")
+    placed = lookup(lines, _runs(lines), ["block"], "inner")
+    placed = placed.where("number >= start AND number < stop AND (is_quoted OR NOT is_blank)")
+    numbered = placed.withColumns(
+        {
+            "record": F.expr("first_record + if(is_quoted, 0, number - start)"),
+            "is_whole": F.expr("NOT (is_quoted OR has_odd_quotes)"),
+        }
+    ).where(F.col("record") > 1)
+
+    in_order = F.sort_array(F.collect_list(F.struct(number, line)))["value"]
     joined = numbered.where("NOT is_whole").groupBy("record").agg(F.array_join(in_order, "\n"))
     records = numbered.where("is_whole").select("record", line).union(joined)
     options = {name: str(value) for name, value in _reading_options().items()}
@@ -160,6 +162,55 @@ def _records_in_splits(spark: SparkSession, file: str, schema: StructType) -> Da
     return records.select((F.col("record") - 1).alias("position"), fields.alias("fields"))
 
 
+def _numbered_lines(spark: SparkSession, file: str) -> DataFrame:
+    """A file's lines with their ``number`` from 0, which the sizes of the splits tell.
+
+    The lines are checkpointed, since another scan might split the file elsewhere.
+    """
+    split, line = F.col("split"), F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    lines = spark.read.text(file, lineSep="\n").select(
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        (quotes % 2 == 1).alias("has_odd_quotes"),
+        line.isin("", "\r").alias("is_blank"),
+        line,
+    )
+    lines = storage.checkpointed(lines)
+    sizes = lines.groupBy(split).agg(F.count("*").alias("lines"), F.max("place").alias("last"))
+    ends = with_running_total(storage.checkpointed(sizes), "end", F.col("lines"), split, [split])
+    shifts = ends.select(split, (F.col("end") - 1 - F.col("last")).alias("shift"))
+    return (
+        lines.join(F.broadcast(storage.checkpointed(shifts)), "split")
+        .withColumn("number", F.col("place") + F.col("shift"))
+        .withColumn("block", F.expr(f"number DIV {LINES_PER_BLOCK}"))
+        .drop("place", "shift")
+    )
+
+
+def _runs(lines: DataFrame) -> DataFrame:
+    """Cut the lines into runs from ``start`` to before ``stop``, each with its ``first_record``.
+
+    A run starts at each block, blank line and line with an odd number of quotes. So either all its
+    further lines lie within quotes, and it ``is_quoted``, or each of them is a record of its own.
+    """
+    split, start, odd = F.col("split"), F.col("start"), F.col("has_odd_quotes")
+    firsts = lines.where(odd | F.col("is_blank") | (F.col("number") % LINES_PER_BLOCK == 0))
+    firsts = storage.checkpointed(firsts.drop("value").withColumnRenamed("number", "start"))
+    following = F.lead(start).over(Window.partitionBy("block").orderBy(start))
+    runs = with_running_total(firsts, "quotes", odd.cast("int"), split, [start]).withColumns(
+        {
+            "stop": F.coalesce(following, (F.col("block") + 1) * LINES_PER_BLOCK),
+            "is_quoted": F.col("quotes") % 2 == 1,
+        }
+    )
+    opens = F.expr("int(is_quoted = has_odd_quotes AND NOT is_blank)")
+    further = F.expr("if(is_quoted, 0, stop - start - 1)")
+    runs = with_running_total(storage.checkpointed(runs), "total", opens + further, split, [start])
+    first_record = (F.col("total") - further).alias("first_record")
+    return storage.checkpointed(runs.select("block", start, "stop", "is_quoted", first_record))
+
+
 def _reading_options() -> dict:
     # Spark reads quoted empty text as null unless the null marker is something else.
     return {"nullValue": uuid.uuid4().hex, "mode": "FAILFAST", **_DIALECT}

@@ -104,16 +104,22 @@ def write_text(spark: SparkSession, path: str, content: str) -> None:
 
 
 def concatenate(spark: SparkSession, parts: Iterable[str], path: str) -> None:
-    """Stream files, in the given order, into a new one, which appears only once it is whole."""
+    """Stream files, in the given order, into a new one, which appears only once it is whole.
+
+    A part with the suffix of a compression codec is unpacked on the way.
+    """
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(f"{path} exists already")
     copy = getattr(spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
+    factory = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codecs = factory(spark._jsparkSession.sessionState().newHadoopConf())
     draft = _locate(spark, f"{location.getParent().toString()}/.{uuid.uuid4().hex}")[1]
     with closing(file_system.create(draft)) as target:
         for part in parts:
             part_system, part_location = _locate(spark, part)
-            with closing(part_system.open(part_location)) as source:
+            codec, stream = codecs.getCodec(part_location), part_system.open(part_location)
+            with closing(codec.createInputStream(stream) if codec else stream) as source:
                 copy(source, target, _COPY_BUFFER_BYTES, False)
     if not file_system.rename(draft, location):
         raise OSError(f"could not create {path}")

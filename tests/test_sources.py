@@ -1,5 +1,7 @@
 """Files, CSV, partitioned tables and the shared folder. All content is made up for the tests."""
 
+import random
+import re
 from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from airside.model import DATE, INT, LONG, SILVER, TEXT, columns
+from airside.operators.sizing import BROADCAST_SETTING
 from airside.sources import csv, files, storage
 from airside.sources.dated import DAY, MONTH, DatedTable, days_in, with_day
 from airside.sources.star import read_star
@@ -18,6 +21,7 @@ from tests.support import (
     flight,
     flights_frame,
     frame,
+    plan_of,
     rows_of,
     rows_on_disk,
     stop_before_commit,
@@ -71,6 +75,20 @@ def test_one_large_csv_file_is_joined_from_its_parts_in_order(
     assert (tmp_path / "big.csv").read_bytes() == f"id,text\n{records}".encode()
 
 
+def test_the_parts_of_a_large_csv_file_take_less_room_than_the_file(spark, tmp_path, monkeypatch):
+    concatenate, sizes = storage.concatenate, []
+
+    def measure_and_join(session, parts, path):
+        sizes.extend(storage.file_bytes(session, part) for part in parts)
+        concatenate(session, parts, path)
+
+    monkeypatch.setattr(storage, "concatenate", measure_and_join)
+    flights = flights_frame(spark, [flight(dep_delay=minutes) for minutes in range(5000)])
+    csv.write_large_csv(flights, f"{tmp_path}/big.csv")
+    assert 0 < sum(sizes) < (tmp_path / "big.csv").stat().st_size / 2
+    assert bag(csv.read_csv(spark, f"{tmp_path}/big.csv", SILVER)) == bag(flights)
+
+
 def test_a_large_csv_file_replaces_nothing(spark, tmp_path):
     (tmp_path / "big.csv").write_text("older")
     with pytest.raises(FileExistsError):
@@ -91,6 +109,31 @@ def test_one_large_csv_file_is_read_in_splits_and_in_order(spark, tmp_path, sett
         csv.read_large_csv(spark, f"{tmp_path}/big.csv", EVENTS, "at")
 
 
+def test_csv_lines_are_shuffled_only_to_put_a_record_together(spark, tmp_path):
+    (tmp_path / "big.csv").write_text('number,text\n1,one\n2,"two\nlines"\n3,one\n')
+    records = csv.read_large_csv(spark, f"{tmp_path}/big.csv", columns(number=INT, text=TEXT), "at")
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan_of(records)) == ["record"]
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
+def test_csv_records_keep_their_positions_across_blocks_and_splits(
+    spark, tmp_path, setting, monkeypatch, broadcast_bytes
+):
+    draw = random.Random(7)
+    texts = ["".join(draw.choices('ab",\n\r', k=draw.choice([1, 2, 40]))) for _ in range(300)]
+    content = "number,text"
+    for number, text in enumerate(texts, 1):
+        content += draw.choice(["\n", "\r\n", "\n", "\n\n\r\n"])
+        content += '{},"{}"'.format(number, text.replace('"', '""'))
+    (tmp_path / "big.csv").write_bytes(content.encode())
+    monkeypatch.setattr(csv, "LINES_PER_BLOCK", 5)
+    setting("spark.sql.files.maxPartitionBytes", "300")
+    setting("spark.sql.files.maxPartitionNum", "4")
+    setting(BROADCAST_SETTING, broadcast_bytes)
+    records = csv.read_large_csv(spark, f"{tmp_path}/big.csv", columns(number=INT, text=TEXT), "at")
+    assert sorted(rows_of(records)) == [(at, at, text) for at, text in enumerate(texts, 1)]
+
+
 def test_a_csv_file_gives_the_same_rows_whole_and_in_splits(spark, tmp_path, setting):
     file = tmp_path / "big.csv"
     file.write_text('"a,b",position,x.y\n' + '1,"two\nlines",""\n2,," ""quoted"" "\n' * 40)
