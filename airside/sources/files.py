@@ -125,11 +125,11 @@ def list_files(spark: SparkSession, folder: str, budget: int = ENTRIES_PER_TASK)
     return list_paths(spark, folder, budget).withColumn("name", original_name(F.col("name")))
 
 
-def shared_out(listing: DataFrame) -> DataFrame:
+def shared_out(listing: DataFrame, bytes_per_task: int = BYTES_PER_TASK) -> DataFrame:
     """Deal files to enough tasks that each has a moderate number and ``size_bytes`` of them."""
     count, size = listing.agg(F.count("*"), total("size_bytes")).first()
     cores = min(count, listing.sparkSession.sparkContext.defaultParallelism)
-    tasks = max(1, cores, count // FILES_PER_TASK, size // BYTES_PER_TASK)
+    tasks = max(1, cores, count // FILES_PER_TASK, size // bytes_per_task)
     return listing.repartition(tasks, "name")
 
 
@@ -172,7 +172,8 @@ def _write_file(file_system: arrow_fs.FileSystem, path: str, content: Iterable[b
 def _copy_batches(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     (file_system, root), connect_once = connect(uri), cache(connect)
 
-    def copy(file: dict) -> tuple[int, str | None]:
+    def copy(batch: pa.RecordBatch, row: int) -> tuple[int, str | None]:
+        [file] = batch.slice(row, 1).to_pylist()
         if "origin" in file:
             source, source_root = connect_once(file["origin"])
             content = _chunks(source, source_root + file["name"])
@@ -187,7 +188,7 @@ def _copy_batches(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 
     with ThreadPoolExecutor(TRANSFERS_AT_ONCE) as pool:
         for batch in batches:
-            sizes, causes = zip(*pool.map(copy, batch.to_pylist()))
+            sizes, causes = zip(*pool.map(partial(copy, batch), range(batch.num_rows)))
             outcome = {"copied_bytes": pa.array(sizes), "cause": pa.array(causes, pa.string())}
             yield pa.record_batch({name: batch[name] for name in ("name", "blob_name")} | outcome)
 
@@ -199,9 +200,14 @@ def copy_files(objects: DataFrame, folder: str) -> DataFrame:
     result has both names, the ``copied_bytes`` and the ``cause`` of any failure. A failure stops no
     other file, and a retried task only writes the same files again.
     """
-    content = F.col("content").cast("binary") if "content" in objects.columns else "origin"
+    if "content" in objects.columns:
+        # A Python worker is handed thousands of rows at once, so a task gets about one chunk.
+        content = F.col("content").cast("binary")
+        dealt = shared_out(objects.withColumn("size_bytes", F.octet_length(content)), CHUNK_BYTES)
+    else:
+        content, dealt = "origin", shared_out(objects)
     copy = partial(_copy_batches, storage.as_uri(objects.sparkSession, folder))
-    return shared_out(objects).select("name", "blob_name", content).mapInArrow(
+    return dealt.select("name", "blob_name", content).mapInArrow(
         copy, "name string, blob_name string, copied_bytes long, cause string"
     )
 

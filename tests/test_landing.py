@@ -123,6 +123,25 @@ def test_a_task_that_dies_after_writing_still_reports_its_files_as_copied(land,
     assert (run.counts["ok"], run.counts["skip-exists"], run.landed_files) == (2, 0, 2)
 
 
+@pytest.mark.parametrize("count", [100, 1000])
+def test_workers_are_handed_little_content_at_once_whatever_sizes_are_listed(
+    spark, tmp_path, monkeypatch, count
+):
+    copy_batches, chunk_bytes = files._copy_batches, 40_000
+
+    def copy_small_batches(uri, batches):
+        for batch in batches:
+            assert batch["content"].nbytes < 2 * chunk_bytes
+            yield from copy_batches(uri, [batch])
+
+    monkeypatch.setattr(files, "CHUNK_BYTES", chunk_bytes)
+    monkeypatch.setattr(files, "_copy_batches", copy_small_batches)
+    contents = {f"{number}.json": f"{number:1000}" for number in range(count)}
+    objects = bucket(spark, {name: (200, content) for name, content in contents.items()})
+    landing.unpack(objects, str(tmp_path))
+    assert {file.name: file.read_text() for file in tmp_path.iterdir()} == contents
+
+
 def test_a_dry_run_previews_the_first_objects(spark, caplog):
     many = {f"feeds/flights/{number:02}.json": (200, "{}") for number in range(25)}
     with caplog.at_level(logging.INFO, landing.log.name):
