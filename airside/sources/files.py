@@ -44,6 +44,7 @@ ENTRIES_PER_TASK = 20_000
 MAX_LISTING_TASKS = 2_000
 ROWS_PER_BATCH = 10_000
 TRANSFERS_AT_ONCE = 8
+FILES_PER_BATCH = 128
 FILES_PER_TASK = 5_000
 BYTES_PER_TASK = 128 * 1024**2
 CHUNK_BYTES = 8 * 1024**2
@@ -223,7 +224,7 @@ def _read_batches(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         names, size = [], 0
         for file in chain.from_iterable(batch.to_pylist() for batch in batches):
             names.append(file["name"])
-            if (size := size + file["size_bytes"]) >= CHUNK_BYTES:
+            if (size := size + file["size_bytes"]) >= CHUNK_BYTES or len(names) == FILES_PER_BATCH:
                 yield names
                 names, size = [], 0
         yield names
@@ -231,6 +232,8 @@ def _read_batches(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     with ThreadPoolExecutor(TRANSFERS_AT_ONCE) as pool:
         for names in filter(None, groups()):
             yield pa.record_batch({"name": names, "content": list(pool.map(read, names))})
+    # A worker outlives its stage, and would otherwise sit on this memory during the next ones.
+    pa.default_memory_pool().release_unused()
 
 
 def with_content(paths: DataFrame, folder: str) -> DataFrame:

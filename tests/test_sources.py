@@ -6,6 +6,7 @@ from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
@@ -53,6 +54,16 @@ def test_any_name_is_written_listed_and_read_back_inside_its_folder(spark, tmp_p
         assert bag(listing, "name", "size_bytes") == Counter(sizes.items())
 
 
+def test_many_small_files_are_read_a_few_at_a_time(tmp_path):
+    contents = {f"{number}.json": b"{}" * (number % 3) for number in range(1000)}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    listing = pa.record_batch({"name": [*contents], "size_bytes": [*map(len, contents.values())]})
+    batches = list(files._read_batches(tmp_path.as_uri(), iter([listing])))
+    assert max(batch.num_rows for batch in batches) < len(contents) / 4
+    assert rows_of(pa.Table.from_batches(batches)) == list(contents.items())
+
+
 def test_csv_changes_no_value(spark, tmp_path):
     texts = [None, "", " ", "NA", "0042", '"', '""', "\\", 'a\\"b', ",", "\r", "\n", "a\r\nb", "\0"]
     texts += ["﻿", "#", "null", "é𝒵" * 50_000]
